@@ -1,0 +1,49 @@
+"""Running jobs over an archive so that every run gives the same result."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripline.functions.times import instant
+from tripline.session import new_workspace
+from tripline.sources.folders import Folder
+from tripline.sources.topics import JsonLinesTopic
+from tripline.streaming.job import Job, Mode
+
+# Defaults of the plans: the time stamped on outputs, where the archive is cut into two loads or deliveries, and
+# from when reviews are held out to test a model.
+CLOCK = datetime(2025, 2, 1, tzinfo=UTC)
+CUT = datetime(2025, 1, 28, 0, 0, 30, tzinfo=UTC)
+TEST_FROM = datetime(2025, 1, 29, tzinfo=UTC)
+
+
+class Workspace:
+    """A new folder for the checkpoint, topics and tables of one run."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = new_workspace(spark, name)
+
+    def path(self, name: str) -> str:
+        """The place for the output called ``name``."""
+        return f"{self._root}/{name}"
+
+    def job(self, mode: Mode = Mode.DRAIN) -> Job:
+        """The run's job. Asking again resumes it from its checkpoint."""
+        return Job(self._spark, self.path("checkpoint"), mode, self.path("quarantine"))
+
+    def topic(self, name: str) -> JsonLinesTopic:
+        """A topic kept as JSON lines."""
+        return JsonLinesTopic(self._spark, self.path(name))
+
+    def folder(self, name: str, schema: StructType) -> Folder:
+        """An append-only Parquet folder."""
+        return Folder(self._spark, self.path(name), schema)
+
+
+def cut_in_two(rows: DataFrame, cut: datetime, time: str = "arrived_at") -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``time`` lies before ``cut``, and all others."""
+    before = F.col(time) < instant(cut)
+    return rows.filter(before), rows.filter(~before | F.col(time).isNull())
