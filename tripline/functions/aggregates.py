@@ -14,11 +14,6 @@ def sorted_set(values: Column | str) -> Column:
     return F.sort_array(F.collect_set(values))
 
 
-def sorted_union(arrays: Column | str) -> Column:
-    """The distinct elements of all arrays, sorted by code point."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
-
-
 def wide_sum(values: Column) -> Column:
     """A sum of 64-bit integers in 38 digits, so that only the final total needs a check for overflow."""
     return F.sum(values.cast("decimal(38, 0)"))

@@ -12,7 +12,7 @@ from tripline.frames import stacked
 from tripline.functions.scoring import SIGNAL_COUNTS
 from tripline.functions.times import window_number, window_start
 from tripline.intel import Intel
-from tripline.learning.supervised import fit_classifier, split, with_score
+from tripline.learning.supervised import split, train_classifier, with_score
 from tripline.logs import Logs
 from tripline.operators.alerts import reviewed_hours
 from tripline.operators.chains import hit_parts
@@ -62,10 +62,10 @@ def host_hours(
     )
 
 
-def fit(hours: DataFrame) -> LogisticRegressionModel:
-    """Learn from the ``train`` rows of ``host_hours``."""
+def train(hours: DataFrame, path: str) -> LogisticRegressionModel:
+    """Learn from the ``train`` rows of ``host_hours``, and save the model at the unused ``path``."""
     learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
-    return fit_classifier(hours.filter(F.col("split") == "train"), _WIDTH, learner)
+    return train_classifier(hours.filter(F.col("split") == "train"), _WIDTH, learner, path)
 
 
 def score(hours: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -4,52 +4,48 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schemas
+from tripline.frames import spread_over_cores
 from tripline.functions.aggregates import verdict
 from tripline.functions.encodings import percent_decoded
-from tripline.learning.supervised import fit_classifier, split, with_score
+from tripline.learning.supervised import split, train_classifier, with_score
 from tripline.operators.joins import lookup
 
 FEATURES = 1 << 16
 
-
-def _traits() -> Column:
-    """A request as words: those of its whole texts, and a few coarse facts about it."""
-
-    def fact(name: str, *values: Column) -> Column:
-        return F.concat_ws("|", F.lit(name), *(F.coalesce(value.cast("string"), F.lit("none")) for value in values))
-
-    def words(name: str, text: Column) -> Column:
-        tagged = F.regexp_replace(F.concat_ws("", F.lit(" "), F.lower(text)), r"\P{L}+", f" {name}|")
-        return F.split(F.ltrim(tagged), " ")
-
-    def magnitude(number: Column) -> Column:
-        return F.floor(F.log2(F.abs(number.cast("double")) + 1))
-
-    escaped = F.col("url_path").contains("%")
-    path = F.when(escaped, percent_decoded(percent_decoded(F.col("url_path")))).otherwise(F.col("url_path"))
-    method = F.upper(F.trim("request_method"))
-    facts = F.array(
-        fact("method", method),
-        fact("page", method, F.lower(F.substring_index(path, "/", -1))),
-        fact("escaped", escaped),
-        fact("status", method, F.col("response_code")),
-        fact("network", F.regexp_extract("source_ip", "^[^.:]*", 0)),
-        fact("referer", method, F.col("referer") == "", F.col("referer").contains(F.col("destination_hostname"))),
-        fact("response", magnitude(F.col("response_size"))),
-        fact("body", magnitude(F.length("request_body"))),
-    )
-    texts = {"path": path, **{name: F.col(name) for name in ("query_string", "referer", "user_agent", "request_body")}}
-    return F.concat(facts, *(words(name, text) for name, text in texts.items()))
+# Coarse facts about a request, each a list of SQL expressions whose values count together.
+_FACTS = {
+    "method": "method",
+    "page": "method, lower(substring_index(path, '/', -1))",
+    "escaped": "path != url_path",
+    "status": "method, response_code",
+    "network": "substring_index(substring_index(source_ip, '.', 1), ':', 1)",
+    "origin": "method, referer = '', contains(referer, destination_hostname)",
+    "response": "floor(log2(response_size))",
+    "body": "floor(log2(length(request_body)))",
+}
+_TEXTS = ("path", "query_string", "referer", "user_agent", "request_body")
 
 
 def _with_features(requests: DataFrame) -> DataFrame:
-    """Words are hashed, so the model has a fixed size, needs no vocabulary and can score unseen values."""
+    """Describe a request by its facts and by every word of its texts.
+
+    They are hashed, so the model has a fixed size, needs no vocabulary and can score unseen values.
+    """
+    logged = F.col("url_path")
+    path = F.when(logged.contains("%"), percent_decoded(percent_decoded(logged))).otherwise(logged)
+    facts = ", ".join(f"hash('{name}', {values})" for name, values in _FACTS.items())
+    words = ", ".join(
+        rf"transform(regexp_extract_all(lower(nvl({text}, '')), r'\p{{L}}+', 0), word -> hash('{text}', word))"
+        for text in _TEXTS
+    )
+    normalised = requests.withColumns({"path": path, "method": F.upper(F.trim("request_method"))})
+    described = normalised.withColumn("traits", F.expr(f"concat(array({facts}), {words})"))
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hasher.transform(requests.withColumn("traits", _traits())).drop("traits")
+    return hasher.transform(described).select(*requests.columns, "features")
 
 
 class RequestModel:
@@ -59,23 +55,19 @@ class RequestModel:
         self._fitted = fitted
 
     @classmethod
-    def fit(cls, web_logs: DataFrame, request_labels: DataFrame, test_from: datetime) -> "RequestModel":
-        """Learn from the reviewed requests before ``test_from``."""
+    def train(cls, web_logs: DataFrame, request_labels: DataFrame, test_from: datetime, path: str) -> "RequestModel":
+        """Learn from the reviewed requests before ``test_from``, and save the model at the unused ``path``."""
         reviewed = lookup(web_logs, _labels(request_labels), ["record_id"])
         train = reviewed.filter(split("timestamp", test_from) == "train")
         examples = _with_features(train.select("record_id", "label", *schemas.WEB_LOG.names).distinct())
         learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
-        return cls(fit_classifier(examples, FEATURES, learner))
+        return cls(train_classifier(examples, FEATURES, learner, path))
 
     @classmethod
     def load(cls, path: str) -> "RequestModel":
         """A model that was saved at ``path``."""
         return cls(LogisticRegressionModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Store the model at the unused ``path``."""
-        self._fitted.save(path)
-
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``score``, from 0 for harmless to 1 for hostile, to requests at rest or in a stream."""
         return with_score(_with_features(requests), self._fitted)
@@ -89,6 +81,6 @@ def scored_requests(
     model: RequestModel, web_logs: DataFrame, request_labels: DataFrame, test_from: datetime
 ) -> DataFrame:
     """Every distinct request's score, beside its label and split. Scoring comes first, so no text is shuffled."""
-    scores = model.score(web_logs).select("record_id", "timestamp", "score").distinct()
+    scores = model.score(spread_over_cores(web_logs)).select("record_id", "timestamp", "score").distinct()
     labelled = scores.join(_labels(request_labels), "record_id", "left")
     return labelled.select("record_id", split("timestamp", test_from).alias("split"), "label", "score")

@@ -21,8 +21,12 @@ def split(time: str, test_from: datetime) -> Column:
     )
 
 
-def fit_classifier(examples: DataFrame, width: int, learner: LogisticRegression) -> LogisticRegressionModel:
-    """Fit ``learner`` to rows of ``label`` and ``features``, a vector of length ``width``.
+def train_classifier(
+    examples: DataFrame, width: int, learner: LogisticRegression, path: str
+) -> LogisticRegressionModel:
+    """Fit ``learner`` to rows of ``label`` and ``features`` of length ``width``, and save it at the unused ``path``.
+
+    The model is returned as loaded from there, so it is the one that later jobs get, free of its training data.
 
     One featureless example of each class acts as a prior, so that even an empty or one-sided set of reviews
     gives a usable model. Equal examples are merged and the rest put in a fixed order, so equal reviews give the
@@ -33,7 +37,8 @@ def fit_classifier(examples: DataFrame, width: int, learner: LogisticRegression)
     weighted = examples.select("label", "features").unionByName(prior).groupBy("label", "features").count()
     stored, count = materialize_measured(weighted.withColumn("order", F.xxhash64("label", "features")), F.count("*"))
     arranged = stored.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "order").sortWithinPartitions("order")
-    return learner.fit(arranged, {learner.weightCol: "count"})
+    learner.fit(arranged, {learner.weightCol: "count"}).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def with_score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -6,7 +6,6 @@ different ways of grouping parts, so they share one definition of a chain.
 """
 
 import math
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from tripline import schemas
 from tripline.config import DEFAULT_RULES, MINUTE, UNKNOWN_ACTOR, Rules
 from tripline.functions import iocs
-from tripline.functions.aggregates import sorted_union
 from tripline.functions.scoring import SIGNAL_COUNTS, SIGNALS, chain_risk, chain_status
 from tripline.functions.times import clock, interval, last_instant, micros, shifted, window_end
 from tripline.intel import Intel
@@ -26,21 +24,20 @@ from tripline.operators.hits import signal_hits
 NAMED_SOURCES = 2
 _SOURCE_SHARDS = 1024
 
-# The columns of a part that its score depends on.
-SCORE_INPUTS = (*SIGNAL_COUNTS, "known_actor")
-
-_MERGERS: dict[str, Callable[[str], Column]] = {
-    **dict.fromkeys(SIGNAL_COUNTS, F.sum),
-    "known_actor": F.min,
-    "first_sources": lambda name: F.slice(sorted_union(name), 1, NAMED_SOURCES),
-    "earliest_activity": F.min,
-    "latest_activity": F.max,
-    "processes": sorted_union,
-    "webshells": sorted_union,
-    "c2_indicators": sorted_union,
-    "key_theft": F.max,
-    "first_load": F.min,
-    "last_load": F.max,
+# Every column that a part can have, with the SQL that merges it.
+_SORTED_UNION = "sort_array(array_distinct(flatten(collect_set({}))))"
+_MERGERS = {
+    **dict.fromkeys(SIGNAL_COUNTS, "sum({})"),
+    "known_actor": "min({})",
+    "first_sources": f"slice({_SORTED_UNION}, 1, {NAMED_SOURCES})",
+    "earliest_activity": "min({})",
+    "latest_activity": "max({})",
+    "processes": _SORTED_UNION,
+    "webshells": _SORTED_UNION,
+    "c2_indicators": _SORTED_UNION,
+    "key_theft": "max({})",
+    "first_load": "min({})",
+    "last_load": "max({})",
 }
 
 
@@ -72,7 +69,8 @@ def _as_list(value: Column) -> Column:
 
 def merge(parts: DataFrame, *keys: Column | str) -> DataFrame:
     """One part for each value of ``keys``, with whichever part columns the input has."""
-    return parts.groupBy(*keys).agg(*(_MERGERS[name](name).alias(name) for name in parts.columns if name in _MERGERS))
+    merged = (F.expr(f"{_MERGERS[name].format(name)} AS {name}") for name in parts.columns if name in _MERGERS)
+    return parts.groupBy(*keys).agg(*merged)
 
 
 def per_window(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
@@ -80,14 +78,13 @@ def per_window(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     return merge(parts.drop("first_sources"), window_end("latest_activity", width).alias("window_time"), "hostname")
 
 
-def per_window_with_sources(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Like ``per_window``, with the least source addresses.
+def per_window_shard(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
+    """Like ``per_window`` with the least source addresses, but in several parts that still need a ``merge``.
 
-    They are picked per shard of addresses first, so that no task has to hold a whole swarm.
+    Each part covers one shard of the addresses and keeps only its least, so no task has to hold a whole swarm.
     """
     shard = F.pmod(F.hash("first_sources"), F.lit(_SOURCE_SHARDS)).alias("shard")
-    sharded = merge(parts, window_end("latest_activity", width).alias("window_time"), "hostname", shard)
-    return merge(sharded, "window_time", "hostname")
+    return merge(parts, window_end("latest_activity", width).alias("window_time"), "hostname", shard).drop("shard")
 
 
 def scored(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -113,7 +110,8 @@ def correlated_chains(
     logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE, now: datetime | None = None
 ) -> DataFrame:
     """One scored chain for each host and window with a hit of any signal."""
-    return windowed_records(per_window_with_sources(hit_parts(logs, intel, rules), width), rules, now)
+    shards = per_window_shard(hit_parts(logs, intel, rules), width)
+    return windowed_records(merge(shards, "window_time", "hostname"), rules, now)
 
 
 def extended_chains(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE) -> DataFrame:

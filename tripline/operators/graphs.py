@@ -1,15 +1,21 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each loop runs until nothing changes, without a limit on depth. Every step is checkpointed to the shared
+Each loop runs until nothing changes, without a limit on depth. Every step is written to the shared
 folder, so plans stay short and a lost executor costs one step at most. Only counts leave the cluster.
 """
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.frames import stacked
 from tripline.operators.joins import lookup
-from tripline.session import materialize, materialize_measured
+from tripline.session import materialize_as_table, materialize_measured
+
+
+def _step(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    return materialize_measured(rows, measure, materialize_as_table)
 
 
 def roots(forest: DataFrame, *details: str) -> DataFrame:
@@ -36,7 +42,7 @@ def roots(forest: DataFrame, *details: str) -> DataFrame:
                 "root": F.col("above.root"),
             }
         )
-        current, remaining = materialize_measured(jumped.drop("above"), F.count_if(searching))
+        current, remaining = _step(jumped.drop("above"), F.count_if(searching))
         settled.append(current.filter(~searching))
     return stacked(settled).drop("ancestor")
 
@@ -54,7 +60,7 @@ def subtree_totals(forest: DataFrame, amounts: DataFrame) -> DataFrame:
         return stacked(rows).groupBy("node").agg(*sums, *(F.max(name).alias(name) for name in ("height", "up", "reach")))
 
     pointers = forest.select("node", F.col("parent").alias("up"), F.lit(1).alias("reach"), F.lit(0).alias("height"))
-    current, remaining = materialize_measured(added(pointers, amounts), F.count("up"))
+    current, remaining = _step(added(pointers, amounts), F.count("up"))
     settled = [current.filter(F.col("up").isNull())]
     while remaining:
         climbing = current.filter(F.col("up").isNotNull())
@@ -63,7 +69,7 @@ def subtree_totals(forest: DataFrame, amounts: DataFrame) -> DataFrame:
             "node", *names, "height", F.col("twice_up").alias("up"), (2 * F.col("reach")).alias("reach")
         )
         handed = climbing.select(F.col("up").alias("node"), *names, (F.col("height") + F.col("reach")).alias("height"))
-        current, remaining = materialize_measured(added(kept, handed), F.count("up"))
+        current, remaining = _step(added(kept, handed), F.count("up"))
         settled.append(current.filter(F.col("up").isNull()))
     return added(*settled).select("node", *names, "height")
 
@@ -76,11 +82,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     high, low = F.col("high"), F.col("low")
     ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    current, changes = materialize_measured(ordered.filter(high != low).distinct(), F.count("*"))
+    current, changes = _step(ordered.filter(high != low).distinct(), F.count("*"))
     while changes:
         # Large star: hang each node under the least neighbour of the node that it points to.
         beneath = current.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-        lifted = materialize(
+        lifted = materialize_as_table(
             lookup(current.select("high", "low"), beneath, ["low"], "left").select(
                 "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
             )
@@ -89,7 +95,7 @@ def components(edges: DataFrame) -> DataFrame:
         joined = lookup(lifted, lifted.groupBy("high").agg(F.min("low").alias("least")), ["high"])
         rehung = low != F.col("least")
         regrouped = joined.groupBy(F.when(rehung, low).otherwise(high).alias("high"), F.col("least").alias("low"))
-        current, changes = materialize_measured(
+        current, changes = _step(
             regrouped.agg(F.max(rehung | F.col("moved")).alias("moved")), F.count_if("moved")
         )
     return current.select(F.explode(F.array("high", "low")).alias("node"), low.alias("component")).distinct()
@@ -101,19 +107,19 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     A node without outgoing links spreads its score over all nodes. A score is what the node receives over links
     plus a base that is the same for all, so the base can be worked out from the total received.
     """
-    links = materialize(links)
+    links = materialize_as_table(links)
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    nodes, count = materialize_measured(
+    nodes, count = _step(
         ends.groupBy("node").agg(F.sum("end").alias("in_links"), F.sum(1 - F.col("end")).alias("out_links")),
         F.count("*"),
     )
     shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_links").alias("share"))
-    weighted = materialize(lookup(links, shares, ["source"]).withColumnRenamed("source", "node"))
+    weighted = materialize_as_table(lookup(links, shares, ["source"]).withColumnRenamed("source", "node"))
     received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / max(count, 1)
     for _ in range(steps if count else 0):
         passed = (F.coalesce("received", F.lit(0.0)) + base) * F.col("share")
         flows = lookup(weighted, received, ["node"], "left").groupBy(F.col("target").alias("node"))
-        received, total = materialize_measured(flows.agg(F.sum(passed).alias("received")), F.sum("received"))
+        received, total = _step(flows.agg(F.sum(passed).alias("received")), F.sum("received"))
         base = (1 - total) / count
     score = F.coalesce("received", F.lit(0.0)) + base
     return nodes.join(received, "node", "left").select("node", "in_links", "out_links", score.alias("score"))
@@ -126,7 +132,7 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
     the earliest arrival within k moves, starting only from nodes that the previous step improved. ``hops`` is
     the fewest moves of any path, which need not be the earliest one.
     """
-    reached, improved = materialize_measured(origins.withColumns({"hops": F.lit(0), "step": F.lit(0)}), F.count("*"))
+    reached, improved = _step(origins.withColumns({"hops": F.lit(0), "step": F.lit(0)}), F.count("*"))
     while improved:
         frontier = reached.filter(F.col("step").isNotNull()).withColumnRenamed("node", "source")
         offers = (
@@ -144,7 +150,7 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
                 F.when(known.isNull() | (offer < known), step).alias("step"),
             )
         )
-        reached, improved = materialize_measured(merged, F.count("step"))
+        reached, improved = _step(merged, F.count("step"))
     return reached.drop("step")
 
 
@@ -154,12 +160,12 @@ def nearest_labels(members: DataFrame, seeds: DataFrame) -> DataFrame:
     ``members`` puts a ``node`` in a ``group``, and nodes that share a group are neighbours. Labels travel
     through the groups, so a group of n nodes costs n rows instead of n squared edges.
     """
-    frontier, found = materialize_measured(seeds.select("node", "label", F.lit(0).alias("hops")), F.count("*"))
+    frontier, found = _step(seeds.select("node", "label", F.lit(0).alias("hops")), F.count("*"))
     layers = [frontier]
     while found:
         touched = lookup(members, frontier, ["node"]).select("group", "label", (F.col("hops") + 1).alias("hops"))
         neighbours = lookup(members, touched.distinct(), ["group"]).select("node", "label", "hops").distinct()
         visited = stacked(layers).select("node")
-        frontier, found = materialize_measured(neighbours.join(visited, "node", "left_anti"), F.count("*"))
+        frontier, found = _step(neighbours.join(visited, "node", "left_anti"), F.count("*"))
         layers.append(frontier)
     return stacked(layers)

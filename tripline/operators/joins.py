@@ -11,11 +11,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts ``table`` if its size allows, and otherwise splits oversized partitions at run time. It
     only splits a join whose inputs are both freshly shuffled and whose partitioning no later step relies on,
-    which fails next to an aggregation on the same keys. Joining on the keys' hash as well ensures both.
+    which fails next to an aggregation on the same keys. An extra join column, derived from a key, ensures both.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    derived = F.expr(f"hash(CAST(`{keys[0]}` AS STRING)) AS _key_hash")
+    return rows.select("*", derived).join(table.select("*", derived), [*keys, "_key_hash"], how).drop("_key_hash")

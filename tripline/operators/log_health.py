@@ -24,7 +24,7 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, StructType]) -> Dat
     Parsed into a map of texts, ``"1"`` and ``1`` would look alike. Every JSON string is therefore given a
     leading ``s`` first, after which a value's first character tells its type.
     """
-    marked = F.regexp_replace("payload", _JSON_STRING, '"s$1"')
+    marked = f"""regexp_replace(payload, r'{_JSON_STRING}', '"s$1"')"""
     objects = parse_objects(messages, marked, MapType(schemas.TEXT, schemas.TEXT))
     fields = objects.withColumn("key", F.explode(F.array_distinct(F.map_keys("object")))).select(
         "topic",

@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType
 
 from tripline import schemas
 from tripline.config import DAY, DEFAULT_RULES, MINUTE, Rules
@@ -14,7 +13,7 @@ from tripline.intel import Intel, load_intel
 from tripline.logs import Logs
 from tripline.operators import chains, intel_feed
 from tripline.operators.detections import instant_detections
-from tripline.schemas import BIGINT, INT, TEXT, TIME, combined, fields
+from tripline.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME, combined, fields
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.tables import Table
 
@@ -22,7 +21,7 @@ from tripline.sources.tables import Table
 class DetectionStore:
     """Instant detections for archived requests, partitioned by the day of the request."""
 
-    _SCHEMA = combined(fields(record_id=BIGINT, event_time=TIME, event_date=DateType()), schemas.INSTANT_DETECTION)
+    _SCHEMA = combined(fields(record_id=BIGINT, event_time=TIME, event_date=DATE), schemas.INSTANT_DETECTION)
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, self._SCHEMA, partition_by="event_date")
@@ -59,10 +58,10 @@ class ChainStore:
         hostname=TEXT,
         **dict.fromkeys(SIGNAL_COUNTS, BIGINT),
         known_actor=TEXT,
-        first_sources=ArrayType(TEXT),
+        first_sources=TEXTS,
         first_load=INT,
         last_load=INT,
-        event_date=DateType(),
+        event_date=DATE,
     )
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE):
@@ -72,7 +71,7 @@ class ChainStore:
 
     def load(self, number: int, logs: Logs, intel: Intel) -> None:
         """Merge the hits in ``logs`` into the table, unless load ``number`` was merged before."""
-        parts = chains.per_window_with_sources(chains.hit_parts(logs, intel, self._rules), self._width).withColumns(
+        parts = chains.per_window_shard(chains.hit_parts(logs, intel, self._rules), self._width).withColumns(
             {"first_load": F.lit(number), "last_load": F.lit(number), "event_date": utc_date(last_instant("window_time"))}
         )
         self._table.merge(

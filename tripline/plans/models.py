@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
 
 from tripline import schemas
 from tripline.learning import behaviour, compromise, peers
 from tripline.learning.requests import RequestModel, scored_requests
 from tripline.plans.replay import TEST_FROM, Workspace
-from tripline.schemas import BIGINT, DOUBLE, TEXT, fields
+from tripline.schemas import BIGINT, DOUBLE, FLAG, TEXT, fields
 from tripline.sources.archive import Archive
 from tripline.streaming import enrichment
 
@@ -20,8 +19,8 @@ def request_classifier(
     """Every request scored by a model of analysts' reviews, which is saved at ``model_path``."""
     archive = Archive(spark, folder)
     web_logs, labels = archive.table("web_logs"), archive.table("request_labels")
-    model = RequestModel.fit(web_logs, labels, test_from)
-    model.save(model_path or Workspace(spark, "request-model").path("model"))
+    model_path = model_path or Workspace(spark, "request-model").path("model")
+    model = RequestModel.train(web_logs, labels, test_from, model_path)
     return scored_requests(model, web_logs, labels, test_from)
 
 
@@ -29,8 +28,8 @@ def stream_request_scoring(spark: SparkSession, folder: str, test_from: datetime
     """The web-log topic scored live by the saved request model, beside the exploit rule."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "request-scoring")
     model_path = workspace.path("model")
-    RequestModel.fit(archive.table("web_logs"), archive.table("request_labels"), test_from).save(model_path)
-    rating = fields(message_id=BIGINT, hostname=TEXT, source_ip=TEXT, is_exploit=BooleanType(), score=DOUBLE)
+    RequestModel.train(archive.table("web_logs"), archive.table("request_labels"), test_from, model_path)
+    rating = fields(message_id=BIGINT, hostname=TEXT, source_ip=TEXT, is_exploit=FLAG, score=DOUBLE)
     sink = workspace.folder("scores", rating)
     with workspace.job() as job:
         enrichment.score_requests(job, archive.topic(schemas.WEB_TOPIC), sink.append, model_path)
@@ -43,8 +42,7 @@ def host_compromise_model(
     """Host-hours scored by a model of analysts' verdicts, which is saved at ``model_path``."""
     archive = Archive(spark, folder)
     hours = compromise.host_hours(archive.logs(), archive.table("host_verdicts"), archive.intel(), test_from)
-    model = compromise.fit(hours)
-    model.save(model_path or Workspace(spark, "compromise-model").path("model"))
+    model = compromise.train(hours, model_path or Workspace(spark, "compromise-model").path("model"))
     return compromise.score(hours, model)
 
 

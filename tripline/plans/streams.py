@@ -6,14 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
 
 from tripline import schemas
 from tripline.config import MINUTE
 from tripline.logs import Logs
 from tripline.operators.custom_rules import RuleBook
 from tripline.plans.replay import CLOCK, CUT, Workspace, cut_in_two
-from tripline.schemas import BIGINT, INT, TEXT, TIME, fields
+from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, TIME, fields
 from tripline.sources.archive import Archive
 from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import live_tables, throttle, windows
@@ -60,7 +59,7 @@ def stream_minute_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each signal's hits per host and minute, with the exact set of their indicators."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "minute-windows")
     schema = fields(
-        signal=TEXT, window_time=TIME, hostname=TEXT, hits=BIGINT, distinct_indicators=BIGINT, indicators=ArrayType(TEXT)
+        signal=TEXT, window_time=TIME, hostname=TEXT, hits=BIGINT, distinct_indicators=BIGINT, indicators=TEXTS
     )
     sink = workspace.folder("windows", schema)
     with workspace.job() as job:
@@ -159,7 +158,7 @@ def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = 3
     """For every alert, whether it paged responders or which earlier page muted it."""
     source, workspace = Archive(spark, folder).topic(schemas.CHAIN_TOPIC), Workspace(spark, "alert-throttle")
     schema = fields(
-        message_id=BIGINT, arrived_at=TIME, hostname=TEXT, priority=TEXT, paged=BooleanType(), page_message_id=BIGINT
+        message_id=BIGINT, arrived_at=TIME, hostname=TEXT, priority=TEXT, paged=FLAG, page_message_id=BIGINT
     )
     audit = workspace.folder("audit", schema)
     with workspace.job() as job:

@@ -1,7 +1,10 @@
 """The declared fields of every topic and archived table."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -11,7 +14,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TEXT, INT, BIGINT, DOUBLE, TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
+TEXT = StringType()
+TEXTS = ArrayType(TEXT)
+INT = IntegerType()
+BIGINT = LongType()
+DOUBLE = DoubleType()
+FLAG = BooleanType()
+DATE = DateType()
+TIME = TimestampType()
 
 
 def fields(**types: DataType) -> StructType:

@@ -1,14 +1,13 @@
 """Strict decoding of JSON messages into typed rows, and the encoding that reverses it."""
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tripline import schemas
+from tripline.functions.sql_text import is_one_of
 
 # One schema for all messages, or one for each topic.
 Declared = StructType | Mapping[str, StructType]
@@ -19,26 +18,24 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = " \t\r\n"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "_end_of_message"
 _ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_IS_BLANK = r"nvl(btrim(payload, ' \t\r\n'), '') = ''"
 
 
-def parse_objects(messages: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Add ``object``: ``text`` as a struct or map of strings, or null unless it is exactly one JSON object.
+def parse_objects(messages: DataFrame, text: str, object_type: DataType) -> DataFrame:
+    """Add ``object``: the SQL expression ``text`` as a struct or map of strings, if it is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
     two-element array that ends in a mark derived from the payload, which only a clean parse reaches.
     ``explode`` keeps the optimizer from repeating the parse for every field that later steps use.
     """
-    mark = F.xxhash64("payload").cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.explode(F.array(F.from_json(framed, ArrayType(object_type), _STRICT_JSON)))
-    whole = (F.size("_values") == 2) & (F.get("_values", 1)[_END_MARK] == mark)
-    return (
-        messages.withColumn("_values", parsed).withColumn("object", F.when(whole, F.get("_values", 0))).drop("_values")
-    )
+    mark = "CAST(xxhash64(payload) AS STRING)"
+    framed = f"""concat('[', {text}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
+    parsed = f"from_json({framed}, '{ArrayType(object_type).simpleString()}', {_STRICT_JSON})"
+    whole = f"size(pair) = 2 AND get(pair, 1)['{_END_MARK}'] = {mark}"
+    return messages.selectExpr("*", f"explode(transform(array({parsed}), pair -> IF({whole}, pair[0], NULL))) AS object")
 
 
 def decode(messages: DataFrame, declared: Declared) -> DataFrame:
@@ -49,13 +46,11 @@ def decode(messages: DataFrame, declared: Declared) -> DataFrame:
     """
     schema = declared if isinstance(declared, StructType) else schemas.combined(*declared.values())
     as_text = schemas.fields(**dict.fromkeys([*schema.names, _END_MARK], schemas.TEXT))
-    typed = parse_objects(messages, F.col("payload"), as_text).selectExpr("*", *map(_typed_sql, schema))
-    mistyped = (_is_mistyped(field.name, declared) for field in schema if field.dataType != schemas.TEXT)
-    blank = F.coalesce(F.btrim("payload", F.lit(_WHITE_SPACE)), F.lit("")) == ""
-    reason = F.when(F.col("object").isNull(), F.when(blank, "blank").otherwise("not_object")).when(
-        reduce(operator.or_, mistyped, F.lit(False)), "bad_field"
-    )
-    return typed.withColumn("reason", reason).drop("object")
+    typed = parse_objects(messages, "payload", as_text).selectExpr("*", *map(_typed_sql, schema))
+    mistyped = [_is_mistyped_sql(field.name, declared) for field in schema if field.dataType != schemas.TEXT]
+    reason = f"""CASE WHEN object IS NULL THEN IF({_IS_BLANK}, 'blank', 'not_object')
+                      WHEN {" OR ".join(mistyped) or "false"} THEN 'bad_field' END"""
+    return typed.selectExpr("* EXCEPT (object)", f"{reason} AS reason")
 
 
 def _typed_sql(field: StructField) -> str:
@@ -65,11 +60,11 @@ def _typed_sql(field: StructField) -> str:
     return f"try_cast({text} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
-def _is_mistyped(name: str, declared: Declared) -> Column:
-    unreadable = F.col("object")[name].isNotNull() & F.col(name).isNull()
+def _is_mistyped_sql(name: str, declared: Declared) -> str:
+    unreadable = f"object.`{name}` IS NOT NULL AND `{name}` IS NULL"
     if isinstance(declared, StructType):
         return unreadable
-    return unreadable & F.col("topic").isin([topic for topic, schema in declared.items() if name in schema.names])
+    return f"{unreadable} AND {is_one_of('topic', (topic for topic in declared if name in declared[topic].names))}"
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,17 +16,30 @@ from tripline import schemas
 from tripline.config import ALLOWED_DELAY, DEFAULT_RULES, HOUR, MINUTE, Rules
 from tripline.frames import empty, stacked
 from tripline.functions.rules import is_exploit
-from tripline.functions.scoring import chain_time, is_alert
+from tripline.functions.scoring import SIGNAL_COUNTS, chain_time, is_alert
 from tripline.functions.times import interval
 from tripline.intel import Intel
 from tripline.logs import Logs, topic_of
 from tripline.operators import actors, alerts, chains
 from tripline.operators.detections import instant_detections
+from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
 from tripline.sources.folders import Batch
 from tripline.sources.topics import Topic
 from tripline.streaming.job import Job
 from tripline.streaming.preview import Preview
 
+# What the intake of each windowed job hands to its stateful stage.
+_CHAIN_PART = fields(
+    hostname=TEXT,
+    **dict.fromkeys(SIGNAL_COUNTS, BIGINT),
+    known_actor=TEXT,
+    first_sources=TEXTS,
+    webshells=TEXTS,
+    c2_indicators=TEXTS,
+    key_theft=FLAG,
+)
+_TARGET = fields(threat_actor=TEXT, hostname=TEXT, attack_count=BIGINT, max_risk_score=INT)
+
 _UNUSED_IN_CHAINS = ("request_body", "user_agent", "referer", "query_string", "process_path", "file_path")
 
 
@@ -83,11 +97,12 @@ def windowed_chains(
                 return empty(events.sparkSession, schemas.TABLES[name])
             return events.filter(F.col("topic") == topic_of(name)).withColumnRenamed("message_id", "record_id")
 
-        parts = chains.hit_parts(Logs.load(log), intel, rules).drop("processes", "earliest_activity")
-        merged = chains.per_window_with_sources(parts, width)
-        return merged.drop("window_time").withColumnRenamed("latest_activity", "timestamp")
+        shards = chains.per_window_shard(chains.hit_parts(Logs.load(log), intel, rules), width)
+        return shards.withColumnRenamed("latest_activity", "timestamp")
 
-    parts = job.summarised_intake(messages, declared, summarise, F.col("timestamp"), delay, _UNUSED_IN_CHAINS)
+    parts = job.summarised_intake(
+        messages, declared, summarise, _CHAIN_PART, F.col("timestamp"), delay, without=_UNUSED_IN_CHAINS
+    )
     closed = chains.merge(parts, F.window("timestamp", interval(width)), "hostname")
     records = chains.windowed_records(closed.withColumn("window_time", F.col("window.end")), rules, now)
     job.start("windows", records, sink.publish)
@@ -97,12 +112,9 @@ def actor_metrics(
     job: Job, source: Topic, sink: Topic, width: timedelta = HOUR, delay: timedelta = ALLOWED_DELAY
 ) -> None:
     """Publish one activity metric per known actor and window, once any chain has passed its end by ``delay``."""
-
-    def summarise(records: DataFrame) -> DataFrame:
-        return actors.per_target(records, width).drop("window_time", "exploits", "webshells")
-
+    summarise = partial(actors.per_target, width=width)
     targets = job.summarised_intake(
-        source.stream(), schemas.WINDOWED_CHAIN, summarise, chain_time(), delay, without=["source_ips", "ioc_context"]
+        source.stream(), schemas.WINDOWED_CHAIN, summarise, _TARGET, chain_time(), delay, without=["ioc_context"]
     )
     totals = actors.per_actor(actors.merge_targets(targets, F.window("timestamp", interval(width))), "window")
     job.start("windows", actors.metric_records(totals.withColumn("window_time", F.col("window.end"))), sink.publish)

@@ -1,17 +1,19 @@
 """Moving records between topics and typed tables, and cleaning them on the way."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from tripline import schemas
 from tripline.functions.times import utc_date
 from tripline.logs import Logs, topic_of
 from tripline.operators.alerts import with_shape
+from tripline.session import concurrently
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.topics import Topic
@@ -22,7 +24,7 @@ _MESSAGE_ID = schemas.fields(message_id=schemas.BIGINT)
 
 def land_log(job: Job, source: Topic, logged: StructType, path: str) -> Folder:
     """Append a log topic to a table at ``path``, partitioned by the UTC ``event_date``, and return the table."""
-    schema = schemas.combined(_MESSAGE_ID, logged, schemas.fields(event_date=DateType()))
+    schema = schemas.combined(_MESSAGE_ID, logged, schemas.fields(event_date=schemas.DATE))
     table = Folder(job.spark, path, schema, partition_by="event_date")
 
     def land(events: DataFrame, batch: Batch) -> None:
@@ -42,10 +44,13 @@ def land_chains(job: Job, source: Topic, path: str) -> Folder:
 
 def replay(logs: Logs, topics: Mapping[str, Topic]) -> None:
     """Send archived logs to their topics as JSON, so that the streaming jobs can be run over history."""
-    for name, log in logs._asdict().items():
-        payload = json_codec.encoded(*schemas.LOG_TOPICS[topic_of(name)].names)
-        messages = log.select(F.col("record_id").alias("message_id"), payload.alias("payload"), "arrived_at")
-        topics[topic_of(name)].send(messages)
+
+    def send(topic: str, log: DataFrame) -> None:
+        payload = json_codec.encoded(*schemas.LOG_TOPICS[topic].names)
+        topics[topic].send(log.select(F.col("record_id").alias("message_id"), payload.alias("payload"), "arrived_at"))
+
+    sends = (partial(send, topic_of(name), log) for name, log in logs._asdict().items())
+    concurrently(logs.web_logs.sparkSession, *sends)
 
 
 def deduplicate(job: Job, events: DataFrame, logged: StructType, sink: Sink) -> None:

@@ -7,11 +7,12 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripline import schemas
-from tripline.frames import empty, stacked
+from tripline.frames import stacked
 from tripline.functions.times import interval, micros
-from tripline.session import default_settings
+from tripline.session import concurrently, default_settings, is_single_machine
 from tripline.sources import json_codec
 from tripline.sources.files import Files
 from tripline.sources.folders import Batch, Folder
@@ -96,7 +97,7 @@ class Job:
         return self._stages | nested
 
     def start(self, stage: str, rows: DataFrame, sink: Sink, output_mode: str = "append") -> None:
-        """Start a query that hands each micro-batch of ``rows`` to ``sink``."""
+        """Start a query that hands each micro-batch of ``rows`` to ``sink``, after ``settle``."""
 
         def deliver(batch_rows: DataFrame, number: int) -> None:
             # The id is stored in the checkpoint: it survives restarts and differs between producers.
@@ -105,10 +106,19 @@ class Job:
 
         trigger = {"processingTime": interval(self._poll_every)} if self.mode is Mode.LIVE else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
-        settings = _STATE_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if self._files.is_mounted() else {})
-        with default_settings(self.spark, settings):
+        self.settle()
+        with default_settings(self.spark, self._settings()):
             self._stages[stage] = writer.start(checkpointLocation=f"{self.checkpoint}/{stage}")
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(_STATE_SETTINGS)
+        if self._files.is_mounted():
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
+        if is_single_machine(self.spark):
+            # Each shuffle partition is a state store, and the default of 200 overwhelms one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def intake(
         self,
         messages: DataFrame,
@@ -131,8 +141,11 @@ class Job:
             made_up_id = F.xxhash64(F.lit(str(batch)), F.monotonically_increasing_id())
             rows = rows.withColumn("message_id", F.coalesce("message_id", made_up_id)).persist()
             try:
-                self.quarantine.append(json_codec.rejected(rows), batch)
-                sink(json_codec.accepted(rows), batch)
+                concurrently(
+                    self.spark,
+                    lambda: self.quarantine.append(json_codec.rejected(rows), batch),
+                    lambda: sink(json_codec.accepted(rows), batch),
+                )
             finally:
                 rows.unpersist()
 
@@ -143,6 +156,7 @@ class Job:
         messages: DataFrame,
         declared: json_codec.Declared,
         summarise: Callable[[DataFrame], DataFrame],
+        summary: StructType,
         time: Column,
         delay: timedelta,
         without: Sequence[str] = (),
@@ -150,18 +164,17 @@ class Job:
         """An intake for a stateful stage: a watermarked stream of what ``summarise`` makes of each micro-batch.
 
         A stateful query cannot also feed the quarantine, and a second reader would parse everything again. The
-        intake therefore passes small summaries on through a folder. They need a ``timestamp``, and each batch
-        of them comes with the latest ``time`` of any accepted message, so that harmless traffic closes windows.
+        intake therefore passes small summaries, of a ``timestamp`` and the fields of ``summary``, on through a
+        folder. Each batch comes with the latest ``time`` of any accepted message, so harmless traffic closes windows.
         """
+        schema = schemas.combined(summary, schemas.fields(timestamp=schemas.TIME, is_hit=schemas.FLAG))
+        relay = Folder(self.spark, f"{self.checkpoint}/summaries", schema)
 
-        def with_progress(accepted: DataFrame) -> DataFrame:
+        def pass_on(accepted: DataFrame, batch: Batch) -> None:
             summaries = summarise(accepted).withColumn("is_hit", F.lit(True))
-            return stacked([summaries, accepted.agg(F.max(time).alias("timestamp"))])
+            relay.append(stacked([summaries, accepted.agg(F.max(time).alias("timestamp"))]), batch)
 
-        shape = json_codec.accepted(json_codec.decode(messages, declared)).schema
-        relay = Folder(self.spark, f"{self.checkpoint}/summaries", with_progress(empty(self.spark, shape)).schema)
-        self.intake(messages, declared, lambda rows, batch: relay.append(with_progress(rows), batch), without=without)
-        self.settle()
+        self.intake(messages, declared, pass_on, without=without)
         return self.timed_hits(relay.stream(), delay)
 
     def timed_hits(self, flagged: DataFrame, delay: timedelta, only: Column | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tripline import schemas
 from tripline.config import DEFAULT_RULES, HOUR, Rules
@@ -12,7 +11,7 @@ from tripline.functions.scoring import chain_time, has_known_actor, is_alert
 from tripline.functions.times import last_instant, utc_date
 from tripline.operators import actors
 from tripline.operators.traffic import traffic_mix
-from tripline.schemas import BIGINT, INT, TEXT, TIME, combined, fields
+from tripline.schemas import BIGINT, DATE, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
@@ -21,7 +20,7 @@ from tripline.streaming.job import Job
 HOST_BUCKETS = 8
 
 _TRAFFIC = fields(total_events=BIGINT, exploit_events=BIGINT, normal_events=BIGINT)
-_ACTOR_HOUR = fields(window_time=TIME, threat_actor=TEXT, attack_count=BIGINT, max_risk_score=INT, event_date=DateType())
+_ACTOR_HOUR = fields(window_time=TIME, threat_actor=TEXT, attack_count=BIGINT, max_risk_score=INT, event_date=DATE)
 _LATEST = fields(last_time=TIME, last_message_id=BIGINT, last_actor=TEXT, last_risk_score=INT)
 _HOST_STATUS = combined(
     fields(hostname=TEXT), _LATEST, fields(chains=BIGINT, alerts=BIGINT, max_risk_score=INT, bucket=INT)
