@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripline import schemas
+from tripline.logs import Logs
 
 START = datetime(2025, 1, 27, 10, tzinfo=UTC)
 EXPLOIT_PATH = "/_layouts/15/ToolPane.aspx"
+LISTED_SOURCE, LISTED_ACTOR = "131.226.2.6", "Storm-2603"
 
 
 def data_folder(scale: str) -> str:
@@ -33,8 +35,8 @@ def at(seconds: float | None) -> datetime | None:
 
 def request(seconds: float | None = 0, **fields) -> dict:
     """An exploit request, unless ``fields`` say otherwise."""
-    usual = {"source_ip": "192.0.2.1", "destination_hostname": "web1", "url_path": EXPLOIT_PATH, "request_method": "POST"}
-    return {"timestamp": at(seconds), **usual, **fields}
+    usual = {"source_ip": "192.0.2.1", "destination_hostname": "web1", "url_path": EXPLOIT_PATH}
+    return {"timestamp": at(seconds), "request_method": "POST", **usual, **fields}
 
 
 def page_view(seconds: float | None = 0, **fields) -> dict:
@@ -81,6 +83,11 @@ def frame(spark: SparkSession, schema: StructType | str, records: list[dict]) ->
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def logs_of(spark: SparkSession, **tables: list[dict]) -> Logs:
+    """The four logs with the given records; those that are not named are empty."""
+    return Logs.only(spark, **{name: frame(spark, name, records) for name, records in tables.items()})
+
+
 def write_archive(folder: Path, **tables: list[dict]) -> str:
     """An archive with the given records; tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
@@ -146,3 +153,8 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positive = labels.astype(bool)
     positives, negatives = positive.sum(), (~positive).sum()
     return (scores.rank()[positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``: the final one if they were computed."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,0 +1,233 @@
+"""The command line: start a streaming job, or run a ready-made query over an archive."""
+
+import argparse
+import importlib
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripline import plans, schemas
+from tripline.config import ALLOWED_DELAY, DEFAULT_RULES, HOUR, MINUTE, RiskWeights, Rules
+from tripline.intel import InlineIntel, Intel, load_intel
+from tripline.logs import Logs, topic_of
+from tripline.operators.custom_rules import RuleBook
+from tripline.session import build_session
+from tripline.sources import json_codec
+from tripline.sources.topics import Topic, open_topic
+from tripline.streaming import detection, enrichment, ingest, live_tables, preview, throttle
+from tripline.streaming.job import Job, Mode
+
+_ALL_TOPICS = {**schemas.LOG_TOPICS, schemas.CHAIN_TOPIC: schemas.ANY_CHAIN}
+_TOPIC_HELP = "A TOPIC is kafka://SERVERS/NAME, a folder of JSON lines, or ARCHIVE#NAME for messages kept in Parquet."
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command in ``arguments``. A live job keeps running until it is interrupted."""
+    options = _parser().parse_args(arguments)
+    if options.command == "queries":
+        for name, query in ready_made_queries().items():
+            print(f"{name}: {inspect.getdoc(query)}")
+        return
+    spark = spark or build_session(f"tripline {options.command}")
+    if options.command == "query":
+        result = ready_made_queries()[options.name](spark, options.archive)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)
+        return
+    with Job(spark, options.checkpoint, Mode(options.mode), options.quarantine) as job:
+        options.start(job, options)
+        job.wait()
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the plan modules, by name."""
+    modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in plans.MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def read_rules(path: str) -> Rules:
+    """The default rules, changed by the fields of the JSON object in the file at ``path``."""
+    changes = json.loads(Path(path).read_text(encoding="utf-8"))
+    weights = RiskWeights(**changes.pop("weights", {}))
+    return Rules(weights=weights, **{key: tuple(to) if isinstance(to, list) else to for key, to in changes.items()})
+
+
+def _intel(job: Job, options: argparse.Namespace) -> Intel:
+    return load_intel(job.spark.read.parquet(options.intel)) if options.intel else InlineIntel()
+
+
+def _topics(job: Job, options: argparse.Namespace, *names: str) -> list[Topic]:
+    return [open_topic(job.spark, getattr(options, name)) for name in names]
+
+
+def _log_sources(job: Job, options: argparse.Namespace) -> dict[str, Topic]:
+    given = [name for name in Logs._fields if getattr(options, name)]
+    if not given:
+        raise SystemExit(f"Name at least one of {', '.join(f'--{topic}' for topic in schemas.LOG_TOPICS)}.")
+    return dict(zip(map(topic_of, given), _topics(job, options, *given)))
+
+
+def _outputs(job: Job, options: argparse.Namespace) -> detection.Outputs:
+    return detection.Outputs(*_topics(job, options, *detection.Outputs._fields))
+
+
+def _instant(job: Job, options: argparse.Namespace) -> None:
+    """Publish a detection for each exploit request, and preview it."""
+    source, sink = _topics(job, options, "source", "sink")
+    shown = preview.Preview(job, schemas.INSTANT_DETECTION, options.show)
+    detection.instant_detection(job, source, sink, _intel(job, options), options.rules, options.now, shown)
+
+
+def _chains(job: Job, options: argparse.Namespace) -> None:
+    """Publish a scored attack chain per host and window, from any of the four logs."""
+    sources, sink, intel = _log_sources(job, options), open_topic(job.spark, options.sink), _intel(job, options)
+    width = options.window or MINUTE
+    detection.windowed_chains(job, sources, sink, intel, options.rules, options.now, width, options.delay)
+
+
+def _metrics(job: Job, options: argparse.Namespace) -> None:
+    """Publish an activity metric per known actor and window."""
+    detection.actor_metrics(job, *_topics(job, options, "source", "sink"), options.window or HOUR, options.delay)
+
+
+def _alerts(job: Job, options: argparse.Namespace) -> None:
+    """Publish an alert for each high-risk chain."""
+    detection.critical_alerts(job, *_topics(job, options, "source", "sink"), options.rules, options.now)
+
+
+def _instant_stack(job: Job, options: argparse.Namespace) -> None:
+    """Start instant detection, metrics and alerts together."""
+    source, outputs = open_topic(job.spark, options.source), _outputs(job, options)
+    detection.instant_stack(job, source, outputs, _intel(job, options), options.rules, options.now)
+
+
+def _windowed_stack(job: Job, options: argparse.Namespace) -> None:
+    """Start windowed chains, metrics and alerts together."""
+    sources, outputs, intel = _log_sources(job, options), _outputs(job, options), _intel(job, options)
+    width = options.window or MINUTE
+    detection.windowed_stack(job, sources, outputs, intel, options.rules, options.now, width, options.delay)
+
+
+def _page(job: Job, options: argparse.Namespace) -> None:
+    """Publish at most one alert per host, priority and window to a pager."""
+    source, pager, audit = _topics(job, options, "source", "sink", "audit")
+    quiet = options.window or throttle.QUIET_TIME
+    throttle.alert_throttle(job, source, pager, audit.publish, options.rules, options.now, quiet)
+
+
+def _rule(job: Job, options: argparse.Namespace) -> None:
+    """Publish the rows that your own SQL rule selects from the well-formed messages of the log topics."""
+    sources = _log_sources(job, options)
+
+    def log(topic: str) -> DataFrame:
+        events = json_codec.accepted(json_codec.decode(sources[topic].stream(), schemas.LOG_TOPICS[topic]))
+        return job.on_event_time(events.withColumnRenamed("message_id", "record_id"), options.delay)
+
+    tables = {name: log(topic_of(name)) for name in Logs._fields if topic_of(name) in sources}
+    findings = RuleBook(job.spark, tables, _intel(job, options), options.rules).run(options.sql.read_text("utf-8"))
+    job.start("rule", findings, open_topic(job.spark, options.sink).publish)
+
+
+def _score(job: Job, options: argparse.Namespace) -> None:
+    """Publish a saved model's rating of each web request."""
+    source, sink = _topics(job, options, "source", "sink")
+    enrichment.score_requests(job, source, sink.publish, options.model, options.rules)
+
+
+def _preview(job: Job, options: argparse.Namespace) -> None:
+    """Show a topic's decoded messages without publishing anything."""
+    preview.passthrough(job, open_topic(job.spark, options.source), _ALL_TOPICS[options.kind], options.show)
+
+
+def _ingest(job: Job, options: argparse.Namespace) -> None:
+    """Land a topic in a typed table."""
+    source = open_topic(job.spark, options.source)
+    if options.kind == schemas.CHAIN_TOPIC:
+        ingest.land_chains(job, source, options.table)
+    else:
+        ingest.land_log(job, source, schemas.LOG_TOPICS[options.kind], options.table)
+
+
+def _open_hours(job: Job, options: argparse.Namespace) -> None:
+    """Keep a table of actor figures current while their window is still open."""
+    live_tables.open_hour_metrics(job, open_topic(job.spark, options.source), options.table, options.window or HOUR)
+
+
+def _host_status(job: Job, options: argparse.Namespace) -> None:
+    """Keep a table of each host's latest chain and worst score."""
+    live_tables.host_status(job, open_topic(job.spark, options.source), options.table, options.rules)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _topic(purpose: str, required: bool = True) -> dict:
+    return {"metavar": "TOPIC", "required": required, "help": purpose}
+
+
+_OPTIONS = {
+    "checkpoint": {"required": True, "help": "folder for progress and state; reuse it to resume"},
+    "mode": {"choices": [mode.value for mode in Mode], "default": Mode.LIVE.value, "help": "how long to run"},
+    "quarantine": {"help": "folder for rejected messages (default: inside the checkpoint)"},
+    "source": _topic("the topic to read"),
+    "sink": _topic("the topic to write"),
+    "audit": _topic("the topic for every alert and whether it paged"),
+    **{name: _topic(f"where the {name} go") for name in detection.Outputs._fields},
+    **{name: _topic(f"where the {name} come from", required=False) for name in schemas.LOG_TOPICS},
+    "kind": {"choices": list(_ALL_TOPICS), "default": schemas.WEB_TOPIC, "help": "what the source carries"},
+    "table": {"required": True, "help": "folder of the table to write"},
+    "model": {"required": True, "help": "folder of a saved request model"},
+    "sql": {"required": True, "type": Path, "help": "file that holds the rule"},
+    "intel": {"help": "Parquet table of indicator, kind and label (default: the built-in lists)"},
+    "rules": {"type": read_rules, "default": DEFAULT_RULES, "help": "JSON file of rule values and weights to change"},
+    "now": {"type": datetime.fromisoformat, "help": "time to stamp on outputs (default: the wall clock)"},
+    "window": {"type": _seconds, "metavar": "SECONDS", "help": "length of a window"},
+    "delay": {"type": _seconds, "metavar": "SECONDS", "default": ALLOWED_DELAY, "help": "wait for out-of-order rows"},
+    "show": {"type": int, "metavar": "ROWS", "default": 20, "help": "rows to print per micro-batch"},
+}
+
+_OUTPUTS = detection.Outputs._fields
+_DETECTING = ("intel", "rules", "now")
+_JOBS = {
+    "instant": (_instant, "source", "sink", *_DETECTING, "show"),
+    "chains": (_chains, *schemas.LOG_TOPICS, "sink", *_DETECTING, "window", "delay"),
+    "metrics": (_metrics, "source", "sink", "window", "delay"),
+    "alerts": (_alerts, "source", "sink", "rules", "now"),
+    "instant-stack": (_instant_stack, "source", *_OUTPUTS, *_DETECTING),
+    "windowed-stack": (_windowed_stack, *schemas.LOG_TOPICS, *_OUTPUTS, *_DETECTING, "window", "delay"),
+    "page": (_page, "source", "sink", "audit", "rules", "now", "window"),
+    "rule": (_rule, "sql", *schemas.LOG_TOPICS, "sink", "intel", "rules", "delay"),
+    "score": (_score, "source", "sink", "model", "rules"),
+    "preview": (_preview, "source", "kind", "show"),
+    "ingest": (_ingest, "source", "kind", "table"),
+    "open-hours": (_open_hours, "source", "table", "window"),
+    "host-status": (_host_status, "source", "table", "rules"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripline", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (start, *flags) in _JOBS.items():
+        command = commands.add_parser(name, help=start.__doc__, description=start.__doc__, epilog=_TOPIC_HELP)
+        command.set_defaults(start=start)
+        for flag in (*flags, "checkpoint", "mode", "quarantine"):
+            command.add_argument(f"--{flag}", **_OPTIONS[flag])
+    commands.add_parser("queries", help="List the ready-made queries.")
+    query = commands.add_parser("query", help="Run a ready-made query over an archive.")
+    query.add_argument("name", choices=list(ready_made_queries()), metavar="NAME", help="see the queries command")
+    query.add_argument("archive", help="folder that holds the tables")
+    query.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+    return parser

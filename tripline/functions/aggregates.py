@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# About 40 KB per sketch. It is exact up to this many values, and beyond that off by under 0.2% in rank.
+QUANTILE_SKETCH_SIZE = 1_600
 
 
 def sorted_set(values: Column | str) -> Column:
@@ -35,12 +35,9 @@ def verdict(name: str) -> Column:
 
 
 def quantiles(name: str, unit: str, percents: tuple[int, ...] = (50, 95, 99)) -> list[Column]:
-    """Estimated percentiles of an integer column, named like ``p95_UNIT``, from one shared summary.
-
-    The summary holds doubles, so its answers are clamped to the exact range of the integers.
-    """
-    estimates = F.percentile_approx(name, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    """Estimated percentiles of a 64-bit integer column, named like ``p95_UNIT``, from one shared KLL sketch."""
+    sketch = F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE)
     return [
-        F.greatest(F.min(name), F.least(F.max(name), estimates[index])).alias(f"p{percent}_{unit}")
-        for index, percent in enumerate(percents)
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100)).alias(f"p{percent}_{unit}")
+        for percent in percents
     ]

@@ -130,7 +130,8 @@ class JoinedIntel(Intel):
 
     def with_mention_flag(self, rows: DataFrame, address: str, name: str) -> DataFrame:
         keyed = rows.withColumn("_address", F.expr(address))
-        pieces = keyed.select("_address").distinct().withColumn("_sought", F.explode(F.expr(self._pieces_sql("_address"))))
+        addresses = keyed.select("_address").distinct()
+        pieces = addresses.withColumn("_sought", F.explode(F.expr(self._pieces_sql("_address"))))
         found = lookup(pieces, self._list("domain"), ["_sought"], "left_semi")
         mentioning = found.select("_address", F.lit(True).alias(name)).distinct()
         return lookup(keyed, mentioning, ["_address"], "left").select(*rows.columns, name).fillna({name: False})

@@ -1,6 +1,10 @@
 """Unusual host-hours, found without labels or detection rules."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from tripline.functions.times import utc_date, window_start
 from tripline.logs import Logs, with_hostname
 from tripline.operators.lateral import ADMIN_PORTS
 from tripline.operators.process_hunts import COMMAND_SHELLS
+from tripline.schemas import BIGINT, DOUBLE, TEXT, fields
 from tripline.session import materialize, materialize_measured
 
 # A host's baseline starts from this many hours of fleet-average behaviour, so a short history cannot set it.
@@ -18,6 +23,10 @@ _PRIOR_HOURS = 5
 # Added to each variance, so that a measure that hardly ever moves does not dominate the score.
 _RIDGE = 0.01
 
+_SCORED_HOUR = fields(
+    hostname=TEXT, hour_start=BIGINT, anomaly_score=DOUBLE, top_measure=TEXT, observed=BIGINT, usual=DOUBLE
+)
+
 
 def _measures() -> dict[str, dict[str, Column]]:
     """What is summed per host and hour, by log."""
@@ -78,41 +87,50 @@ def anomaly_scores(logs: Logs) -> DataFrame:
         for name, mean in zip(names, fleet)
     )
     departures = materialize(
-        levels.select(
-            "hostname",
-            "hour_start",
-            F.array(*names).alias("levels"),
-            F.array(*(F.col(name) - level for name, level in zip(names, usual))).alias("departure"),
-        )
-    )
-    covariance = _second_moments(departures, len(names)) + _RIDGE * np.eye(len(names))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    whitened = (" + ".join(f"{weight}D * departure[{at}]" for at, weight in enumerate(row)) for row in whitening)
-    strongest = ", ".join(
-        f"named_struct('size', abs(departure[{at}]) / {np.sqrt(covariance[at, at])}D, 'at', {at}, 'name', '{name}')"
-        for at, name in enumerate(names)
-    )
-    return departures.withColumn("strongest", F.expr(f"greatest({strongest})")).selectExpr(
-        "hostname",
-        "hour_start",
-        f"round(sqrt({' + '.join(f'pow({part}, 2)' for part in whitened)}), 6) AS anomaly_score",
-        "strongest.name AS top_measure",
-        "CAST(round(expm1(levels[strongest.at])) AS BIGINT) AS observed",
-        "round(expm1(levels[strongest.at] - departure[strongest.at]), 6) AS usual",
+        levels.select("*", *((F.col(name) - level).alias(f"{name}_departure") for name, level in zip(names, usual)))
     )
+    covariance = _second_moments(departures.drop(*levels.columns)) + _RIDGE * np.eye(len(names))
+    # Times cross into pandas as integers: as local times they would be ambiguous when clocks go back.
+    hours = departures.withColumn("hour_start", F.unix_micros("hour_start"))
+    scored = hours.mapInPandas(partial(_score_hours, names, covariance), _SCORED_HOUR)
+    return scored.withColumn("hour_start", F.timestamp_micros("hour_start"))
 
 
-def _second_moments(departures: DataFrame, size: int) -> np.ndarray:
-    rows, columns = np.triu_indices(size)
-    products = departures.selectExpr(*(f"nvl(avg(departure[{i}] * departure[{j}]), 0)" for i, j in zip(rows, columns)))
-    moments = np.zeros((size, size))
-    moments[rows, columns] = moments[columns, rows] = list(products.first())
-    return moments
+def _second_moments(departures: DataFrame) -> np.ndarray:
+    """The mean outer product of the rows. Tasks add up their own rows, and Spark adds up the tasks."""
+    size = len(departures.columns)
+    cells = departures.mapInPandas(_outer_product_sums, "cell bigint, total double, hours bigint")
+    moments = np.zeros(size * size)
+    for cell, mean in cells.groupBy("cell").agg(F.sum("total") / F.sum("hours")).collect():
+        moments[cell] = mean
+    return moments.reshape(size, size)
+
+
+def _outer_product_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for hours in batches:
+        totals = (hours.T @ hours).to_numpy().ravel()
+        yield pd.DataFrame({"cell": range(totals.size), "total": totals, "hours": len(hours)})
+
+
+def _score_hours(names: list[str], covariance: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    for hours in batches:
+        departure = hours[[f"{name}_departure" for name in names]].to_numpy()
+        measure = np.abs(departure / np.sqrt(covariance.diagonal())).argmax(axis=1)
+        strongest = np.arange(len(hours)), measure
+        level = hours[names].to_numpy()[strongest]
+        yield hours[["hostname", "hour_start"]].assign(
+            anomaly_score=np.linalg.norm(departure @ whitening.T, axis=1).round(6),
+            top_measure=np.array(names)[measure],
+            observed=np.expm1(level).round().astype("int64"),
+            usual=np.expm1(level - departure[strongest]).round(6),
+        )
 
 
 def top_anomalies(logs: Logs, per_day: int = 50) -> DataFrame:
     """Each day's ``per_day`` most unusual host-hours, ranked from 1."""
     by_score = Window.partitionBy("event_date").orderBy(F.desc("anomaly_score"), "hostname", "hour_start")
     scores = anomaly_scores(logs)
-    ranked = scores.withColumn("event_date", utc_date("hour_start")).withColumn("anomaly_rank", F.row_number().over(by_score))
+    dated = scores.withColumn("event_date", utc_date("hour_start"))
+    ranked = dated.withColumn("anomaly_rank", F.row_number().over(by_score))
     return ranked.filter(F.col("anomaly_rank") <= per_day).select("event_date", "anomaly_rank", *scores.columns)

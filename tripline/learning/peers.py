@@ -7,16 +7,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.sql_text import looked_up
 from tripline.operators.joins import lookup
 from tripline.session import materialize, materialize_measured
 
-# Clustering looks at this many programs, those that weigh most in the fleet's profiles.
-PROGRAMS_CLUSTERED = 256
-_HOSTS_PER_TASK = 20_000
+# For clustering, the programs that weigh most get a dimension each, and all others share a few by their hash.
+_OWN_DIMENSIONS = 96
+_SHARED_DIMENSIONS = 32
+_HOSTS_PER_TASK = 10_000
 
 
 def profiles(process_events: DataFrame, min_launches: int = 5) -> DataFrame:
-    """For each host with enough ``launches``, each ``program``'s ``share`` of them."""
+    """For each host with enough ``launches``, each ``program``'s ``count`` and its ``share`` of them."""
     counts = (
         process_events.select("record_id", "hostname", F.lower("process_name").alias("program"))
         .dropna()
@@ -26,17 +28,17 @@ def profiles(process_events: DataFrame, min_launches: int = 5) -> DataFrame:
     )
     totals = counts.groupBy("hostname").agg(F.sum("count").alias("launches"))
     active = lookup(counts, totals.filter(F.col("launches") >= min_launches), ["hostname"])
-    return active.select("hostname", "launches", "program", (F.col("count") / F.col("launches")).alias("share"))
+    return active.withColumn("share", F.col("count") / F.col("launches"))
 
 
-def peer_groups(process_events: DataFrame, groups: int = 5, min_launches: int = 5, restarts: int = 3) -> DataFrame:
+def peer_groups(process_events: DataFrame, groups: int = 5, min_launches: int = 5, seed: int = 0) -> DataFrame:
     """Each host's ``peer_group`` and its Euclidean ``distance`` from that group's mean profile.
 
-    Groups are the best of several k-means runs on vectors of bounded length. Distances are exact, over all
-    programs: the square is the mean's squared length, corrected for the programs that the host does run.
+    Groups come from k-means on vectors of fixed length. Distances are exact, program by program: the square is
+    the mean's squared length, corrected for the programs that the host does run.
     """
     shares = materialize(profiles(process_events, min_launches))
-    assigned = materialize(_assign(shares, groups, restarts))
+    assigned = materialize(_assign(shares, groups, seed))
     members = lookup(shares, assigned, ["hostname"])
     # Both broadcasts hold one row per group.
     sizes = F.broadcast(assigned.groupBy("peer_group").agg(F.count("*").alias("hosts")))
@@ -48,27 +50,31 @@ def peer_groups(process_events: DataFrame, groups: int = 5, min_launches: int =
         .groupBy("hostname", "launches", "peer_group")
         .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("correction"))
     )
-    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0)))
-    return corrections.join(lengths, "peer_group").select("hostname", "launches", "peer_group", distance.alias("distance"))
+    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))).alias("distance")
+    return corrections.join(lengths, "peer_group").select("hostname", "launches", "peer_group", distance)
 
 
-def _assign(shares: DataFrame, groups: int, restarts: int) -> DataFrame:
+def _vectors(shares: DataFrame) -> DataFrame:
     weights = shares.groupBy("program").agg(F.round(F.sum(F.col("share") ** 2), 9).alias("weight"))
-    programs = [row.program for row in weights.orderBy(F.desc("weight"), "program").take(PROGRAMS_CLUSTERED)]
-    entry = F.when(F.col("program").isin(programs), F.struct("program", "share"))
-    vector = F.transform(F.lit(programs), lambda program: F.coalesce(F.col("profile")[program], F.lit(0.0)))
-    vectors, hosts = materialize_measured(
-        shares.groupBy("hostname")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
-        .select("hostname", array_to_vector(vector).alias("features")),
-        F.count("*"),
+    heaviest = weights.orderBy(F.desc("weight"), "program").take(_OWN_DIMENSIONS)
+    own = looked_up("program", {row.program: str(_SHARED_DIMENSIONS + rank) for rank, row in enumerate(heaviest)})
+    dimension = F.expr(f"nvl(CAST({own} AS INT), pmod(hash(program), {_SHARED_DIMENSIONS}))").alias("dimension")
+    dense = F.expr(f"transform(sequence(0, {_SHARED_DIMENSIONS + len(heaviest) - 1}), at -> nvl(profile[at], 0))")
+    return (
+        shares.groupBy("hostname", dimension)
+        .agg((F.sum("count") / F.max("launches")).alias("share"))
+        .groupBy("hostname")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
+        .select("hostname", array_to_vector(dense).alias("features"))
     )
+
+
+def _assign(shares: DataFrame, groups: int, seed: int) -> DataFrame:
+    vectors, hosts = materialize_measured(_vectors(shares), F.count("*"))
     if min(hosts, groups) < 2:
         return vectors.select("hostname", F.lit(0).alias("peer_group"))
+    # Ordered by content, so that neither host names nor the order of rows affect the seeded start.
     order = F.xxhash64("features")
-    points = vectors.groupBy("features").count().repartition(math.ceil(hosts / _HOSTS_PER_TASK), order)
-    points = materialize(points.sortWithinPartitions(order))
-    learner = KMeans(k=groups, maxIter=50, weightCol="count", predictionCol="peer_group")
-    fitted = (learner.fit(points, {learner.seed: seed}) for seed in range(restarts))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).select("hostname", "peer_group")
+    points = vectors.select("features").repartition(math.ceil(hosts / _HOSTS_PER_TASK), order)
+    model = KMeans(k=groups, maxIter=50, seed=seed, predictionCol="peer_group").fit(points.sortWithinPartitions(order))
+    return model.transform(vectors).select("hostname", "peer_group")

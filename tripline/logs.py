@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.frames import stacked
+from tripline import schemas
+from tripline.frames import empty, stacked
 
 
 def with_hostname(log: DataFrame) -> DataFrame:
@@ -34,6 +35,11 @@ class Logs(NamedTuple):
         """The logs that ``open_log`` returns for the four names."""
         return cls(*map(open_log, cls._fields))
 
+    @classmethod
+    def only(cls, spark: SparkSession, **logs: DataFrame) -> "Logs":
+        """The given logs, with the others empty."""
+        return cls.load(lambda name: logs[name] if name in logs else empty(spark, schemas.TABLES[name]))
+
     def together(self, *columns: str) -> DataFrame:
         """``log_name`` and the given shared columns, for every row of the four logs."""
         return stacked(

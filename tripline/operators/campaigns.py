@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, MINUTE, Rules
+from tripline.frames import stacked
 from tripline.functions.aggregates import sorted_set
 from tripline.functions.scoring import has_known_actor
 from tripline.functions.times import window_number
 from tripline.intel import Intel
-from tripline.frames import stacked
 from tripline.logs import Logs
 from tripline.operators import graphs
 from tripline.operators.hits import c2_hits, exploit_hits, webshell_hits
@@ -71,4 +71,5 @@ def actors_by_association(
     candidates = (
         nearest.filter(F.col("hops") > 0).groupBy("node", "hops").agg(sorted_set("label").alias("candidate_actors"))
     )
-    return candidates.withColumn("suggested_actor", F.when(F.size("candidate_actors") == 1, F.get("candidate_actors", 0)))
+    unanimous = F.size("candidate_actors") == 1
+    return candidates.withColumn("suggested_actor", F.when(unanimous, F.get("candidate_actors", 0)))

@@ -52,9 +52,7 @@ class RuleBook:
 
     def run(self, rule: str) -> DataFrame:
         """The rows that ``rule`` selects. It is checked at once, before anything is read or written."""
-        for name, definition in self._built_ins.items():
-            if name in rule.lower():
-                self._spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+        self._define_functions_used_by(rule)
         tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._tables)
         body = rule.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         try:
@@ -63,31 +61,36 @@ class RuleBook:
         except AnalysisException as error:
             raise InvalidRule(f"The rule is not a valid query: {str(error).strip().splitlines()[0]}") from error
 
+    def _define_functions_used_by(self, text: str) -> None:
+        for name, definition in self._built_ins.items():
+            if name in text.lower():
+                self._define_functions_used_by(definition)
+                self._spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+
 
 def _built_in_functions(intel: Intel, rules: Rules) -> dict[str, str]:
     """Each function's SQL signature and body, by name."""
     flags = ("known_actor", *SIGNALS)
+    event = "file_path STRING, file_hash STRING, command STRING, url STRING"
+    # Lookups in long lists are subqueries, which array functions accept only by way of a parameter.
+    lookups = f"{intel.label_sql('hash', 'lower(file_hash)')}, {intel.mentions_domain_sql('url')}"
     context = iocs.context_sql(
-        iocs.webshell_evidence_sql("file_path", "file_hash", intel.label_sql("hash", "lower(file_hash)"), rules),
-        iocs.c2_evidence_sql("url", intel.mentions_domain_sql("url")),
+        iocs.webshell_evidence_sql("file_path", "file_hash", "shell", rules),
+        iocs.c2_evidence_sql("url", "names_tunnel"),
         iocs.key_theft_evidence_sql("file_path", "command", rules),
     )
-
-    def defined(parameters: tuple[str, ...], taking: str, returning: str, body: str) -> str:
-        return f"({', '.join(f'{name} {taking}' for name in parameters)}) RETURNS {returning} RETURN {body}"
-
-    return {
-        "is_toolpane_exploit": defined(
-            ("path", "query", "method", "referer"), "STRING", "BOOLEAN", exploit_sql("path", "method", rules)
-        ),
-        "extract_threat_actor": defined(
-            ("ip",), "STRING", "STRING", f"coalesce({intel.label_sql('ip', 'ip')}, {quoted(UNKNOWN_ACTOR)})"
-        ),
-        "calculate_risk_score": defined(
-            flags, "BOOLEAN", "INT", risk_score_sql(rules, **{flag: flag for flag in flags})
+    definitions = {
+        "is_toolpane_exploit": (
+            "path STRING, query STRING, method STRING, referer STRING",
+            exploit_sql("path", "method", rules),
         ),
-        "decode_base64_command": defined(
-            ("command",), "STRING", "STRING", displayed_sql(hidden_text_sql("command", rules), rules)
+        "extract_threat_actor": ("ip STRING", f"coalesce({intel.label_sql('ip', 'ip')}, {quoted(UNKNOWN_ACTOR)})"),
+        "calculate_risk_score": (
+            ", ".join(f"{flag} BOOLEAN" for flag in flags),
+            risk_score_sql(rules, **{flag: flag for flag in flags}),
         ),
-        "extract_ioc_context": defined(("file_path", "file_hash", "command", "url"), "STRING", "STRING", context),
+        "decode_base64_command": ("command STRING", displayed_sql(hidden_text_sql("command", rules), rules)),
+        "extract_ioc_context": (event, f"ioc_context_from_lookups(file_path, file_hash, command, url, {lookups})"),
+        "ioc_context_from_lookups": (f"{event}, shell STRING, names_tunnel BOOLEAN", context),
     }
+    return {name: f"({parameters}) RETURN {body}" for name, (parameters, body) in definitions.items()}

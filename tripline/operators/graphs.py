@@ -57,7 +57,8 @@ def subtree_totals(forest: DataFrame, amounts: DataFrame) -> DataFrame:
 
     def added(*rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in names)
-        return stacked(rows).groupBy("node").agg(*sums, *(F.max(name).alias(name) for name in ("height", "up", "reach")))
+        greatest = (F.max(name).alias(name) for name in ("height", "up", "reach"))
+        return stacked(rows).groupBy("node").agg(*sums, *greatest)
 
     pointers = forest.select("node", F.col("parent").alias("up"), F.lit(1).alias("reach"), F.lit(0).alias("height"))
     current, remaining = _step(added(pointers, amounts), F.count("up"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.config import DEFAULT_RULES, UNKNOWN_ACTOR, Rules
-from tripline.intel import KINDS, load_intel
 from tripline.frames import stacked
+from tripline.intel import KINDS, load_intel
 from tripline.logs import Logs, with_hostname
 from tripline.operators.hits import exploit_hits
 from tripline.operators.joins import lookup
@@ -95,7 +95,8 @@ def _observables(logs: Logs) -> DataFrame:
 
     value = F.col("value")
     name_and_parents = F.transform(
-        F.split(value, r"\."), lambda _, index: sought("domain", F.call_function("substring_index", value, F.lit("."), -1 - index))
+        F.split(value, r"\."),
+        lambda _, index: sought("domain", F.call_function("substring_index", value, F.lit("."), -1 - index)),
     )
     return stacked(
         [

@@ -34,7 +34,7 @@ def moves(connections: DataFrame, ports: Sequence[int] = ADMIN_PORTS) -> DataFra
         F.col("hostname").alias("source"), F.col("remote_address").alias("address"), "timestamp"
     )
     resolved = lookup(attempts.dropna(), address_owners(connections), ["address"])
-    return resolved.filter(F.col("source") != F.col("owner")).select("source", F.col("owner").alias("target"), "timestamp")
+    return resolved.select("source", F.col("owner").alias("target"), "timestamp").filter("source != target")
 
 
 def reachable_hosts(

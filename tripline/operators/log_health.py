@@ -70,7 +70,8 @@ def silent_gaps(logs: Logs, longest_pause: timedelta = 12 * HOUR) -> DataFrame:
     return (
         pauses.join(log_ends, "log_name")
         .filter(until > shifted("silent_from", longest_pause))
-        .select("log_name", "hostname", "silent_from", "resumed_at", elapsed("silent_from", until).alias("silent_seconds"))
+        .withColumn("silent_seconds", elapsed("silent_from", until))
+        .select("log_name", "hostname", "silent_from", "resumed_at", "silent_seconds")
     )
 
 

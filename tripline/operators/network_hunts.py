@@ -21,7 +21,9 @@ def c2_process_origin(
 ) -> DataFrame:
     """Each command-and-control connection with the process that held its process id at the time."""
     details = ("command_line", "user_name", "parent_process_name")
-    hits = c2_hits(connections, intel, rules).select("record_id", "timestamp", "hostname", "process_id", "remote_address")
+    hits = c2_hits(connections, intel, rules).select(
+        "record_id", "timestamp", "hostname", "process_id", "remote_address"
+    )
     starts = process_events.select("hostname", "process_id", "timestamp", "record_id", *details)
     return as_of(hits.distinct(), starts, ["hostname", "process_id"], "owner").select(
         *hits.columns,

@@ -37,7 +37,7 @@ class DetectionStore:
         """Replace the detections of one UTC ``day``, or all of them, by those found in ``web_logs``."""
         if day:
             start = datetime.combine(day, time(), UTC)
-            web_logs = web_logs.filter((F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(start + DAY)))
+            web_logs = web_logs.filter(F.col("timestamp").between(instant(start), last_instant(instant(start + DAY))))
         detections = instant_detections(web_logs, intel, rules, now, keep=("record_id", "timestamp"))
         dated = detections.withColumns({"event_time": F.col("timestamp"), "event_date": utc_date("timestamp")})
         self._table.replace(dated, [day] if day else None)
@@ -72,7 +72,11 @@ class ChainStore:
     def load(self, number: int, logs: Logs, intel: Intel) -> None:
         """Merge the hits in ``logs`` into the table, unless load ``number`` was merged before."""
         parts = chains.per_window_shard(chains.hit_parts(logs, intel, self._rules), self._width).withColumns(
-            {"first_load": F.lit(number), "last_load": F.lit(number), "event_date": utc_date(last_instant("window_time"))}
+            {
+                "first_load": F.lit(number),
+                "last_load": F.lit(number),
+                "event_date": utc_date(last_instant("window_time")),
+            }
         )
         self._table.merge(
             parts, lambda rows: chains.merge(rows, "event_date", "window_time", "hostname"), Batch(f"load{number}")
@@ -98,7 +102,8 @@ class IntelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, f"{path}/entries", intel_feed.ENTRY)
         self._loaded: tuple[int, Intel] | None = None
-        self.quarantine = Folder(spark, f"{path}/quarantine", combined(schemas.TABLES["intel_updates"], fields(reason=TEXT)))
+        refused = combined(schemas.TABLES["intel_updates"], fields(reason=TEXT))
+        self.quarantine = Folder(spark, f"{path}/quarantine", refused)
 
     def seed(self, indicators: DataFrame) -> None:
         """Give the store its starting list; only the first call counts."""

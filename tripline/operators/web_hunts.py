@@ -89,7 +89,8 @@ def scan_sweeps(
     periods = requests.groupBy("source_ip", "hostname", window_number("timestamp", span).alias("cell")).agg(
         F.min(time).alias("start"), (F.max(time) + micros(span)).alias("end")
     )
-    periods = periods.withColumn("next", F.lead("start").over(Window.partitionBy("source_ip", "hostname").orderBy("cell")))
+    in_order = Window.partitionBy("source_ip", "hostname").orderBy("cell")
+    periods = periods.withColumn("next", F.lead("start").over(in_order))
     edges = F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("hosts"), F.col("next").isNull().alias("last_visit")),
         F.struct(F.least("end", "next").alias("at"), F.lit(-1).alias("hosts"), F.lit(False).alias("last_visit")),
@@ -129,7 +130,9 @@ def request_rate_anomalies(
     )
     baseline = Window.partitionBy("hostname").orderBy("hour").rangeBetween(-baseline_hours, -1)
     count, total = F.col("requests").cast("decimal(38, 0)"), F.col("total")
-    compared = hourly.withColumns({"total": F.sum(count).over(baseline), "squares": F.sum(count * count).over(baseline)})
+    compared = hourly.withColumns(
+        {"total": F.sum(count).over(baseline), "squares": F.sum(count * count).over(baseline)}
+    )
     # The distance from the mean and the variance, scaled by the baseline's length and by its square.
     excess = count * baseline_hours - total
     variance = F.col("squares") * baseline_hours - total * total

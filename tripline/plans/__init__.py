@@ -4,3 +4,17 @@ Plans only wire tables to operators and jobs. Those that write or stream do so i
 ``spark.checkpoint.dir`` and return what their sink holds afterwards. ``sql/`` states, independently and in
 DuckDB's dialect, what most of them must return.
 """
+
+MODULES = (
+    "jobs",
+    "ingestion",
+    "detection",
+    "correlation",
+    "triage",
+    "intelligence",
+    "hunts",
+    "graphs",
+    "statistics",
+    "streams",
+    "models",
+)

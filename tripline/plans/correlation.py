@@ -18,6 +18,13 @@ def _extended_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains.extended_chains(archive.logs(), archive.intel())
 
 
+def attack_chains(spark: SparkSession, folder: str, width: timedelta = MINUTE, now: datetime = CLOCK) -> DataFrame:
+    """One attributed, scored chain per attacked host and minute, from the web log alone."""
+    archive = Archive(spark, folder)
+    logs = Logs.only(spark, web_logs=archive.table("web_logs"))
+    return chains.correlated_chains(logs, archive.intel(), width=width, now=now)
+
+
 def correlated_chains(spark: SparkSession, folder: str, width: timedelta = MINUTE, now: datetime = CLOCK) -> DataFrame:
     """All four signals combined into one attributed, scored chain per host and minute."""
     archive = Archive(spark, folder)

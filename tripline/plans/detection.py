@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.functions.rules import is_exploit
 from tripline.operators import detections, hits, signal_windows
 from tripline.operators.custom_rules import RuleBook
 from tripline.operators.stores import DetectionStore
@@ -36,6 +37,34 @@ def classify_requests(spark: SparkSession, folder: str) -> DataFrame:
     return classified.select("record_id", "source_ip", "is_exploit", "threat_actor", "risk_score")
 
 
+def instant_detections(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """One attributed, scored detection for each archived exploit request."""
+    archive = Archive(spark, folder)
+    return detections.instant_detections(archive.table("web_logs"), archive.intel(), now=now)
+
+
+def filter_exploits(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploit requests, in full."""
+    return Archive(spark, folder).table("web_logs").filter(is_exploit())
+
+
+def filter_webshells(spark: SparkSession, folder: str) -> DataFrame:
+    """The file events that drop a webshell, in full."""
+    archive = Archive(spark, folder)
+    return hits.webshell_hits(archive.table("file_events"), archive.intel())
+
+
+def filter_key_theft(spark: SparkSession, folder: str) -> DataFrame:
+    """The process starts that touch machine keys, in full."""
+    return hits.key_theft_hits(Archive(spark, folder).table("process_events"))
+
+
+def filter_c2(spark: SparkSession, folder: str) -> DataFrame:
+    """The command-and-control connections in full, and whether each goes to a tunnel name."""
+    archive = Archive(spark, folder)
+    return hits.c2_hits(archive.table("network_connections"), archive.intel())
+
+
 def signal_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of all four rules in one timeline."""
     archive = Archive(spark, folder)

@@ -17,10 +17,10 @@ from tripline.streaming.preview import Preview
 def instant_detection_job(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """What the instant detection publishes: one attributed, scored record per exploit request."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "instant-detection")
-    sink = workspace.topic(schemas.CHAIN_TOPIC)
+    source, sink = archive.topic(schemas.WEB_TOPIC), workspace.topic(schemas.CHAIN_TOPIC)
     with workspace.job() as job:
         preview = Preview(job, schemas.INSTANT_DETECTION)
-        detection.instant_detection(job, archive.topic(schemas.WEB_TOPIC), sink, archive.intel(), now=now, preview=preview)
+        detection.instant_detection(job, source, sink, archive.intel(), now=now, preview=preview)
     return sink.records(schemas.INSTANT_DETECTION)
 
 

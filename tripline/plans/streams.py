@@ -72,7 +72,9 @@ def _exploit_windows_in_two_runs(spark: SparkSession, folder: str, cut: datetime
     requests, workspace = Archive(spark, folder).table("web_logs"), Workspace(spark, "exploit-windows")
     needed = requests.select("timestamp", "destination_hostname", "source_ip", "request_method", "url_path")
     inbox = workspace.folder("inbox", needed.schema)
-    schema = fields(window_time=TIME, hostname=TEXT, exploit_attempts=BIGINT, unique_exploit_ips=BIGINT, emitted_in_run=INT)
+    schema = fields(
+        window_time=TIME, hostname=TEXT, exploit_attempts=BIGINT, unique_exploit_ips=BIGINT, emitted_in_run=INT
+    )
     sink = workspace.folder("windows", schema)
 
     def stamping(run: int) -> Sink:
@@ -118,7 +120,9 @@ def stream_attacker_sessions(spark: SparkSession, folder: str, quiet: timedelta
 def stream_confirmed_exploits(spark: SparkSession, folder: str, within: timedelta = 5 * MINUTE) -> DataFrame:
     """Exploit requests that a webshell drop on the same host follows within minutes."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "confirmed-exploits")
-    schema = fields(record_id=BIGINT, hostname=TEXT, source_ip=TEXT, exploit_time=TIME, drops=BIGINT, first_drop_time=TIME)
+    schema = fields(
+        record_id=BIGINT, hostname=TEXT, source_ip=TEXT, exploit_time=TIME, drops=BIGINT, first_drop_time=TIME
+    )
     sink = workspace.folder("confirmed", schema)
     web_logs, file_events = archive.stream("web_logs"), archive.stream("file_events")
     with workspace.job() as job:
@@ -154,7 +158,7 @@ def stream_host_status(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.read().drop("bucket")
 
 
-def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = 30 * MINUTE) -> DataFrame:
+def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = throttle.QUIET_TIME) -> DataFrame:
     """For every alert, whether it paged responders or which earlier page muted it."""
     source, workspace = Archive(spark, folder).topic(schemas.CHAIN_TOPIC), Workspace(spark, "alert-throttle")
     schema = fields(

@@ -1,10 +1,13 @@
 """Reports on the archived attack-chain topic, whoever produced its records."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline import schemas
 from tripline.config import RiskWeights, Rules
 from tripline.operators import actors, alerts
+from tripline.plans.replay import CLOCK
 from tripline.sources.archive import Archive
 
 
@@ -13,6 +16,16 @@ def actor_activity(spark: SparkSession, folder: str) -> DataFrame:
     return actors.actor_activity(Archive(spark, folder).chains(schemas.WINDOWED_CHAIN))
 
 
+def actor_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly metric records for the whole archive, to backfill the analytics topic."""
+    return actors.actor_metrics(Archive(spark, folder).chains(schemas.WINDOWED_CHAIN))
+
+
+def critical_alerts(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
+    """The alerts for the whole archive, to backfill the alert topic."""
+    return alerts.critical_alerts(Archive(spark, folder).chains(schemas.EXTENDED_CHAIN), now=now)
+
+
 def score_risk(spark: SparkSession, folder: str, weights: RiskWeights = RiskWeights()) -> DataFrame:
     """Published chains scored afresh with ``weights``, showing where the sender scored differently."""
     rescored = alerts.rescored(Archive(spark, folder).chains(), Rules(weights=weights))

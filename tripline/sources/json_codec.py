@@ -35,7 +35,8 @@ def parse_objects(messages: DataFrame, text: str, object_type: DataType) -> Data
     framed = f"""concat('[', {text}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
     parsed = f"from_json({framed}, '{ArrayType(object_type).simpleString()}', {_STRICT_JSON})"
     whole = f"size(pair) = 2 AND get(pair, 1)['{_END_MARK}'] = {mark}"
-    return messages.selectExpr("*", f"explode(transform(array({parsed}), pair -> IF({whole}, pair[0], NULL))) AS object")
+    checked = f"transform(array({parsed}), pair -> IF({whole}, pair[0], NULL))"
+    return messages.selectExpr("*", f"explode({checked}) AS object")
 
 
 def decode(messages: DataFrame, declared: Declared) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.config import ALLOWED_DELAY, DEFAULT_RULES, HOUR, MINUTE, Rules
-from tripline.frames import empty, stacked
+from tripline.frames import stacked
 from tripline.functions.rules import is_exploit
 from tripline.functions.scoring import SIGNAL_COUNTS, chain_time, is_alert
 from tripline.functions.times import interval
@@ -92,12 +92,10 @@ def windowed_chains(
     messages = stacked(source.stream().withColumn("topic", F.lit(name)) for name, source in sorted(sources.items()))
 
     def summarise(events: DataFrame) -> DataFrame:
-        def log(name: str) -> DataFrame:
-            if topic_of(name) not in sources:
-                return empty(events.sparkSession, schemas.TABLES[name])
-            return events.filter(F.col("topic") == topic_of(name)).withColumnRenamed("message_id", "record_id")
-
-        shards = chains.per_window_shard(chains.hit_parts(Logs.load(log), intel, rules), width)
+        records = events.withColumnRenamed("message_id", "record_id")
+        subscribed = [name for name in Logs._fields if topic_of(name) in sources]
+        logs = Logs.only(job.spark, **{name: records.filter(F.col("topic") == topic_of(name)) for name in subscribed})
+        shards = chains.per_window_shard(chains.hit_parts(logs, intel, rules), width)
         return shards.withColumnRenamed("latest_activity", "timestamp")
 
     parts = job.summarised_intake(

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, run modes, message intake and event time."""
 
+import itertools
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from enum import Enum
@@ -28,6 +29,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # On a mounted file system a plain rename is atomic, and Hadoop's default way starts a process for each one.
@@ -71,6 +73,7 @@ class Job:
         self._files = Files(spark, self.checkpoint)
         self._stages: dict[str, StreamingQuery] = {}
         self._children: dict[str, Job] = {}
+        self._timed_streams = itertools.count()
 
     def __enter__(self) -> "Job":
         return self
@@ -177,23 +180,35 @@ class Job:
         self.intake(messages, declared, pass_on, without=without)
         return self.timed_hits(relay.stream(), delay)
 
-    def timed_hits(self, flagged: DataFrame, delay: timedelta, only: Column | None = None) -> DataFrame:
-        """The rows with ``is_hit`` and a ``timestamp``, under a watermark that all rows and the job's clock move.
-
-        The filter mentions the time on purpose. Spark would otherwise apply it before the watermark, and a lone
-        attack would stay unreported until the next one. For the same reason, further conditions go in ``only``.
-        """
-        wanted = F.col("is_hit") if only is None else F.col("is_hit") & only
-        ticks = Folder(self.spark, f"{self.checkpoint}/clock", schemas.fields(value=schemas.TEXT), "text").stream()
+    def on_event_time(self, rows: DataFrame, delay: timedelta) -> DataFrame:
+        """``rows`` under a watermark on their ``timestamp``, which all of them and the job's clock move."""
+        clock = Folder(self.spark, f"{self.checkpoint}/clock", schemas.fields(value=schemas.TEXT), "text")
+        # Ticks fill the columns that cannot be null, or the schema of the state would change with the first tick.
+        required = [field for field in rows.schema if not field.nullable]
+        ticks = clock.stream().selectExpr(
+            "timestamp_micros(bigint(value)) AS timestamp",
+            "true AS is_tick",
+            *(f"CAST(0 AS {field.dataType.simpleString()}) AS {field.name}" for field in required),
+        )
         if self.mode is Mode.DRAIN:
             self._tick(_END_OF_TIME_MICROS)
-        timed = stacked([flagged, ticks.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("timestamp"))])
-        watermarked = timed.withWatermark("timestamp", interval(delay))
-        return watermarked.filter(F.when(wanted, F.col("timestamp")).isNotNull()).drop("is_hit")
+        watermarked = stacked([rows, ticks]).withWatermark("timestamp", interval(delay))
+        # Spark moves filters ahead of a watermark, but not ahead of a metric. Without this one only hits would
+        # advance the time, and a lone attack would stay unreported until the next.
+        counted = watermarked.observe(f"timed_{next(self._timed_streams)}", F.count("*").alias("rows"))
+        return counted.filter("is_tick IS NULL").drop("is_tick")
+
+    def timed_hits(self, flagged: DataFrame, delay: timedelta) -> DataFrame:
+        """The rows with ``is_hit`` and a ``timestamp``, on a clock that harmless rows move too."""
+        return self.on_event_time(flagged, delay).filter("is_hit AND timestamp IS NOT NULL").drop("is_hit")
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that event time has reached ``moment``, to close windows while every source is silent."""
         self._tick(micros(moment - _EPOCH))
+        for child in self._children.values():
+            child.advance_clock(moment)
+            # What this child now publishes must reach the next one before that one's clock moves.
+            self.process_available()
 
     def _tick(self, position: int) -> None:
         if not self._files.exists(f"clock/{position}"):

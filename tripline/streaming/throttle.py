@@ -21,6 +21,8 @@ from tripline.sources.topics import Topic
 from tripline.streaming.job import Job, Sink
 from tripline.streaming.live_tables import HOST_BUCKETS, host_bucket
 
+QUIET_TIME = 30 * MINUTE
+
 _LAST_PAGE = schemas.fields(
     subject=schemas.TEXT, paged_at=schemas.TIME, page_message_id=schemas.BIGINT, bucket=schemas.INT
 )
@@ -33,7 +35,7 @@ def alert_throttle(
     audit: Sink,
     rules: Rules = DEFAULT_RULES,
     now: datetime | None = None,
-    quiet: timedelta = 30 * MINUTE,
+    quiet: timedelta = QUIET_TIME,
     buckets: int = HOST_BUCKETS,
 ) -> None:
     """Send ``pager`` at most one alert per host and priority in any ``quiet`` time, in order of arrival.
@@ -76,7 +78,9 @@ def _with_pages(alerts: DataFrame, last_pages: DataFrame, quiet: timedelta) -> D
     still_quiet = F.coalesce(arrival < shifted("paged_at", quiet), F.lit(False))
     checked = lookup(alerts, last_pages, ["subject"], "left")
     fresh = checked.filter(~still_quiet).select(*alerts.columns)
-    instants = fresh.groupBy("subject", F.unix_micros(arrival).alias("at")).agg(F.min("message_id").alias("page_message_id"))
+    instants = fresh.groupBy("subject", F.unix_micros(arrival).alias("at")).agg(
+        F.min("message_id").alias("page_message_id")
+    )
     pages = (
         instants.repartition("subject")
         .sortWithinPartitions("subject", "at")

@@ -12,9 +12,15 @@ from tripline.functions.times import interval, micros, shifted
 from tripline.intel import Intel
 from tripline.logs import Logs
 from tripline.operators.hits import flag_exploits, flag_signals, flag_webshells
-from tripline.operators.timeline import running
+from tripline.operators.timeline import as_of, running
+from tripline.schemas import TEXT, TIME, fields
+from tripline.session import materialize, materialize_measured
+from tripline.sources.folders import Batch
+from tripline.sources.tables import Table
 from tripline.streaming.job import Job, Sink
 
+_VISIT = fields(source_ip=TEXT, hostname=TEXT, timestamp=TIME)
+
 
 def signal_windows(
     job: Job,
@@ -103,17 +109,41 @@ def attacker_sessions(
 ) -> None:
     """Follow each attacking address across hosts, and summarise its session after more than ``quiet`` of silence.
 
-    Tasks merge their own requests into sessions before the shuffle, so a busy address costs one row per task.
+    A scanner can visit the whole fleet in one session, so state holds no set of hosts. It tracks the session
+    and, apart from it, each visit to a host. Visits close first and wait in a table until their session does.
     """
-    hits = job.timed_hits(flag_exploits(web_logs, rules), delay, F.col("source_ip").isNotNull())
-    sessions = hits.groupBy("source_ip", F.session_window("timestamp", interval(quiet))).agg(
-        F.min("timestamp").alias("started_at"),
-        F.max("timestamp").alias("ended_at"),
-        F.count("*").alias("requests"),
-        F.size(F.collect_set("hostname")).cast("bigint").alias("hosts"),
+    hits = job.timed_hits(flag_exploits(web_logs, rules), delay).dropna(subset="source_ip")
+    spans = (
+        hits.withColumn("is_visit", F.explode(F.lit([False, True])))
+        .withColumn("hostname", F.when(F.col("is_visit"), F.col("hostname")))
+        .groupBy("source_ip", "is_visit", "hostname", F.session_window("timestamp", interval(quiet)))
+        .agg(
+            F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("ended_at"), F.count("*").alias("requests")
+        )
     )
-    summaries = intel.attribute(sessions).select("source_ip", "started_at", "ended_at", "threat_actor", "requests", "hosts")
-    job.start("sessions", summaries, sink)
+    waiting = Table(job.spark, f"{job.checkpoint}/visits", _VISIT)
+
+    def summarise(closed: DataFrame, batch: Batch) -> None:
+        closed, count = materialize_measured(closed, F.count("*"))
+        if not count or waiting.has_applied(batch):
+            return
+        visits = waiting.read().unionByName(closed.filter("is_visit").select(*_VISIT.names))
+        sessions = closed.filter("NOT is_visit").select("source_ip", "timestamp", "ended_at", "requests")
+        placed = materialize(as_of(visits, sessions, ["source_ip"], "session"))
+        is_over = F.coalesce(F.col("timestamp") <= F.col("session.ended_at"), F.lit(False))
+        ended = placed.filter(is_over).groupBy("source_ip", "session").agg(F.count_distinct("hostname").alias("hosts"))
+        summaries = intel.attribute(ended).selectExpr(
+            "source_ip",
+            "session.timestamp AS started_at",
+            "session.ended_at",
+            "threat_actor",
+            "session.requests",
+            "hosts",
+        )
+        sink(summaries, batch)
+        waiting.replace(placed.filter(~is_over), batch=batch)
+
+    job.start("sessions", spans, summarise)
 
 
 def confirmed_exploits(
@@ -135,7 +165,7 @@ def confirmed_exploits(
     columns = ("record_id", "hostname", "timestamp", "is_hit")
     requests = flag_exploits(web_logs, rules).select(*columns, "source_ip", F.lit(False).alias("is_drop"))
     drops = flag_webshells(file_events, intel, rules).select(*columns, F.lit(True).alias("is_drop"))
-    hits = job.timed_hits(stacked([requests, drops]), delay, F.col("hostname").isNotNull())
+    hits = job.timed_hits(stacked([requests, drops]), delay).dropna(subset="hostname")
     held = (
         hits.withColumn("window", F.window("timestamp", interval(2 * within), interval(within)))
         .filter(F.col("is_drop") | (F.col("timestamp") < shifted("window.start", within)))
