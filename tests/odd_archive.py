@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from tests.support import EXPLOIT_PATH, payload
 from tripline import schemas
 from tripline.logs import Logs, topic_of
-from tripline.plans.replay import CUT
+from tripline.plans.workspace import CUT
 
 _LARGEST = 2**63 - 1
 _HOSTS = ["web1"] * 6 + ["web2", "web2", "WEB1", "web1 ", "wéb3", "web4", "web5", "\U0001f600", "\uffee", "", None]

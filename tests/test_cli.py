@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import LISTED_SOURCE, drop, page_view, payload, request
 from tripline import cli
+from tripline.plans.models import request_classifier
 
 
 @pytest.fixture
@@ -42,6 +43,26 @@ def test_jobs_started_one_by_one(run, spark, tmp_path):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("hours", "hosts", "landed")] == [1, 1, 1]
 
 
+@pytest.mark.parametrize(
+    ("start", "field", "expected"),
+    [
+        ("sessions", "hosts", [1]),
+        ("confirm --drops @files", "drops", [1]),
+        ("spread", "unique_sources", [1] * 24),
+        ("dedupe", "request_method", ["GET", "POST"]),
+    ],
+)
+def test_stateful_jobs(run, tmp_path, start, field, expected):
+    run(f"{start} --source @web --sink @findings")
+    assert published(tmp_path / "findings", field) == expected
+
+
+def test_scoring_with_a_saved_model(run, spark, odd, tmp_path):
+    request_classifier(spark, odd, str(tmp_path / "model"))
+    run("score --source @web --sink @scores --model @model")
+    assert published(tmp_path / "scores", "is_exploit") == [False, True]
+
+
 @pytest.mark.parametrize("start", ["instant-stack --source @web", "windowed-stack --web-logs @web"])
 def test_stacks(run, tmp_path, start):
     run(f"{start} --chains @chains --metrics @metrics --alerts @alerts --now 2025-02-01T00:00")

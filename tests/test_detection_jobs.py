@@ -24,9 +24,10 @@ from tripline import schemas
 from tripline.intel import InlineIntel
 from tripline.logs import Logs
 from tripline.plans import jobs, sql
+from tripline.sources.archive import Archive
 from tripline.sources.topics import JsonLinesTopic
-from tripline.streaming import detection
-from tripline.streaming.job import Job, Mode
+from tripline.streaming import detection, ingest
+from tripline.streaming.job import AlreadyDrained, Job, Mode
 from tripline.streaming.preview import Preview
 
 INTEL = InlineIntel()
@@ -131,6 +132,42 @@ def test_starting_a_stack_again_publishes_nothing_twice(topic, job, send):
         assert [output.read().count() for output in outputs] == [2, 1, 2]
 
 
+@pytest.mark.parametrize("mode", list(Mode))
+def test_a_drained_job_refuses_new_input_instead_of_dropping_it(topic, job, send, mode):
+    def run(mode):
+        send("chains", {"window_time": START, "threat_actor": "Amber"})
+        with job(mode) as running:
+            detection.actor_metrics(running, topic("chains"), topic("metrics"))
+
+    run(Mode.DRAIN)
+    with pytest.raises(AlreadyDrained):
+        run(mode)
+
+
+def test_a_live_job_clears_away_spent_summaries_and_can_still_resume(topic, job, send, tmp_path):
+    with job(Mode.LIVE) as live:
+        detection.actor_metrics(live, topic("chains"), topic("metrics"))
+        for second in range(1, 5):
+            send("chains", {"detection_time": at(second), "threat_actor": "Amber"})
+            live.process_available()
+    assert len(list((tmp_path / "job" / "summaries").iterdir())) < 4
+    with job(Mode.DRAIN) as resumed:
+        detection.actor_metrics(resumed, topic("chains"), topic("metrics"))
+    assert tuples(topic("metrics").records(schemas.METRIC), "metric_value") == [(4.0,)]
+
+
+def test_a_landed_topic_is_an_archive_table_without_repeats(spark, topic, job, send, tmp_path):
+    for records in ([request(0), GARBAGE], [request(86_400), request(None)], []):
+        send("web", *records)
+        with job() as landing:
+            ingest.land_log(landing, topic("web"), schemas.WEB_LOG, str(tmp_path / "web_logs.parquet"))
+    landed = Archive(spark, str(tmp_path)).table("web_logs")
+    assert landed.schema == schemas.TABLES["web_logs"]
+    assert tuples(landed, "timestamp") == [(None,), (at(0),), (at(86_400),)]
+    assert len(set(tuples(landed.dropna(subset="arrived_at"), "record_id"))) == 3
+    assert (tmp_path / "web_logs.parquet" / "event_date=2025-01-28").is_dir()
+
+
 def test_metrics_do_not_depend_on_how_the_stream_is_cut(topic, job, send):
     for minute, host in [(600, "web1"), (60, "web1"), (1, "web2"), (2, "web1")]:
         chain = {"window_time": START + timedelta(minutes=minute), "threat_actor": "Amber", "risk_score": minute}

@@ -1,8 +1,10 @@
 """Long indicator lists are joined instead of inlined, with the same answers."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_same, frame, request, tuples
+from tests.support import START, assert_same, frame, request, tuples
 from tripline import intel, schemas
 from tripline.operators import chains, detections, hits
 from tripline.sources.archive import Archive
@@ -18,7 +20,11 @@ def test_only_lists_of_checked_size_are_inlined(spark):
     assert isinstance(intel.load_intel(indicators(spark, "domain", intel.MAX_INLINE_DOMAINS + 1)), intel.JoinedIntel)
 
 
-@pytest.mark.parametrize("operator", [hits.signal_hits, detections.ioc_summaries, chains.extended_chains])
+@pytest.mark.parametrize(
+    "operator",
+    [hits.signal_hits, hits.near_misses, detections.ioc_summaries, partial(chains.correlated_chains, now=START)],
+    ids=["hits", "near misses", "indicator summaries", "chains"],
+)
 def test_joined_lists_give_the_same_rows(spark, odd, operator):
     archive = Archive(spark, odd)
     overlapping = [{"indicator": name, "kind": "domain", "label": "x"} for name in ("test", "tunnel.test.example")]

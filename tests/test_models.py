@@ -24,7 +24,7 @@ from tripline.intel import InlineIntel
 from tripline.learning import behaviour, compromise
 from tripline.learning.requests import RequestModel
 from tripline.plans import ingestion, models
-from tripline.plans.replay import TEST_FROM
+from tripline.plans.workspace import TEST_FROM
 
 
 def with_table(fleet, folder, name, statement):

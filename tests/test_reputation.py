@@ -8,7 +8,12 @@ import urllib.request
 import pytest
 
 from tests.support import frame, request, tuples
-from tripline.operators.reputation import HttpService, LookupPolicy, with_reputation
+from tripline import schemas
+from tripline.intel import InlineIntel
+from tripline.operators.reputation import HttpService, LookupPolicy, ask_about, with_reputation
+from tripline.sources.folders import Folder
+from tripline.streaming.enrichment import detect_with_reputation
+from tripline.streaming.job import Job, Mode
 
 
 @pytest.fixture
@@ -32,7 +37,7 @@ def test_each_address_is_asked_once_and_a_failure_is_retried(detections, tmp_pat
             raise ConnectionError("the first call fails")
         return {"bad": "scanner"}
 
-    assert outcomes(with_reputation(detections, flaky, LookupPolicy(tasks=1))) == [
+    assert outcomes(with_reputation(detections, ask_about(detections, flaky, LookupPolicy(tasks=1)))) == [
         (None, None, "no_address", 1),
         ("bad", "scanner", "listed", 50),
         ("good", None, "unlisted", 1),
@@ -42,11 +47,35 @@ def test_each_address_is_asked_once_and_a_failure_is_retried(detections, tmp_pat
 
 def test_a_hanging_service_is_given_up_on(detections):
     started = time.monotonic()
-    enriched = with_reputation(detections, lambda _: time.sleep(30), LookupPolicy(tasks=1, budget_seconds=0.2))
+    answers = ask_about(detections, lambda _: time.sleep(30), LookupPolicy(tasks=1, budget_seconds=0.2))
+    enriched = with_reputation(detections, answers)
     assert outcomes(enriched)[1:] == [("bad", None, "unavailable", 50), ("good", None, "unavailable", 1)]
     assert time.monotonic() - started < 25
 
 
+def test_a_job_remembers_answers_but_not_outages(spark, tmp_path):
+    inbox = Folder(spark, str(tmp_path / "inbox"), schemas.TABLES["web_logs"])
+    emitted = []
+
+    def keep(rows, _):
+        emitted.extend(tuples(rows, "source_ip", "reputation"))
+
+    def down(_):
+        raise ConnectionError("the service is down")
+
+    runs = [
+        ("a", lambda addresses: dict.fromkeys(addresses, "first answer")),
+        ("ab", down),
+        ("ab", lambda addresses: dict.fromkeys(addresses, "later answer")),
+    ]
+    for sources, service in runs:
+        inbox.append(frame(spark, "web_logs", [request(source_ip=source) for source in sources]))
+        with Job(spark, str(tmp_path / "job"), Mode.CATCH_UP) as job:
+            detect_with_reputation(job, inbox.stream(), keep, InlineIntel(), service)
+    remembered = ("a", "first answer")
+    assert emitted == [remembered, remembered, ("b", None), remembered, ("b", "later answer")]
+
+
 def test_the_http_client_posts_addresses_as_json(monkeypatch):
     def answer(sent, timeout):
         assert (sent.get_method(), sent.full_url, timeout) == ("POST", "https://reputation.test/v1", 2)

@@ -10,7 +10,7 @@ from tripline import schemas
 from tripline.config import HOUR, MINUTE
 from tripline.logs import Logs
 from tripline.plans import ingestion, sql
-from tripline.plans.replay import CUT, cut_in_two
+from tripline.plans.workspace import CUT, cut_in_two
 from tripline.sources.archive import Archive
 from tripline.sources.folders import Folder
 from tripline.sources.tables import Table

@@ -21,9 +21,9 @@ def test_published_rows_come_back_unchanged(spark, tmp_path, suffix):
 
 
 def test_a_kafka_address_becomes_connector_options(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092/web-logs?startingOffsets=earliest&kafka.security.protocol=SSL")
+    topic = open_topic(spark, "kafka://one:9092,two:9092/web-logs?startingOffsets=latest&kafka.security.protocol=SSL")
     client = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
-    assert topic.read_options == {**client, "subscribe": "web-logs", "startingOffsets": "earliest"}
+    assert topic.read_options == {**client, "subscribe": "web-logs", "startingOffsets": "latest"}
     assert topic.write_options == {**client, "topic": "web-logs"}
 
 

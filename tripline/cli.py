@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -16,9 +17,8 @@ from tripline.intel import InlineIntel, Intel, load_intel
 from tripline.logs import Logs, topic_of
 from tripline.operators.custom_rules import RuleBook
 from tripline.session import build_session
-from tripline.sources import json_codec
 from tripline.sources.topics import Topic, open_topic
-from tripline.streaming import detection, enrichment, ingest, live_tables, preview, throttle
+from tripline.streaming import detection, enrichment, ingest, live_tables, preview, throttle, windows
 from tripline.streaming.job import Job, Mode
 
 _ALL_TOPICS = {**schemas.LOG_TOPICS, schemas.CHAIN_TOPIC: schemas.ANY_CHAIN}
@@ -32,6 +32,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in ready_made_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session(f"tripline {options.command}")
     if options.command == "query":
         result = ready_made_queries()[options.name](spark, options.archive)
@@ -78,6 +80,12 @@ def _log_sources(job: Job, options: argparse.Namespace) -> dict[str, Topic]:
     return dict(zip(map(topic_of, given), _topics(job, options, *given)))
 
 
+def _log_streams(job: Job, options: argparse.Namespace) -> dict[str, DataFrame]:
+    sources = _log_sources(job, options)
+    topics = {name: topic_of(name) for name in Logs._fields if topic_of(name) in sources}
+    return {name: sources[topic].events(schemas.LOG_TOPICS[topic]) for name, topic in topics.items()}
+
+
 def _outputs(job: Job, options: argparse.Namespace) -> detection.Outputs:
     return detection.Outputs(*_topics(job, options, *detection.Outputs._fields))
 
@@ -85,7 +93,7 @@ def _outputs(job: Job, options: argparse.Namespace) -> detection.Outputs:
 def _instant(job: Job, options: argparse.Namespace) -> None:
     """Publish a detection for each exploit request, and preview it."""
     source, sink = _topics(job, options, "source", "sink")
-    shown = preview.Preview(job, schemas.INSTANT_DETECTION, options.show)
+    shown = preview.Preview(job, schemas.INSTANT_DETECTION, options.show) if options.show else None
     detection.instant_detection(job, source, sink, _intel(job, options), options.rules, options.now, shown)
 
 
@@ -128,17 +136,38 @@ def _page(job: Job, options: argparse.Namespace) -> None:
 
 def _rule(job: Job, options: argparse.Namespace) -> None:
     """Publish the rows that your own SQL rule selects from the well-formed messages of the log topics."""
-    sources = _log_sources(job, options)
-
-    def log(topic: str) -> DataFrame:
-        events = json_codec.accepted(json_codec.decode(sources[topic].stream(), schemas.LOG_TOPICS[topic]))
-        return job.on_event_time(events.withColumnRenamed("message_id", "record_id"), options.delay)
-
-    tables = {name: log(topic_of(name)) for name in Logs._fields if topic_of(name) in sources}
+    tables = {name: job.on_event_time(log, options.delay) for name, log in _log_streams(job, options).items()}
     findings = RuleBook(job.spark, tables, _intel(job, options), options.rules).run(options.sql.read_text("utf-8"))
     job.start("rule", findings, open_topic(job.spark, options.sink).publish)
 
 
+def _sessions(job: Job, options: argparse.Namespace) -> None:
+    """Publish a summary of each attacking address's session, once it has been quiet for a window."""
+    source, sink = _topics(job, options, "source", "sink")
+    requests, quiet = source.events(schemas.WEB_LOG), options.window or windows.SESSION_GAP
+    windows.attacker_sessions(job, requests, sink.publish, _intel(job, options), options.rules, quiet, options.delay)
+
+
+def _confirm(job: Job, options: argparse.Namespace) -> None:
+    """Publish the exploit requests that a webshell drop follows within a window."""
+    requests, drops, sink = _topics(job, options, "source", "drops", "sink")
+    streams = requests.events(schemas.WEB_LOG), drops.events(schemas.FILE_EVENT)
+    within = options.window or windows.CONFIRM_WITHIN
+    windows.confirmed_exploits(job, *streams, sink.publish, _intel(job, options), options.rules, within, options.delay)
+
+
+def _spread(job: Job, options: argparse.Namespace) -> None:
+    """Publish hourly how many addresses and hosts the exploit wave involved over the last day."""
+    source, sink = _topics(job, options, "source", "sink")
+    windows.attack_spread(job, source.events(schemas.WEB_LOG), sink.publish, options.rules, delay=options.delay)
+
+
+def _dedupe(job: Job, options: argparse.Namespace) -> None:
+    """Publish each of a topic's events once, without its redelivered and resent copies."""
+    source, sink = _topics(job, options, "source", "sink")
+    ingest.deduplicate(job, source.events(_ALL_TOPICS[options.kind]), _ALL_TOPICS[options.kind], sink.publish)
+
+
 def _score(job: Job, options: argparse.Namespace) -> None:
     """Publish a saved model's rating of each web request."""
     source, sink = _topics(job, options, "source", "sink")
@@ -183,6 +212,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for rejected messages (default: inside the checkpoint)"},
     "source": _topic("the topic to read"),
     "sink": _topic("the topic to write"),
+    "drops": _topic("the topic of file events"),
     "audit": _topic("the topic for every alert and whether it paged"),
     **{name: _topic(f"where the {name} go") for name in detection.Outputs._fields},
     **{name: _topic(f"where the {name} come from", required=False) for name in schemas.LOG_TOPICS},
@@ -209,6 +239,10 @@ _JOBS = {
     "windowed-stack": (_windowed_stack, *schemas.LOG_TOPICS, *_OUTPUTS, *_DETECTING, "window", "delay"),
     "page": (_page, "source", "sink", "audit", "rules", "now", "window"),
     "rule": (_rule, "sql", *schemas.LOG_TOPICS, "sink", "intel", "rules", "delay"),
+    "sessions": (_sessions, "source", "sink", "intel", "rules", "window", "delay"),
+    "confirm": (_confirm, "source", "drops", "sink", "intel", "rules", "window", "delay"),
+    "spread": (_spread, "source", "sink", "rules", "delay"),
+    "dedupe": (_dedupe, "source", "kind", "sink"),
     "score": (_score, "source", "sink", "model", "rules"),
     "preview": (_preview, "source", "kind", "show"),
     "ingest": (_ingest, "source", "kind", "table"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripline.config import HOUR
 from tripline.functions.aggregates import bigint_sum, sorted_set, wide_sum
 from tripline.functions.scoring import chain_time, has_known_actor
-from tripline.functions.times import last_instant, window_end
+from tripline.functions.times import window_end
 
 
 def per_target(chains: DataFrame, width: timedelta = HOUR) -> DataFrame:
@@ -20,7 +20,7 @@ def per_target(chains: DataFrame, width: timedelta = HOUR) -> DataFrame:
 
     ``window_time`` is the window's end and ``timestamp`` the time of the latest chain.
     """
-    time = chain_time() if "detection_time" in chains.columns else last_instant("window_time")
+    time = chain_time()
     return (
         chains.filter(has_known_actor() & time.isNotNull())
         .groupBy(window_end(time, width).alias("window_time"), "threat_actor", "hostname")

@@ -114,12 +114,14 @@ def correlated_chains(
     return windowed_records(merge(shards, "window_time", "hostname"), rules, now)
 
 
-def extended_chains(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE) -> DataFrame:
-    """The same chains in the 13 fields that alerts read: with their time span and programs, without addresses."""
+def extended_chains(
+    logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE, now: datetime | None = None
+) -> DataFrame:
+    """The same chains with their time span and programs in place of their addresses, which saves a shuffle."""
     chains = scored(per_window(hit_parts(logs, intel, rules), width), rules).withColumns(
         {"affected_processes": F.array_join("processes", ","), "ioc_context": F.expr(iocs.context_sql())}
     )
-    return chains.select(*schemas.EXTENDED_CHAIN.names)
+    return chains.select(*schemas.EXTENDED_CHAIN.names, clock(now).alias("detection_time"))
 
 
 def _assessed(parts: DataFrame, rules: Rules, *leading: Column | str) -> DataFrame:

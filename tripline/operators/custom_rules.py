@@ -1,5 +1,6 @@
 """Analysts' own detections, written in SQL, over tables or streams."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,9 @@ from tripline.functions.scoring import SIGNALS, risk_score_sql
 from tripline.functions.sql_text import quoted
 from tripline.intel import InlineIntel, Intel
 
+# Function names are shared by the session, so a book's definitions must stand until its rule is resolved.
+_DEFINING = threading.Lock()
+
 
 class InvalidRule(ValueError):
     """A rule is not a query, or names a table, column or function that does not exist."""
@@ -52,12 +56,13 @@ class RuleBook:
 
     def run(self, rule: str) -> DataFrame:
         """The rows that ``rule`` selects. It is checked at once, before anything is read or written."""
-        self._define_functions_used_by(rule)
         tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._tables)
         body = rule.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         try:
-            # As a subquery the rule can only select: a statement that changes something fails to parse.
-            return self._spark.sql(f"WITH {tables} SELECT * FROM ({body}\n)", **self._tables)
+            with _DEFINING:
+                self._define_functions_used_by(rule)
+                # As a subquery the rule can only select: a statement that changes something fails to parse.
+                return self._spark.sql(f"WITH {tables} SELECT * FROM ({body}\n)", **self._tables)
         except AnalysisException as error:
             raise InvalidRule(f"The rule is not a valid query: {str(error).strip().splitlines()[0]}") from error
 

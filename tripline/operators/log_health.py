@@ -1,4 +1,4 @@
-"""Whether the logs can be trusted: drifting producers, silent hosts and late deliveries."""
+"""Whether the logs can be trusted: drifting producers, silent hosts, late and repeated deliveries."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -9,10 +9,11 @@ from pyspark.sql.types import MapType, StructType
 
 from tripline import schemas
 from tripline.config import HOUR
+from tripline.frames import stacked
 from tripline.functions.aggregates import quantiles
 from tripline.functions.times import elapsed, shifted, utc_date, window_number
-from tripline.logs import Logs
-from tripline.sources.json_codec import parse_objects
+from tripline.logs import Logs, topic_of
+from tripline.sources import json_codec
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MILLISECOND = timedelta(milliseconds=1)
@@ -25,7 +26,7 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, StructType]) -> Dat
     leading ``s`` first, after which a value's first character tells its type.
     """
     marked = f"""regexp_replace(payload, r'{_JSON_STRING}', '"s$1"')"""
-    objects = parse_objects(messages, marked, MapType(schemas.TEXT, schemas.TEXT))
+    objects = json_codec.parse_objects(messages, marked, MapType(schemas.TEXT, schemas.TEXT))
     fields = objects.withColumn("key", F.explode(F.array_distinct(F.map_keys("object")))).select(
         "topic",
         "arrived_at",
@@ -84,3 +85,32 @@ def arrival_delays(logs: Logs) -> DataFrame:
         F.count_if(F.col("delay") > 10_000).alias("over_10_seconds"),
         *quantiles("delay", "ms"),
     )
+
+
+def duplicate_deliveries(logs: Logs) -> DataFrame:
+    """Per log and day of first arrival: distinct events, their surplus copies and how long copies kept coming.
+
+    A copy is ``redelivered`` if it repeats a record id and ``resent`` if it has a new one. Detections count
+    copies, so this shows how inflated they are. Only digests are shuffled, not the events.
+    """
+    deliveries = stacked(
+        log.select(
+            F.lit(name).alias("log_name"),
+            json_codec.digest(*schemas.LOG_TOPICS[topic_of(name)].names).alias("digest"),
+            "record_id",
+            "arrived_at",
+        )
+        for name, log in logs._asdict().items()
+    )
+    events = deliveries.groupBy("log_name", "digest").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("record_id").alias("records"),
+        F.min("arrived_at").alias("first"),
+        F.max("arrived_at").alias("last"),
+    )
+    return events.groupBy("log_name", utc_date("first").alias("arrival_date")).agg(
+        F.count("*").alias("events"),
+        F.sum(F.col("rows") - F.col("records")).alias("redelivered"),
+        F.sum(F.col("records") - 1).alias("resent"),
+        F.max(elapsed("first", "last")).alias("longest_repeat_seconds"),
+    )

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import lookup
+from tripline.schemas import TEXT, fields
+
+ANSWER = fields(source_ip=TEXT, reputation=TEXT, lookup_status=TEXT)
 
 # Takes some addresses and returns a verdict for those that it knows. It is sent to the executors.
 ReputationService = Callable[[Sequence[str]], Mapping[str, str]]
@@ -54,22 +57,23 @@ class LookupPolicy:
     addresses_per_call: int = 500
     attempts: int = 3
     backoff_seconds: float = 0.1
-    budget_seconds: float = 60
+    budget_seconds: float = 30
+    remember_seconds: float = 3600
 
 
-def with_reputation(rows: DataFrame, service: ReputationService, policy: LookupPolicy = LookupPolicy()) -> DataFrame:
-    """Add the ``reputation`` of ``source_ip`` and a ``lookup_status``. Each distinct address is asked once.
+def ask_about(rows: DataFrame, service: ReputationService, policy: LookupPolicy = LookupPolicy()) -> DataFrame:
+    """One answer for each distinct ``source_ip`` in ``rows``.
 
-    The status is ``listed``, ``unlisted``, ``no_address``, or ``unavailable`` if the service kept failing or
-    the time budget ran out. Rows are never lost, so the unavailable ones can be asked about again later.
+    Its status is ``listed``, ``unlisted``, or ``unavailable`` if the service kept failing or time ran out.
     """
     addresses = rows.select("source_ip").dropna().distinct().repartition(policy.tasks, "source_ip")
-    answers = addresses.mapInPandas(
-        partial(_ask_all, service, policy), "source_ip string, reputation string, lookup_status string"
-    )
-    answered = lookup(rows, answers, ["source_ip"], "left")
+    return addresses.mapInPandas(partial(_ask_all, service, policy), ANSWER)
+
+
+def with_reputation(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add each row's ``reputation`` and ``lookup_status``, which is ``no_address`` if there was nothing to ask."""
     status = F.coalesce("lookup_status", F.lit("no_address")).alias("lookup_status")
-    return answered.select(*rows.columns, "reputation", status)
+    return lookup(rows, answers, ["source_ip"], "left").select(*rows.columns, "reputation", status)
 
 
 def _ask_all(

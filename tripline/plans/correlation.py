@@ -8,7 +8,7 @@ from tripline.config import MINUTE
 from tripline.logs import Logs
 from tripline.operators import actors, alerts, chains
 from tripline.operators.stores import ChainStore
-from tripline.plans.replay import CLOCK, CUT, Workspace, cut_in_two
+from tripline.plans.workspace import CLOCK, CUT, Workspace, cut_in_two
 from tripline.sources.archive import Archive
 from tripline.sources.tables import Table
 
@@ -33,7 +33,7 @@ def correlated_chains(spark: SparkSession, folder: str, width: timedelta = MINUT
 
 def chain_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     """Each chain with its first and last hit, its number of hits and the programs involved."""
-    return _extended_chains(spark, folder).drop("ioc_context")
+    return _extended_chains(spark, folder).drop("ioc_context", "detection_time")
 
 
 def correlated_alerts(spark: SparkSession, folder: str, output: str | None = None, now: datetime = CLOCK) -> DataFrame:

@@ -9,7 +9,7 @@ from tripline.functions.rules import is_exploit
 from tripline.operators import detections, hits, signal_windows
 from tripline.operators.custom_rules import RuleBook
 from tripline.operators.stores import DetectionStore
-from tripline.plans.replay import CLOCK, Workspace
+from tripline.plans.workspace import CLOCK, Workspace
 from tripline.sources.archive import Archive
 
 ANSWERED_EXPLOITS_RULE = """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.frames import stacked
-from tripline.plans.replay import Workspace
+from tripline.plans.workspace import Workspace
 from tripline.schemas import BIGINT, TEXT, TIME, combined, fields
 from tripline.sources import json_codec
 from tripline.sources.archive import Archive
@@ -35,7 +35,7 @@ def _ingest(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     source, workspace = Archive(spark, folder).topic(topic), Workspace(spark, "ingest")
     with workspace.job() as job:
         table = ingest.land_log(job, source, schemas.LOG_TOPICS[topic], workspace.path(topic))
-    return table.read()
+    return table.read().withColumnRenamed("record_id", "message_id").drop("arrived_at")
 
 
 def ingest_web_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripline.operators import intel_feed
 from tripline.operators.reputation import HttpService, IndicatorDatabase
 from tripline.operators.stores import IntelStore
-from tripline.plans.replay import CUT, Workspace, cut_in_two
+from tripline.plans.workspace import CUT, Workspace, cut_in_two
 from tripline.schemas import BIGINT, INT, TEXT, combined, fields
 from tripline.sources.archive import Archive
 from tripline.streaming import enrichment

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripline import schemas
 from tripline.config import ALLOWED_DELAY
 from tripline.frames import stacked
-from tripline.plans.replay import CLOCK, Workspace
+from tripline.plans.workspace import CLOCK, Workspace
 from tripline.sources.archive import Archive
 from tripline.streaming import detection
 from tripline.streaming.preview import Preview

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripline import schemas
 from tripline.learning import behaviour, compromise, peers
 from tripline.learning.requests import RequestModel, scored_requests
-from tripline.plans.replay import TEST_FROM, Workspace
+from tripline.plans.workspace import TEST_FROM, Workspace
 from tripline.schemas import BIGINT, DOUBLE, FLAG, TEXT, fields
 from tripline.sources.archive import Archive
 from tripline.streaming import enrichment

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripline import schemas
 from tripline.operators import log_health, traffic
-from tripline.plans.replay import Workspace
+from tripline.plans.workspace import Workspace
 from tripline.sources.archive import Archive
 
 
@@ -32,6 +32,11 @@ def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return log_health.arrival_delays(Archive(spark, folder).logs())
 
 
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each log are redelivered or resent copies, per day."""
+    return log_health.duplicate_deliveries(Archive(spark, folder).logs())
+
+
 def silent_host_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Long stretches in which a host delivered nothing to a log, when detection was blind."""
     return log_health.silent_gaps(Archive(spark, folder).logs())

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.config import MINUTE
 from tripline.logs import Logs
 from tripline.operators.custom_rules import RuleBook
-from tripline.plans.replay import CLOCK, CUT, Workspace, cut_in_two
-from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, TIME, fields
+from tripline.plans.workspace import CLOCK, CUT, Workspace, cut_in_two
+from tripline.schemas import INT, combined, fields
 from tripline.sources.archive import Archive
 from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import live_tables, throttle, windows
@@ -58,10 +57,7 @@ def traffic_mix(spark: SparkSession, folder: str) -> DataFrame:
 def stream_minute_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each signal's hits per host and minute, with the exact set of their indicators."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "minute-windows")
-    schema = fields(
-        signal=TEXT, window_time=TIME, hostname=TEXT, hits=BIGINT, distinct_indicators=BIGINT, indicators=TEXTS
-    )
-    sink = workspace.folder("windows", schema)
+    sink = workspace.folder("windows", windows.SIGNAL_WINDOW)
     with workspace.job() as job:
         windows.signal_windows(job, Logs.load(archive.stream), sink.append, archive.intel())
     return sink.read()
@@ -72,10 +68,7 @@ def _exploit_windows_in_two_runs(spark: SparkSession, folder: str, cut: datetime
     requests, workspace = Archive(spark, folder).table("web_logs"), Workspace(spark, "exploit-windows")
     needed = requests.select("timestamp", "destination_hostname", "source_ip", "request_method", "url_path")
     inbox = workspace.folder("inbox", needed.schema)
-    schema = fields(
-        window_time=TIME, hostname=TEXT, exploit_attempts=BIGINT, unique_exploit_ips=BIGINT, emitted_in_run=INT
-    )
-    sink = workspace.folder("windows", schema)
+    sink = workspace.folder("windows", combined(windows.EXPLOIT_WINDOW, fields(emitted_in_run=INT)))
 
     def stamping(run: int) -> Sink:
         return lambda closed, batch: sink.append(closed.withColumn("emitted_in_run", F.lit(run)), batch)
@@ -100,30 +93,27 @@ def stream_late_data(spark: SparkSession, folder: str, cut: datetime = CUT) -> D
 def stream_attack_spread(spark: SparkSession, folder: str) -> DataFrame:
     """For each hour, about how many addresses and hosts the exploit wave involved over the last day."""
     workspace = Workspace(spark, "attack-spread")
-    schema = fields(window_time=TIME, exploit_requests=BIGINT, unique_sources=BIGINT, unique_hosts=BIGINT)
-    sink = workspace.folder("windows", schema)
+    sink = workspace.folder("windows", windows.SPREAD_WINDOW)
     with workspace.job() as job:
         windows.attack_spread(job, Archive(spark, folder).stream("web_logs"), sink.append)
     return sink.read()
 
 
-def stream_attacker_sessions(spark: SparkSession, folder: str, quiet: timedelta = 15 * MINUTE) -> DataFrame:
+def stream_attacker_sessions(spark: SparkSession, folder: str, quiet: timedelta = windows.SESSION_GAP) -> DataFrame:
     """A summary of each attacking address's sessions across hosts."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "attacker-sessions")
-    schema = fields(source_ip=TEXT, started_at=TIME, ended_at=TIME, threat_actor=TEXT, requests=BIGINT, hosts=BIGINT)
-    sink = workspace.folder("sessions", schema)
+    sink = workspace.folder("sessions", windows.SESSION)
     with workspace.job() as job:
         windows.attacker_sessions(job, archive.stream("web_logs"), sink.append, archive.intel(), quiet=quiet)
     return sink.read()
 
 
-def stream_confirmed_exploits(spark: SparkSession, folder: str, within: timedelta = 5 * MINUTE) -> DataFrame:
+def stream_confirmed_exploits(
+    spark: SparkSession, folder: str, within: timedelta = windows.CONFIRM_WITHIN
+) -> DataFrame:
     """Exploit requests that a webshell drop on the same host follows within minutes."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "confirmed-exploits")
-    schema = fields(
-        record_id=BIGINT, hostname=TEXT, source_ip=TEXT, exploit_time=TIME, drops=BIGINT, first_drop_time=TIME
-    )
-    sink = workspace.folder("confirmed", schema)
+    sink = workspace.folder("confirmed", windows.CONFIRMED_EXPLOIT)
     web_logs, file_events = archive.stream("web_logs"), archive.stream("file_events")
     with workspace.job() as job:
         windows.confirmed_exploits(job, web_logs, file_events, sink.append, archive.intel(), within=within)
@@ -161,10 +151,7 @@ def stream_host_status(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = throttle.QUIET_TIME) -> DataFrame:
     """For every alert, whether it paged responders or which earlier page muted it."""
     source, workspace = Archive(spark, folder).topic(schemas.CHAIN_TOPIC), Workspace(spark, "alert-throttle")
-    schema = fields(
-        message_id=BIGINT, arrived_at=TIME, hostname=TEXT, priority=TEXT, paged=FLAG, page_message_id=BIGINT
-    )
-    audit = workspace.folder("audit", schema)
+    audit = workspace.folder("audit", throttle.DECISION)
     with workspace.job() as job:
         throttle.alert_throttle(job, source, workspace.topic("pager"), audit.append, now=CLOCK, quiet=quiet)
     return audit.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripline import schemas
 from tripline.config import RiskWeights, Rules
 from tripline.operators import actors, alerts
-from tripline.plans.replay import CLOCK
+from tripline.plans.workspace import CLOCK
 from tripline.sources.archive import Archive
 
 

@@ -166,15 +166,16 @@ REJECTED_MESSAGE = combined(MESSAGE, fields(reason=TEXT))
 INDICATOR = fields(indicator=TEXT, kind=TEXT, label=TEXT)
 
 
-def _archived(logged: StructType) -> StructType:
+def archived(logged: StructType) -> StructType:
+    """The columns of a log at rest: its place in its topic, its logged fields and when the broker took it."""
     return combined(fields(record_id=BIGINT), logged, fields(arrived_at=TIME))
 
 
 TABLES = {
-    "web_logs": _archived(WEB_LOG),
-    "process_events": _archived(PROCESS_EVENT),
-    "file_events": _archived(FILE_EVENT),
-    "network_connections": _archived(NETWORK_CONNECTION),
+    "web_logs": archived(WEB_LOG),
+    "process_events": archived(PROCESS_EVENT),
+    "file_events": archived(FILE_EVENT),
+    "network_connections": archived(NETWORK_CONNECTION),
     "log_messages": MESSAGE,
     "chain_messages": fields(message_id=BIGINT, payload=TEXT, arrived_at=TIME),
     "threat_intel": INDICATOR,

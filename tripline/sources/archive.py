@@ -28,8 +28,9 @@ class Archive:
         return f"{self._folder}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        """One table at rest."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        """One table at rest, in its declared columns only."""
+        schema = schemas.TABLES[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
     def stream(self, name: str) -> DataFrame:
         """One table as a stream."""

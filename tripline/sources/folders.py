@@ -1,5 +1,6 @@
 """Append-only folders that take each batch of rows exactly once."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from tripline.frames import empty
 from tripline.sources.files import Files
 from tripline.sources.json_codec import WRITE_OPTIONS
 
+_LOG = logging.getLogger(__name__)
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -79,23 +83,30 @@ class Folder:
         return reader.options(recursiveFileLookup="true", **self._options, **options).load(path)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
-        """Add ``rows``, unless ``batch`` was added before, and return the subfolders that hold them.
+        """Add ``rows``, unless ``batch`` was added before, and return the subfolders that this call created.
 
         A repeated batch is still computed, because a stateful stream commits its state only by doing so.
         """
         leaf = f"batch={batch or Batch.new()}"
         staging = f"_staging-{uuid.uuid4().hex}"
-        written = Observation()
-        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         try:
-            counted.write.save(f"{self.path}/{staging}", self._format, partitionBy=self.partition_by, **self._options)
+            count = self._write(rows, staging)
             if self.partition_by:
-                moves = {f"{staging}/{part}": f"{part}/{leaf}" for part in self.files.children(staging)}
+                sources = {f"{part}/{leaf}": f"{staging}/{part}" for part in self.files.children(staging)}
             else:
-                moves = {staging: leaf} if written.get["rows"] else {}
-            for source, target in moves.items():
-                if not self.files.exists(target):
-                    self.files.move(source, target)
-            return list(moves.values())
+                sources = {leaf: staging} if count else {}
+            created = [target for target in sources if not self.files.exists(target)]
+            for target in created:
+                self.files.move(sources[target], target)
         finally:
             self.files.remove(staging)
+        if created:
+            _LOG.info("Added %d rows to %s as %s", count, self.path, leaf)
+        return created
+
+    def _write(self, rows: DataFrame, name: str) -> int:
+        written = Observation()
+        writer = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows")).write
+        writer.options(**self._options, **_NO_SUCCESS_FILE)
+        writer.save(f"{self.path}/{name}", self._format, partitionBy=self.partition_by)
+        return written.get["rows"]

@@ -81,3 +81,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def encoded(*names: str) -> Column:
     """The named columns as one flat JSON line, with explicit nulls and UTC times to the microsecond."""
     return F.to_json(F.struct(*names), WRITE_OPTIONS)
+
+
+def digest(*names: str) -> Column:
+    """A SHA-256 digest that two rows share if they are equal in the named columns, with null equal to null."""
+    return F.unhex(F.sha2(encoded(*names), 256))

@@ -41,6 +41,12 @@ class Topic(ABC):
         )
         self.send(messages, batch)
 
+    def events(self, schema: StructType) -> DataFrame:
+        """The well-formed messages as a typed log stream, with the message's id, or else its hash, as ``record_id``."""
+        record_id = F.coalesce("message_id", F.xxhash64("payload", "arrived_at"))
+        identified = self.stream().withColumn("record_id", record_id)
+        return json_codec.accepted(json_codec.decode(identified, schema)).select(*schemas.archived(schema).names)
+
     def records(self, schema: StructType) -> DataFrame:
         """The well-formed records that the topic holds now, in the fields of ``schema``."""
         return json_codec.accepted(json_codec.decode(self.read(), schema)).select(*schema.names)
@@ -55,7 +61,8 @@ class KafkaTopic(Topic):
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
         self._spark = spark
         self.name = name
-        self.read_options = {"kafka.bootstrap.servers": servers, "subscribe": name, **options}
+        defaults = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
+        self.read_options = defaults | options
         client_options = {key: value for key, value in self.read_options.items() if key.startswith("kafka.")}
         self.write_options = {**client_options, "topic": name}
 

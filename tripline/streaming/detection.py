@@ -25,6 +25,7 @@ from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
 from tripline.sources.folders import Batch
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import Relay, start_intake
 from tripline.streaming.job import Job
 from tripline.streaming.preview import Preview
 
@@ -70,7 +71,7 @@ def instant_detection(
         if preview:
             preview.show(detections, batch)
 
-    job.intake(source.stream(), schemas.WEB_LOG, detect, only=is_exploit(rules), without=["request_body"])
+    start_intake(job, source.stream(), schemas.WEB_LOG, detect, only=is_exploit(rules), without=["request_body"])
 
 
 def windowed_chains(
@@ -98,24 +99,23 @@ def windowed_chains(
         shards = chains.per_window_shard(chains.hit_parts(logs, intel, rules), width)
         return shards.withColumnRenamed("latest_activity", "timestamp")
 
-    parts = job.summarised_intake(
-        messages, declared, summarise, _CHAIN_PART, F.col("timestamp"), delay, without=_UNUSED_IN_CHAINS
-    )
+    relay = Relay(job, summarise, _CHAIN_PART, F.col("timestamp"))
+    parts = relay.summaries(delay)
+    start_intake(job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS)
     closed = chains.merge(parts, F.window("timestamp", interval(width)), "hostname")
     records = chains.windowed_records(closed.withColumn("window_time", F.col("window.end")), rules, now)
-    job.start("windows", records, sink.publish)
+    relay.start(records, sink.publish)
 
 
 def actor_metrics(
     job: Job, source: Topic, sink: Topic, width: timedelta = HOUR, delay: timedelta = ALLOWED_DELAY
 ) -> None:
     """Publish one activity metric per known actor and window, once any chain has passed its end by ``delay``."""
-    summarise = partial(actors.per_target, width=width)
-    targets = job.summarised_intake(
-        source.stream(), schemas.WINDOWED_CHAIN, summarise, _TARGET, chain_time(), delay, without=["ioc_context"]
-    )
+    relay = Relay(job, partial(actors.per_target, width=width), _TARGET, chain_time())
+    targets = relay.summaries(delay)
+    start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, relay.send, without=["source_ips", "ioc_context"])
     totals = actors.per_actor(actors.merge_targets(targets, F.window("timestamp", interval(width))), "window")
-    job.start("windows", actors.metric_records(totals.withColumn("window_time", F.col("window.end"))), sink.publish)
+    relay.start(actors.metric_records(totals.withColumn("window_time", F.col("window.end"))), sink.publish)
 
 
 def critical_alerts(
@@ -126,7 +126,7 @@ def critical_alerts(
     def alert(records: DataFrame, batch: Batch) -> None:
         sink.publish(alerts.critical_alerts(records, rules, now), batch)
 
-    job.intake(source.stream(), schemas.EXTENDED_CHAIN, alert, only=is_alert(rules))
+    start_intake(job, source.stream(), schemas.EXTENDED_CHAIN, alert, only=is_alert(rules))
 
 
 def instant_stack(

@@ -1,19 +1,25 @@
 """Live detections enriched from outside the stream: changing intelligence, a reputation service or a model."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.config import DEFAULT_RULES, Rules
 from tripline.functions.rules import is_exploit
+from tripline.functions.times import instant
 from tripline.intel import Intel
 from tripline.learning.requests import RequestModel
 from tripline.logs import with_hostname
 from tripline.operators.detections import instant_detections
-from tripline.operators.reputation import LookupPolicy, ReputationService, with_reputation
+from tripline.operators.reputation import ANSWER, LookupPolicy, ReputationService, ask_about, with_reputation
 from tripline.operators.stores import IntelStore
+from tripline.schemas import TIME, combined, fields
 from tripline.sources.folders import Batch
+from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
 
 _DETECTION = ("record_id", "hostname", "source_ip", "threat_actor", "risk_score")
@@ -50,12 +56,21 @@ def detect_with_reputation(
     policy: LookupPolicy = LookupPolicy(),
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Detect exploits and add what ``service`` knows about their sources. An outage delays no batch for long."""
+    """Detect exploits and add what ``service`` knows about their sources.
+
+    Answers are remembered for a while, across restarts too. An outage delays a micro-batch by the policy's
+    budget at most: its detections go out as ``unavailable``, and their sources are asked about again next time.
+    """
+    answers = Table(job.spark, f"{job.checkpoint}/answers", combined(ANSWER, fields(asked_at=TIME)))
 
     def enrich(detections: DataFrame, batch: Batch) -> None:
-        detections.persist()
+        now = datetime.now(UTC)
+        is_recent = F.col("asked_at") > instant(now - timedelta(seconds=policy.remember_seconds))
+        known = answers.read().filter(is_recent & (F.col("lookup_status") != "unavailable"))
         try:
-            sink(with_reputation(detections, service, policy), batch)
+            unknown = detections.persist().select("source_ip").distinct().join(known, "source_ip", "left_anti")
+            answers.replace(known.unionByName(ask_about(unknown, service, policy).withColumn("asked_at", instant(now))))
+            sink(with_reputation(detections, answers.read()), batch)
         finally:
             detections.unpersist()
 
@@ -70,4 +85,4 @@ def score_requests(job: Job, source: Topic, sink: Sink, model_path: str, rules:
         rated = with_hostname(model.score(requests))
         sink(rated.select("message_id", "hostname", "source_ip", is_exploit(rules).alias("is_exploit"), "score"), batch)
 
-    job.intake(source.stream(), schemas.WEB_LOG, score)
+    start_intake(job, source.stream(), schemas.WEB_LOG, score)

@@ -13,32 +13,35 @@ from tripline import schemas
 from tripline.functions.times import utc_date
 from tripline.logs import Logs, topic_of
 from tripline.operators.alerts import with_shape
+from tripline.schemas import BIGINT, DATE, TEXT, combined, fields
 from tripline.session import concurrently
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
 
-_MESSAGE_ID = schemas.fields(message_id=schemas.BIGINT)
-
 
 def land_log(job: Job, source: Topic, logged: StructType, path: str) -> Folder:
-    """Append a log topic to a table at ``path``, partitioned by the UTC ``event_date``, and return the table."""
-    schema = schemas.combined(_MESSAGE_ID, logged, schemas.fields(event_date=schemas.DATE))
+    """Append a log topic to a table at ``path``, partitioned by the UTC ``event_date``, and return the table.
+
+    It has the columns of an archived log, with the message's id as ``record_id``, so every hunt can run on it.
+    """
+    schema = combined(schemas.archived(logged), fields(event_date=DATE))
     table = Folder(job.spark, path, schema, partition_by="event_date")
 
     def land(events: DataFrame, batch: Batch) -> None:
-        table.append(events.withColumn("event_date", utc_date("timestamp")), batch)
+        table.append(events.withColumns({"record_id": F.col("message_id"), "event_date": utc_date("timestamp")}), batch)
 
-    job.intake(source.stream(), logged, land)
+    start_intake(job, source.stream(), logged, land)
     return table
 
 
 def land_chains(job: Job, source: Topic, path: str) -> Folder:
     """Append the attack-chain topic's records of all shapes to one table at ``path``, and return the table."""
-    schema = schemas.combined(_MESSAGE_ID, schemas.fields(shape=schemas.TEXT), schemas.ANY_CHAIN)
+    schema = combined(fields(message_id=BIGINT, shape=TEXT), schemas.ANY_CHAIN)
     table = Folder(job.spark, path, schema)
-    job.intake(source.stream(), schemas.ANY_CHAIN, lambda records, batch: table.append(with_shape(records), batch))
+    start_intake(job, source.stream(), schemas.ANY_CHAIN, lambda rows, batch: table.append(with_shape(rows), batch))
     return table
 
 
@@ -59,8 +62,7 @@ def deduplicate(job: Job, events: DataFrame, logged: StructType, sink: Sink) ->
     A copy may come after any delay, so state never expires; it holds a SHA-256 digest per event, not the event.
     Tasks drop their own copies before the shuffle, or a storm of one event would fall on a single task.
     """
-    digest = F.unhex(F.sha2(json_codec.encoded(*logged.names), 256))
-    keyed = events.select("record_id", *logged.names, digest.alias("digest"))
+    keyed = events.select("record_id", *logged.names, json_codec.digest(*logged.names).alias("digest"))
     thinned = keyed.mapInArrow(_first_of_each_digest, keyed.schema)
     job.start("deduplicate", thinned.dropDuplicates(["digest"]).drop("digest"), sink)
 

@@ -1,30 +1,22 @@
-"""What all streaming jobs share: checkpoints, run modes, message intake and event time."""
+"""Starting, resuming and stopping the streaming queries of a job."""
 
-import itertools
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tripline import schemas
-from tripline.frames import stacked
-from tripline.functions.times import interval, micros
-from tripline.session import concurrently, default_settings, is_single_machine
-from tripline.sources import json_codec
+from tripline.functions.times import interval
+from tripline.session import default_settings, is_single_machine
 from tripline.sources.files import Files
 from tripline.sources.folders import Batch, Folder
+from tripline.streaming.clock import END_OF_TIME, Clock, rows_after_the_end
 
 # Takes one micro-batch: ``Topic.publish``, ``Folder.append``, ``Preview.show`` or any function like them.
 Sink = Callable[[DataFrame, Batch], object]
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# Beyond the year 10000, and so beyond every window.
-_END_OF_TIME_MICROS = 2**58
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -42,7 +34,7 @@ class Mode(Enum):
     """How long a job runs.
 
     ``LIVE`` runs until stopped. ``CATCH_UP`` handles what has arrived and stops, keeping open windows for the
-    next run. ``DRAIN`` also closes every window, which ends the checkpoint's life: all later rows are late.
+    next run. ``DRAIN`` takes what has arrived as the last delivery and closes every window for good.
     """
 
     LIVE = "live"
@@ -50,11 +42,15 @@ class Mode(Enum):
     DRAIN = "drain"
 
 
+class AlreadyDrained(RuntimeError):
+    """A job whose windows were all closed was given more to do."""
+
+
 class Job:
     """The streaming queries of one job, with their state under ``checkpoint``.
 
     Starting the same job on the same checkpoint resumes it. Rejected messages go to the ``quarantine`` folder,
-    by default inside the checkpoint. Leaving a ``with`` block waits for a bounded job and stops any job.
+    by default inside the checkpoint. Leaving a ``with`` block waits for a bounded job and stops a live one.
     """
 
     def __init__(
@@ -70,10 +66,9 @@ class Job:
         self.mode = mode
         self.quarantine = Folder(spark, quarantine or f"{self.checkpoint}/quarantine", schemas.REJECTED_MESSAGE)
         self._poll_every = poll_every
-        self._files = Files(spark, self.checkpoint)
+        self._clock = Clock(spark, f"{self.checkpoint}/clock")
         self._stages: dict[str, StreamingQuery] = {}
         self._children: dict[str, Job] = {}
-        self._timed_streams = itertools.count()
 
     def __enter__(self) -> "Job":
         return self
@@ -93,7 +88,7 @@ class Job:
         return self._children[name]
 
     def queries(self) -> dict[str, StreamingQuery]:
-        """The queries of this job and its children, by stage name."""
+        """The queries of this job and its children by stage name, for their status and progress."""
         nested = {
             f"{name}/{stage}": query for name, job in self._children.items() for stage, query in job.queries().items()
         }
@@ -115,105 +110,29 @@ class Job:
 
     def _settings(self) -> dict[str, str]:
         settings = dict(_STATE_SETTINGS)
-        if self._files.is_mounted():
+        if Files(self.spark, self.checkpoint).is_mounted():
             settings |= _MOUNTED_CHECKPOINT_SETTINGS
         if is_single_machine(self.spark):
             # Each shuffle partition is a state store, and the default of 200 overwhelms one machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         return settings
 
-    def intake(
-        self,
-        messages: DataFrame,
-        declared: json_codec.Declared,
-        sink: Sink,
-        only: Column | None = None,
-        without: Sequence[str] = (),
-    ) -> None:
-        """Decode ``messages``, quarantine the rejected ones and hand the others to ``sink``.
-
-        Parsing JSON costs more than all detection, so each micro-batch is parsed once and cached for its outputs.
-        ``only`` and ``without`` keep rows and fields that the sink has no use for out of that cache.
-        """
-        is_rejected = F.col("reason").isNotNull()
-        decoded = json_codec.decode(messages, declared).withColumn("payload", F.when(is_rejected, F.col("payload")))
-        if only is not None:
-            decoded = decoded.filter(is_rejected | only)
-
-        def route(rows: DataFrame, batch: Batch) -> None:
-            made_up_id = F.xxhash64(F.lit(str(batch)), F.monotonically_increasing_id())
-            rows = rows.withColumn("message_id", F.coalesce("message_id", made_up_id)).persist()
-            try:
-                concurrently(
-                    self.spark,
-                    lambda: self.quarantine.append(json_codec.rejected(rows), batch),
-                    lambda: sink(json_codec.accepted(rows), batch),
-                )
-            finally:
-                rows.unpersist()
-
-        self.start("intake", decoded.drop(*without), route)
-
-    def summarised_intake(
-        self,
-        messages: DataFrame,
-        declared: json_codec.Declared,
-        summarise: Callable[[DataFrame], DataFrame],
-        summary: StructType,
-        time: Column,
-        delay: timedelta,
-        without: Sequence[str] = (),
-    ) -> DataFrame:
-        """An intake for a stateful stage: a watermarked stream of what ``summarise`` makes of each micro-batch.
-
-        A stateful query cannot also feed the quarantine, and a second reader would parse everything again. The
-        intake therefore passes small summaries, of a ``timestamp`` and the fields of ``summary``, on through a
-        folder. Each batch comes with the latest ``time`` of any accepted message, so harmless traffic closes windows.
-        """
-        schema = schemas.combined(summary, schemas.fields(timestamp=schemas.TIME, is_hit=schemas.FLAG))
-        relay = Folder(self.spark, f"{self.checkpoint}/summaries", schema)
-
-        def pass_on(accepted: DataFrame, batch: Batch) -> None:
-            summaries = summarise(accepted).withColumn("is_hit", F.lit(True))
-            relay.append(stacked([summaries, accepted.agg(F.max(time).alias("timestamp"))]), batch)
-
-        self.intake(messages, declared, pass_on, without=without)
-        return self.timed_hits(relay.stream(), delay)
-
     def on_event_time(self, rows: DataFrame, delay: timedelta) -> DataFrame:
-        """``rows`` under a watermark on their ``timestamp``, which all of them and the job's clock move."""
-        clock = Folder(self.spark, f"{self.checkpoint}/clock", schemas.fields(value=schemas.TEXT), "text")
-        # Ticks fill the columns that cannot be null, or the schema of the state would change with the first tick.
-        required = [field for field in rows.schema if not field.nullable]
-        ticks = clock.stream().selectExpr(
-            "timestamp_micros(bigint(value)) AS timestamp",
-            "true AS is_tick",
-            *(f"CAST(0 AS {field.dataType.simpleString()}) AS {field.name}" for field in required),
-        )
+        """``rows`` ready for windows on their ``timestamp``, which close once any row is ``delay`` past them."""
         if self.mode is Mode.DRAIN:
-            self._tick(_END_OF_TIME_MICROS)
-        watermarked = stacked([rows, ticks]).withWatermark("timestamp", interval(delay))
-        # Spark moves filters ahead of a watermark, but not ahead of a metric. Without this one only hits would
-        # advance the time, and a lone attack would stay unreported until the next.
-        counted = watermarked.observe(f"timed_{next(self._timed_streams)}", F.count("*").alias("rows"))
-        return counted.filter("is_tick IS NULL").drop("is_tick")
-
-    def timed_hits(self, flagged: DataFrame, delay: timedelta) -> DataFrame:
-        """The rows with ``is_hit`` and a ``timestamp``, on a clock that harmless rows move too."""
-        return self.on_event_time(flagged, delay).filter("is_hit AND timestamp IS NOT NULL").drop("is_hit")
+            self._clock.tick(END_OF_TIME)
+        elif self._clock.has_ticked(END_OF_TIME):
+            raise AlreadyDrained(f"{self.checkpoint} was drained and would drop every row as late. Use a new one.")
+        return self._clock.watermarked(rows, delay)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that event time has reached ``moment``, to close windows while every source is silent."""
-        self._tick(micros(moment - _EPOCH))
+        self._clock.tick(moment)
         for child in self._children.values():
             child.advance_clock(moment)
             # What this child now publishes must reach the next one before that one's clock moves.
             self.process_available()
 
-    def _tick(self, position: int) -> None:
-        if not self._files.exists(f"clock/{position}"):
-            self._files.write_text(f"clock/{position}", str(position))
-
     def settle(self) -> None:
         """Let a bounded job's stages finish, so that a stage started next finds all of their output."""
         if self.mode is not Mode.LIVE:
@@ -232,6 +151,16 @@ class Job:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
+        self._check_nothing_came_after_the_end()
+
+    def _check_nothing_came_after_the_end(self) -> None:
+        if self._clock.has_ticked(END_OF_TIME) and any(map(rows_after_the_end, self._stages.values())):
+            raise AlreadyDrained(
+                f"Rows reached {self.checkpoint} after its windows had closed for good. Start a new checkpoint for "
+                "new input, and let a source with a rate limit catch up before draining it."
+            )
+        for child in self._children.values():
+            child._check_nothing_came_after_the_end()
 
     def stop(self) -> None:
         """Stop all queries. Progress and open windows stay in the checkpoint."""

@@ -15,6 +15,7 @@ from tripline.schemas import BIGINT, DATE, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job
 
 HOST_BUCKETS = 8
@@ -57,7 +58,7 @@ def open_hour_metrics(job: Job, source: Topic, path: str, width: timedelta = HOU
         days = targets.merge(changes, lambda rows: dated(actors.merge_targets(rows)), batch)
         hours.replace(dated(actors.per_actor(targets.read(days))), days)
 
-    job.intake(source.stream(), schemas.WINDOWED_CHAIN, upsert, only=has_known_actor(), without=_FREE_TEXT)
+    start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, upsert, only=has_known_actor(), without=_FREE_TEXT)
     return hours
 
 
@@ -87,5 +88,5 @@ def host_status(job: Job, source: Topic, path: str, rules: Rules = DEFAULT_RULES
         )
         table.merge(per_host(statuses.dropna(subset=["hostname", "last_time"])), per_host, batch)
 
-    job.intake(source.stream(), schemas.ANY_CHAIN, upsert, without=_FREE_TEXT)
+    start_intake(job, source.stream(), schemas.ANY_CHAIN, upsert, without=_FREE_TEXT)
     return table

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.topics import Topic
 from tripline.streaming.job import Job
@@ -34,5 +33,5 @@ class Preview:
 def passthrough(job: Job, source: Topic, schema: StructType, echo: int = 0) -> Preview:
     """Show a topic decoded but otherwise unchanged, to prove a source and its schema. Nothing is published."""
     preview = Preview(job, schema, echo)
-    job.start("passthrough", json_codec.accepted(json_codec.decode(source.stream(), schema)), preview.show)
+    job.start("passthrough", source.events(schema), preview.show)
     return preview

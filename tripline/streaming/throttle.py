@@ -14,18 +14,21 @@ from tripline.functions.scoring import is_alert
 from tripline.functions.times import micros, shifted, window_number
 from tripline.operators.alerts import critical_alerts
 from tripline.operators.joins import lookup
+from tripline.schemas import BIGINT, FLAG, INT, TEXT, TIME, fields
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
 from tripline.streaming.live_tables import HOST_BUCKETS, host_bucket
 
 QUIET_TIME = 30 * MINUTE
 
-_LAST_PAGE = schemas.fields(
-    subject=schemas.TEXT, paged_at=schemas.TIME, page_message_id=schemas.BIGINT, bucket=schemas.INT
-)
+DECISION = fields(message_id=BIGINT, arrived_at=TIME, hostname=TEXT, priority=TEXT, paged=FLAG, page_message_id=BIGINT)
+
+# A subject is a host and a priority, as JSON, which also gives a missing host a key to join on.
+_LAST_PAGE = fields(subject=TEXT, paged_at=TIME, page_message_id=BIGINT, bucket=INT)
 
 
 def alert_throttle(
@@ -64,7 +67,7 @@ def alert_throttle(
         finally:
             decided.unpersist()
 
-    job.intake(source.stream(), schemas.EXTENDED_CHAIN, decide, only=is_alert(rules))
+    start_intake(job, source.stream(), schemas.EXTENDED_CHAIN, decide, only=is_alert(rules))
 
 
 def _with_pages(alerts: DataFrame, last_pages: DataFrame, quiet: timedelta) -> DataFrame:

@@ -13,15 +13,34 @@ from tripline.intel import Intel
 from tripline.logs import Logs
 from tripline.operators.hits import flag_exploits, flag_signals, flag_webshells
 from tripline.operators.timeline import as_of, running
-from tripline.schemas import TEXT, TIME, fields
+from tripline.schemas import BIGINT, TEXT, TEXTS, TIME, fields
 from tripline.session import materialize, materialize_measured
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.streaming.job import Job, Sink
 
+SESSION_GAP = 15 * MINUTE
+CONFIRM_WITHIN = 5 * MINUTE
+
+# The rows that the jobs hand to their sinks.
+SIGNAL_WINDOW = fields(
+    signal=TEXT, window_time=TIME, hostname=TEXT, hits=BIGINT, distinct_indicators=BIGINT, indicators=TEXTS
+)
+EXPLOIT_WINDOW = fields(window_time=TIME, hostname=TEXT, exploit_attempts=BIGINT, unique_exploit_ips=BIGINT)
+SPREAD_WINDOW = fields(window_time=TIME, exploit_requests=BIGINT, unique_sources=BIGINT, unique_hosts=BIGINT)
+SESSION = fields(source_ip=TEXT, started_at=TIME, ended_at=TIME, threat_actor=TEXT, requests=BIGINT, hosts=BIGINT)
+CONFIRMED_EXPLOIT = fields(
+    record_id=BIGINT, hostname=TEXT, source_ip=TEXT, exploit_time=TIME, drops=BIGINT, first_drop_time=TIME
+)
+
 _VISIT = fields(source_ip=TEXT, hostname=TEXT, timestamp=TIME)
 
 
+def _timed_hits(job: Job, flagged: DataFrame, delay: timedelta) -> DataFrame:
+    """The hits that have a time, on a clock that the harmless rows move too."""
+    return job.on_event_time(flagged, delay).filter("is_hit AND timestamp IS NOT NULL").drop("is_hit")
+
+
 def signal_windows(
     job: Job,
     logs: Logs,
@@ -35,7 +54,7 @@ def signal_windows(
 
     State holds one counter per indicator instead of one growing set per host; lists are built only on closing.
     """
-    hits = job.timed_hits(flag_signals(logs, intel, rules), delay)
+    hits = _timed_hits(job, flag_signals(logs, intel, rules), delay)
     counters = hits.groupBy("signal", F.window("timestamp", interval(width)), "hostname", "indicator").count()
     windows = counters.groupBy("signal", "window", "hostname").agg(
         F.sum("count").alias("hits"),
@@ -57,7 +76,7 @@ def exploit_windows(
 
     A request counts however late it is, as long as its window is open; after that it is dropped.
     """
-    hits = job.timed_hits(flag_exploits(web_logs, rules), delay)
+    hits = _timed_hits(job, flag_exploits(web_logs, rules), delay)
     counters = hits.groupBy(F.window("timestamp", interval(width)), "hostname", "source_ip").count()
     windows = counters.groupBy("window", "hostname").agg(
         F.sum("count").alias("exploit_attempts"), F.count("source_ip").alias("unique_exploit_ips")
@@ -80,7 +99,7 @@ def attack_spread(
     """
     if width % slide:
         raise ValueError("The window's width must be a multiple of its slide.")
-    hits = job.timed_hits(flag_exploits(web_logs, rules), delay)
+    hits = _timed_hits(job, flag_exploits(web_logs, rules), delay)
     panes = hits.groupBy(F.window("timestamp", interval(slide)).alias("pane")).agg(
         F.count("*").alias("requests"),
         distinct_sketch("source_ip").alias("sources"),
@@ -104,7 +123,7 @@ def attacker_sessions(
     sink: Sink,
     intel: Intel,
     rules: Rules = DEFAULT_RULES,
-    quiet: timedelta = 15 * MINUTE,
+    quiet: timedelta = SESSION_GAP,
     delay: timedelta = ALLOWED_DELAY,
 ) -> None:
     """Follow each attacking address across hosts, and summarise its session after more than ``quiet`` of silence.
@@ -112,7 +131,7 @@ def attacker_sessions(
     A scanner can visit the whole fleet in one session, so state holds no set of hosts. It tracks the session
     and, apart from it, each visit to a host. Visits close first and wait in a table until their session does.
     """
-    hits = job.timed_hits(flag_exploits(web_logs, rules), delay).dropna(subset="source_ip")
+    hits = _timed_hits(job, flag_exploits(web_logs, rules), delay).dropna(subset="source_ip")
     spans = (
         hits.withColumn("is_visit", F.explode(F.lit([False, True])))
         .withColumn("hostname", F.when(F.col("is_visit"), F.col("hostname")))
@@ -153,7 +172,7 @@ def confirmed_exploits(
     sink: Sink,
     intel: Intel,
     rules: Rules = DEFAULT_RULES,
-    within: timedelta = 5 * MINUTE,
+    within: timedelta = CONFIRM_WITHIN,
     delay: timedelta = ALLOWED_DELAY,
 ) -> None:
     """Report exploit requests that a webshell drop on the same host follows ``within`` the given time.
@@ -165,7 +184,7 @@ def confirmed_exploits(
     columns = ("record_id", "hostname", "timestamp", "is_hit")
     requests = flag_exploits(web_logs, rules).select(*columns, "source_ip", F.lit(False).alias("is_drop"))
     drops = flag_webshells(file_events, intel, rules).select(*columns, F.lit(True).alias("is_drop"))
-    hits = job.timed_hits(stacked([requests, drops]), delay).dropna(subset="hostname")
+    hits = _timed_hits(job, stacked([requests, drops]), delay).dropna(subset="hostname")
     held = (
         hits.withColumn("window", F.window("timestamp", interval(2 * within), interval(within)))
         .filter(F.col("is_drop") | (F.col("timestamp") < shifted("window.start", within)))
