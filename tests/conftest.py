@@ -9,7 +9,7 @@ from tripline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with a half-hour offset, so that any reliance on the session's zone shows."""
+    """A session that retries failed tasks, in a zone with a half-hour offset so that relying on the zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -123,6 +123,16 @@ def test_a_live_stack_alerts_at_once_and_its_clock_closes_a_silent_hour(topic, j
     assert not any(query.isActive for query in live.queries().values())
 
 
+def test_a_sender_from_the_future_cannot_blind_a_job_that_limits_clock_lead(topic, job, send):
+    timing = detection.Timing(timedelta(minutes=1), max_lead=timedelta(minutes=5))
+    for records in ([page_view(timestamp=START.replace(year=2999))], [request(0), page_view(70)]):
+        send("web", *records)
+        with job() as running:
+            detection.windowed_chains(running, {schemas.WEB_TOPIC: topic("web")}, topic("out"), INTEL, timing=timing)
+    assert tuples(topic("out").records(schemas.WINDOWED_CHAIN), "window_time") == [(at(60),)]
+    assert tuples(running.quarantine.read(), "reason") == [("future_time",)]
+
+
 def test_starting_a_stack_again_publishes_nothing_twice(topic, job, send):
     outputs = detection.Outputs(topic("chains"), topic("metrics"), topic("alerts"))
     send("web", request(0, source_ip=LISTED_SOURCE), request(3599, source_ip=LISTED_SOURCE))

@@ -7,6 +7,7 @@ import pytest
 from tests.support import START, assert_same, frame, request, tuples
 from tripline import intel, schemas
 from tripline.operators import chains, detections, hits
+from tripline.operators.near_misses import near_misses
 from tripline.sources.archive import Archive
 
 
@@ -22,7 +23,7 @@ def test_only_lists_of_checked_size_are_inlined(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [hits.signal_hits, hits.near_misses, detections.ioc_summaries, partial(chains.correlated_chains, now=START)],
+    [hits.signal_hits, near_misses, detections.ioc_summaries, partial(chains.correlated_chains, now=START)],
     ids=["hits", "near misses", "indicator summaries", "chains"],
 )
 def test_joined_lists_give_the_same_rows(spark, odd, operator):

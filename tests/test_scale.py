@@ -5,12 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, write_archive
+from tests.support import assert_same, plan_of, tuples, write_archive
 from tripline.cli import ready_made_queries
 from tripline.operators.joins import lookup
-from tripline.session import shared_folder
+from tripline.operators.timeline import running
+from tripline.session import materialize_measured, shared_folder
+from tripline.sources.folders import Folder
 
 QUERIES = ready_made_queries()
 
@@ -56,6 +59,22 @@ def test_a_hot_key_is_split_between_two_aggregations_on_that_key(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def test_tasks_that_die_half_way_leave_no_trace(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("died on purpose")
+
+    rows = spark.range(3_000, numPartitions=3).selectExpr("id", "id % 2 AS key", "1L AS seen")
+    flaky = rows.mapInArrow(dying_once, rows.schema)
+    folder = Folder(spark, str(tmp_path), rows.schema, partition_by="key")
+    folder.append(flaky)
+    assert_same(folder.read(), rows)
+    assert materialize_measured(flaky, F.count("*"))[1] == 3_000
+    totals = running(flaky, ["key"], "id", {"seen": F.sum}, slice_rows=200)
+    assert tuples(totals, "id", "seen") == [(number, number // 2 + 1) for number in range(3_000)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,11 +2,13 @@
 
 import operator
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples
+from tripline.operators.spacing import spaced_out
 from tripline.operators.timeline import as_of, running
 from tripline.schemas import BIGINT, TEXT, TIME, fields
 
@@ -70,3 +72,16 @@ def test_no_task_gets_a_whole_hot_key(spark, position):
     ((largest_task, last_total),) = tuples(per_task.agg(F.max("rows"), F.max("seen")))
     assert last_total == 60_000
     assert largest_task < 8_000
+
+
+@pytest.mark.parametrize("max_scan_rows", [10_000, 10], ids=["scanned", "linked"])
+def test_spacing_out_keeps_the_first_event_after_each_gap(spark, max_scan_rows):
+    dice = random.Random(5)
+    events = [(dice.choice("aaab"), at(dice.randint(0, 600)), number) for number in range(400)]
+    gap, expected = timedelta(seconds=30), []
+    for key, time, number in sorted(events):
+        if not expected or expected[-1][0] != key or time >= expected[-1][1] + gap:
+            expected.append((key, time, number))
+    schema = fields(key=TEXT, timestamp=TIME, id=BIGINT)
+    given = frame(spark, schema, [dict(zip(schema.names, event)) for event in events])
+    assert tuples(spaced_out(given, gap, max_scan_rows)) == expected

@@ -90,6 +90,10 @@ def _outputs(job: Job, options: argparse.Namespace) -> detection.Outputs:
     return detection.Outputs(*_topics(job, options, *detection.Outputs._fields))
 
 
+def _timing(options: argparse.Namespace, usual_width: timedelta) -> detection.Timing:
+    return detection.Timing(options.window or usual_width, options.delay, options.max_lead)
+
+
 def _instant(job: Job, options: argparse.Namespace) -> None:
     """Publish a detection for each exploit request, and preview it."""
     source, sink = _topics(job, options, "source", "sink")
@@ -100,13 +104,12 @@ def _instant(job: Job, options: argparse.Namespace) -> None:
 def _chains(job: Job, options: argparse.Namespace) -> None:
     """Publish a scored attack chain per host and window, from any of the four logs."""
     sources, sink, intel = _log_sources(job, options), open_topic(job.spark, options.sink), _intel(job, options)
-    width = options.window or MINUTE
-    detection.windowed_chains(job, sources, sink, intel, options.rules, options.now, width, options.delay)
+    detection.windowed_chains(job, sources, sink, intel, options.rules, options.now, _timing(options, MINUTE))
 
 
 def _metrics(job: Job, options: argparse.Namespace) -> None:
     """Publish an activity metric per known actor and window."""
-    detection.actor_metrics(job, *_topics(job, options, "source", "sink"), options.window or HOUR, options.delay)
+    detection.actor_metrics(job, *_topics(job, options, "source", "sink"), _timing(options, HOUR))
 
 
 def _alerts(job: Job, options: argparse.Namespace) -> None:
@@ -123,8 +126,7 @@ def _instant_stack(job: Job, options: argparse.Namespace) -> None:
 def _windowed_stack(job: Job, options: argparse.Namespace) -> None:
     """Start windowed chains, metrics and alerts together."""
     sources, outputs, intel = _log_sources(job, options), _outputs(job, options), _intel(job, options)
-    width = options.window or MINUTE
-    detection.windowed_stack(job, sources, outputs, intel, options.rules, options.now, width, options.delay)
+    detection.windowed_stack(job, sources, outputs, intel, options.rules, options.now, _timing(options, MINUTE))
 
 
 def _page(job: Job, options: argparse.Namespace) -> None:
@@ -225,18 +227,20 @@ _OPTIONS = {
     "now": {"type": datetime.fromisoformat, "help": "time to stamp on outputs (default: the wall clock)"},
     "window": {"type": _seconds, "metavar": "SECONDS", "help": "length of a window"},
     "delay": {"type": _seconds, "metavar": "SECONDS", "default": ALLOWED_DELAY, "help": "wait for out-of-order rows"},
+    "max-lead": {"type": _seconds, "metavar": "SECONDS", "help": "quarantine rows dated this long after they arrive"},
     "show": {"type": int, "metavar": "ROWS", "default": 20, "help": "rows to print per micro-batch"},
 }
 
 _OUTPUTS = detection.Outputs._fields
 _DETECTING = ("intel", "rules", "now")
+_TIMING = ("window", "delay", "max-lead")
 _JOBS = {
     "instant": (_instant, "source", "sink", *_DETECTING, "show"),
-    "chains": (_chains, *schemas.LOG_TOPICS, "sink", *_DETECTING, "window", "delay"),
-    "metrics": (_metrics, "source", "sink", "window", "delay"),
+    "chains": (_chains, *schemas.LOG_TOPICS, "sink", *_DETECTING, *_TIMING),
+    "metrics": (_metrics, "source", "sink", *_TIMING),
     "alerts": (_alerts, "source", "sink", "rules", "now"),
     "instant-stack": (_instant_stack, "source", *_OUTPUTS, *_DETECTING),
-    "windowed-stack": (_windowed_stack, *schemas.LOG_TOPICS, *_OUTPUTS, *_DETECTING, "window", "delay"),
+    "windowed-stack": (_windowed_stack, *schemas.LOG_TOPICS, *_OUTPUTS, *_DETECTING, *_TIMING),
     "page": (_page, "source", "sink", "audit", "rules", "now", "window"),
     "rule": (_rule, "sql", *schemas.LOG_TOPICS, "sink", "intel", "rules", "delay"),
     "sessions": (_sessions, "source", "sink", "intel", "rules", "window", "delay"),

@@ -18,7 +18,7 @@ from tripline.operators.joins import lookup
 
 KINDS = ("ip", "hash", "domain")
 
-MAX_INLINE_INDICATORS = 2_000
+MAX_INLINE_INDICATORS = 1_000
 # Inline domains are tested one after the other, so far fewer of them pay off.
 MAX_INLINE_DOMAINS = 200
 

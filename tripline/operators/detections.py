@@ -26,6 +26,11 @@ def classify_requests(web_logs: DataFrame, intel: Intel, rules: Rules = DEFAULT_
     return attributed.withColumn("risk_score", request_risk(rules, exploit="is_exploit"))
 
 
+def scored_exploits(exploits: DataFrame, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Exploit hits with their ``threat_actor`` and ``risk_score``."""
+    return intel.attribute(exploits).withColumn("risk_score", request_risk(rules))
+
+
 def instant_detections(
     web_logs: DataFrame,
     intel: Intel,
@@ -34,8 +39,8 @@ def instant_detections(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One attributed, scored detection for each exploit request, after the request columns named in ``keep``."""
-    detections = intel.attribute(exploit_hits(web_logs, rules)).withColumns(
-        {"detection_time": clock(now), "risk_score": request_risk(rules), "ioc_context": F.lit(iocs.EMPTY_CONTEXT)}
+    detections = scored_exploits(exploit_hits(web_logs, rules), intel, rules).withColumns(
+        {"detection_time": clock(now), "ioc_context": F.lit(iocs.EMPTY_CONTEXT)}
     )
     return detections.select(*keep, *schemas.INSTANT_DETECTION.names)
 

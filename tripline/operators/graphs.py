@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each loop runs until nothing changes, without a limit on depth. Every step is written to the shared
-folder, so plans stay short and a lost executor costs one step at most. Only counts leave the cluster.
+Searches run until nothing changes, without a limit on depth. Progress is written to the shared folder as they go,
+so plans stay short and a lost executor costs little. Only counts leave the cluster.
 """
 
 from typing import Any
@@ -13,6 +13,8 @@ from tripline.frames import stacked
 from tripline.operators.joins import lookup
 from tripline.session import materialize_as_table, materialize_measured
 
+_STEPS_PER_PLAN = 5
+
 
 def _step(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return materialize_measured(rows, measure, materialize_as_table)
@@ -96,17 +98,16 @@ def components(edges: DataFrame) -> DataFrame:
         joined = lookup(lifted, lifted.groupBy("high").agg(F.min("low").alias("least")), ["high"])
         rehung = low != F.col("least")
         regrouped = joined.groupBy(F.when(rehung, low).otherwise(high).alias("high"), F.col("least").alias("low"))
-        current, changes = _step(
-            regrouped.agg(F.max(rehung | F.col("moved")).alias("moved")), F.count_if("moved")
-        )
+        current, changes = _step(regrouped.agg(F.max(rehung | F.col("moved")).alias("moved")), F.count_if("moved"))
     return current.select(F.explode(F.array("high", "low")).alias("node"), low.alias("component")).distinct()
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``node``, ``in_links``, ``out_links`` and ``score`` for distinct links from ``source`` to ``target``.
 
-    A node without outgoing links spreads its score over all nodes. A score is what the node receives over links
-    plus a base that is the same for all, so the base can be worked out from the total received.
+    A node without outgoing links spreads its score over all nodes. So a score is what the node receives over
+    links, plus an equal share of all that no node receives. An extra node holds that share and is linked like any
+    other. A step is then one join and one sum, and several steps can use the same shuffle of the links.
     """
     links = materialize_as_table(links)
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
@@ -114,16 +115,31 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         ends.groupBy("node").agg(F.sum("end").alias("in_links"), F.sum(1 - F.col("end")).alias("out_links")),
         F.count("*"),
     )
+    each = 1 / max(count, 1)
+    # The extra node is null. Nodes are joined as one-element arrays, in which null equals null.
+    extra = F.lit(None).cast(nodes.schema["node"].dataType)
     shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_links").alias("share"))
-    weighted = materialize_as_table(lookup(links, shares, ["source"]).withColumnRenamed("source", "node"))
-    received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / max(count, 1)
-    for _ in range(steps if count else 0):
-        passed = (F.coalesce("received", F.lit(0.0)) + base) * F.col("share")
-        flows = lookup(weighted, received, ["node"], "left").groupBy(F.col("target").alias("node"))
-        received, total = _step(flows.agg(F.sum(passed).alias("received")), F.sum("received"))
-        base = (1 - total) / count
-    score = F.coalesce("received", F.lit(0.0)) + base
-    return nodes.join(received, "node", "left").select("node", "in_links", "out_links", score.alias("score"))
+    weighted = materialize_as_table(
+        lookup(links, shares, ["source"])
+        .withColumn("giver", F.explode(F.array(F.array("source"), F.array(extra))))
+        .groupBy("giver", "target")
+        .agg(F.sum("share").alias("share"))
+    )
+    held = links.sparkSession.range(1).select(F.array(extra).alias("giver"), F.lit(each).alias("held"))
+    for step in range(1, steps + 1):
+        flows = lookup(weighted, held, ["giver"]).selectExpr(
+            f"stack(2, target, held * share, NULL, -held * share * {each}D) AS (node, flow)"
+        )
+        held = (
+            flows.groupBy("node")
+            .agg(F.expr("sum(flow) AS received"))
+            .selectExpr("array(node) AS giver", f"received + IF(node IS NULL, {each}D, 0) AS held")
+        )
+        if step % _STEPS_PER_PLAN == 0 or step == steps:
+            held = materialize_as_table(held)
+    totals = held.selectExpr("giver[0] AS node", "held")
+    score = F.coalesce("held", F.lit(0.0)) + totals.filter("node IS NULL").select("held").scalar()
+    return nodes.join(totals, "node", "left").select("node", "in_links", "out_links", score.alias("score"))
 
 
 def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
@@ -166,7 +182,8 @@ def nearest_labels(members: DataFrame, seeds: DataFrame) -> DataFrame:
     while found:
         touched = lookup(members, frontier, ["node"]).select("group", "label", (F.col("hops") + 1).alias("hops"))
         neighbours = lookup(members, touched.distinct(), ["group"]).select("node", "label", "hops").distinct()
-        visited = stacked(layers).select("node")
+        # Links go both ways, so a neighbour that was reached before lies in one of the last two layers.
+        visited = stacked(layers[-2:]).select("node")
         frontier, found = _step(neighbours.join(visited, "node", "left_anti"), F.count("*"))
         layers.append(frontier)
     return stacked(layers)

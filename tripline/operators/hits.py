@@ -1,9 +1,5 @@
 """The detection rules applied to whole logs. A hit is a log row that meets its log's rule."""
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +9,6 @@ from tripline.functions.rules import is_c2, is_exploit, is_key_theft, is_webshel
 from tripline.intel import Intel
 from tripline.logs import Logs, with_hostname
 
-# For each log in turn: its signal, its indicator and the fields that its rule compares exactly.
-_EXACTLY_TESTED = (
-    ("exploit", "source_ip", ["request_method"]),
-    ("key_theft", "command_line", ["process_name", "command_line"]),
-    ("webshell", "file_name", ["action", "file_name", "file_hash"]),
-    ("c2", "remote_address", ["remote_address", "protocol", "direction"]),
-)
-
 
 def flag_exploits(web_logs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every request with ``is_hit``, and its server as ``hostname``."""
@@ -100,31 +88,3 @@ def flag_signals(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> Data
 def signal_hits(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The hits of all four rules in one timeline."""
     return _hits(flag_signals(logs, intel, rules))
-
-
-def near_misses(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows that escape their rule only by case or surrounding spaces, with the ``untidy_fields`` among those tested.
-
-    The rules compare text exactly, so one sloppy log shipper or one deliberate ``machinekey`` blinds them.
-    """
-    folded = replace(
-        rules,
-        webshell_stem=rules.webshell_stem.lower(),
-        webshell_extension=rules.webshell_extension.lower(),
-        webshell_names=tuple(map(str.lower, rules.webshell_names)),
-        key_names=tuple(map(str.lower, rules.key_names)),
-        key_tool_process=rules.key_tool_process.lower(),
-        key_tool_like=rules.key_tool_like.lower(),
-    )
-
-    def missed(log: DataFrame, flag: Callable, signal: str, indicator: str, tested: list[str]) -> DataFrame:
-        tidy = {name: F.lower(F.trim(name)) for name in tested}
-        untidy = F.array_compact(F.array(*(F.when(F.col(name) != tidy[name], name) for name in tested)))
-        passed = flag(log, rules=rules).filter("is_hit IS NOT TRUE").drop("is_hit", "is_tunnel")
-        tidied = passed.withColumns({"indicator": F.col(indicator), "untidy_fields": untidy, **tidy})
-        return _hits(flag(tidied, rules=folded)).select(
-            F.lit(signal).alias("signal"), "record_id", "timestamp", "hostname", "indicator", "untidy_fields"
-        )
-
-    flags = (flag_exploits, flag_key_theft, partial(flag_webshells, intel=intel), partial(flag_c2, intel=intel))
-    return stacked(missed(log, flag, *described) for log, flag, described in zip(logs, flags, _EXACTLY_TESTED))

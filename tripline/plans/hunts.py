@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.config import MINUTE
-from tripline.operators import hits, network_hunts, process_hunts, web_hunts, webshell_hunts
+from tripline.operators import near_misses, network_hunts, process_hunts, web_hunts, webshell_hunts
 from tripline.sources.archive import Archive
 
 
@@ -24,7 +24,7 @@ def evasive_request_hunt(spark: SparkSession, folder: str) -> DataFrame:
 def near_miss_hunt(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows that escape their rule only because of letter case or surrounding spaces."""
     archive = Archive(spark, folder)
-    return hits.near_misses(archive.logs(), archive.intel())
+    return near_misses.near_misses(archive.logs(), archive.intel())
 
 
 def scan_sweeps(spark: SparkSession, folder: str, span: timedelta = 10 * MINUTE, min_hosts: int = 5) -> DataFrame:

@@ -8,14 +8,10 @@ from tripline.operators import intel_feed
 from tripline.operators.reputation import HttpService, IndicatorDatabase
 from tripline.operators.stores import IntelStore
 from tripline.plans.workspace import CUT, Workspace, cut_in_two
-from tripline.schemas import BIGINT, INT, TEXT, combined, fields
 from tripline.sources.archive import Archive
 from tripline.streaming import enrichment
 from tripline.streaming.job import Mode
 
-_REQUEST = fields(record_id=BIGINT, hostname=TEXT, source_ip=TEXT)
-_ASSESSMENT = fields(threat_actor=TEXT, risk_score=INT)
-
 
 def merge_intel_updates(spark: SparkSession, folder: str, cut: datetime = CUT) -> DataFrame:
     """The stored lists after two loads of updates: those that arrived before ``cut``, then the rest."""
@@ -42,10 +38,11 @@ def intel_retro_hunt(spark: SparkSession, folder: str) -> DataFrame:
 def stream_intel_refresh(spark: SparkSession, folder: str, cut: datetime = CUT) -> DataFrame:
     """The detections of a job that keeps running while, at ``cut``, its lists take the updates received so far."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "intel-refresh")
-    requests = archive.table("web_logs").drop("request_body", "user_agent")
+    requests = archive.table("web_logs")
     earlier, later = cut_in_two(requests, cut)
-    inbox = workspace.folder("inbox", requests.schema)
-    sink = workspace.folder("detections", combined(_REQUEST, fields(intel_version=INT), _ASSESSMENT))
+    needed = requests.select("record_id", "destination_hostname", "source_ip", "request_method", "url_path")
+    inbox = workspace.folder("inbox", needed.schema)
+    sink = workspace.folder("detections", enrichment.VERSIONED_DETECTION)
     store = IntelStore(spark, workspace.path("lists"))
     store.seed(archive.table("threat_intel"))
     with workspace.job(Mode.LIVE) as job:
@@ -62,7 +59,7 @@ def external_reputation_lookup(spark: SparkSession, folder: str, url: str | None
     """Streamed detections with the verdict of the service at ``url``, or else of the archive's indicator list."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "reputation")
     service = HttpService(url) if url else IndicatorDatabase(archive.path("threat_intel"))
-    sink = workspace.folder("detections", combined(_REQUEST, _ASSESSMENT, fields(reputation=TEXT, lookup_status=TEXT)))
+    sink = workspace.folder("detections", enrichment.REPUTED_DETECTION)
     with workspace.job() as job:
         enrichment.detect_with_reputation(job, archive.stream("web_logs"), sink.append, archive.intel(), service)
     return sink.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.config import ALLOWED_DELAY
+from tripline.config import ALLOWED_DELAY, MINUTE
 from tripline.frames import stacked
 from tripline.plans.workspace import CLOCK, Workspace
 from tripline.sources.archive import Archive
@@ -28,7 +28,7 @@ def _windowed_chains(spark: SparkSession, folder: str, topics: list[str], delay:
     archive, workspace = Archive(spark, folder), Workspace(spark, "windowed-chains")
     sources, sink = {name: archive.topic(name) for name in topics}, workspace.topic(schemas.CHAIN_TOPIC)
     with workspace.job() as job:
-        detection.windowed_chains(job, sources, sink, archive.intel(), now=now, delay=delay)
+        detection.windowed_chains(job, sources, sink, archive.intel(), now=now, timing=detection.Timing(MINUTE, delay))
     return sink.records(schemas.WINDOWED_CHAIN)
 
 

@@ -8,7 +8,6 @@ from tripline import schemas
 from tripline.learning import behaviour, compromise, peers
 from tripline.learning.requests import RequestModel, scored_requests
 from tripline.plans.workspace import TEST_FROM, Workspace
-from tripline.schemas import BIGINT, DOUBLE, FLAG, TEXT, fields
 from tripline.sources.archive import Archive
 from tripline.streaming import enrichment
 
@@ -29,8 +28,7 @@ def stream_request_scoring(spark: SparkSession, folder: str, test_from: datetime
     archive, workspace = Archive(spark, folder), Workspace(spark, "request-scoring")
     model_path = workspace.path("model")
     RequestModel.train(archive.table("web_logs"), archive.table("request_labels"), test_from, model_path)
-    rating = fields(message_id=BIGINT, hostname=TEXT, source_ip=TEXT, is_exploit=FLAG, score=DOUBLE)
-    sink = workspace.folder("scores", rating)
+    sink = workspace.folder("scores", enrichment.RATED_REQUEST)
     with workspace.job() as job:
         enrichment.score_requests(job, archive.topic(schemas.WEB_TOPIC), sink.append, model_path)
     return sink.read()

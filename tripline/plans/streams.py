@@ -58,8 +58,9 @@ def stream_minute_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each signal's hits per host and minute, with the exact set of their indicators."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "minute-windows")
     sink = workspace.folder("windows", windows.SIGNAL_WINDOW)
+    logs = Logs.load(lambda name: archive.stream(name, at_once=True))
     with workspace.job() as job:
-        windows.signal_windows(job, Logs.load(archive.stream), sink.append, archive.intel())
+        windows.signal_windows(job, logs, sink.append, archive.intel())
     return sink.read()
 
 
@@ -95,7 +96,7 @@ def stream_attack_spread(spark: SparkSession, folder: str) -> DataFrame:
     workspace = Workspace(spark, "attack-spread")
     sink = workspace.folder("windows", windows.SPREAD_WINDOW)
     with workspace.job() as job:
-        windows.attack_spread(job, Archive(spark, folder).stream("web_logs"), sink.append)
+        windows.attack_spread(job, Archive(spark, folder).stream("web_logs", at_once=True), sink.append)
     return sink.read()
 
 
@@ -103,8 +104,9 @@ def stream_attacker_sessions(spark: SparkSession, folder: str, quiet: timedelta
     """A summary of each attacking address's sessions across hosts."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "attacker-sessions")
     sink = workspace.folder("sessions", windows.SESSION)
+    web_logs = archive.stream("web_logs", at_once=True)
     with workspace.job() as job:
-        windows.attacker_sessions(job, archive.stream("web_logs"), sink.append, archive.intel(), quiet=quiet)
+        windows.attacker_sessions(job, web_logs, sink.append, archive.intel(), quiet=quiet)
     return sink.read()
 
 
@@ -114,7 +116,7 @@ def stream_confirmed_exploits(
     """Exploit requests that a webshell drop on the same host follows within minutes."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "confirmed-exploits")
     sink = workspace.folder("confirmed", windows.CONFIRMED_EXPLOIT)
-    web_logs, file_events = archive.stream("web_logs"), archive.stream("file_events")
+    web_logs, file_events = archive.stream("web_logs", at_once=True), archive.stream("file_events", at_once=True)
     with workspace.job() as job:
         windows.confirmed_exploits(job, web_logs, file_events, sink.append, archive.intel(), within=within)
     return sink.read()
@@ -150,7 +152,8 @@ def stream_host_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = throttle.QUIET_TIME) -> DataFrame:
     """For every alert, whether it paged responders or which earlier page muted it."""
-    source, workspace = Archive(spark, folder).topic(schemas.CHAIN_TOPIC), Workspace(spark, "alert-throttle")
+    source = Archive(spark, folder).topic(schemas.CHAIN_TOPIC, at_once=True)
+    workspace = Workspace(spark, "alert-throttle")
     audit = workspace.folder("audit", throttle.DECISION)
     with workspace.job() as job:
         throttle.alert_throttle(job, source, workspace.topic("pager"), audit.append, now=CLOCK, quiet=quiet)

@@ -11,13 +11,15 @@ from tripline.sources.files import Files
 from tripline.sources.folders import Folder
 from tripline.sources.topics import ArchivedTopic
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 class Archive:
     """The typed logs, raw topics, intelligence and analyst labels under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = folder.rstrip("/")
+        self._folder = str(folder).rstrip("/")
         self._files = Files(spark, self._folder)
 
     def path(self, table: str) -> str:
@@ -32,9 +34,14 @@ class Archive:
         schema = schemas.TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
-    def stream(self, name: str) -> DataFrame:
-        """One table as a stream."""
-        return Folder(self.spark, self.path(name), schemas.TABLES[name]).stream()
+    def _pace(self, at_once: bool) -> dict[str, str]:
+        """Source options that keep micro-batches to a size that the cluster can cache and cheaply redo."""
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {} if at_once else {"maxBytesPerTrigger": str(batch_bytes)}
+
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """One table as a stream. Files have no order, so a job to which order matters takes them ``at_once``."""
+        return Folder(self.spark, self.path(name), schemas.TABLES[name]).stream(**self._pace(at_once))
 
     def logs(self) -> Logs:
         """The four logs at rest."""
@@ -44,10 +51,10 @@ class Archive:
         """The indicator lists, before any update."""
         return load_intel(self.table("threat_intel"))
 
-    def topic(self, name: str) -> ArchivedTopic:
-        """The undecoded messages of one topic."""
+    def topic(self, name: str, at_once: bool = False) -> ArchivedTopic:
+        """The undecoded messages of one topic. ``at_once`` is as in ``stream``."""
         table = "chain_messages" if name == schemas.CHAIN_TOPIC else "log_messages"
-        return ArchivedTopic(self.spark, self.path(table), name)
+        return ArchivedTopic(self.spark, self.path(table), name, **self._pace(at_once))
 
     def chains(self, shape: StructType = schemas.ANY_CHAIN) -> DataFrame:
         """The messages of the attack-chain topic that are well-formed in the fields of ``shape``."""

@@ -25,7 +25,7 @@ from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
 from tripline.sources.folders import Batch
 from tripline.sources.topics import Topic
-from tripline.streaming.intake import Relay, start_intake
+from tripline.streaming.intake import Relay, future_dated, start_intake
 from tripline.streaming.job import Job
 from tripline.streaming.preview import Preview
 
@@ -52,6 +52,17 @@ class Outputs(NamedTuple):
     alerts: Topic
 
 
+class Timing(NamedTuple):
+    """A job's window ``width``, its ``delay`` for out-of-order rows, and how far senders' clocks may run ahead.
+
+    A message dated more than ``max_lead`` after its arrival is quarantined. Without a limit all clocks are trusted.
+    """
+
+    width: timedelta
+    delay: timedelta = ALLOWED_DELAY
+    max_lead: timedelta | None = None
+
+
 def instant_detection(
     job: Job,
     source: Topic,
@@ -81,10 +92,9 @@ def windowed_chains(
     intel: Intel,
     rules: Rules = DEFAULT_RULES,
     now: datetime | None = None,
-    width: timedelta = MINUTE,
-    delay: timedelta = ALLOWED_DELAY,
+    timing: Timing = Timing(MINUTE),
 ) -> None:
-    """Publish one scored chain per host and window, once any traffic has passed the window's end by ``delay``.
+    """Publish one scored chain per host and window, once any traffic has passed the window's end by the delay.
 
     ``sources`` holds any of the four log topics under their standard names: the web log alone gives exploit
     chains, all four the full correlation. They share one watermark, so an idle source holds nothing back.
@@ -96,26 +106,26 @@ def windowed_chains(
         records = events.withColumnRenamed("message_id", "record_id")
         subscribed = [name for name in Logs._fields if topic_of(name) in sources]
         logs = Logs.only(job.spark, **{name: records.filter(F.col("topic") == topic_of(name)) for name in subscribed})
-        shards = chains.per_window_shard(chains.hit_parts(logs, intel, rules), width)
+        shards = chains.per_window_shard(chains.hit_parts(logs, intel, rules), timing.width)
         return shards.withColumnRenamed("latest_activity", "timestamp")
 
     relay = Relay(job, summarise, _CHAIN_PART, F.col("timestamp"))
-    parts = relay.summaries(delay)
-    start_intake(job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS)
-    closed = chains.merge(parts, F.window("timestamp", interval(width)), "hostname")
+    parts = relay.summaries(timing.delay)
+    objection = future_dated(F.col("timestamp"), timing.max_lead)
+    start_intake(job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS, objection=objection)
+    closed = chains.merge(parts, F.window("timestamp", interval(timing.width)), "hostname")
     records = chains.windowed_records(closed.withColumn("window_time", F.col("window.end")), rules, now)
     relay.start(records, sink.publish)
 
 
-def actor_metrics(
-    job: Job, source: Topic, sink: Topic, width: timedelta = HOUR, delay: timedelta = ALLOWED_DELAY
-) -> None:
-    """Publish one activity metric per known actor and window, once any chain has passed its end by ``delay``."""
-    relay = Relay(job, partial(actors.per_target, width=width), _TARGET, chain_time())
-    targets = relay.summaries(delay)
-    start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, relay.send, without=["source_ips", "ioc_context"])
-    totals = actors.per_actor(actors.merge_targets(targets, F.window("timestamp", interval(width))), "window")
-    relay.start(actors.metric_records(totals.withColumn("window_time", F.col("window.end"))), sink.publish)
+def actor_metrics(job: Job, source: Topic, sink: Topic, timing: Timing = Timing(HOUR)) -> None:
+    """Publish one activity metric per known actor and window, once any chain has passed its end by the delay."""
+    relay = Relay(job, partial(actors.per_target, width=timing.width), _TARGET, chain_time())
+    targets = actors.merge_targets(relay.summaries(timing.delay), F.window("timestamp", interval(timing.width)))
+    objection = future_dated(chain_time(), timing.max_lead)
+    start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, relay.send, without=["ioc_context"], objection=objection)
+    totals = actors.per_actor(targets, "window").withColumn("window_time", F.col("window.end"))
+    relay.start(actors.metric_records(totals), sink.publish)
 
 
 def critical_alerts(
@@ -144,11 +154,10 @@ def windowed_stack(
     intel: Intel,
     rules: Rules = DEFAULT_RULES,
     now: datetime | None = None,
-    width: timedelta = MINUTE,
-    delay: timedelta = ALLOWED_DELAY,
+    timing: Timing = Timing(MINUTE),
 ) -> None:
     """Windowed chains, metrics and alerts as three jobs, linked only by the attack-chain topic."""
-    windowed_chains(job.child("detection"), sources, outputs.chains, intel, rules, now, width, delay)
+    windowed_chains(job.child("detection"), sources, outputs.chains, intel, rules, now, timing)
     _start_consumers(job, outputs, rules, now)
 
 

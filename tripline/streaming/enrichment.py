@@ -12,23 +12,24 @@ from tripline.functions.times import instant
 from tripline.intel import Intel
 from tripline.learning.requests import RequestModel
 from tripline.logs import with_hostname
-from tripline.operators.detections import instant_detections
+from tripline.operators.detections import scored_exploits
+from tripline.operators.hits import exploit_hits
 from tripline.operators.reputation import ANSWER, LookupPolicy, ReputationService, ask_about, with_reputation
 from tripline.operators.stores import IntelStore
-from tripline.schemas import TIME, combined, fields
+from tripline.schemas import BIGINT, DOUBLE, FLAG, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
 from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
 
-_DETECTION = ("record_id", "hostname", "source_ip", "threat_actor", "risk_score")
+_REQUEST = fields(record_id=BIGINT, hostname=TEXT, source_ip=TEXT)
+_ASSESSMENT = fields(threat_actor=TEXT, risk_score=INT)
 
-
-def _exploit_requests(web_logs: DataFrame, rules: Rules) -> DataFrame:
-    return web_logs.filter(is_exploit(rules)).select(
-        "record_id", "destination_hostname", "source_ip", "request_method", "url_path", "query_string", "referer"
-    )
+# The rows that the jobs hand to their sinks.
+VERSIONED_DETECTION = combined(_REQUEST, fields(intel_version=INT), _ASSESSMENT)
+REPUTED_DETECTION = combined(_REQUEST, _ASSESSMENT, ANSWER)
+RATED_REQUEST = fields(message_id=BIGINT, hostname=TEXT, source_ip=TEXT, is_exploit=FLAG, score=DOUBLE)
 
 
 def detect_with_live_intel(
@@ -39,12 +40,12 @@ def detect_with_live_intel(
     The job picks up a change to ``store`` with its next micro-batch, without a restart.
     """
 
-    def detect(requests: DataFrame, batch: Batch) -> None:
+    def detect(exploits: DataFrame, batch: Batch) -> None:
         version, intel = store.lookups()
-        detections = instant_detections(requests, intel, rules, keep=("record_id",))
-        sink(detections.select(*_DETECTION, F.lit(version).alias("intel_version")), batch)
+        detections = scored_exploits(exploits, intel, rules).withColumn("intel_version", F.lit(version))
+        sink(detections.select(*VERSIONED_DETECTION.names), batch)
 
-    job.start("detect", _exploit_requests(web_logs, rules), detect)
+    job.start("detect", exploit_hits(web_logs, rules).select(*_REQUEST.names), detect)
 
 
 def detect_with_reputation(
@@ -74,7 +75,7 @@ def detect_with_reputation(
         finally:
             detections.unpersist()
 
-    job.start("detect", instant_detections(web_logs, intel, rules, keep=("record_id",)).select(*_DETECTION), enrich)
+    job.start("detect", scored_exploits(exploit_hits(web_logs, rules).select(*_REQUEST.names), intel, rules), enrich)
 
 
 def score_requests(job: Job, source: Topic, sink: Sink, model_path: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -82,7 +83,7 @@ def score_requests(job: Job, source: Topic, sink: Sink, model_path: str, rules:
     model = RequestModel.load(model_path)
 
     def score(requests: DataFrame, batch: Batch) -> None:
-        rated = with_hostname(model.score(requests))
-        sink(rated.select("message_id", "hostname", "source_ip", is_exploit(rules).alias("is_exploit"), "score"), batch)
+        rated = with_hostname(model.score(requests)).withColumn("is_exploit", is_exploit(rules))
+        sink(rated.select(*RATED_REQUEST.names), batch)
 
     start_intake(job, source.stream(), schemas.WEB_LOG, score)

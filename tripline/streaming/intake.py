@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.frames import stacked
+from tripline.functions.times import shifted
 from tripline.schemas import FLAG, TIME, combined, fields
 from tripline.session import concurrently
 from tripline.sources import json_codec
@@ -26,14 +27,19 @@ def start_intake(
     sink: Sink,
     only: Column | None = None,
     without: Sequence[str] = (),
+    objection: Column | None = None,
 ) -> None:
     """Decode ``messages``, quarantine the rejected ones and hand the others to ``sink``.
 
     Parsing JSON costs more than all detection, so each micro-batch is parsed once and cached for its outputs.
     ``only`` and ``without`` keep rows and fields that the sink has no use for out of that cache.
+    ``objection`` is a further reason to reject a well-formed message, or null.
     """
     is_rejected = F.col("reason").isNotNull()
-    decoded = json_codec.decode(messages, declared).withColumn("payload", F.when(is_rejected, F.col("payload")))
+    decoded = json_codec.decode(messages, declared)
+    if objection is not None:
+        decoded = decoded.withColumn("reason", F.coalesce("reason", objection))
+    decoded = decoded.withColumn("payload", F.when(is_rejected, F.col("payload")))
     if only is not None:
         decoded = decoded.filter(is_rejected | only)
 
@@ -52,6 +58,14 @@ def start_intake(
     job.start("intake", decoded.drop(*without), route)
 
 
+def future_dated(time: Column, max_lead: timedelta | None) -> Column | None:
+    """The objection to a message whose ``time`` is more than ``max_lead`` after its own arrival.
+
+    One such message moves the watermark for everybody, and all honest traffic until that time counts as late.
+    """
+    return None if max_lead is None else F.when(time > shifted("arrived_at", max_lead), "future_time")
+
+
 class Relay:
     """Carries summaries of each micro-batch from a job's intake to its windowed stage, through a folder.
 

@@ -1,19 +1,17 @@
 """Paging responders without flooding them."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.config import DEFAULT_RULES, MINUTE, Rules
 from tripline.functions.scoring import is_alert
-from tripline.functions.times import micros, shifted, window_number
+from tripline.functions.times import shifted, window_number
 from tripline.operators.alerts import critical_alerts
 from tripline.operators.joins import lookup
+from tripline.operators.spacing import spaced_out
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TIME, fields
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch
@@ -73,23 +71,14 @@ def alert_throttle(
 def _with_pages(alerts: DataFrame, last_pages: DataFrame, quiet: timedelta) -> DataFrame:
     """Give each alert the page that covers it: its subject's last one, or one picked from these alerts.
 
-    Each page depends on the one before, so picking is a scan in time order. It sees only one id per subject and
-    arrival instant, which the clock bounds however many alerts there are, and it holds none of them in memory.
-    The alerts themselves meet their page in a join on cells of length ``quiet``, each touched by two at most.
+    Alerts meet their page in a join on cells of length ``quiet``, each of which two pages touch at most.
     """
     arrival = F.col("arrived_at")
     still_quiet = F.coalesce(arrival < shifted("paged_at", quiet), F.lit(False))
     checked = lookup(alerts, last_pages, ["subject"], "left")
     fresh = checked.filter(~still_quiet).select(*alerts.columns)
-    instants = fresh.groupBy("subject", F.unix_micros(arrival).alias("at")).agg(
-        F.min("message_id").alias("page_message_id")
-    )
-    pages = (
-        instants.repartition("subject")
-        .sortWithinPartitions("subject", "at")
-        .mapInPandas(partial(_pick_pages, micros(quiet)), instants.schema)
-        .select("subject", F.timestamp_micros("at").alias("paged_at"), "page_message_id")
-    )
+    candidates = fresh.selectExpr("subject AS key", "arrived_at AS timestamp", "message_id AS id")
+    pages = spaced_out(candidates, quiet).toDF("subject", "paged_at", "page_message_id")
     own_cell = window_number("paged_at", quiet)
     covering = lookup(
         fresh.withColumn("cell", window_number(arrival, quiet)),
@@ -99,14 +88,3 @@ def _with_pages(alerts: DataFrame, last_pages: DataFrame, quiet: timedelta) -> D
     covered = covering.filter((arrival >= F.col("paged_at")) & still_quiet).drop("cell")
     decided = checked.filter(still_quiet).unionByName(covered)
     return decided.withColumn("paged", F.col("message_id") == F.col("page_message_id"))
-
-
-def _pick_pages(quiet: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current, quiet_until = None, 0
-    for instants in batches:
-        picked = []
-        for row, (subject, at) in enumerate(zip(instants["subject"].tolist(), instants["at"].tolist())):
-            if subject != current or at >= quiet_until:
-                current, quiet_until = subject, at + quiet
-                picked.append(row)
-        yield instants.iloc[picked]
