@@ -23,7 +23,7 @@ from tests.support import (
 from tripline.intel import InlineIntel
 from tripline.learning import behaviour, compromise
 from tripline.learning.requests import RequestModel
-from tripline.plans import ingestion, models
+from tripline.plans import ingestion, models, sql
 from tripline.plans.workspace import TEST_FROM
 
 
@@ -85,7 +85,7 @@ def test_odd_rows_are_scored_too(spark, odd, plan):
 
 def test_compromise_model_finds_break_ins_and_ignores_held_out_labels(spark, fleet, tmp_path):
     scored = models.host_compromise_model(spark, fleet)
-    assert held_out_area(scored) >= 0.75
+    assert held_out_area(scored) >= 0.85
     flipped = f"""
         SELECT * REPLACE (if(hour_start < '{TEST_FROM}', compromised, 1 - compromised) AS compromised)
         FROM host_verdicts"""
@@ -93,6 +93,16 @@ def test_compromise_model_finds_break_ins_and_ignores_held_out_labels(spark, fle
     assert tuples(rescored, "hostname", "hour_start", "score") == tuples(scored, "hostname", "hour_start", "score")
 
 
+def test_every_hour_with_a_hit_or_a_review_is_scored_and_no_other(spark, odd):
+    hours = f"""
+        SELECT hostname, date_trunc('hour', timestamp) AS hour_start, max(compromised) FILTER (compromised IN (0, 1))
+        FROM (SELECT hostname, hit_time AS timestamp, NULL AS compromised FROM ({sql.statement("signal_hits")})
+              UNION ALL SELECT hostname, hour_start, compromised FROM host_verdicts)
+        WHERE hostname IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL"""
+    scored = models.host_compromise_model(spark, odd)
+    assert tuples(scored, "hostname", "hour_start", "label") == tuples(duck_table(odd, hours))
+
+
 def test_an_hours_features_do_not_see_the_future(spark):
     verdicts = frame(spark, "host_verdicts", [{"hostname": "idle", "hour_start": at(5), "compromised": 0}])
 

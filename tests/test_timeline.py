@@ -38,8 +38,7 @@ def test_running_totals(spark, strict, slice_rows):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("strict", [False, True])
-def test_as_of_finds_the_nearest_fact(spark, forward, strict):
+def test_as_of_finds_the_nearest_fact(spark, forward):
     dice = random.Random(4)
     probes, facts = (
         [
@@ -53,11 +52,11 @@ def test_as_of_finds_the_nearest_fact(spark, forward, strict):
         complete = [fact for fact in facts if None not in (*fact.values(), *probe.values())]
         usable = [fact for fact in complete if fact["key"] == probe["key"]]
         ages = [((probe["timestamp"] - fact["timestamp"]).total_seconds() * (-1) ** forward, fact) for fact in usable]
-        ranked = sorted((age, -fact["number"]) for age, fact in ages if age > 0 or (age == 0 and not strict))
+        ranked = sorted((age, -fact["number"]) for age, fact in ages if age >= 0)
         expected.append((probe["number"], -ranked[0][1] if ranked else None))
     schema = fields(number=BIGINT, key=TEXT, timestamp=TIME)
     sides = frame(spark, schema, probes), frame(spark, schema, facts + facts[:20])
-    matched = as_of(*sides, ["key"], "fact", forward=forward, strict=strict, slice_rows=30)
+    matched = as_of(*sides, ["key"], "fact", forward=forward, slice_rows=30)
     assert tuples(matched.selectExpr("number", "fact.number AS fact")) == expected
 
 

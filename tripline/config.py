@@ -44,6 +44,11 @@ class Rules:
     c2_ports: tuple[int, ...] = (4444, 8080, 8443, 9001)
     large_upload_bytes: int = 1_000_000
 
+    web_worker: str = "w3wp.exe"
+    command_shells: tuple[str, ...] = ("cmd.exe", "powershell.exe")
+    # File sharing, remote desktop and remote management.
+    admin_ports: tuple[int, ...] = (445, 3389, 5985)
+
     encoded_keywords: tuple[str, ...] = ("spinstall", "machinekey", "layouts")
     encoded_min_length: int = 40
     decoded_display_length: int = 500

@@ -1,4 +1,4 @@
-"""The four detection rules, as predicates over the columns of their logs."""
+"""The four detection rules and their relatives, as predicates over the columns of their logs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,11 +33,21 @@ def is_key_theft(rules: Rules = DEFAULT_RULES) -> Column:
     return names_key | (scripted & F.col("command_line").like(rules.key_tool_like))
 
 
+def is_worker_shell(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a process is a command shell that the web server's worker started, as a webshell makes it do."""
+    return F.lower("process_name").isin(*rules.command_shells) & (F.lower("parent_process_name") == rules.web_worker)
+
+
 def is_outbound() -> Column:
     """Whether the reporting host opened the connection."""
     return F.col("direction") == "outbound"
 
 
+def is_administrative(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether the reporting host connected to a port through which another machine can be controlled."""
+    return is_outbound() & F.col("remote_port").isin(*rules.admin_ports)
+
+
 def is_upload() -> Column:
     """Whether a connection is one whose sent bytes the large-upload rule measures."""
     return (F.col("protocol") == "tcp") & is_outbound()

@@ -8,13 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.config import HOUR
+from tripline.config import DEFAULT_RULES, HOUR
 from tripline.frames import stacked
-from tripline.functions.rules import is_outbound
+from tripline.functions.rules import is_administrative, is_outbound
 from tripline.functions.times import utc_date, window_start
 from tripline.logs import Logs, with_hostname
-from tripline.operators.lateral import ADMIN_PORTS
-from tripline.operators.process_hunts import COMMAND_SHELLS
 from tripline.schemas import BIGINT, DOUBLE, TEXT, fields
 from tripline.session import materialize, materialize_measured
 
@@ -39,7 +37,7 @@ def _measures() -> dict[str, dict[str, Column]]:
         },
         "process_events": {
             "process_starts": F.lit(1),
-            "shell_starts": F.lower(F.trim("process_name")).isin(*COMMAND_SHELLS),
+            "shell_starts": F.lower(F.trim("process_name")).isin(*DEFAULT_RULES.command_shells),
             "long_commands": F.length("command_line") > 100,
         },
         "file_events": {
@@ -49,7 +47,7 @@ def _measures() -> dict[str, dict[str, Column]]:
         },
         "network_connections": {
             "outbound_connections": is_outbound(),
-            "admin_connections": is_outbound() & F.col("remote_port").isin(*ADMIN_PORTS),
+            "admin_connections": is_administrative(),
             "large_transfers": F.col("bytes_sent") > 100_000,
         },
     }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, HOUR, Rules
 from tripline.frames import stacked
+from tripline.functions.rules import is_worker_shell
 from tripline.functions.scoring import SIGNAL_COUNTS
 from tripline.functions.times import window_number, window_start
 from tripline.intel import Intel
@@ -18,7 +19,7 @@ from tripline.operators.alerts import reviewed_hours
 from tripline.operators.chains import hit_parts
 from tripline.session import materialize
 
-_EVIDENCE = (*SIGNAL_COUNTS, "known_exploits", "named_webshells", "tunnels")
+_EVIDENCE = (*SIGNAL_COUNTS, "known_exploits", "named_webshells", "tunnels", "worker_shells")
 _HISTORY = ("webshell_count", "key_theft_count", "c2_count", "tunnels")
 _HISTORY_HOURS = 3
 _WIDTH = 2 * len(_EVIDENCE) + len(_HISTORY) + len(SIGNAL_COUNTS)
@@ -29,8 +30,8 @@ def host_hours(
 ) -> DataFrame:
     """Each host-hour with a hit or a review: its ``label``, ``split`` and ``features``.
 
-    Features describe the hour's hits and, to tell a new break-in from an old one's aftermath, the hours just
-    before. Nothing later than the hour enters them.
+    Features describe the hour's hits, the shells that its web server spawned and, to tell a new break-in from an
+    old one's aftermath, the hours just before. Nothing later than the hour enters them.
     """
     hits = hit_parts(logs, intel, rules).select(
         "hostname",
@@ -40,11 +41,17 @@ def host_hours(
         F.array_size("webshells").alias("named_webshells"),
         F.array_size("c2_indicators").alias("tunnels"),
     )
+    shells = logs.process_events.filter(is_worker_shell(rules)).select(
+        "hostname", window_start("timestamp", HOUR).alias("hour_start"), F.lit(1).alias("worker_shells")
+    )
+    listed = stacked([hits, reviewed_hours(host_verdicts)]).withColumn("listed", F.lit(True))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE)
     hours = (
-        stacked([hits, reviewed_hours(host_verdicts)])
+        stacked([listed, shells])
         .dropna(subset=["hostname", "hour_start"])
         .groupBy("hostname", "hour_start")
-        .agg(F.max("label").alias("label"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _EVIDENCE))
+        .agg(F.max("listed").alias("listed"), F.max("label").alias("label"), *totals)
+        .filter("listed")
     )
     before = Window.partitionBy("hostname").orderBy(window_number("hour_start", HOUR)).rangeBetween(-_HISTORY_HOURS, -1)
     signals = sum((F.col(name) > 0).cast("int") for name in SIGNAL_COUNTS)

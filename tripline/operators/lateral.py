@@ -1,21 +1,16 @@
 """How an intruder can move through the fleet over administrative connections."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, Rules
-from tripline.functions.rules import is_outbound
+from tripline.functions.rules import is_administrative
 from tripline.intel import Intel
 from tripline.operators import graphs
 from tripline.operators.hits import webshell_hits
 from tripline.operators.joins import lookup
 from tripline.session import materialize
 
-# File sharing, remote desktop and remote management.
-ADMIN_PORTS = (445, 3389, 5985)
-
 
 def address_owners(connections: DataFrame) -> DataFrame:
     """Each ``address`` with its ``owner``: the host that most often reports it as its own."""
@@ -28,9 +23,9 @@ def address_owners(connections: DataFrame) -> DataFrame:
     return claims.groupBy("address").agg(strongest["hostname"].alias("owner"))
 
 
-def moves(connections: DataFrame, ports: Sequence[int] = ADMIN_PORTS) -> DataFrame:
+def moves(connections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Administrative connections from one host (``source``) to another (``target``), with their ``timestamp``."""
-    attempts = connections.filter(is_outbound() & F.col("remote_port").isin(*ports)).select(
+    attempts = connections.filter(is_administrative(rules)).select(
         F.col("hostname").alias("source"), F.col("remote_address").alias("address"), "timestamp"
     )
     resolved = lookup(attempts.dropna(), address_owners(connections), ["address"])
@@ -38,11 +33,7 @@ def moves(connections: DataFrame, ports: Sequence[int] = ADMIN_PORTS) -> DataFra
 
 
 def reachable_hosts(
-    connections: DataFrame,
-    file_events: DataFrame,
-    intel: Intel,
-    rules: Rules = DEFAULT_RULES,
-    ports: Sequence[int] = ADMIN_PORTS,
+    connections: DataFrame, file_events: DataFrame, intel: Intel, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every host that moves in time order lead to from a host with a webshell: how early, and in how few."""
     origins = (
@@ -51,13 +42,13 @@ def reachable_hosts(
         .groupBy(F.col("hostname").alias("node"))
         .agg(F.min("timestamp").alias("reached_at"))
     )
-    reached = graphs.earliest_arrivals(origins, materialize(moves(connections, ports)))
+    reached = graphs.earliest_arrivals(origins, materialize(moves(connections, rules)))
     return reached.select(F.col("node").alias("hostname"), "reached_at", F.col("hops").alias("min_hops"))
 
 
 def pivot_ranks(
-    connections: DataFrame, ports: Sequence[int] = ADMIN_PORTS, steps: int = 20, damping: float = 0.85
+    connections: DataFrame, rules: Rules = DEFAULT_RULES, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Hosts by the PageRank of administrative traffic that leads to them, which says what to harden first."""
-    ranks = graphs.page_rank(moves(connections, ports).select("source", "target").distinct(), steps, damping)
+    ranks = graphs.page_rank(moves(connections, rules).select("source", "target").distinct(), steps, damping)
     return ranks.withColumnsRenamed({"node": "hostname", "score": "pivot_score"})

@@ -7,16 +7,15 @@ from tripline.config import DEFAULT_RULES, Rules
 from tripline.frames import stacked
 from tripline.functions.aggregates import sorted_set
 from tripline.functions.encodings import displayed_sql, first_keyword, hidden_text_sql, utf16_sql
+from tripline.functions.rules import is_worker_shell
+from tripline.functions.times import last_instant
 from tripline.intel import Intel
 from tripline.logs import Logs
 from tripline.operators import graphs
 from tripline.operators.hits import c2_hits, flag_key_theft, webshell_hits
 from tripline.operators.joins import lookup
 from tripline.operators.timeline import as_of
-from tripline.session import materialize
-
-WEB_WORKER = "w3wp.exe"
-COMMAND_SHELLS = ("cmd.exe", "powershell.exe")
+from tripline.session import materialize, materialize_as_table
 
 
 def encoded_commands(process_events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,26 +76,32 @@ def rare_pairs(process_events: DataFrame, max_hosts: int = 3) -> DataFrame:
     return lookup(listed, prevalence, ["child_name"]).select(*listed.columns, "child_hosts")
 
 
-def _with_owner(probes: DataFrame, process_events: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``owner``: the record of the process that held the probe's process id on its host at its time."""
-    starts = process_events.select("hostname", "process_id", "timestamp", "record_id")
-    matched = as_of(probes, starts, ["hostname", "process_id"], "owner", strict=strict)
-    return matched.withColumn("owner", F.col("owner.record_id"))
-
+def _launches(process_events: DataFrame, *keep: str) -> DataFrame:
+    """Each process once, as ``node``, and as an act of its parent's process id in the instant before it started.
 
-def _forest(process_events: DataFrame, *keep: str) -> DataFrame:
-    """Each process once, as ``node`` and ``parent``. A parent starts strictly earlier, which rules out cycles."""
-    children = process_events.dropna(subset=["hostname", "timestamp"]).select(
-        F.col("record_id").alias("node"), "hostname", F.col("parent_process_id").alias("process_id"), "timestamp", *keep
+    A parent thus starts strictly earlier than its child, which rules out cycles.
+    """
+    launches = process_events.dropna(subset=["hostname", "timestamp"]).select(
+        F.col("record_id").alias("node"),
+        "hostname",
+        F.col("parent_process_id").alias("process_id"),
+        last_instant("timestamp").alias("timestamp"),
+        *keep,
     )
-    linked = _with_owner(children.distinct(), process_events, strict=True)
-    return materialize(linked.select("node", F.col("owner").alias("parent"), "hostname", "timestamp", *keep))
+    return launches.distinct()
+
+
+def _with_parent(acts: DataFrame, process_events: DataFrame) -> DataFrame:
+    """Add ``parent``: the record of the process that held the act's process id on its host at its time."""
+    starts = process_events.select("hostname", "process_id", "timestamp", "record_id")
+    matched = as_of(acts, starts, ["hostname", "process_id"], "parent")
+    return materialize(matched.withColumn("parent", F.col("parent.record_id")).drop("process_id", "timestamp"))
 
 
 def lineage(process_events: DataFrame) -> DataFrame:
     """Every process with its parent, the root of its tree and its depth, although process ids are reused."""
-    forest = _forest(process_events, "process_name")
-    return graphs.roots(forest.drop("timestamp"), "process_name").select(
+    forest = _with_parent(_launches(process_events, "process_name"), process_events)
+    return graphs.roots(forest, "process_name").select(
         F.col("node").alias("record_id"),
         "hostname",
         F.col("parent").alias("parent_record_id"),
@@ -107,30 +112,31 @@ def lineage(process_events: DataFrame) -> DataFrame:
 
 
 def web_worker_descendants(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each command shell that a web worker spawned, what it and all its descendants went on to do."""
-    is_shell = F.lower("process_name").isin(*COMMAND_SHELLS) & (F.lower("parent_process_name") == WEB_WORKER)
-    forest = _forest(flag_key_theft(logs.process_events, rules).withColumn("is_shell", is_shell), "is_shell", "is_hit")
+    """For each command shell that a web worker spawned, what it and all its descendants went on to do.
+
+    Trees are rebuilt only from a host's first such shell onwards, which spares most of the fleet.
+    """
+    shells = logs.process_events.filter(is_worker_shell(rules)).select(
+        "record_id", "hostname", F.col("timestamp").alias("started_at")
+    )
+    shells = materialize_as_table(shells.distinct())
+    firsts = shells.groupBy("hostname").agg(F.min("started_at").alias("first_shell"))
+    processes = lookup(logs.process_events, firsts, ["hostname"]).filter(F.col("timestamp") >= F.col("first_shell"))
 
-    def actions(hits: DataFrame, counter: str) -> DataFrame:
+    def acts(hits: DataFrame, counter: str) -> DataFrame:
         return hits.select("record_id", "hostname", "process_id", "timestamp", F.lit(1).alias(counter)).dropna()
 
-    drops = actions(webshell_hits(logs.file_events, intel, rules), "webshell_hits")
-    callbacks = actions(c2_hits(logs.network_connections, intel, rules), "c2_hits")
-    owned = _with_owner(stacked([drops, callbacks]).distinct(), logs.process_events).dropna(subset="owner")
-    amounts = stacked(
-        [
-            forest.select("node", F.lit(1).alias("processes"), F.col("is_hit").cast("int").alias("key_theft_hits")),
-            owned.select(F.col("owner").alias("node"), "webshell_hits", "c2_hits"),
-        ]
+    counted = flag_key_theft(processes, rules).withColumns(
+        {"processes": F.lit(1), "key_theft_hits": F.col("is_hit").cast("int")}
     )
-    totals = graphs.subtree_totals(forest, amounts.fillna(0))
-    return totals.join(forest.filter("is_shell"), "node").select(
-        F.col("node").alias("record_id"),
-        "hostname",
-        F.col("timestamp").alias("started_at"),
-        "processes",
-        F.col("height").alias("tree_depth"),
-        "key_theft_hits",
-        "webshell_hits",
-        "c2_hits",
+    drops = acts(webshell_hits(logs.file_events, intel, rules), "webshell_hits")
+    callbacks = acts(c2_hits(logs.network_connections, intel, rules), "c2_hits")
+    launches = _launches(counted, "processes", "key_theft_hits")
+    linked = _with_parent(stacked([launches, stacked([drops, callbacks]).distinct()]), processes)
+    # A process counts towards its own totals, and a hit towards those of the process that caused it.
+    hit_counts = ["key_theft_hits", "webshell_hits", "c2_hits"]
+    amounts = linked.select(F.coalesce("node", "parent").alias("node"), "processes", *hit_counts)
+    totals = graphs.subtree_totals(linked.dropna(subset="node"), amounts.dropna(subset="node").fillna(0))
+    return shells.join(totals, shells["record_id"] == totals["node"]).select(
+        *shells.columns, "processes", F.col("height").alias("tree_depth"), *hit_counts
     )

@@ -116,14 +116,13 @@ def as_of(
     name: str,
     *,
     forward: bool = False,
-    strict: bool = False,
     slice_rows: int | None = None,
 ) -> DataFrame:
     """Add to each probe the struct ``name``: the latest fact with its keys at or before its ``timestamp``.
 
-    ``forward`` takes the earliest fact at or after it instead, and ``strict`` excludes equal times. The struct
-    holds the fact's ``timestamp`` and its other columns, the greatest of which win a tie. It is null without a
-    match; null keys and times match nothing. Probes and facts are sorted together, so no pairs are formed.
+    ``forward`` takes the earliest fact at or after it instead. The struct holds the fact's ``timestamp`` and its
+    other columns, the greatest of which win a tie. It is null without a match; null keys and times match
+    nothing. Probes and facts are sorted together, so no pairs are formed.
     """
     position = F.unix_micros("timestamp") * (-1 if forward else 1)
     details = [column for column in facts.columns if column not in (*keys, "timestamp")]
@@ -131,5 +130,5 @@ def as_of(
         *keys, position.alias("_position"), F.struct(position.alias("_order"), "timestamp", *details).alias(name)
     )
     asked = probes.withColumns({"_position": F.coalesce(position, F.lit(_BEFORE_ALL_TIME)), "_is_probe": F.lit(True)})
-    matched = running(stacked([asked, offered]), keys, "_position", {name: F.max}, strict=strict, slice_rows=slice_rows)
+    matched = running(stacked([asked, offered]), keys, "_position", {name: F.max}, slice_rows=slice_rows)
     return matched.filter("_is_probe").select(*probes.columns, F.col(name).dropFields("_order").alias(name))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripline.config import DEFAULT_RULES, Rules
 from tripline.operators import campaigns, lateral, process_hunts
 from tripline.sources.archive import Archive
 
+Ports = tuple[int, ...]
+
 
 def process_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every process with its parent, root and depth."""
@@ -17,16 +20,16 @@ def web_worker_descendants(spark: SparkSession, folder: str) -> DataFrame:
     return process_hunts.web_worker_descendants(archive.logs(), archive.intel())
 
 
-def lateral_movement_reach(spark: SparkSession, folder: str, ports: tuple[int, ...] = lateral.ADMIN_PORTS) -> DataFrame:
+def lateral_movement_reach(spark: SparkSession, folder: str, ports: Ports = DEFAULT_RULES.admin_ports) -> DataFrame:
     """Every host that an intruder could have reached from a webshell over administrative connections."""
     archive = Archive(spark, folder)
     connections, file_events = archive.table("network_connections"), archive.table("file_events")
-    return lateral.reachable_hosts(connections, file_events, archive.intel(), ports=ports)
+    return lateral.reachable_hosts(connections, file_events, archive.intel(), Rules(admin_ports=ports))
 
 
-def pivot_host_rank(spark: SparkSession, folder: str, ports: tuple[int, ...] = lateral.ADMIN_PORTS) -> DataFrame:
+def pivot_host_rank(spark: SparkSession, folder: str, ports: Ports = DEFAULT_RULES.admin_ports) -> DataFrame:
     """Hosts scored by how much administrative traffic leads to them."""
-    return lateral.pivot_ranks(Archive(spark, folder).table("network_connections"), ports)
+    return lateral.pivot_ranks(Archive(spark, folder).table("network_connections"), Rules(admin_ports=ports))
 
 
 def infrastructure_clusters(spark: SparkSession, folder: str) -> DataFrame:
