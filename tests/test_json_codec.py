@@ -1,6 +1,7 @@
 """Strict decoding and exact encoding of JSON messages."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -26,12 +27,23 @@ VERDICTS = {
     "{},{}": "not_object",
     "{} trailing": "not_object",
     "{}]": "not_object",
-    '{},{"_end_of_message":"0"}] trailing': "not_object",
+    "}": "not_object",
+    "{,}": "not_object",
+    "{{}": "not_object",
+    "{}}": "not_object",
+    '[{"a": 1}': "not_object",
+    '{"a": 1} {"a": 2}': "not_object",
+    '{"a": {"b": 1}': "not_object",
+    '{"a": {}': "not_object",
+    '{"a": "}': "not_object",
+    '{"a":}': "not_object",
     '{"url_path": "/",}': "not_object",
     "{'url_path': '/'}": "not_object",
     '{"extra": NaN}': "not_object",
     '{"response_code": 007}': "not_object",
     '{"url_path": "raw\ttab"}': "not_object",
+    '{"url_path": "cut by a tab\t, "referer": ""}': "not_object",
+    '{"url_path": [1,], "referer": ""}': "not_object",
     '{"url_path": "/': "not_object",
     '{"response_code": 200.0}': "bad_field",
     '{"response_code": 2e2}': "bad_field",
@@ -46,6 +58,8 @@ VERDICTS = {
     '{"timestamp": "now"}': "bad_field",
     '{"timestamp": {}}': "bad_field",
     "{}": None,
+    "{ \n }": None,
+    '{"extra": {}}': None,
     '\n {"response_code": null}\n': None,
     '{"Response_Code": "not declared in this case"}': None,
     '{"process_id": "declared only by another topic"}': None,
@@ -62,6 +76,24 @@ def test_each_message_gets_its_reason(spark, declared):
     assert dict(tuples(json_codec.decode(messages(spark, VERDICTS), declared), "payload", "reason")) == VERDICTS
 
 
+def test_randomly_damaged_messages_are_judged_like_a_strict_parser_does(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    dice, damaged = random.Random(9), set()
+    for _ in range(5_000):
+        text = '{"url_path": "/a\\n", "referer": {"b": [1, {}]}, "other": [{"c": "é"}], "user_agent": null}'
+        for _ in range(dice.randint(1, 3)):
+            cut = dice.randrange(len(text) + 1)
+            text = text[:cut] + dice.choice([*'{}[]",:\\\t 0x', ""]) + text[cut + dice.randint(0, 2) :]
+        damaged.add(text)
+    decoded = json_codec.decode(messages(spark, damaged), schemas.WEB_LOG)
+    assert {text for (text,) in tuples(decoded.filter("reason IS NULL"), "payload")} == set(filter(is_object, damaged))
+
+
 def test_times_are_the_instants_written(spark):
     written = ["2025-01-24T08:05:00.120001Z", "2025-01-24T10:05:00.120001+02:00", "2025-01-24T04:35:00.1200019-0330"]
     decoded = json_codec.decode(messages(spark, [json.dumps({"timestamp": time}) for time in written]), schemas.WEB_LOG)

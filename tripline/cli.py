@@ -5,6 +5,8 @@ import importlib
 import inspect
 import json
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -44,7 +46,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     with Job(spark, options.checkpoint, Mode(options.mode), options.quarantine) as job:
         options.start(job, options)
-        job.wait()
+        if job.mode is Mode.LIVE:
+            job.wait(_shutdown_request().is_set)
+
+
+def _shutdown_request() -> threading.Event:
+    """An event that an interrupt or termination signal sets, so that queries can stop in good order."""
+    requested = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: requested.set())
+    return requested
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from tripline import schemas
 from tripline.config import HOUR
@@ -25,14 +25,17 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, StructType]) -> Dat
     Parsed into a map of texts, ``"1"`` and ``1`` would look alike. Every JSON string is therefore given a
     leading ``s`` first, after which a value's first character tells its type.
     """
-    marked = f"""regexp_replace(payload, r'{_JSON_STRING}', '"s$1"')"""
-    objects = json_codec.parse_objects(messages, marked, MapType(schemas.TEXT, schemas.TEXT))
-    fields = objects.withColumn("key", F.explode(F.array_distinct(F.map_keys("object")))).select(
-        "topic",
-        "arrived_at",
-        F.substr("key", F.lit(2)).alias("field_name"),
-        F.left(F.col("object")[F.col("key")], F.lit(1)).alias("initial"),
+    objects = json_codec.decode(messages, StructType()).filter("reason IS NULL")
+    marked = F.from_json(F.regexp_replace("payload", _JSON_STRING, '"s$1"'), "map<string, string>")
+    # Messages come in few distinct layouts, so those are counted first and taken apart afterwards.
+    layout = F.transform(
+        F.map_entries(marked), lambda field: F.struct(field.key.alias("key"), field.value.substr(1, 1).alias("initial"))
     )
+    layouts = objects.groupBy("topic", layout.alias("layout")).agg(
+        F.count("*").alias("messages"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    first_of_each_name = F.expr("filter(layout, (field, at) -> array_position(layout.key, field.key) = at + 1)")
+    fields = layouts.select("*", F.inline(first_of_each_name))
     initial = F.col("initial")
     json_type = (
         F.when(initial.isNull(), "null")
@@ -42,10 +45,8 @@ def schema_drift(messages: DataFrame, declared: Mapping[str, StructType]) -> Dat
         .when(initial == "{", "object")
         .otherwise("number")
     )
-    seen = fields.groupBy("topic", "field_name", json_type.alias("json_type")).agg(
-        F.count("*").alias("messages"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
+    seen = fields.groupBy("topic", F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type")).agg(
+        F.sum("messages").alias("messages"), F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival")
     )
     by_topic = (
         F.when(F.col("topic") == topic, F.col("field_name").isin(schema.names)) for topic, schema in declared.items()

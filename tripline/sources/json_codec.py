@@ -1,10 +1,11 @@
 """Strict decoding of JSON messages into typed rows, and the encoding that reverses it."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripline import schemas
 from tripline.functions.sql_text import is_one_of
@@ -18,25 +19,14 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END_MARK = "_end_of_message"
+_WHITE_SPACE = r"' \t\r\n'"
 _ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_IS_BLANK = r"nvl(btrim(payload, ' \t\r\n'), '') = ''"
 
-
-def parse_objects(messages: DataFrame, text: str, object_type: DataType) -> DataFrame:
-    """Add ``object``: the SQL expression ``text`` as a struct or map of strings, if it is exactly one JSON object.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
-    two-element array that ends in a mark derived from the payload, which only a clean parse reaches.
-    ``explode`` keeps the optimizer from repeating the parse for every field that later steps use.
-    """
-    mark = "CAST(xxhash64(payload) AS STRING)"
-    framed = f"""concat('[', {text}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
-    parsed = f"from_json({framed}, '{ArrayType(object_type).simpleString()}', {_STRICT_JSON})"
-    whole = f"size(pair) = 2 AND get(pair, 1)['{_END_MARK}'] = {mark}"
-    checked = f"transform(array({parsed}), pair -> IF({whole}, pair[0], NULL))"
-    return messages.selectExpr("*", f"explode({checked}) AS object")
+# Two field names that no sender can know.
+_END_MARK, _SYNTAX_ERROR = (f"{purpose}_{secrets.token_hex(8)}" for purpose in ("end", "error"))
+_STRICT_JSON = f"""
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_SYNTAX_ERROR}')
+"""
 
 
 def decode(messages: DataFrame, declared: Declared) -> DataFrame:
@@ -46,14 +36,33 @@ def decode(messages: DataFrame, declared: Declared) -> DataFrame:
     and undeclared ones are ignored. A time must be ISO-8601 with a zone, since it is ambiguous without one.
     """
     schema = declared if isinstance(declared, StructType) else schemas.combined(*declared.values())
-    as_text = schemas.fields(**dict.fromkeys([*schema.names, _END_MARK], schemas.TEXT))
-    typed = parse_objects(messages, "payload", as_text).selectExpr("*", *map(_typed_sql, schema))
+    typed = _parse(messages, schema.names).selectExpr("*", *map(_typed_sql, schema))
     mistyped = [_is_mistyped_sql(field.name, declared) for field in schema if field.dataType != schemas.TEXT]
-    reason = f"""CASE WHEN object IS NULL THEN IF({_IS_BLANK}, 'blank', 'not_object')
-                      WHEN {" OR ".join(mistyped) or "false"} THEN 'bad_field' END"""
+    reason = f"""CASE WHEN object.{_END_MARK} IS NOT NULL AND object.{_SYNTAX_ERROR} IS NULL
+                      THEN IF({" OR ".join(mistyped) or "false"}, 'bad_field', NULL)
+                      WHEN btrim(payload, {_WHITE_SPACE}) != '' THEN 'not_object'
+                      ELSE 'blank' END"""
     return typed.selectExpr("* EXCEPT (object)", f"{reason} AS reason")
 
 
+def _parse(messages: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``object``, a struct of the named fields as text.
+
+    Spark's parser ignores whatever follows the first value. A last field is therefore slipped in before the
+    final brace, where only the parse of exactly one object finds it. ``explode`` keeps the optimizer from
+    repeating the parse for every field that later steps use.
+    """
+    as_text = ", ".join(f"`{name}` STRING" for name in (*names, _END_MARK, _SYNTAX_ERROR))
+    trimmed = f"IF(endswith(payload, '}}'), payload, btrim(payload, {_WHITE_SPACE}))"
+    # Cut as bytes, which needs no pass over the characters.
+    opened = "IF(endswith(trimmed, '}'), string(substr(binary(trimmed), 1, octet_length(trimmed) - 1)), NULL)"
+    marked = rf"""concat({opened}, IF(trimmed RLIKE r'^\s*\{{\s*}}', '', ','), '"{_END_MARK}":""}}')"""
+    parsed = f"from_json({marked}, '{as_text}', {_STRICT_JSON})"
+    return messages.selectExpr("*", f"{trimmed} AS trimmed").selectExpr(
+        "* EXCEPT (trimmed)", f"explode(array({parsed})) AS object"
+    )
+
+
 def _typed_sql(field: StructField) -> str:
     text = f"object.`{field.name}`"
     if field.dataType == schemas.TIME:

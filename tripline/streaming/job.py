@@ -143,11 +143,11 @@ class Job:
         for query in self.queries().values():
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until every query has ended. The first failure stops the others and is raised."""
+    def wait(self, should_stop: Callable[[], bool] = lambda: False) -> None:
+        """Block until every query has ended or ``should_stop``. The first failure stops the others and is raised."""
         running = list(self.queries().values())
         try:
-            while running:
+            while running and not should_stop():
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
