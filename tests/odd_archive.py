@@ -32,7 +32,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return CUT.replace(second=0) + far + grid + timedelta(microseconds=pick([0, 0, 0, 0, 1, -1]))
 
     def event_time() -> datetime | None:
-        return pick([moment()] * 30 + [None, datetime(2000, 1, 1, tzinfo=UTC)])
+        unset_clock = datetime(pick([1601, 1970, 2000]), 1, 1, tzinfo=UTC) + timedelta(seconds=pick([-30, 0, 30]))
+        return pick([moment()] * 30 + [None, unset_clock, unset_clock])
 
     def web_request() -> dict:
         paths = ["/TOOLPANE.ASPX", "/%54oolPane%2easpx", "/%2554oolpane.aspx+%", "/%25%32%35%35%34oolpane.aspx%ff%4"]

@@ -149,7 +149,8 @@ def _page(job: Job, options: argparse.Namespace) -> None:
 
 def _rule(job: Job, options: argparse.Namespace) -> None:
     """Publish the rows that your own SQL rule selects from the well-formed messages of the log topics."""
-    tables = {name: job.on_event_time(log, options.delay) for name, log in _log_streams(job, options).items()}
+    streams = _log_streams(job, options)
+    tables = {name: job.on_event_time(log, options.delay, on="timestamp") for name, log in streams.items()}
     findings = RuleBook(job.spark, tables, _intel(job, options), options.rules).run(options.sql.read_text("utf-8"))
     job.start("rule", findings, open_topic(job.spark, options.sink).publish)
 

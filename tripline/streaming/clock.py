@@ -1,20 +1,38 @@
-"""Event time for a job: the watermark, and ticks that move it when the sources are silent or finished."""
+"""Event time for a job: the watermark, and ticks that move it when the sources are silent or finished.
+
+Spark starts every watermark in 1970 and drops whatever is older, yet unset clocks report years like 1601. Jobs
+therefore keep their windows on ``EVENT_TIME``, a copy of the timestamp that runs about two millennia ahead.
+"""
 
 import itertools
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tripline.frames import stacked
-from tripline.functions.times import interval, micros
+from tripline.functions.times import interval, micros, shifted
 from tripline.schemas import TEXT, fields
 from tripline.sources.folders import Folder
 
+EVENT_TIME = "event_time"
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_HEAD_START = timedelta(days=720_000)
+
+
+def window(width: timedelta, slide: timedelta | None = None, of: str = EVENT_TIME) -> Column:
+    """Windows on event time, or on the shorter windows in the column ``of``, aligned to the real epoch."""
+    slide = slide or width
+    return F.window(of, interval(width), interval(slide), interval(_HEAD_START % slide))
+
+
+def with_window_time(windows: DataFrame) -> DataFrame:
+    """Replace the column ``window`` by ``window_time``, its real end."""
+    return windows.withColumn("window", shifted("window.end", -_HEAD_START)).withColumnRenamed("window", "window_time")
 
 
 class Clock:
@@ -33,8 +51,8 @@ class Clock:
         """Whether ``moment`` was declared, in this run or an earlier one."""
         return self._ticks.files.exists(_position(moment))
 
-    def watermarked(self, rows: DataFrame, delay: timedelta) -> DataFrame:
-        """``rows`` under a watermark on their ``timestamp``, which all of them and the ticks move."""
+    def watermarked(self, rows: DataFrame, delay: timedelta, on: str) -> DataFrame:
+        """``rows`` under a watermark ``on`` event time or their ``timestamp``, which they and the ticks move."""
         # Ticks fill the columns that cannot be null, or the schema of the state would change with the first tick.
         required = [field for field in rows.schema if not field.nullable]
         ticks = self._ticks.stream().selectExpr(
@@ -42,10 +60,13 @@ class Clock:
             "true AS is_tick",
             *(f"CAST(0 AS {field.dataType.simpleString()}) AS {field.name}" for field in required),
         )
-        timed = stacked([rows, ticks]).withWatermark("timestamp", interval(delay))
+        timed = stacked([rows, ticks])
+        if on == EVENT_TIME:
+            timed = timed.withColumn(EVENT_TIME, shifted("timestamp", _HEAD_START))
         # Spark moves filters ahead of a watermark, but not ahead of a metric. Without this one only hits would
         # advance the time, and a lone attack would stay unreported until the next.
-        counted = timed.observe(f"timed_{next(self._streams)}", F.count("*").alias("rows"))
+        metric = f"timed_{next(self._streams)}"
+        counted = timed.withWatermark(on, interval(delay)).observe(metric, F.count("*").alias("rows"))
         return counted.filter("is_tick IS NULL").drop("is_tick")
 
 
@@ -55,8 +76,8 @@ def _position(moment: datetime) -> str:
 
 def rows_after_the_end(query: StreamingQuery) -> int:
     """How many rows ``query`` recently read after its clock had reached the end of time."""
-    return sum(
-        batch.numInputRows
-        for batch in query.recentProgress
-        if batch.eventTime.get("watermark", "").startswith(str(END_OF_TIME.year))
-    )
+
+    def year(batch: StreamingQueryProgress) -> int:
+        return int(batch.eventTime.get("watermark", "0").partition("-")[0])
+
+    return sum(batch.numInputRows for batch in query.recentProgress if year(batch) >= END_OF_TIME.year)

@@ -17,7 +17,6 @@ from tripline.config import ALLOWED_DELAY, DEFAULT_RULES, HOUR, MINUTE, Rules
 from tripline.frames import stacked
 from tripline.functions.rules import is_exploit
 from tripline.functions.scoring import SIGNAL_COUNTS, chain_time, is_alert
-from tripline.functions.times import interval
 from tripline.intel import Intel
 from tripline.logs import Logs, topic_of
 from tripline.operators import actors, alerts, chains
@@ -25,6 +24,7 @@ from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
 from tripline.sources.folders import Batch
 from tripline.sources.topics import Topic
+from tripline.streaming import clock
 from tripline.streaming.intake import Relay, future_dated, start_intake
 from tripline.streaming.job import Job
 from tripline.streaming.preview import Preview
@@ -113,18 +113,17 @@ def windowed_chains(
     parts = relay.summaries(timing.delay)
     objection = future_dated(F.col("timestamp"), timing.max_lead)
     start_intake(job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS, objection=objection)
-    closed = chains.merge(parts, F.window("timestamp", interval(timing.width)), "hostname")
-    records = chains.windowed_records(closed.withColumn("window_time", F.col("window.end")), rules, now)
-    relay.start(records, sink.publish)
+    closed = chains.merge(parts, clock.window(timing.width), "hostname")
+    relay.start(chains.windowed_records(clock.with_window_time(closed), rules, now), sink.publish)
 
 
 def actor_metrics(job: Job, source: Topic, sink: Topic, timing: Timing = Timing(HOUR)) -> None:
     """Publish one activity metric per known actor and window, once any chain has passed its end by the delay."""
     relay = Relay(job, partial(actors.per_target, width=timing.width), _TARGET, chain_time())
-    targets = actors.merge_targets(relay.summaries(timing.delay), F.window("timestamp", interval(timing.width)))
+    targets = actors.merge_targets(relay.summaries(timing.delay), clock.window(timing.width))
     objection = future_dated(chain_time(), timing.max_lead)
     start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, relay.send, without=["ioc_context"], objection=objection)
-    totals = actors.per_actor(targets, "window").withColumn("window_time", F.col("window.end"))
+    totals = clock.with_window_time(actors.per_actor(targets, "window"))
     relay.start(actors.metric_records(totals), sink.publish)
 
 

@@ -12,7 +12,7 @@ from tripline.functions.times import interval
 from tripline.session import default_settings, is_single_machine
 from tripline.sources.files import Files
 from tripline.sources.folders import Batch, Folder
-from tripline.streaming.clock import END_OF_TIME, Clock, rows_after_the_end
+from tripline.streaming.clock import END_OF_TIME, EVENT_TIME, Clock, rows_after_the_end
 
 # Takes one micro-batch: ``Topic.publish``, ``Folder.append``, ``Preview.show`` or any function like them.
 Sink = Callable[[DataFrame, Batch], object]
@@ -117,13 +117,16 @@ class Job:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         return settings
 
-    def on_event_time(self, rows: DataFrame, delay: timedelta) -> DataFrame:
-        """``rows`` ready for windows on their ``timestamp``, which close once any row is ``delay`` past them."""
+    def on_event_time(self, rows: DataFrame, delay: timedelta, on: str = EVENT_TIME) -> DataFrame:
+        """``rows`` ready for windows, which close once any row's ``timestamp`` is ``delay`` past them.
+
+        Use the windows of the ``clock`` module, or Spark's own with ``on="timestamp"``.
+        """
         if self.mode is Mode.DRAIN:
             self._clock.tick(END_OF_TIME)
         elif self._clock.has_ticked(END_OF_TIME):
             raise AlreadyDrained(f"{self.checkpoint} was drained and would drop every row as late. Use a new one.")
-        return self._clock.watermarked(rows, delay)
+        return self._clock.watermarked(rows, delay, on)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that event time has reached ``moment``, to close windows while every source is silent."""

@@ -17,6 +17,7 @@ from tripline.schemas import BIGINT, TEXT, TEXTS, TIME, fields
 from tripline.session import materialize, materialize_measured
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
+from tripline.streaming import clock
 from tripline.streaming.job import Job, Sink
 
 SESSION_GAP = 15 * MINUTE
@@ -55,13 +56,13 @@ def signal_windows(
     State holds one counter per indicator instead of one growing set per host; lists are built only on closing.
     """
     hits = _timed_hits(job, flag_signals(logs, intel, rules), delay)
-    counters = hits.groupBy("signal", F.window("timestamp", interval(width)), "hostname", "indicator").count()
+    counters = hits.groupBy("signal", clock.window(width), "hostname", "indicator").count()
     windows = counters.groupBy("signal", "window", "hostname").agg(
         F.sum("count").alias("hits"),
         F.count("indicator").alias("distinct_indicators"),
         sorted_set("indicator").alias("indicators"),
     )
-    job.start("windows", _by_end(windows), sink)
+    job.start("windows", clock.with_window_time(windows), sink)
 
 
 def exploit_windows(
@@ -77,11 +78,11 @@ def exploit_windows(
     A request counts however late it is, as long as its window is open; after that it is dropped.
     """
     hits = _timed_hits(job, flag_exploits(web_logs, rules), delay)
-    counters = hits.groupBy(F.window("timestamp", interval(width)), "hostname", "source_ip").count()
+    counters = hits.groupBy(clock.window(width), "hostname", "source_ip").count()
     windows = counters.groupBy("window", "hostname").agg(
         F.sum("count").alias("exploit_attempts"), F.count("source_ip").alias("unique_exploit_ips")
     )
-    job.start("windows", _by_end(windows), sink)
+    job.start("windows", clock.with_window_time(windows), sink)
 
 
 def attack_spread(
@@ -100,21 +101,17 @@ def attack_spread(
     if width % slide:
         raise ValueError("The window's width must be a multiple of its slide.")
     hits = _timed_hits(job, flag_exploits(web_logs, rules), delay)
-    panes = hits.groupBy(F.window("timestamp", interval(slide)).alias("pane")).agg(
+    panes = hits.groupBy(clock.window(slide).alias("pane")).agg(
         F.count("*").alias("requests"),
         distinct_sketch("source_ip").alias("sources"),
         distinct_sketch("hostname").alias("hosts"),
     )
-    windows = panes.groupBy(F.window("pane", interval(width), interval(slide))).agg(
+    windows = panes.groupBy(clock.window(width, slide, of="pane")).agg(
         F.sum("requests").alias("exploit_requests"),
         F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("unique_sources"),
         F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("unique_hosts"),
     )
-    job.start("windows", _by_end(windows), sink)
-
-
-def _by_end(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window", F.col("window.end")).withColumnRenamed("window", "window_time")
+    job.start("windows", clock.with_window_time(windows), sink)
 
 
 def attacker_sessions(
@@ -135,7 +132,7 @@ def attacker_sessions(
     spans = (
         hits.withColumn("is_visit", F.explode(F.lit([False, True])))
         .withColumn("hostname", F.when(F.col("is_visit"), F.col("hostname")))
-        .groupBy("source_ip", "is_visit", "hostname", F.session_window("timestamp", interval(quiet)))
+        .groupBy("source_ip", "is_visit", "hostname", F.session_window(clock.EVENT_TIME, interval(quiet)))
         .agg(
             F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("ended_at"), F.count("*").alias("requests")
         )
@@ -186,8 +183,8 @@ def confirmed_exploits(
     drops = flag_webshells(file_events, intel, rules).select(*columns, F.lit(True).alias("is_drop"))
     hits = _timed_hits(job, stacked([requests, drops]), delay).dropna(subset="hostname")
     held = (
-        hits.withColumn("window", F.window("timestamp", interval(2 * within), interval(within)))
-        .filter(F.col("is_drop") | (F.col("timestamp") < shifted("window.start", within)))
+        hits.withColumn("window", clock.window(2 * within, within))
+        .filter(F.col("is_drop") | (F.col(clock.EVENT_TIME) < shifted("window.start", within)))
         .groupBy("window", "hostname", "is_drop", "record_id", "source_ip", F.unix_micros("timestamp").alias("time"))
         .count()
     )
