@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from tests.support import LISTED_SOURCE, drop, page_view, payload, request
+from tests.support import LISTED_SOURCE, START, drop, page_view, payload, request, tuples, write_archive
 from tripline import cli
-from tripline.plans.models import request_classifier
+from tripline.operators.stores import ChainStore, DetectionStore
 
 
 @pytest.fixture
@@ -17,7 +17,9 @@ def run(spark, tmp_path):
         (tmp_path / name / "events.json").write_text("\n".join(map(payload, records)))
 
     def command(text):
-        words = f"{text} --checkpoint @state-{text.split()[0]} --mode drain".split()
+        words = text.split()
+        if words[0] in cli.JOBS:
+            words += ["--checkpoint", f"@state-{words[0]}", "--mode", "drain"]
         cli.main([str(tmp_path / word[1:]) if word.startswith("@") else word for word in words], spark)
 
     return command
@@ -57,12 +59,25 @@ def test_stateful_jobs(run, tmp_path, start, field, expected):
     assert published(tmp_path / "findings", field) == expected
 
 
-def test_scoring_with_a_saved_model(run, spark, odd, tmp_path):
-    request_classifier(spark, odd, str(tmp_path / "model"))
+def test_scoring_with_a_trained_model(run, odd, tmp_path):
+    run(f"train --archive {odd} --model @model")
     run("score --source @web --sink @scores --model @model")
     assert published(tmp_path / "scores", "is_exploit") == [False, True]
 
 
+def test_loads_use_the_stored_intelligence(run, spark, tmp_path):
+    listed = {"indicator": "192.0.2.1", "kind": "ip", "label": "Amber"}
+    update = {**listed, "label": "Cinder", "change_type": "upsert", "effective_at": START}
+    write_archive(tmp_path / "archive", web_logs=[request()], threat_intel=[listed], intel_updates=[update])
+    run("load-intel --archive @archive --table @lists --number 1")
+    run("load-chains --archive @archive --table @chains --number 1 --intel @lists")
+    run("backfill --archive @archive --table @detections --day 2025-01-27 --intel @archive/threat_intel.parquet")
+    run("replay --archive @archive --web-logs @replayed")
+    assert tuples(ChainStore(spark, str(tmp_path / "chains")).read(), "threat_actor") == [("Cinder",)]
+    assert tuples(DetectionStore(spark, str(tmp_path / "detections")).read(), "threat_actor") == [("Amber",)]
+    assert published(tmp_path / "replayed", "source_ip") == ["192.0.2.1"]
+
+
 @pytest.mark.parametrize("start", ["instant-stack --source @web", "windowed-stack --web-logs @web"])
 def test_stacks(run, tmp_path, start):
     run(f"{start} --chains @chains --metrics @metrics --alerts @alerts --now 2025-02-01T00:00")

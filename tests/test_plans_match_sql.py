@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_same, duck_table
-from tripline.cli import ready_made_queries
-from tripline.plans import sql
+from tripline.plans import ready_made_queries, sql
 
 
 @pytest.fixture(scope="module")

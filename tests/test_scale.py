@@ -9,9 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, plan_of, tuples, write_archive
-from tripline.cli import ready_made_queries
 from tripline.operators.joins import lookup
 from tripline.operators.timeline import running
+from tripline.plans import ready_made_queries
 from tripline.session import materialize_measured, shared_folder
 from tripline.sources.folders import Folder
 

@@ -1,12 +1,20 @@
-"""The three transports present the same messages. Kafka's column mapping is tested without a broker."""
+"""The three transports present the same messages. Kafka is tested with a stand-in for its connector."""
 
 import json
+import uuid
+from pathlib import Path
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from tests.support import START, frame, request, tuples
+from tests.support import LISTED_ACTOR, LISTED_SOURCE, START, frame, payload, request, tuples
 from tripline import schemas
+from tripline.intel import InlineIntel
 from tripline.sources.topics import KafkaTopic, open_topic
+from tripline.streaming.detection import instant_detection
+from tripline.streaming.job import Job
+
+KAFKA_RECORD = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
 @pytest.mark.parametrize("suffix", ["", "#web-logs"], ids=["json lines", "archive"])
@@ -28,11 +36,52 @@ def test_a_kafka_address_becomes_connector_options(spark):
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    records = spark.createDataFrame(
-        [("é".encode(), "web-logs", 1, 0, START), (None, "web-logs", 0, 1, START)],
-        "value binary, topic string, partition int, offset bigint, timestamp timestamp",
-    )
-    messages = KafkaTopic.to_messages(records)
+    records = [("é".encode(), "web-logs", 1, 0, START), (None, "web-logs", 0, 1, START)]
+    messages = KafkaTopic.to_messages(spark.createDataFrame(records, KAFKA_RECORD))
     assert messages.dtypes == frame(spark, schemas.MESSAGE, []).dtypes
     assert tuples(messages) == [(1, "web-logs", "é", START), (65_536, "web-logs", None, START)]
     assert tuples(KafkaTopic.to_records(messages), "key", "value") == [("1", "é"), ("65536", None)]
+
+
+def test_a_job_runs_from_one_kafka_topic_to_another(spark, tmp_path, monkeypatch):
+    # Made up: an exploit, a tombstone and bytes that are no text.
+    values = [payload(request(source_ip=LISTED_SOURCE)).encode(), None, b"\xff\xfe}"]
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            end = {"offset": len(values)}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter([(values[at], "web-logs", 0, at, START) for at in range(start["offset"], end["offset"])])
+
+    class Writer(DataSourceWriter):
+        def __init__(self, topic):
+            self.prefix = str(tmp_path / topic)
+
+        def write(self, rows):
+            for row in rows:
+                Path(f"{self.prefix}-{uuid.uuid4().hex}").write_text(row.value)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return KAFKA_RECORD
+
+        def simpleStreamReader(self, schema):
+            return Reader()
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options["topic"])
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr(KafkaTopic, "connector", StandIn.name())
+    source, sink = (open_topic(spark, f"kafka://broker.test:9092/{name}") for name in ("web-logs", "chains"))
+    with Job(spark, str(tmp_path / "job")) as job:
+        instant_detection(job, source, sink, InlineIntel())
+        job.process_available()
+    assert [json.loads(path.read_text())["threat_actor"] for path in tmp_path.glob("chains-*")] == [LISTED_ACTOR]
+    assert tuples(job.quarantine.read().select("message_id", "reason")) == [(65_536, "blank"), (131_072, "not_object")]

@@ -5,7 +5,13 @@ Plans only wire tables to operators and jobs. Those that write or stream do so i
 DuckDB's dialect, what most of them must return.
 """
 
-MODULES = (
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
     "jobs",
     "ingestion",
     "detection",
@@ -18,3 +24,14 @@ MODULES = (
     "streams",
     "models",
 )
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the plan modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

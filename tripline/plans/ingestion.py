@@ -7,9 +7,7 @@ from tripline import schemas
 from tripline.frames import stacked
 from tripline.plans.workspace import Workspace
 from tripline.schemas import BIGINT, TEXT, TIME, combined, fields
-from tripline.sources import json_codec
 from tripline.sources.archive import Archive
-from tripline.sources.folders import Folder
 from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import ingest, preview
 
@@ -23,12 +21,9 @@ def passthrough_preview(spark: SparkSession, folder: str, topic: str = schemas.W
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """The log topics' undecodable messages with their reason, after one pass has filed them apart from the rest."""
-    messages = Archive(spark, folder).table("log_messages").filter(F.col("topic").isin(*schemas.LOG_TOPICS))
-    schema = combined(schemas.REJECTED_MESSAGE, fields(outcome=TEXT))
-    filed = Folder(spark, Workspace(spark, "quarantine").path("messages"), schema, partition_by="outcome")
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    filed.append(json_codec.decode(messages, schemas.LOG_TOPICS).withColumn("outcome", outcome))
-    return filed.read().filter(F.col("outcome") == "quarantined").select("message_id", "topic", "payload", "reason")
+    messages = Archive(spark, folder).table("log_messages")
+    _, rejected = ingest.sort_out(messages, Workspace(spark, "quarantine").path("messages"))
+    return rejected.select("message_id", "topic", "payload", "reason")
 
 
 def _ingest(spark: SparkSession, folder: str, topic: str) -> DataFrame:

@@ -158,6 +158,7 @@ LOG_TOPICS = {
     FILE_TOPIC: FILE_EVENT,
     NETWORK_TOPIC: NETWORK_CONNECTION,
 }
+TOPICS = {**LOG_TOPICS, CHAIN_TOPIC: ANY_CHAIN}
 
 # An undecoded record of any topic, whichever transport brought it.
 MESSAGE = fields(message_id=BIGINT, topic=TEXT, payload=TEXT, arrived_at=TIME)

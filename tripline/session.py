@@ -79,8 +79,13 @@ def materialize_measured(
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
+
+    def in_session(action: Callable[[], object]) -> None:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        outcomes = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     for outcome in outcomes:
         outcome.result()
 

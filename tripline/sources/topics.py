@@ -58,6 +58,8 @@ class KafkaTopic(Topic):
     The connector writes at least once: a batch that fails half-way is sent again in full.
     """
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
         self._spark = spark
         self.name = name
@@ -67,13 +69,13 @@ class KafkaTopic(Topic):
         self.write_options = {**client_options, "topic": name}
 
     def stream(self) -> DataFrame:
-        return self.to_messages(self._spark.readStream.load(format="kafka", **self.read_options))
+        return self.to_messages(self._spark.readStream.load(format=self.connector, **self.read_options))
 
     def read(self) -> DataFrame:
-        return self.to_messages(self._spark.read.load(format="kafka", **self.read_options))
+        return self.to_messages(self._spark.read.load(format=self.connector, **self.read_options))
 
     def send(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        self.to_records(messages).write.save(format="kafka", **self.write_options)
+        self.to_records(messages).write.save(format=self.connector, mode="append", **self.write_options)
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:

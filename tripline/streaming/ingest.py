@@ -45,15 +45,28 @@ def land_chains(job: Job, source: Topic, path: str) -> Folder:
     return table
 
 
+def sort_out(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """File the log topics' messages at rest under ``path`` in one pass, and return the accepted and the rejected.
+
+    They lie in the subfolders ``outcome=accepted`` and ``outcome=quarantined``. Other topics are ignored.
+    """
+    decoded = json_codec.decode(messages.filter(F.col("topic").isin(*schemas.LOG_TOPICS)), schemas.LOG_TOPICS)
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    schema = combined(schemas.REJECTED_MESSAGE, fields(outcome=TEXT))
+    folder = Folder(messages.sparkSession, path, schema, partition_by="outcome")
+    filed = folder.read(folder.append(decoded.withColumn("outcome", outcome)))
+    return filed.filter("outcome = 'accepted'"), filed.filter("outcome = 'quarantined'")
+
+
 def replay(logs: Logs, topics: Mapping[str, Topic]) -> None:
-    """Send archived logs to their topics as JSON, so that the streaming jobs can be run over history."""
+    """Send archived logs to their ``topics`` as JSON, so that the streaming jobs can be run over history."""
 
     def send(topic: str, log: DataFrame) -> None:
         payload = json_codec.encoded(*schemas.LOG_TOPICS[topic].names)
         topics[topic].send(log.select(F.col("record_id").alias("message_id"), payload.alias("payload"), "arrived_at"))
 
-    sends = (partial(send, topic_of(name), log) for name, log in logs._asdict().items())
-    concurrently(logs.web_logs.sparkSession, *sends)
+    by_topic = {topic_of(name): log for name, log in logs._asdict().items()}
+    concurrently(logs.web_logs.sparkSession, *(partial(send, topic, by_topic[topic]) for topic in topics))
 
 
 def deduplicate(job: Job, events: DataFrame, logged: StructType, sink: Sink) -> None:
