@@ -15,7 +15,7 @@ from tripline.logs import Logs
 from tripline.operators import graphs
 from tripline.operators.hits import c2_hits, exploit_hits, webshell_hits
 from tripline.operators.joins import lookup
-from tripline.session import materialize
+from tripline.session import materialize_as_table
 
 _ADDRESS = "ip:"
 
@@ -36,28 +36,27 @@ def _sightings(logs: Logs, intel: Intel, rules: Rules, width: timedelta) -> Data
             seen(tunnels, "tunnel:", F.col("remote_address")),
         ]
     )
-    return materialize(nodes.distinct())
+    return materialize_as_table(nodes.distinct())
 
 
 def clusters(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE) -> DataFrame:
     """Every node with the campaign that it belongs to, and that campaign's number of nodes and hosts.
 
-    Linking each node to the least one of its group connects the same nodes as linking all pairs would.
+    The least node of a group, its hub, stands for the whole group, and hubs are linked by the nodes that they
+    share. No pairs are formed within a group, and a swarm of one-off addresses never enters the search.
     """
     sightings = _sightings(logs, intel, rules, width)
-    hubs = sightings.groupBy("group").agg(F.min("node").alias("target"))
-    linked = graphs.components(lookup(sightings, hubs, ["group"]).select(F.col("node").alias("source"), "target"))
-    uses = sightings.select("node", "group.hostname").distinct()
-    members = materialize(
-        lookup(uses, linked, ["node"], "left").select(
-            "node", "hostname", F.coalesce("component", "node").alias("cluster_id")
-        )
-    )
+    hubs = sightings.groupBy("group").agg(F.min("node").alias("hub"))
+    uses = materialize_as_table(lookup(sightings, hubs, ["group"]).select("node", "group.hostname", "hub").distinct())
+    least_hubs = uses.groupBy("node").agg(F.min("hub").alias("target"), F.max("hub").alias("greatest"))
+    bridges = lookup(uses, least_hubs.filter("target != greatest"), ["node"]).selectExpr("hub AS source", "target")
+    linked = graphs.components(bridges).withColumnRenamed("node", "hub")
+    members = lookup(uses, linked, ["hub"], "left").withColumn("cluster_id", F.coalesce("component", "hub"))
     sizes = members.groupBy("cluster_id").agg(
         F.count_distinct("node").alias("cluster_size"), F.count_distinct("hostname").alias("cluster_hosts")
     )
     nodes = members.select("node", "cluster_id").distinct()
-    return lookup(nodes, sizes, ["cluster_id"]).select("node", *sizes.columns)
+    return lookup(nodes, materialize_as_table(sizes), ["cluster_id"]).select("node", *sizes.columns)
 
 
 def actors_by_association(
