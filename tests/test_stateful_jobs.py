@@ -9,6 +9,7 @@ from tests.support import assert_same, at, duck_table, frame, page_view, request
 from tripline import schemas
 from tripline.config import HOUR, MINUTE
 from tripline.logs import Logs
+from tripline.operators import signal_windows
 from tripline.plans import ingestion, sql
 from tripline.plans.workspace import CUT, cut_in_two
 from tripline.sources.archive import Archive
@@ -115,6 +116,14 @@ def test_a_late_request_counts_only_while_its_minute_is_open(spark, replay):
     assert tuples(replay.output(), "window_time", "exploit_attempts") == [(at(60), 1), (at(120), 1)]
 
 
+def test_windows_of_any_width_line_up_with_those_at_rest(replay):
+    width = timedelta(seconds=17)
+    with replay.job(Mode.DRAIN) as job:
+        windows.exploit_windows(job, replay.archive.stream("web_logs", at_once=True), replay.sink, width=width)
+    at_rest = signal_windows.exploit_windows(replay.archive.table("web_logs"), replay.archive.intel(), width=width)
+    assert_same(replay.output(), at_rest.select(windows.EXPLOIT_WINDOW.names))
+
+
 def test_deduplication(spark, replay, fleet):
     def start(job):
         ingest.deduplicate(job, replay.inbox("web_logs").stream(), schemas.WEB_LOG, replay.sink)

@@ -22,7 +22,8 @@ from tripline.operators.hits import signal_hits
 
 # How many of its source addresses a chain names.
 NAMED_SOURCES = 2
-_SOURCE_SHARDS = 1024
+# Even a swarm of every IPv4 address leaves each shard with a few hundred thousand.
+_SOURCE_SHARDS = 1 << 14
 
 # Every column that a part can have, with the SQL that merges it.
 _SORTED_UNION = "sort_array(array_distinct(flatten(collect_set({}))))"
@@ -43,7 +44,8 @@ _MERGERS = {
 
 def hit_parts(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One part for each hit that has a time. Spark prunes whichever columns a query leaves unused."""
-    source, file_name, command, address = (f"IF(signal = '{signal}', indicator, NULL)" for signal in SIGNALS)
+    source, file_name = _indicator_sql("exploit"), _indicator_sql("webshell")
+    command, address = _indicator_sql("key_theft"), _indicator_sql("c2")
     hits = signal_hits(logs, intel, rules).filter(F.col("timestamp").isNotNull())
     hits = intel.with_label(hits, "ip", source, "actor")
     hits = intel.with_label(hits, "hash", "lower(file_hash)", "shell")
@@ -63,6 +65,10 @@ def hit_parts(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
+def _indicator_sql(signal: str) -> str:
+    return f"IF(signal = '{signal}', indicator, NULL)"
+
+
 def _as_list(value: Column) -> Column:
     return F.when(value.isNotNull(), F.array(value))
 
@@ -78,13 +84,14 @@ def per_window(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     return merge(parts.drop("first_sources"), window_end("latest_activity", width).alias("window_time"), "hostname")
 
 
-def per_window_shard(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Like ``per_window`` with the least source addresses, but in several parts that still need a ``merge``.
+def per_window_with_sources(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
+    """Like ``per_window``, with the least source addresses.
 
-    Each part covers one shard of the addresses and keeps only its least, so no task has to hold a whole swarm.
+    They are picked per shard of addresses first, so that no task has to hold a whole swarm.
     """
     shard = F.pmod(F.hash("first_sources"), F.lit(_SOURCE_SHARDS)).alias("shard")
-    return merge(parts, window_end("latest_activity", width).alias("window_time"), "hostname", shard).drop("shard")
+    shards = merge(parts, window_end("latest_activity", width).alias("window_time"), "hostname", shard)
+    return merge(shards, "window_time", "hostname")
 
 
 def scored(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,8 +117,7 @@ def correlated_chains(
     logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE, now: datetime | None = None
 ) -> DataFrame:
     """One scored chain for each host and window with a hit of any signal."""
-    shards = per_window_shard(hit_parts(logs, intel, rules), width)
-    return windowed_records(merge(shards, "window_time", "hostname"), rules, now)
+    return windowed_records(per_window_with_sources(hit_parts(logs, intel, rules), width), rules, now)
 
 
 def extended_chains(

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.config import DEFAULT_RULES, HOUR, Rules
+from tripline.config import DAY, DEFAULT_RULES, HOUR, Rules
 from tripline.functions.scoring import chain_time, has_known_actor, is_alert
-from tripline.functions.times import last_instant, utc_date
+from tripline.functions.times import last_instant, window_number
 from tripline.operators import actors
 from tripline.operators.traffic import traffic_mix
-from tripline.schemas import BIGINT, DATE, INT, TEXT, TIME, combined, fields
+from tripline.schemas import BIGINT, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
 from tripline.sources.tables import Table
 from tripline.sources.topics import Topic
@@ -21,7 +21,7 @@ from tripline.streaming.job import Job
 HOST_BUCKETS = 8
 
 _TRAFFIC = fields(total_events=BIGINT, exploit_events=BIGINT, normal_events=BIGINT)
-_ACTOR_HOUR = fields(window_time=TIME, threat_actor=TEXT, attack_count=BIGINT, max_risk_score=INT, event_date=DATE)
+_ACTOR_HOUR = fields(window_time=TIME, threat_actor=TEXT, attack_count=BIGINT, max_risk_score=INT, period=BIGINT)
 _LATEST = fields(last_time=TIME, last_message_id=BIGINT, last_actor=TEXT, last_risk_score=INT)
 _HOST_STATUS = combined(
     fields(hostname=TEXT), _LATEST, fields(chains=BIGINT, alerts=BIGINT, max_risk_score=INT, bucket=INT)
@@ -41,22 +41,23 @@ def traffic_totals(job: Job, web_logs: DataFrame, path: str, rules: Rules = DEFA
     return table
 
 
-def open_hour_metrics(job: Job, source: Topic, path: str, width: timedelta = HOUR) -> Table:
+def open_hour_metrics(job: Job, source: Topic, path: str, width: timedelta = HOUR, period: timedelta = DAY) -> Table:
     """Keep each known actor's figures per window current at ``path``, without waiting for the window to close.
 
-    Exact target counts come from a second table with one row per target, which stays in the checkpoint.
+    Exact target counts come from a second table with one row per target, which stays in the checkpoint. A
+    micro-batch rewrites each ``period`` that it touches, so a large fleet wants a period of one window.
     """
-    by_date = {"partition_by": "event_date"}
-    targets = Table(job.spark, f"{job.checkpoint}/targets", combined(fields(hostname=TEXT), _ACTOR_HOUR), **by_date)
-    hours = Table(job.spark, path, combined(fields(unique_targets=BIGINT), _ACTOR_HOUR), **by_date)
+    by_period = {"partition_by": "period"}
+    targets = Table(job.spark, f"{job.checkpoint}/targets", combined(fields(hostname=TEXT), _ACTOR_HOUR), **by_period)
+    hours = Table(job.spark, path, combined(fields(unique_targets=BIGINT), _ACTOR_HOUR), **by_period)
 
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_date", utc_date(last_instant("window_time")))
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", window_number(last_instant("window_time"), period))
 
     def upsert(records: DataFrame, batch: Batch) -> None:
-        changes = dated(actors.per_target(records, width))
-        days = targets.merge(changes, lambda rows: dated(actors.merge_targets(rows)), batch)
-        hours.replace(dated(actors.per_actor(targets.read(days))), days)
+        changes = filed(actors.per_target(records, width))
+        touched = targets.merge(changes, lambda rows: filed(actors.merge_targets(rows)), batch)
+        hours.replace(filed(actors.per_actor(targets.read(touched))), touched)
 
     start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, upsert, only=has_known_actor(), without=_FREE_TEXT)
     return hours
