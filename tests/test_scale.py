@@ -1,5 +1,6 @@
 """Properties of the query plans that matter only on large data."""
 
+import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
@@ -8,11 +9,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of, tuples, write_archive
+from tests.support import assert_same, plan_of, request, tuples, write_archive
 from tripline.operators.joins import lookup
 from tripline.operators.timeline import running
 from tripline.plans import ready_made_queries
 from tripline.session import materialize_measured, shared_folder
+from tripline.sources.archive import Archive
 from tripline.sources.folders import Folder
 
 QUERIES = ready_made_queries()
@@ -75,6 +77,16 @@ def test_tasks_that_die_half_way_leave_no_trace(spark, tmp_path):
     assert tuples(totals, "id", "seen") == [(number, number // 2 + 1) for number in range(3_000)]
 
 
+def test_only_a_lone_file_of_modest_size_is_spread_over_the_cores(spark, tmp_path):
+    requests = [request(request_body=random.Random(seed).randbytes(2_000).hex()) for seed in range(1_000)]
+    lone = Archive(spark, write_archive(tmp_path / "lone", web_logs=requests))
+    lone.table("web_logs").write.parquet(str(tmp_path / "folder" / "web_logs.parquet"))
+    assert lone.spread("web_logs").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_same(lone.spread("web_logs"), lone.table("web_logs"))
+    assert "Exchange" not in plan_of(lone.spread("file_events"))
+    assert "Exchange" not in plan_of(Archive(spark, str(tmp_path / "folder")).spread("web_logs"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -16,9 +16,3 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.sql(f"SELECT {nulls} LIMIT 0")
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """``rows``, shuffled only if they come in so few partitions that costly per-row work would leave cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.frames import stacked
+from tripline.logs import Logs
 from tripline.plans.workspace import Workspace
 from tripline.schemas import BIGINT, TEXT, TIME, combined, fields
 from tripline.sources.archive import Archive
@@ -21,7 +22,7 @@ def passthrough_preview(spark: SparkSession, folder: str, topic: str = schemas.W
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """The log topics' undecodable messages with their reason, after one pass has filed them apart from the rest."""
-    messages = Archive(spark, folder).table("log_messages")
+    messages = Archive(spark, folder).spread("log_messages")
     _, rejected = ingest.sort_out(messages, Workspace(spark, "quarantine").path("messages"))
     return rejected.select("message_id", "topic", "payload", "reason")
 
@@ -65,7 +66,7 @@ def replay_logs_as_json(spark: SparkSession, folder: str) -> DataFrame:
     """The archived logs as read back from the four topics that they were sent to."""
     workspace = Workspace(spark, "replay")
     topics = {name: ArchivedTopic(spark, workspace.path(name), name) for name in schemas.LOG_TOPICS}
-    ingest.replay(Archive(spark, folder).logs(), topics)
+    ingest.replay(Logs.load(Archive(spark, folder).spread), topics)
     event = F.from_json("payload", fields(timestamp=TIME, hostname=TEXT, destination_hostname=TEXT))
     return (
         stacked(topic.read() for topic in topics.values())
@@ -82,8 +83,9 @@ def replay_logs_as_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The web log as a stream, without its redelivered and resent requests."""
-    workspace = Workspace(spark, "dedupe")
+    archive, workspace = Archive(spark, folder), Workspace(spark, "dedupe")
+    requests = archive.spread("web_logs", archive.stream("web_logs"))
     sink = workspace.folder("requests", combined(fields(record_id=BIGINT), schemas.WEB_LOG))
     with workspace.job() as job:
-        ingest.deduplicate(job, Archive(spark, folder).stream("web_logs"), schemas.WEB_LOG, sink.append)
+        ingest.deduplicate(job, requests, schemas.WEB_LOG, sink.append)
     return sink.read()

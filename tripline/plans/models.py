@@ -20,7 +20,7 @@ def request_classifier(
     web_logs, labels = archive.table("web_logs"), archive.table("request_labels")
     model_path = model_path or Workspace(spark, "request-model").path("model")
     model = RequestModel.train(web_logs, labels, test_from, model_path)
-    return scored_requests(model, web_logs, labels, test_from)
+    return scored_requests(model, archive.spread("web_logs"), labels, test_from)
 
 
 def stream_request_scoring(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:

@@ -45,5 +45,5 @@ def silent_host_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that each topic really carries, to catch drifting producers."""
     archive = Archive(spark, folder)
-    messages = archive.table("log_messages").unionByName(archive.topic(schemas.CHAIN_TOPIC).read())
+    messages = archive.spread("log_messages").unionByName(archive.topic(schemas.CHAIN_TOPIC).read())
     return log_health.schema_drift(messages, schemas.TOPICS)

@@ -37,7 +37,8 @@ def _shannon_entropy(text: str | None) -> float | None:
 
 def stream_custom_function(spark: SparkSession, folder: str, rule: str = HIGH_ENTROPY_RULE) -> DataFrame:
     """The findings of a SQL rule on the process stream that calls an analyst's function, ``shannon_entropy``."""
-    book = RuleBook(spark, {"process_events": Archive(spark, folder).stream("process_events")})
+    archive = Archive(spark, folder)
+    book = RuleBook(spark, {"process_events": archive.spread("process_events", archive.stream("process_events"))})
     book.add_function("shannon_entropy", _shannon_entropy, "double")
     findings, workspace = book.run(rule), Workspace(spark, "custom-rule")
     sink = workspace.folder("findings", findings.schema)

@@ -34,6 +34,9 @@ class Archive:
         schema = schemas.TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
+    def _source(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name), schemas.TABLES[name])
+
     def _pace(self, at_once: bool) -> dict[str, str]:
         """Source options that keep micro-batches to a size that the cluster can cache and cheaply redo."""
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -41,7 +44,11 @@ class Archive:
 
     def stream(self, name: str, at_once: bool = False) -> DataFrame:
         """One table as a stream. Files have no order, so a job to which order matters takes them ``at_once``."""
-        return Folder(self.spark, self.path(name), schemas.TABLES[name]).stream(**self._pace(at_once))
+        return self._source(name).stream(**self._pace(at_once))
+
+    def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or the given ``rows`` of it, laid out for costly work on each row; see ``Folder.spread``."""
+        return self._source(name).spread(self.table(name) if rows is None else rows)
 
     def logs(self) -> Logs:
         """The four logs at rest."""

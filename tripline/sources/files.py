@@ -26,6 +26,9 @@ class Files:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._path(name))
 
+    def size(self, name: str = "") -> int:
+        return self._system.getFileStatus(self._path(name)).getLen()
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a folder, without those that Spark hides from readers."""
         if not self.exists(name):

@@ -14,6 +14,8 @@ from tripline.sources.files import Files
 from tripline.sources.json_codec import WRITE_OPTIONS
 
 _LOG = logging.getLogger(__name__)
+# Below this a shuffle costs more than it gains, and above it a file has enough row groups of its own.
+_SPREAD_FILE_BYTES = range(3 << 20, 256 << 20)
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -82,6 +84,15 @@ class Folder:
         reader = self.spark.readStream.format(self._format).schema(stored)
         return reader.options(recursiveFileLookup="true", **self._options, **options).load(path)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` read from here, shared among all cores ahead of costly work if they come from one modest file.
+
+        Such a file is often a single row group, which only one task can read. Larger inputs are never shuffled.
+        """
+        if self.files.is_file() and self.files.size() in _SPREAD_FILE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
         """Add ``rows``, unless ``batch`` was added before, and return the subfolders that this call created.
 

@@ -145,7 +145,8 @@ class ArchivedTopic(Topic):
 
     def _own(self, messages: DataFrame) -> DataFrame:
         topic = F.col("topic")
-        return messages.filter(topic.isNull() | (topic == self.name)).withColumn("topic", F.lit(self.name))
+        own = self._folder.spread(messages.filter(topic.isNull() | (topic == self.name)))
+        return own.withColumn("topic", F.lit(self.name))
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
