@@ -7,10 +7,13 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripline.sources.files import Files
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,6 +25,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.RLock()
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,8 +69,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate of the plan behind it, which a loop of joins inflates without bound.
     """
     path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression="zstd")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _STEP_FOLDERS[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of frames that ``materialize_as_table`` returned in this run. Other frames are left alone."""
+    for rows in stored:
+        if path := _STEP_FOLDERS.pop(rows, None):
+            Files(rows.sparkSession, path).remove("")
 
 
 def materialize_measured(
