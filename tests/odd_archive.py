@@ -4,7 +4,7 @@ import base64
 import random
 from datetime import UTC, datetime, timedelta
 
-from tests.support import EXPLOIT_PATH, payload
+from tests.support import EXPLOIT_PATH, payload, request
 from tripline import schemas
 from tripline.logs import Logs, topic_of
 from tripline.plans.workspace import CUT
@@ -148,4 +148,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     tables["host_verdicts"] = [
         {"hostname": pick(_HOSTS) or "idle", "hour_start": moment(), "compromised": pick(verdicts)} for _ in range(80)
     ]
+    leads = [timedelta(minutes=5, microseconds=more) for more in (0, 1)] + [timedelta(days=9999)]
+    early = CUT - timedelta(seconds=1)
+    ahead = [{**request(timestamp=early + lead), "destination_hostname": "hasty"} for lead in leads]
+    tables["unsynced_messages"] = tables["log_messages"] + [
+        {"topic": schemas.WEB_TOPIC, "payload": payload(record), "arrived_at": early} for record in ahead
+    ]
     return tables

@@ -1,10 +1,11 @@
 """Every job of the command line, run end to end on folders of JSON lines."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import LISTED_SOURCE, START, drop, page_view, payload, request, tuples, write_archive
+from tests.support import LISTED_SOURCE, START, at, drop, page_view, payload, request, tuples, write_archive
 from tripline import cli
 from tripline.operators.stores import ChainStore, DetectionStore
 
@@ -99,6 +100,58 @@ def test_a_windowed_rule_from_a_file(run, tmp_path):
     assert published(tmp_path / "findings", "known_requests") == [1]
 
 
+def test_a_rule_with_functions_on_the_chain_topic_is_previewed_and_then_deployed(run, tmp_path, capsys):
+    (tmp_path / "functions").write_text("def shout(text: str) -> str:\n    return text.upper()")
+    (tmp_path / "rule").write_text("SELECT shout(threat_actor) AS actor FROM attack_chains WHERE shape = 'instant'")
+    run("instant --source @web --sink @chains --show 0")
+    run("rule --sql @rule --functions @functions --attack-chains @chains")
+    assert "STORM-2603" in capsys.readouterr().out
+    run("rule --sql @rule --functions @functions --attack-chains @chains --sink @findings")
+    assert published(tmp_path / "findings", "actor") == ["STORM-2603"]
+    with pytest.raises(SystemExit, match="attack_chains"):
+        run("rule --sql @rule --web-logs @web")
+
+
+@pytest.mark.parametrize("start", ["chains --web-logs @web", "sessions --source @web"])
+def test_future_and_malformed_messages_are_quarantined_by_default(run, spark, tmp_path, start):
+    # Made up: a sender from the year 2999, and a line that is no JSON.
+    (tmp_path / "web" / "odd.json").write_text(payload(page_view(timestamp=START.replace(year=2999))) + "\nEOF")
+    run(f"{start} --sink @findings --quarantine @rejected")
+    assert tuples(spark.read.parquet(str(tmp_path / "rejected")), "reason") == [("future_time",), ("not_object",)]
+
+
+def test_every_windowed_command_guards_against_clock_lead():
+    assert all("max-lead" in options for _, *options in cli.JOBS.values() if "delay" in options or "metrics" in options)
+
+
+def test_detections_with_reputation_and_with_live_lists(run, spark, tmp_path):
+    write_archive(tmp_path / "archive", threat_intel=[{"indicator": LISTED_SOURCE, "kind": "ip", "label": "Amber"}])
+    spark.sql(f"SELECT '{LISTED_SOURCE}' AS source_ip, 'scanner' AS reputation").write.parquet(str(tmp_path / "known"))
+    run("load-intel --archive @archive --table @lists --number 1")
+    run("live-intel --source @web --sink @attributed --store @lists")
+    run("reputation --source @web --sink @reputed --service @known")
+    assert published(tmp_path / "attributed", "threat_actor") == ["Amber"]
+    assert published(tmp_path / "reputed", "reputation") == ["scanner"]
+
+
+def test_compacting_a_landed_table(run, tmp_path, capsys):
+    run("ingest --source @web --table @landed")
+    (tmp_path / "web" / "more.json").write_text(payload(request(1)))
+    run("ingest --source @web --table @landed")
+    run("compact --table @landed")
+    assert "event_date=2025-01-27: 2 files, now 1" in capsys.readouterr().out
+
+
+def test_queries_take_parameters_and_follow_the_wall_clock(run, spark, tmp_path):
+    write_archive(tmp_path / "archive", web_logs=[request()])
+    started = datetime.now(UTC)
+    run("query attack_chains @archive --set width=300 --output @chains")
+    ((window_time, detection_time),) = tuples(spark.read.parquet(f"{tmp_path}/chains"), "window_time", "detection_time")
+    assert window_time == at(300) and detection_time >= started
+    with pytest.raises(SystemExit, match="It has: width, now"):
+        run("query attack_chains @archive --set size=1")
+
+
 def test_ready_made_queries(spark, odd, tmp_path, capsys):
     cli.main(["queries"])
     assert "signal_hits: The hits of all four rules" in capsys.readouterr().out

@@ -21,10 +21,11 @@ from tests.support import (
     tuples,
 )
 from tripline.intel import InlineIntel
-from tripline.learning import behaviour, compromise
+from tripline.learning import behaviour, compromise, peers
 from tripline.learning.requests import RequestModel
 from tripline.plans import ingestion, models, sql
 from tripline.plans.workspace import TEST_FROM
+from tripline.sources.archive import Archive
 
 
 def with_table(fleet, folder, name, statement):
@@ -135,6 +136,25 @@ def test_peer_distances_are_exact_and_groups_are_tight(spark, fleet, odd, archiv
     assert (own**2).sum() <= spread_left * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_roles_that_differ_only_in_light_programs_are_separated(spark):
+    # All hosts run the same 150 programs, each of which outweighs any of the 200 that mark a role.
+    starts = spark.range(40 * 350).selectExpr(
+        "id AS record_id",
+        "string(id % 40) AS hostname",
+        "concat(id DIV 40, IF(id DIV 40 < 150, ' of all', concat(' of role ', id % 2))) AS process_name",
+    )
+    found = tuples(peers.peer_groups(starts, groups=2), "hostname", "peer_group", "distance")
+    assert len({(int(host) % 2, group) for host, group, _ in found}) == len({group for _, group, _ in found}) == 2
+    assert max(distance for *_, distance in found) < 1e-6
+
+
+def test_exact_rounds_mend_a_poor_start(spark, fleet):
+    starts = Archive(spark, fleet).table("process_events")
+    found = (peers.peer_groups(starts, sketch_size=2, tolerance=tolerance).toPandas() for tolerance in (1, 0.05))
+    at_start, at_end = ((each.distance**2).sum() for each in found)
+    assert at_end < 0.9 * at_start
+
+
 def test_a_planted_break_in_outranks_hosts_that_are_merely_busy(spark):
     dice = random.Random(8)
     traffic = [
@@ -145,12 +165,14 @@ def test_a_planted_break_in_outranks_hosts_that_are_merely_busy(spark):
     ]
     planted = {"file_events": drop, "process_events": launch, "network_connections": connection}
     logs = logs_of(spark, web_logs=traffic, **{log: [event(7200)] * 4 for log, event in planted.items()})
-    ranking = tuples(behaviour.top_anomalies(logs, per_day=3), "anomaly_rank", "hostname", "hour_start", "observed")
-    assert len(ranking) == 3 and ranking[0] == (1, "web1", at(7200), 4)
+    ranking = tuples(behaviour.ranked_anomalies(logs), "anomaly_rank", "hostname", "hour_start", "observed")
+    assert len(ranking) == 36 and ranking[0] == (1, "web1", at(7200), 4)
 
 
 def test_anomaly_scores_agree_with_analysts_without_seeing_their_verdicts(spark, fleet):
-    scores = models.host_behaviour_anomalies(spark, fleet, per_day=10**6).toArrow().to_pandas()
+    scores = models.host_behaviour_anomalies(spark, fleet).toArrow().to_pandas()
+    by_day = scores.groupby("event_date").anomaly_score
+    assert (scores.anomaly_rank == by_day.rank(method="min", ascending=False)).all()
     verdicts = duck_table(fleet, "FROM host_verdicts WHERE compromised IS NOT NULL").to_pandas()
     reviewed = scores.merge(verdicts, on=["hostname", "hour_start"])
     assert area_under_roc(reviewed.compromised, reviewed.anomaly_score) >= 0.75

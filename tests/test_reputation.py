@@ -4,13 +4,21 @@ import io
 import json
 import time
 import urllib.request
+from http.client import IncompleteRead
 
 import pytest
 
-from tests.support import frame, request, tuples
+from tests.support import frame, page_view, request, tuples
 from tripline import schemas
 from tripline.intel import InlineIntel
-from tripline.operators.reputation import HttpService, LookupPolicy, ask_about, with_reputation
+from tripline.operators.reputation import (
+    HttpService,
+    LookupPolicy,
+    ReputationDatabase,
+    ask_about,
+    track_records,
+    with_reputation,
+)
 from tripline.sources.folders import Folder
 from tripline.streaming.enrichment import detect_with_reputation
 from tripline.streaming.job import Job, Mode
@@ -47,12 +55,67 @@ def test_each_address_is_asked_once_and_a_failure_is_retried(detections, tmp_pat
 
 def test_a_hanging_service_is_given_up_on(detections):
     started = time.monotonic()
-    answers = ask_about(detections, lambda _: time.sleep(30), LookupPolicy(tasks=1, budget_seconds=0.2))
+    answers = ask_about(detections, lambda _: time.sleep(30), LookupPolicy(tasks=1, timeout_seconds=0.2))
     enriched = with_reputation(detections, answers)
     assert outcomes(enriched)[1:] == [("bad", None, "unavailable", 50), ("good", None, "unavailable", 1)]
     assert time.monotonic() - started < 25
 
 
+def test_a_slow_but_healthy_service_answers_every_address(spark):
+    def slow(addresses):
+        time.sleep(0.05)
+        return dict.fromkeys(addresses, "seen")
+
+    policy = LookupPolicy(tasks=1, calls_per_task=2, addresses_per_call=10, timeout_seconds=1)
+    answers = ask_about(spark.range(1000).selectExpr("string(id) AS source_ip"), slow, policy)
+    assert outcomes(answers.select("lookup_status")) == [("listed", 1000)]
+
+
+def test_a_service_that_is_down_is_left_alone(spark, tmp_path):
+    def down(_):
+        with (tmp_path / "calls").open("a") as log:
+            log.write("x")
+        raise IncompleteRead(b"{")
+
+    policy = LookupPolicy(tasks=1, calls_per_task=1, addresses_per_call=1, backoff_seconds=0, max_failures=4)
+    answers = ask_about(spark.range(500).selectExpr("string(id) AS source_ip"), down, policy)
+    assert outcomes(answers.select("lookup_status")) == [("unavailable", 500)]
+    assert (tmp_path / "calls").read_text() == "xxxx"
+
+
+@pytest.mark.parametrize(
+    ("answer", "expected"),
+    [
+        (["bad"], (None, "unavailable")),
+        (None, (None, "unavailable")),
+        ({"bad": 0.9}, ("0.9", "listed")),
+        ({"bad": {"score": 1}}, ('{"score": 1}', "listed")),
+    ],
+)
+def test_no_answer_fails_a_task(detections, answer, expected):
+    answers = ask_about(detections, lambda _: answer, LookupPolicy(tasks=1, backoff_seconds=0))
+    assert tuples(answers)[0] == ("bad", *expected)
+
+
+def test_a_wrong_address_fails_at_the_start(tmp_path):
+    with pytest.raises(OSError):
+        ReputationDatabase(str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="HTTP"):
+        HttpService("reputation.test/v1")
+
+
+def test_track_records_say_more_than_the_lists(spark):
+    requests = [page_view(source_ip="198.51.100.1", response_code=404)] * 10 + [page_view(source_ip="198.51.100.2")]
+    requests += [page_view(time, source_ip="198.51.100.3") for time in (0, 2 * 86_400)] + [request()]
+    listed = frame(spark, "threat_intel", [{"indicator": "192.0.2.7", "kind": "ip", "label": "Amber"}])
+    assert tuples(track_records(frame(spark, "web_logs", requests), listed)) == [
+        ("192.0.2.1", "attacker_network"),
+        ("192.0.2.7", "known_attacker"),
+        ("198.51.100.1", "scanner"),
+        ("198.51.100.3", "regular_client"),
+    ]
+
+
 def test_a_job_remembers_answers_but_not_outages(spark, tmp_path):
     inbox = Folder(spark, str(tmp_path / "inbox"), schemas.TABLES["web_logs"])
     emitted = []

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, plan_of, request, tuples, write_archive
+from tripline.operators import graphs, timeline
 from tripline.operators.joins import lookup
 from tripline.operators.timeline import running
 from tripline.plans import ready_made_queries
@@ -77,16 +78,32 @@ def test_tasks_that_die_half_way_leave_no_trace(spark, tmp_path):
     assert tuples(totals, "id", "seen") == [(number, number // 2 + 1) for number in range(3_000)]
 
 
-def test_only_a_lone_file_of_modest_size_is_spread_over_the_cores(spark, tmp_path):
+def test_only_a_scan_that_leaves_most_cores_idle_is_spread(spark, tmp_path):
     requests = [request(request_body=random.Random(seed).randbytes(2_000).hex()) for seed in range(1_000)]
     lone = Archive(spark, write_archive(tmp_path / "lone", web_logs=requests))
-    lone.table("web_logs").write.parquet(str(tmp_path / "folder" / "web_logs.parquet"))
+    one_per_core = lone.table("web_logs").repartition(spark.sparkContext.defaultParallelism)
+    one_per_core.write.parquet(str(tmp_path / "folder" / "web_logs.parquet"))
     assert lone.spread("web_logs").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert_same(lone.spread("web_logs"), lone.table("web_logs"))
     assert "Exchange" not in plan_of(lone.spread("file_events"))
     assert "Exchange" not in plan_of(Archive(spark, str(tmp_path / "folder")).spread("web_logs"))
 
 
+def test_an_as_of_join_sorts_only_the_facts_that_a_probe_asks_for(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(timeline, "running", lambda rows, *_, **__: sizes.append(rows.count()) or rows)
+    facts = spark.range(1000).selectExpr("id % 100 AS key", "timestamp_seconds(id) AS timestamp")
+    timeline.as_of(facts.limit(1), facts, ["key"], "fact")
+    assert sizes == [11]
+
+
+def test_a_search_frees_the_steps_that_it_has_used_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripline.session.shared_folder", lambda _: str(tmp_path))
+    found = graphs.components(spark.range(9).selectExpr("id AS source", "id + 1 AS target"))
+    assert tuples(found) == [(node, 0) for node in range(10)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,11 +1,12 @@
 """Stateful jobs that are stopped after every delivery end up where one uninterrupted run does."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, at, duck_table, frame, page_view, request, tuples
+from tests.support import assert_same, at, duck_table, frame, page_view, payload, request, tuples
 from tripline import schemas
 from tripline.config import HOUR, MINUTE
 from tripline.logs import Logs
@@ -45,6 +46,10 @@ class Replay:
     def output(self):
         return self._output.read()
 
+    def plain(self, name):
+        """A table as a reader that knows nothing of this library sees it."""
+        return self.spark.read.parquet(self.path(name))
+
     def job(self, mode=Mode.CATCH_UP):
         return Job(self.spark, self.path("job"), mode)
 
@@ -114,12 +119,13 @@ def test_a_late_request_counts_only_while_its_minute_is_open(spark, replay):
         with replay.job() as job:
             windows.exploit_windows(job, replay.inbox("web_logs").stream(), replay.sink, delay=timedelta(seconds=10))
     assert tuples(replay.output(), "window_time", "exploit_attempts") == [(at(60), 1), (at(120), 1)]
+    assert job.late_rows() == 1
 
 
 def test_windows_of_any_width_line_up_with_those_at_rest(replay):
     width = timedelta(seconds=17)
     with replay.job(Mode.DRAIN) as job:
-        windows.exploit_windows(job, replay.archive.stream("web_logs", at_once=True), replay.sink, width=width)
+        windows.exploit_windows(job, replay.archive.stream("web_logs"), replay.sink, width=width)
     at_rest = signal_windows.exploit_windows(replay.archive.table("web_logs"), replay.archive.intel(), width=width)
     assert_same(replay.output(), at_rest.select(windows.EXPLOIT_WINDOW.names))
 
@@ -127,8 +133,10 @@ def test_windows_of_any_width_line_up_with_those_at_rest(replay):
 def test_deduplication(spark, replay, fleet):
     def start(job):
         ingest.deduplicate(job, replay.inbox("web_logs").stream(), schemas.WEB_LOG, replay.sink)
+        return job
 
-    replay.run(start, ["web_logs"], "arrived_at")
+    for query in replay.run(start, ["web_logs"], "arrived_at").queries().values():
+        assert not re.search("Python|Pandas|InArrow", query._jsq.explainInternal(False))
     for cleaned, folder in ((replay.output(), replay.folder), (ingestion.stream_dedupe_requests(spark, fleet), fleet)):
         distinct = duck_table(folder, "SELECT DISTINCT * EXCLUDE (record_id, arrived_at) FROM web_logs")
         assert_same(cleaned.drop("record_id"), distinct)
@@ -139,14 +147,16 @@ def test_traffic_totals(replay):
     def start(job):
         return live_tables.traffic_totals(job, replay.inbox("web_logs").stream(), replay.path("totals"))
 
-    replay.check(replay.run(start, ["web_logs"], "arrived_at").read(), "traffic_mix")
+    replay.run(start, ["web_logs"], "arrived_at")
+    replay.check(replay.plain("totals"), "traffic_mix")
 
 
 def test_host_status(replay):
     def start(job):
         return live_tables.host_status(job, replay.chain_topic(), replay.path("hosts"))
 
-    replay.check(replay.run(start, ["chain_messages"], "arrived_at").read(), "stream_host_status")
+    replay.run(start, ["chain_messages"], "arrived_at")
+    replay.check(replay.plain("hosts"), "stream_host_status")
 
 
 def test_alert_throttle(spark, replay):
@@ -160,6 +170,17 @@ def test_alert_throttle(spark, replay):
     assert_same(pager.records(schemas.ALERT), replay.output().filter("paged").select(schemas.ALERT.names))
 
 
+def test_the_throttle_forgets_pages_that_mute_nothing_any_more(spark, replay):
+    for seconds, hosts in [(0, "abc"), (1799, "ad"), (3600, "e")]:
+        chains = enumerate((payload({"hostname": host, "risk_score": 50}) for host in hosts), seconds)
+        numbered = [{"message_id": number, "payload": text, "arrived_at": at(seconds)} for number, text in chains]
+        replay.inbox("chain_messages").append(frame(spark, "chain_messages", numbered))
+        with replay.job() as job:
+            throttle.alert_throttle(job, replay.chain_topic(), JsonLinesTopic(spark, replay.path("pager")), replay.sink)
+    assert tuples(replay.output().filter("NOT paged"), "message_id", "page_message_id") == [(1799, 0)]
+    assert tuples(replay.plain("job/last_pages"), "page_message_id") == [(1800,), (3600,)]
+
+
 def test_open_hours_count_nothing_twice_after_dying_between_their_two_tables(replay, monkeypatch):
     def run():
         with replay.job() as job:
@@ -173,4 +194,5 @@ def test_open_hours_count_nothing_twice_after_dying_between_their_two_tables(rep
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died on purpose"):
         patch.setattr(Table, "replace", replace_and_die)
         run()
-    replay.check(run().read(), "stream_open_hour_metrics", "count_at_stop")
+    run()
+    replay.check(replay.plain("hours"), "stream_open_hour_metrics", "count_at_stop")

@@ -1,19 +1,25 @@
 """Folders, tables and stores take each change exactly once, even if a write dies half-way."""
 
+import itertools
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_same, at, frame, logs_of, page_view, request, tuples
+from tests.support import START, assert_same, at, duck_table, frame, logs_of, page_view, request, tuples
 from tripline.intel import InlineIntel
 from tripline.operators.stores import ChainStore, DetectionStore, IntelStore
-from tripline.plans.correlation import correlated_alerts
+from tripline.plans import sql
+from tripline.plans.correlation import alert_evidence_export, correlated_alerts
+from tripline.plans.ingestion import compact_landed_logs
 from tripline.schemas import BIGINT, INT, fields
-from tripline.sources import tables
+from tripline.sources.compaction import compact
+from tripline.sources.files import Files
 from tripline.sources.folders import Batch, Folder
-from tripline.sources.tables import Table
+from tripline.sources.tables import KeyedTable, Table
 
 COUNTS = fields(part=INT, amount=BIGINT)
 
@@ -31,7 +37,27 @@ def failing(rows):
 
 
 def data_files(folder):
-    return {path for path in folder.rglob("part-*")}
+    return {path for path in folder.rglob("*.parquet") if not re.search("(^|/)[_.]", str(path.relative_to(folder)))}
+
+
+def crash_at_every_rename(monkeypatch, attempt):
+    """Run ``attempt(number)`` with its first rename failing, then its second, and so on. Yield after each failure."""
+    for number in itertools.count():
+        renames = itertools.count()
+
+        def move(*arguments, move=Files.move):
+            if next(renames) == number:
+                raise OSError("died on purpose")
+            move(*arguments)
+
+        action = attempt(number)
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "move", move)
+            try:
+                return action()
+            except OSError:
+                pass
+        yield number
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
@@ -52,35 +78,90 @@ def test_a_merge_applies_once_and_rewrites_only_touched_partitions(spark, tmp_pa
         return Table(spark, str(tmp_path), COUNTS, partition_by="part")
 
     table().merge(counts(spark, (1, 1), (2, 1), (None, 1)), add_up, Batch("feed", 0))
-    untouched, before = data_files(tmp_path / "part=1"), table().read()
+    untouched, before = data_files(tmp_path / "part=1"), table().read().toArrow()
     changes = counts(spark, (2, 10), (None, 10), (3, 10))
     with pytest.raises(PySparkException, match="lost on purpose"):
         table().merge(changes, failing, Batch("feed", 1))
     assert_same(table().read(), before)
     for _ in range(2):
         table().merge(changes, add_up, Batch("feed", 1))
-    assert tuples(table().read()) == [(None, 11), (1, 1), (2, 11), (3, 10)]
-    assert tuples(before) == [(None, 1), (1, 1), (2, 1)]
+    assert tuples(spark.read.parquet(str(tmp_path)), "part", "amount") == [(None, 11), (1, 1), (2, 11), (3, 10)]
     assert data_files(tmp_path / "part=1") == untouched
 
 
-def test_a_table_retires_only_superseded_files_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "RETAINED_VERSIONS", 1)
-    Table(spark, str(tmp_path), COUNTS, partition_by="part").replace(counts(spark, (1, 0)))
-    of_an_earlier_run = data_files(tmp_path)
-    table = Table(spark, str(tmp_path), COUNTS, partition_by="part")
-    table.replace(counts(spark, (2, 0)), [2])
-    for amount in range(5):
-        table.replace(counts(spark, (1, amount)), [1])
-    assert tuples(table.read()) == [(1, 4), (2, 0)]
-    assert of_an_earlier_run < data_files(tmp_path) and len(data_files(tmp_path / "part=1")) == 3
+def test_a_merge_that_dies_at_any_rename_is_completed_by_its_retry(spark, tmp_path, monkeypatch):
+    def merge(folder, number):
+        table = Table(spark, str(tmp_path / str(folder)), COUNTS)
+        table.merge(counts(spark, (1, 1)).coalesce(1), add_up, Batch("feed", number))
+
+    def attempt(folder):
+        merge(folder, 0)
+        return lambda: merge(folder, 1)
+
+    for folder in crash_at_every_rename(monkeypatch, attempt):
+        assert len(data_files(tmp_path / str(folder))) <= 1
+        merge(folder, 1)
+        assert tuples(spark.read.parquet(str(tmp_path / str(folder)))) == [(1, 2)]
+    assert folder >= 5
+
+
+def test_a_table_deletes_only_what_it_wrote_in_the_same_run(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("somebody else's")
+    Table(spark, str(tmp_path), COUNTS).replace(counts(spark, (1, 0)).coalesce(1))
+    (of_an_earlier_run,) = data_files(tmp_path)
+    table = Table(spark, str(tmp_path), COUNTS)
+    for amount in range(1, 4):
+        table.replace(counts(spark, (1, amount)).coalesce(1))
+    assert tuples(table.read()) == [(1, 3)] and (tmp_path / "notes.txt").exists()
+    assert [path.name for path in (tmp_path / "_superseded").rglob("*.parquet")] == [of_an_earlier_run.name]
+
+
+def test_changing_a_few_keys_rewrites_a_small_share_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["part"])
+    table.merge(spark.range(100_000).selectExpr("int(id) AS part", "1L AS amount"), add_up, Batch("feed", 0))
+    before = data_files(tmp_path)
+    table.merge(counts(spark, *((part, 1) for part in range(30))), add_up, Batch("feed", 1))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) < 13_000
+    assert tuples(spark.read.parquet(str(tmp_path)).groupBy("amount").count()) == [(1, 99_970), (2, 30)]
+
+
+def test_an_interrupted_compaction_loses_nothing_and_a_retried_batch_stays_out(spark, tmp_path, monkeypatch):
+    def landed(name):
+        return Folder(spark, str(tmp_path / str(name)), COUNTS, partition_by="part")
+
+    def land(name, number):
+        landed(name).append(counts(spark, (1, number), *[(None, 9)][number:]).coalesce(1), Batch("feed", number))
+
+    def attempt(name):
+        land(name, 0)
+        land(name, 1)
+        return lambda: compact(spark, landed(name).path)
+
+    for name in crash_at_every_rename(monkeypatch, attempt):
+        untouched = data_files(tmp_path / str(name) / "part=__HIVE_DEFAULT_PARTITION__")
+        assert [each.files_after for each in compact(spark, landed(name).path)] == [1, 1]
+        land(name, 1)
+        assert tuples(spark.read.parquet(landed(name).path), "part", "amount") == [(None, 9), (1, 0), (1, 1)]
+        assert untouched < data_files(tmp_path / str(name))
+    assert name >= 5
+
+
+@pytest.mark.parametrize("target_bytes", [128 << 20, 40_000])
+def test_a_compacted_log_holds_what_was_landed(spark, fleet, target_bytes):
+    dates = compact_landed_logs(spark, fleet, target_bytes).toArrow()
+    landed = f"""SELECT event_date, count(*) AS messages, min(timestamp) AS first_time, max(timestamp) AS last_time
+                 FROM ({sql.statement("ingest_web_logs")}) GROUP BY event_date"""
+    assert_same(dates.select(range(4)), duck_table(fleet, landed))
+    for before, size, after in tuples(dates, "files_before", "bytes_before", "files_after"):
+        assert 1 <= after <= min(before, -(-2 * size // target_bytes))
 
 
 def test_redoing_a_day_replaces_that_day_even_by_nothing(spark, tmp_path):
     store, intel = DetectionStore(spark, str(tmp_path)), InlineIntel()
     store.backfill(frame(spark, "web_logs", [request(0), request(86_400), request(None)]), intel)
+    store = DetectionStore(spark, str(tmp_path))
     store.backfill(frame(spark, "web_logs", [page_view(0), request(-86_400)]), intel, day=START.date())
-    assert tuples(store.read(), "record_id", "event_date") == [(2, date(2025, 1, 28)), (3, None)]
+    assert tuples(spark.read.parquet(str(tmp_path)), "record_id", "event_date") == [(2, date(2025, 1, 28)), (3, None)]
 
 
 def test_a_late_load_corrects_its_minute_once(spark, tmp_path):
@@ -94,6 +175,7 @@ def test_a_late_load_corrects_its_minute_once(spark, tmp_path):
     assert tuples(ChainStore(spark, str(tmp_path)).read()) == [
         (at(60), None, "CN-NoShell", 55, 4, 0, 0, 0, "96.9.125.147,c", 1, 2)
     ]
+    assert tuples(spark.read.parquet(str(tmp_path)), "risk_score", "exploit_count") == [(55, 4)]
 
 
 def test_an_older_update_revives_no_removed_indicator(spark, tmp_path):
@@ -107,11 +189,23 @@ def test_an_older_update_revives_no_removed_indicator(spark, tmp_path):
     late = frame(spark, "intel_updates", [update(2, 5, "upsert"), update(3, 5, "upsert", "b"), update(4, 20, "rename")])
     for _ in range(2):
         store.load(2, late)
-    assert tuples(store.read(), "indicator", "label", "update_id") == [("b", "New", 3), ("c", "Old", None)]
+    for lists in (store.read(), spark.read.parquet(str(tmp_path / "indicators"))):
+        assert tuples(lists, "indicator", "label", "update_id") == [("b", "New", 3), ("c", "Old", None)]
     assert tuples(store.quarantine.read(), "update_id", "reason") == [(4, "unknown_change")]
     assert store.lookups()[0] == 3
 
 
 def test_rerun_alerts_replace_the_earlier_ones(spark, odd, tmp_path):
     first = correlated_alerts(spark, odd, str(tmp_path)).toArrow()
-    assert_same(correlated_alerts(spark, odd, str(tmp_path)), first)
+    second = correlated_alerts(spark, odd, str(tmp_path))
+    assert_same(spark.read.json(str(tmp_path), second.schema), first)
+
+
+def test_a_rerun_export_holds_each_record_once_and_unchanged(spark, odd, tmp_path):
+    for _ in range(2):
+        listed = alert_evidence_export(spark, odd, str(tmp_path)).toArrow()
+    exported = spark.read.parquet(str(tmp_path))
+    assert_same(exported.select(listed.column_names), listed)
+    for (name,) in set(tuples(listed, "log_name")):
+        logged = duck_table(odd, f"SELECT * EXCLUDE (arrived_at) FROM {name}")
+        assert set(tuples(exported.filter(F.col("log_name") == name), *logged.column_names)) <= set(tuples(logged))

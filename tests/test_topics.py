@@ -10,7 +10,8 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourc
 from tests.support import LISTED_ACTOR, LISTED_SOURCE, START, frame, payload, request, tuples
 from tripline import schemas
 from tripline.intel import InlineIntel
-from tripline.sources.topics import KafkaTopic, open_topic
+from tripline.sources.folders import Batch
+from tripline.sources.topics import CAUSE, KafkaTopic, open_topic
 from tripline.streaming.detection import instant_detection
 from tripline.streaming.job import Job
 
@@ -43,6 +44,15 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert tuples(KafkaTopic.to_records(messages), "key", "value") == [("1", "é"), ("65536", None)]
 
 
+def test_a_retry_sends_the_same_keys_and_a_real_repeat_has_its_own(spark, monkeypatch):
+    keys, topic = [], open_topic(spark, "kafka://broker.test:9092/alerts")
+    monkeypatch.setattr(topic, "send", lambda messages, _: keys.append(set(tuples(topic.to_records(messages), "key"))))
+    for number in (0, 0, 1):
+        equal_alerts = spark.range(2).selectExpr("'web1' AS hostname", "now() AS alert_generated_at", f"id AS {CAUSE}")
+        topic.publish(equal_alerts, Batch("job", number))
+    assert keys[0] == keys[1] and len(keys[0] | keys[2]) == 4
+
+
 def test_a_job_runs_from_one_kafka_topic_to_another(spark, tmp_path, monkeypatch):
     # Made up: an exploit, a tombstone and bytes that are no text.
     values = [payload(request(source_ip=LISTED_SOURCE)).encode(), None, b"\xff\xfe}"]

@@ -5,16 +5,23 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Sequence
+import typing
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from tripline.cli.jobs import JOBS
 from tripline.cli.loads import LOADS
-from tripline.cli.options import OPTIONS, TOPIC_HELP, Options
+from tripline.cli.options import OPTIONS, TOPIC_HELP, Options, seconds
+from tripline.config import DAY, MINUTE
+from tripline.operators.custom_rules import InvalidRule
 from tripline.plans import ready_made_queries
 from tripline.session import build_session
-from tripline.streaming.job import Job, Mode
+from tripline.streaming.job import POLL_EVERY, Job, Mode
+
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, timedelta: seconds}
+_PARSERS |= {kind: kind for kind in (int, float, str)}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,19 +29,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments, Options())
     if options.command == "queries":
         for name, query in ready_made_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            settable = f" [{', '.join(_parameters(query))}]" if _parameters(query) else ""
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}{settable}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripline").setLevel(logging.INFO)
     options.spark = spark or build_session(f"tripline {options.command}")
-    if options.command in JOBS:
-        _run_job(options)
-    else:
-        options.run(options)
+    try:
+        (_run_job if options.command in JOBS else options.run)(options)
+    except InvalidRule as error:
+        raise SystemExit(str(error)) from error
 
 
 def _run_job(options: Options) -> None:
-    with Job(options.spark, options.checkpoint, Mode(options.mode), options.quarantine) as job:
+    # Every micro-batch of an ingestion leaves files behind, so it takes fewer and larger ones.
+    poll_every = options.poll or (MINUTE if options.command == "ingest" else POLL_EVERY)
+    with Job(options.spark, options.checkpoint, Mode(options.mode), options.quarantine, poll_every) as job:
         options.run(job, options)
         if job.mode is Mode.LIVE:
             interrupted = threading.Event()
@@ -43,8 +53,23 @@ def _run_job(options: Options) -> None:
             job.wait(interrupted.is_set)
 
 
+def _parameters(query: Callable) -> dict[str, Callable[[str], object]]:
+    """The query's parameters that can be given as text, each with the function that reads it."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    types = {each.name: (typing.get_args(each.annotation) or [each.annotation])[0] for each in optional}
+    return {name: _PARSERS[kind] for name, kind in types.items() if kind in _PARSERS}
+
+
 def _run_query(options: Options) -> None:
-    result = ready_made_queries()[options.name](options.spark, options.archive)
+    query, now = ready_made_queries()[options.name], datetime.now(UTC)
+    parameters = _parameters(query)
+    by_wall_clock = {"now": now, "test_from": now - 2 * DAY, "cut": now - DAY, "redo": (now - DAY).date()}
+    arguments = {name: value for name, value in by_wall_clock.items() if name in parameters}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{options.name} has no parameter {name}. It has: {', '.join(parameters) or 'none'}.")
+        arguments[name] = parameters[name](text)
+    result = query(options.spark, options.archive, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -57,12 +82,20 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, *flags) in (JOBS | LOADS).items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, epilog=TOPIC_HELP)
         command.set_defaults(run=run)
-        for flag in flags + (["checkpoint", "mode", "quarantine"] if name in JOBS else []):
-            command.add_argument(f"--{flag}", **OPTIONS[flag])
+        for flag in flags + (["checkpoint", "mode", "quarantine", "poll"] if name in JOBS else []):
+            option = flag.removesuffix("?")
+            command.add_argument(f"--{option}", **OPTIONS[option] | ({} if option == flag else {"required": False}))
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query over an archive.")
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="NAME", help="see the queries command")
     query.add_argument("archive", help=OPTIONS["archive"]["help"])
     query.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query; lengths of time are in seconds, and moments follow the wall clock by default",
+    )
     return parser

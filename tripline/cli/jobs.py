@@ -1,12 +1,23 @@
 """The commands that start streaming jobs. Each function's docstring is its help text."""
 
+from pyspark.sql import DataFrame
+
 from tripline import schemas
 from tripline.cli.options import Options
 from tripline.config import HOUR, MINUTE
-from tripline.logs import Logs, topic_of
-from tripline.operators.custom_rules import RuleBook
+from tripline.operators.reputation import HttpService, ReputationDatabase
+from tripline.operators.stores import IntelStore
 from tripline.streaming import detection, enrichment, ingest, live_tables, preview, throttle, windows
+from tripline.streaming.intake import Screen
 from tripline.streaming.job import Job
+from tripline.streaming.rules import StreamingRule
+
+
+def _events(job: Job, options: Options, option: str = "source", kind: str = schemas.WEB_TOPIC) -> DataFrame:
+    """The events of the topic that an option names. Its rejected messages go to the job's quarantine."""
+    screen = Screen(options.topic(option), schemas.TOPICS[kind], getattr(options, "max_lead", None))
+    screen.quarantine(job, kind)
+    return screen.events()
 
 
 def _instant(job: Job, options: Options) -> None:
@@ -18,7 +29,7 @@ def _instant(job: Job, options: Options) -> None:
 
 def _chains(job: Job, options: Options) -> None:
     """Publish a scored attack chain per host and window, from any of the four logs."""
-    sources, sink, timing = options.log_topics(), options.topic("sink"), options.timing(MINUTE)
+    sources, sink, timing = options.topics(), options.topic("sink"), options.timing(MINUTE)
     detection.windowed_chains(job, sources, sink, options.lookups(), options.rules, options.now, timing)
 
 
@@ -35,12 +46,12 @@ def _alerts(job: Job, options: Options) -> None:
 def _instant_stack(job: Job, options: Options) -> None:
     """Start instant detection, metrics and alerts together."""
     source, outputs = options.topic("source"), options.outputs()
-    detection.instant_stack(job, source, outputs, options.lookups(), options.rules, options.now)
+    detection.instant_stack(job, source, outputs, options.lookups(), options.rules, options.now, options.max_lead)
 
 
 def _windowed_stack(job: Job, options: Options) -> None:
     """Start windowed chains, metrics and alerts together."""
-    sources, outputs, timing = options.log_topics(), options.outputs(), options.timing(MINUTE)
+    sources, outputs, timing = options.topics(), options.outputs(), options.timing(MINUTE)
     detection.windowed_stack(job, sources, outputs, options.lookups(), options.rules, options.now, timing)
 
 
@@ -52,40 +63,57 @@ def _page(job: Job, options: Options) -> None:
 
 
 def _rule(job: Job, options: Options) -> None:
-    """Publish the rows that your own SQL rule selects from the well-formed messages of the log topics."""
-    streams = {
-        topic: job.on_event_time(source.events(schemas.LOG_TOPICS[topic]), options.delay, on="timestamp")
-        for topic, source in options.log_topics().items()
-    }
-    tables = {name: streams[topic_of(name)] for name in Logs._fields if topic_of(name) in streams}
-    findings = RuleBook(job.spark, tables, options.lookups(), options.rules).run(options.sql.read_text("utf-8"))
-    job.start("rule", findings, options.topic("sink").publish)
+    """Publish the rows that your own SQL rule selects from the topics, or without a sink only preview them."""
+    sources, text = options.topics(schemas.TOPICS), options.sql.read_text("utf-8")
+    rule = StreamingRule(
+        text, sources, options.functions, options.lookups(), options.rules, options.delay, options.max_lead
+    )
+    if options.sink:
+        rule.deploy(job, options.topic("sink"))
+    else:
+        rule.preview(job, options.show)
 
 
 def _sessions(job: Job, options: Options) -> None:
     """Publish a summary of each attacking address's session, once it has been quiet for a window."""
-    requests, sink = options.topic("source").events(schemas.WEB_LOG), options.topic("sink").publish
+    requests, sink = _events(job, options), options.topic("sink").publish
     quiet = options.window or windows.SESSION_GAP
     windows.attacker_sessions(job, requests, sink, options.lookups(), options.rules, quiet, options.delay)
 
 
 def _confirm(job: Job, options: Options) -> None:
     """Publish the exploit requests that a webshell drop follows within a window."""
-    streams = options.topic("source").events(schemas.WEB_LOG), options.topic("drops").events(schemas.FILE_EVENT)
+    streams = _events(job, options), _events(job, options, "drops", schemas.FILE_TOPIC)
     sink, within = options.topic("sink").publish, options.window or windows.CONFIRM_WITHIN
     windows.confirmed_exploits(job, *streams, sink, options.lookups(), options.rules, within, options.delay)
 
 
 def _spread(job: Job, options: Options) -> None:
     """Publish hourly how many addresses and hosts the exploit wave involved over the last day."""
-    requests, sink = options.topic("source").events(schemas.WEB_LOG), options.topic("sink").publish
+    requests, sink = _events(job, options), options.topic("sink").publish
     windows.attack_spread(job, requests, sink, options.rules, delay=options.delay)
 
 
 def _dedupe(job: Job, options: Options) -> None:
     """Publish each of a topic's events once, without its redelivered and resent copies."""
-    logged = schemas.TOPICS[options.kind]
-    ingest.deduplicate(job, options.topic("source").events(logged), logged, options.topic("sink").publish)
+    events = _events(job, options, kind=options.kind)
+    ingest.deduplicate(job, events, schemas.TOPICS[options.kind], options.topic("sink").publish)
+
+
+def _reputation(job: Job, options: Options) -> None:
+    """Publish a detection for each exploit request, with what a reputation service knows about its source."""
+    is_endpoint = options.service.startswith(("http:", "https:"))
+    service = HttpService(options.service) if is_endpoint else ReputationDatabase(options.service)
+    requests, sink = _events(job, options), options.topic("sink").publish
+    enrichment.detect_with_reputation(job, requests, sink, options.lookups(), service, rules=options.rules)
+
+
+def _live_intel(job: Job, options: Options) -> None:
+    """Publish a detection for each exploit request, following changes to stored lists without a restart."""
+    store = IntelStore(job.spark, options.store)
+    if not store.lookups()[0]:
+        raise SystemExit(f"{options.store} holds no lists. Fill it with load-intel.")
+    enrichment.detect_with_live_intel(job, _events(job, options), options.topic("sink").publish, store, options.rules)
 
 
 def _score(job: Job, options: Options) -> None:
@@ -120,20 +148,22 @@ _OUTPUTS = detection.Outputs._fields
 _DETECTING = ("intel", "rules", "now")
 _TIMING = ("window", "delay", "max-lead")
 
-# Each command's function and the options that it takes.
+# Each command's function and the options that it takes. A question mark makes an option optional.
 JOBS = {
     "instant": (_instant, "source", "sink", *_DETECTING, "show"),
     "chains": (_chains, *schemas.LOG_TOPICS, "sink", *_DETECTING, *_TIMING),
     "metrics": (_metrics, "source", "sink", *_TIMING),
     "alerts": (_alerts, "source", "sink", "rules", "now"),
-    "instant-stack": (_instant_stack, "source", *_OUTPUTS, *_DETECTING),
+    "instant-stack": (_instant_stack, "source", *_OUTPUTS, *_DETECTING, "max-lead"),
     "windowed-stack": (_windowed_stack, *schemas.LOG_TOPICS, *_OUTPUTS, *_DETECTING, *_TIMING),
     "page": (_page, "source", "sink", "audit", "rules", "now", "window"),
-    "rule": (_rule, "sql", *schemas.LOG_TOPICS, "sink", "intel", "rules", "delay"),
-    "sessions": (_sessions, "source", "sink", "intel", "rules", "window", "delay"),
-    "confirm": (_confirm, "source", "drops", "sink", "intel", "rules", "window", "delay"),
-    "spread": (_spread, "source", "sink", "rules", "delay"),
+    "rule": (_rule, "sql", "functions", *schemas.TOPICS, "sink?", "intel", "rules", "delay", "max-lead", "show"),
+    "sessions": (_sessions, "source", "sink", "intel", "rules", *_TIMING),
+    "confirm": (_confirm, "source", "drops", "sink", "intel", "rules", *_TIMING),
+    "spread": (_spread, "source", "sink", "rules", "delay", "max-lead"),
     "dedupe": (_dedupe, "source", "kind", "sink"),
+    "reputation": (_reputation, "source", "sink", "service", "intel", "rules"),
+    "live-intel": (_live_intel, "source", "sink", "store", "rules"),
     "score": (_score, "source", "sink", "model", "rules"),
     "preview": (_preview, "source", "kind", "show"),
     "ingest": (_ingest, "source", "kind", "table"),

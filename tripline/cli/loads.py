@@ -7,6 +7,7 @@ from tripline.cli.options import Options
 from tripline.learning.requests import RequestModel
 from tripline.operators.stores import ChainStore, DetectionStore, IntelStore
 from tripline.sources.archive import Archive
+from tripline.sources.compaction import compact
 from tripline.streaming import ingest
 
 
@@ -38,7 +39,13 @@ def _train(options: Options) -> None:
 
 def _replay(options: Options) -> None:
     """Send archived logs to the named topics as JSON, to run the streaming jobs over history."""
-    ingest.replay(Archive(options.spark, options.archive).logs(), options.log_topics())
+    ingest.replay(Archive(options.spark, options.archive).logs(), options.topics())
+
+
+def _compact(options: Options) -> None:
+    """Merge the small files that the ingest command leaves in a table."""
+    for partition, before, _, after in compact(options.spark, options.table, options.target_bytes):
+        print(f"{partition}: {before} files, now {after}")
 
 
 # Each command's function and the options that it takes.
@@ -46,6 +53,7 @@ LOADS = {
     "backfill": (_backfill, "archive", "table", "day", "intel", "rules", "now"),
     "load-chains": (_load_chains, "archive", "table", "number", "intel", "rules"),
     "load-intel": (_load_intel, "archive", "table", "number"),
+    "compact": (_compact, "table", "target-bytes"),
     "train": (_train, "archive", "model", "now"),
     "replay": (_replay, "archive", *schemas.LOG_TOPICS),
 }

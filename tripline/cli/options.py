@@ -2,16 +2,17 @@
 
 import argparse
 import json
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tripline import schemas
-from tripline.config import ALLOWED_DELAY, DEFAULT_RULES, RiskWeights, Rules
+from tripline.config import ALLOWED_DELAY, ALLOWED_LEAD, DEFAULT_RULES, RiskWeights, Rules
 from tripline.intel import InlineIntel, Intel, load_intel
-from tripline.logs import Logs, topic_of
 from tripline.operators.stores import IntelStore
+from tripline.sources.compaction import TARGET_BYTES
 from tripline.sources.topics import Topic, open_topic
 from tripline.streaming.detection import Outputs, Timing
 from tripline.streaming.job import Mode
@@ -28,11 +29,12 @@ class Options(argparse.Namespace):
         """The topic that an option names."""
         return open_topic(self.spark, getattr(self, option))
 
-    def log_topics(self) -> dict[str, Topic]:
-        """Those of the four log topics that were named."""
-        topics = {topic_of(name): self.topic(name) for name in Logs._fields if getattr(self, name)}
+    def topics(self, offered: Collection[str] = schemas.LOG_TOPICS) -> dict[str, Topic]:
+        """Those of the ``offered`` topics that were named."""
+        options = {name: name.replace("-", "_") for name in offered}
+        topics = {name: self.topic(option) for name, option in options.items() if getattr(self, option)}
         if not topics:
-            raise SystemExit(f"Name at least one of {', '.join(f'--{topic}' for topic in schemas.LOG_TOPICS)}.")
+            raise SystemExit(f"Name at least one of {', '.join(f'--{name}' for name in offered)}.")
         return topics
 
     def outputs(self) -> Outputs:
@@ -57,7 +59,7 @@ def _rules(path: str) -> Rules:
     return Rules(weights=weights, **{key: tuple(to) if isinstance(to, list) else to for key, to in changes.items()})
 
 
-def _seconds(text: str) -> timedelta:
+def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
@@ -74,7 +76,7 @@ OPTIONS = {
     "drops": _topic("the topic of file events"),
     "audit": _topic("the topic for every alert and whether it paged"),
     **{name: _topic(f"where the {name} go") for name in Outputs._fields},
-    **{name: _topic(f"the topic of {name.replace('-', ' ')}", required=False) for name in schemas.LOG_TOPICS},
+    **{name: _topic(f"the topic of {name.replace('-', ' ')}", required=False) for name in schemas.TOPICS},
     "kind": {"choices": list(schemas.TOPICS), "default": schemas.WEB_TOPIC, "help": "what the source carries"},
     "archive": {"required": True, "help": "folder that holds the input tables"},
     "table": {"required": True, "help": "folder of the table to write"},
@@ -85,8 +87,18 @@ OPTIONS = {
     "intel": {"help": "table of indicator, kind and label, or output of load-intel (default: the built-in lists)"},
     "rules": {"type": _rules, "default": DEFAULT_RULES, "help": "JSON file of rule values and weights to change"},
     "now": {"type": datetime.fromisoformat, "help": "time to act as the present (default: the wall clock)"},
-    "window": {"type": _seconds, "metavar": "SECONDS", "help": "length of a window"},
-    "delay": {"type": _seconds, "metavar": "SECONDS", "default": ALLOWED_DELAY, "help": "wait for out-of-order rows"},
-    "max-lead": {"type": _seconds, "metavar": "SECONDS", "help": "quarantine rows dated this long after they arrive"},
+    "window": {"type": seconds, "metavar": "SECONDS", "help": "length of a window"},
+    "delay": {"type": seconds, "metavar": "SECONDS", "default": ALLOWED_DELAY, "help": "wait for out-of-order rows"},
+    "max-lead": {
+        "type": lambda text: None if text == "off" else seconds(text),
+        "metavar": "SECONDS",
+        "default": ALLOWED_LEAD,
+        "help": "quarantine messages dated this long after they arrive (default: 300; off trusts all clocks)",
+    },
+    "poll": {"type": seconds, "metavar": "SECONDS", "help": "pause between micro-batches (default: 0.2; ingest: 60)"},
+    "functions": {"help": "Python file whose public, annotated functions the rule may call"},
+    "service": {"required": True, "help": "HTTP endpoint, or Parquet table of source_ip and reputation"},
+    "store": {"required": True, "help": "folder that load-intel keeps up to date"},
+    "target-bytes": {"type": int, "default": TARGET_BYTES, "help": "size to aim for in each file"},
     "show": {"type": int, "metavar": "ROWS", "default": 20, "help": "rows to print per micro-batch"},
 }

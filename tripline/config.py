@@ -11,6 +11,8 @@ DAY = timedelta(days=1)
 
 # How long a streaming window waits for out-of-order rows.
 ALLOWED_DELAY = timedelta(seconds=10)
+# How far after its arrival a message may be dated before a deployed job quarantines it.
+ALLOWED_LEAD = timedelta(minutes=5)
 
 
 @dataclass(frozen=True)

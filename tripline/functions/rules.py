@@ -19,11 +19,15 @@ def is_exploit(rules: Rules = DEFAULT_RULES) -> Column:
     return F.expr(exploit_sql("url_path", "request_method", rules))
 
 
+def has_webshell_name(name: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a file's name is a known webshell's, or of its family."""
+    known_family = name.contains(rules.webshell_stem) & name.endswith(rules.webshell_extension)
+    return known_family | name.isin(*rules.webshell_names)
+
+
 def is_webshell_drop(has_listed_hash: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a file event creates a file with a webshell's name or hash."""
-    name = F.col("file_name")
-    known_family = name.contains(rules.webshell_stem) & name.endswith(rules.webshell_extension)
-    return (F.col("action") == "create") & (known_family | name.isin(*rules.webshell_names) | has_listed_hash)
+    return (F.col("action") == "create") & (has_webshell_name(F.col("file_name"), rules) | has_listed_hash)
 
 
 def is_key_theft(rules: Rules = DEFAULT_RULES) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripline.config import BUILT_IN_INDICATORS, UNKNOWN_ACTOR
 from tripline.functions.sql_text import looked_up, matches_any, quoted
 from tripline.operators.joins import lookup
+from tripline.session import materialize_as_table, materialize_measured
 
 KINDS = ("ip", "hash", "domain")
 
@@ -31,8 +32,12 @@ class Intel(ABC):
         """SQL for the label of ``value`` in the list of that ``kind``, else null."""
 
     @abstractmethod
-    def mentions_domain_sql(self, address: str) -> str:
-        """SQL for whether a listed domain occurs anywhere in ``address``."""
+    def domain_index_sql(self) -> str:
+        """SQL for the array of texts that ``mentions_domain_sql`` searches."""
+
+    @abstractmethod
+    def mentions_domain_sql(self, address: str, index: str) -> str:
+        """SQL for whether a listed domain occurs anywhere in ``address``, given the ``index``. Fit for streams."""
 
     @abstractmethod
     def with_label(self, rows: DataFrame, kind: str, value: str, name: str) -> DataFrame:
@@ -62,7 +67,10 @@ class InlineIntel(Intel):
     def label_sql(self, kind: str, value: str) -> str:
         return looked_up(value, self._lists[kind])
 
-    def mentions_domain_sql(self, address: str) -> str:
+    def domain_index_sql(self) -> str:
+        return "NULL"
+
+    def mentions_domain_sql(self, address: str, index: str = "NULL") -> str:
         return f"coalesce({matches_any('contains', address, self._lists['domain'])}, false)"
 
     def with_label(self, rows: DataFrame, kind: str, value: str, name: str) -> DataFrame:
@@ -87,9 +95,22 @@ class JoinedIntel(Intel):
 
     @cached_property
     def _view(self) -> str:
-        name = f"indicators_{uuid.uuid4().hex}"
-        self._indicators.createTempView(name)
-        return name
+        return _as_view(self._indicators)
+
+    @cached_property
+    def _domain_index(self) -> tuple[str, int]:
+        """A view with the sorted domains in one row, without those that start with another, and their number.
+
+        A search for substrings cannot be a join inside a SQL function on a stream, so tasks of such a rule get
+        the domains whole, some 25 MB per million. The other lists, and all built-in jobs, stay with joins.
+        """
+        domains = self._list("domain").select("_sought")
+        starts = F.explode(F.expr("transform(sequence(1, length(_sought)), size -> left(_sought, size - 1))"))
+        longer = domains.select(F.col("_sought").alias("domain"), starts.alias("_sought")).filter("domain != ''")
+        needed = domains.exceptAll(lookup(longer, domains, ["_sought"], "left_semi").select("domain"))
+        index = needed.agg(F.sort_array(F.collect_list("_sought")).alias("domains"))
+        stored, count = materialize_measured(index, F.max(F.size("domains")), materialize_as_table)
+        return _as_view(stored), count
 
     @cached_property
     def _domain_sizes(self) -> tuple[list[int], list[int]]:
@@ -108,11 +129,16 @@ class JoinedIntel(Intel):
         listed = f"listed.kind = {quoted(kind)} AND listed.indicator = {value}"
         return f"(SELECT min(listed.label) FROM {self._view} listed WHERE {listed})"
 
-    def mentions_domain_sql(self, address: str) -> str:
-        return (
-            f"((SELECT count(*) FROM explode({self._pieces_sql(address)}) AS pieces(piece) "
-            f"JOIN {self._view} listed ON listed.indicator = piece WHERE listed.kind = 'domain') > 0)"
-        )
+    def domain_index_sql(self) -> str:
+        return f"(SELECT domains FROM {self._domain_index[0]})"
+
+    def mentions_domain_sql(self, address: str, index: str) -> str:
+        """A binary search for each rest of ``address``: only the last domain not after it can be its start."""
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(max(self._domain_index[1], 1).bit_length())))
+        rest = f"substr({address}, start, {max(self._domain_sizes[1], default=0)})"
+        step = f"(passed, stride) -> IF(get({index}, passed + stride - 1) <= rest, passed + stride, passed)"
+        begins = f"startswith(rest, get({index}, aggregate(array({strides}), 0, {step}) - 1))"
+        return f"coalesce(exists(transform(sequence(1, length({address})), start -> {rest}), rest -> {begins}), false)"
 
     def with_label(self, rows: DataFrame, kind: str, value: str, name: str) -> DataFrame:
         labels = self._list(kind).withColumnRenamed("label", name)
@@ -137,6 +163,12 @@ class JoinedIntel(Intel):
         return lookup(keyed, mentioning, ["_address"], "left").select(*rows.columns, name).fillna({name: False})
 
 
+def _as_view(rows: DataFrame) -> str:
+    name = f"indicators_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    return name
+
+
 def load_intel(indicators: DataFrame) -> Intel:
     """Lookups in a table of ``indicator``, ``kind`` and ``label``, inline if a size check allows.
 

@@ -13,6 +13,7 @@ from tripline.frames import stacked
 from tripline.functions.rules import is_administrative, is_outbound
 from tripline.functions.times import utc_date, window_start
 from tripline.logs import Logs, with_hostname
+from tripline.operators.timeline import running
 from tripline.schemas import BIGINT, DOUBLE, TEXT, fields
 from tripline.session import materialize, materialize_measured
 
@@ -125,10 +126,13 @@ def _score_hours(names: list[str], covariance: np.ndarray, batches: Iterator[pd.
         )
 
 
-def top_anomalies(logs: Logs, per_day: int = 50) -> DataFrame:
-    """Each day's ``per_day`` most unusual host-hours, ranked from 1."""
-    by_score = Window.partitionBy("event_date").orderBy(F.desc("anomaly_score"), "hostname", "hour_start")
+def ranked_anomalies(logs: Logs) -> DataFrame:
+    """Every scored host-hour with its ``anomaly_rank`` in its UTC day: one more than the hours that score higher.
+
+    A day of a large fleet is ranked in slices, never in one task.
+    """
     scores = anomaly_scores(logs)
-    dated = scores.withColumn("event_date", utc_date("hour_start"))
-    ranked = dated.withColumn("anomaly_rank", F.row_number().over(by_score))
-    return ranked.filter(F.col("anomaly_rank") <= per_day).select("event_date", "anomaly_rank", *scores.columns)
+    position = F.rint(F.col("anomaly_score") * -1e6).cast("bigint")
+    dated = scores.withColumns({"event_date": utc_date("hour_start"), "position": position, "higher": F.lit(1)})
+    ranked = running(dated, ["event_date"], "position", {"higher": F.sum}, strict=True)
+    return ranked.select("event_date", (F.coalesce("higher", F.lit(0)) + 1).alias("anomaly_rank"), *scores.columns)

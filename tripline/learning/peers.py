@@ -7,14 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.sql_text import looked_up
+from tripline.frames import stacked
 from tripline.operators.joins import lookup
-from tripline.session import materialize, materialize_measured
+from tripline.session import materialize_as_table, materialize_measured, release
 
-# For clustering, the programs that weigh most get a dimension each, and all others share a few by their hash.
-_OWN_DIMENSIONS = 96
-_SHARED_DIMENSIONS = 32
 _HOSTS_PER_TASK = 10_000
+# A host moves only for a real gain, so rounding cannot keep it going back and forth.
+_MIN_GAIN = 1e-12
 
 
 def profiles(process_events: DataFrame, min_launches: int = 5) -> DataFrame:
@@ -31,46 +30,73 @@ def profiles(process_events: DataFrame, min_launches: int = 5) -> DataFrame:
     return active.withColumn("share", F.col("count") / F.col("launches"))
 
 
-def peer_groups(process_events: DataFrame, groups: int = 5, min_launches: int = 5, seed: int = 0) -> DataFrame:
-    """Each host's ``peer_group`` and its Euclidean ``distance`` from that group's mean profile.
+def peer_groups(
+    process_events: DataFrame,
+    groups: int = 5,
+    min_launches: int = 5,
+    tolerance: float = 0.005,
+    sketch_size: int = 256,
+    seed: int = 0,
+) -> DataFrame:
+    """Each host's ``peer_group`` by k-means over all programs, and its Euclidean ``distance`` from the group's mean.
 
-    Groups come from k-means on vectors of fixed length. Distances are exact, program by program: the square is
-    the mean's squared length, corrected for the programs that the host does run.
+    The rounds are joins on the table of hosts and programs, so no task holds a vector of all programs. They go on
+    until at most a ``tolerance`` of the hosts is nearer to another mean. To need few of them, they start from a
+    clustering of sketches: signed hashes of all programs into ``sketch_size`` sums, which nearly keep distances.
+    """
+    shares = materialize_as_table(profiles(process_events, min_launches))
+    assigned = spent = materialize_as_table(_first_assignment(shares, groups, sketch_size, seed))
+    moves = F.col("nearest.squared") < F.col("squared") - _MIN_GAIN
+    share_moving = F.avg(moves.cast("int"))
+    while True:
+        compared, moving = materialize_measured(_compared(shares, assigned), share_moving, materialize_as_table)
+        release(spent)
+        if (moving or 0) <= tolerance:
+            release(shares)
+            distance = F.sqrt(F.greatest("squared", F.lit(0.0)))
+            return compared.select("hostname", "launches", "peer_group", distance.alias("distance"))
+        chosen = F.when(moves, F.col("nearest.candidate")).otherwise(F.col("peer_group"))
+        assigned, spent = compared.select("hostname", chosen.alias("peer_group")), compared
+
+
+def _compared(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each host's ``squared`` distance from the mean of its group, and the ``nearest`` mean.
+
+    The square is that of the profile's length plus that of the mean's, less twice their product.
     """
-    shares = materialize(profiles(process_events, min_launches))
-    assigned = materialize(_assign(shares, groups, seed))
     members = lookup(shares, assigned, ["hostname"])
-    # Both broadcasts hold one row per group.
+    # Both the sizes and the lengths are one row per group.
     sizes = F.broadcast(assigned.groupBy("peer_group").agg(F.count("*").alias("hosts")))
     sums = members.groupBy("peer_group", "program").agg(F.sum("share").alias("total")).join(sizes, "peer_group")
-    means = materialize(sums.select("peer_group", "program", (F.col("total") / F.col("hosts")).alias("mean")))
-    lengths = F.broadcast(means.groupBy("peer_group").agg(F.sum(F.col("mean") ** 2).alias("squared_length")))
-    corrections = (
-        lookup(members, means, ["peer_group", "program"])
-        .groupBy("hostname", "launches", "peer_group")
-        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("correction"))
+    means = sums.select(F.col("peer_group").alias("candidate"), "program", F.expr("total / hosts AS mean"))
+    lengths = means.groupBy("candidate").agg(F.sum(F.col("mean") ** 2).alias("term"))
+
+    host = ("hostname", "launches", "peer_group")
+    products = lookup(members, means, ["program"]).select(*host, "candidate", F.expr("-2 * share * mean AS term"))
+    own = members.groupBy(*host).agg(F.sum(F.col("share") ** 2).alias("own"))
+    squares = own.select("*", F.inline(lengths.agg(F.collect_list(F.struct("candidate", "term"))).scalar()))
+    terms = stacked([products, squares.select(*host, "candidate", F.expr("own + term AS term"))])
+    distances = terms.groupBy(*host, "candidate").agg(F.sum("term").alias("squared"))
+    return distances.groupBy(*host).agg(
+        F.max(F.when(F.col("candidate") == F.col("peer_group"), F.col("squared"))).alias("squared"),
+        F.min(F.struct("squared", "candidate")).alias("nearest"),
     )
-    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))).alias("distance")
-    return corrections.join(lengths, "peer_group").select("hostname", "launches", "peer_group", distance)
 
 
-def _vectors(shares: DataFrame) -> DataFrame:
-    weights = shares.groupBy("program").agg(F.round(F.sum(F.col("share") ** 2), 9).alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "program").take(_OWN_DIMENSIONS)
-    own = looked_up("program", {row.program: str(_SHARED_DIMENSIONS + rank) for rank, row in enumerate(heaviest)})
-    dimension = F.expr(f"nvl(CAST({own} AS INT), pmod(hash(program), {_SHARED_DIMENSIONS}))").alias("dimension")
-    dense = F.expr(f"transform(sequence(0, {_SHARED_DIMENSIONS + len(heaviest) - 1}), at -> nvl(profile[at], 0))")
+def _sketches(shares: DataFrame, size: int) -> DataFrame:
+    signed = F.expr("IF(xxhash64(program) < 0, -count, count)")
+    dense = F.expr(f"transform(sequence(0, {size - 1}), at -> nvl(sketch[at], 0))")
     return (
-        shares.groupBy("hostname", dimension)
-        .agg((F.sum("count") / F.max("launches")).alias("share"))
+        shares.groupBy("hostname", F.pmod(F.hash("program"), F.lit(size)).alias("dimension"))
+        .agg((F.sum(signed) / F.max("launches")).alias("share"))
         .groupBy("hostname")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("sketch"))
         .select("hostname", array_to_vector(dense).alias("features"))
     )
 
 
-def _assign(shares: DataFrame, groups: int, seed: int) -> DataFrame:
-    vectors, hosts = materialize_measured(_vectors(shares), F.count("*"))
+def _first_assignment(shares: DataFrame, groups: int, sketch_size: int, seed: int) -> DataFrame:
+    vectors, hosts = materialize_measured(_sketches(shares, sketch_size), F.count("*"))
     if min(hosts, groups) < 2:
         return vectors.select("hostname", F.lit(0).alias("peer_group"))
     # Ordered by content, so that neither host names nor the order of rows affect the seeded start.

@@ -1,5 +1,6 @@
 """What the models that learn from analyst reviews have in common."""
 
+import logging
 import math
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tripline.functions.times import instant
 from tripline.session import materialize_measured
 
+_LOG = logging.getLogger(__name__)
 _EXAMPLES_PER_TASK = 50_000
 
 
@@ -36,6 +38,8 @@ def train_classifier(
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"), blank)
     weighted = examples.select("label", "features").unionByName(prior).groupBy("label", "features").count()
     stored, count = materialize_measured(weighted.withColumn("order", F.xxhash64("label", "features")), F.count("*"))
+    if count == 2:
+        _LOG.warning("No reviews to learn from, so the model at %s gives everything the same score", path)
     arranged = stored.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "order").sortWithinPartitions("order")
     learner.fit(arranged, {learner.weightCol: "count"}).save(path)
     return LogisticRegressionModel.load(path)

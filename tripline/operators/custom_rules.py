@@ -1,7 +1,11 @@
 """Analysts' own detections, written in SQL, over tables or streams."""
 
+import inspect
+import runpy
 import threading
+import typing
 from collections.abc import Callable, Mapping
+from types import NoneType, UnionType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +21,12 @@ from tripline.intel import InlineIntel, Intel
 
 # Function names are shared by the session, so a book's definitions must stand until its rule is resolved.
 _DEFINING = threading.Lock()
+_FUNCTIONS_MODULE = "analyst_functions"
+_SQL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean", bytes: "binary"}
 
 
 class InvalidRule(ValueError):
-    """A rule is not a query, or names a table, column or function that does not exist."""
+    """A rule is not a query or names something that does not exist, or its file of functions is unusable."""
 
 
 class RuleBook:
@@ -54,6 +60,26 @@ class RuleBook:
             raise InvalidRule(f"{name} is a built-in function and cannot be replaced.")
         self._spark.udf.register(name, F.udf(function, returns, useArrow=True))
 
+    def add_functions_from(self, path: str) -> None:
+        """Run the Python file at ``path`` and add every public function that it defines.
+
+        Each must be annotated to return ``str``, ``int``, ``float``, ``bool``, ``bytes`` or a list of one of them,
+        perhaps ``| None``. The functions travel with the tasks, so executors need no copy of the file.
+        """
+        try:
+            defined = runpy.run_path(str(path), run_name=_FUNCTIONS_MODULE)
+            functions = {
+                name: (value, typing.get_type_hints(value).get("return"))
+                for name, value in defined.items()
+                if inspect.isfunction(value) and value.__module__ == _FUNCTIONS_MODULE and not name.startswith("_")
+            }
+        except Exception as error:
+            raise InvalidRule(f"{path} cannot be loaded: {error!r}") from error
+        if not functions:
+            raise InvalidRule(f"{path} defines no public function.")
+        for name, (function, returned) in functions.items():
+            self.add_function(name, function, _sql_type(name, returned))
+
     def run(self, rule: str) -> DataFrame:
         """The rows that ``rule`` selects. It is checked at once, before anything is read or written."""
         tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._tables)
@@ -73,15 +99,25 @@ class RuleBook:
                 self._spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
 
 
+def _sql_type(name: str, annotation: object) -> str:
+    origin, inner = typing.get_origin(annotation), set(typing.get_args(annotation)) - {NoneType}
+    if len(inner) == 1 and origin in (list, typing.Union, UnionType):
+        element = _sql_type(name, inner.pop())
+        return f"array<{element}>" if origin is list else element
+    if annotation not in _SQL_TYPES:
+        raise InvalidRule(f"{name} needs a return annotation of str, int, float, bool, bytes or a list of them.")
+    return _SQL_TYPES[annotation]
+
+
 def _built_in_functions(intel: Intel, rules: Rules) -> dict[str, str]:
     """Each function's SQL signature and body, by name."""
     flags = ("known_actor", *SIGNALS)
     event = "file_path STRING, file_hash STRING, command STRING, url STRING"
     # Lookups in long lists are subqueries, which array functions accept only by way of a parameter.
-    lookups = f"{intel.label_sql('hash', 'lower(file_hash)')}, {intel.mentions_domain_sql('url')}"
+    lookups = f"{intel.label_sql('hash', 'lower(file_hash)')}, {intel.domain_index_sql()}"
     context = iocs.context_sql(
         iocs.webshell_evidence_sql("file_path", "file_hash", "shell", rules),
-        iocs.c2_evidence_sql("url", "names_tunnel"),
+        iocs.c2_evidence_sql("url", intel.mentions_domain_sql("url", "domains")),
         iocs.key_theft_evidence_sql("file_path", "command", rules),
     )
     definitions = {
@@ -96,6 +132,6 @@ def _built_in_functions(intel: Intel, rules: Rules) -> dict[str, str]:
         ),
         "decode_base64_command": ("command STRING", displayed_sql(hidden_text_sql("command", rules), rules)),
         "extract_ioc_context": (event, f"ioc_context_from_lookups(file_path, file_hash, command, url, {lookups})"),
-        "ioc_context_from_lookups": (f"{event}, shell STRING, names_tunnel BOOLEAN", context),
+        "ioc_context_from_lookups": (f"{event}, shell STRING, domains ARRAY<STRING>", context),
     }
     return {name: f"({parameters}) RETURN {body}" for name, (parameters, body) in definitions.items()}

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tripline.frames import stacked
 from tripline.operators.joins import lookup
-from tripline.session import materialize_as_table, materialize_measured
+from tripline.session import materialize_as_table, materialize_measured, release
 
 _STEPS_PER_PLAN = 5
 
 
-def _step(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    return materialize_measured(rows, measure, materialize_as_table)
+def _step(rows: DataFrame, measure: Column, *spent: DataFrame) -> tuple[DataFrame, Any]:
+    """Store and measure ``rows``, and then free the ``spent`` steps that led to them."""
+    stored = materialize_measured(rows, measure, materialize_as_table)
+    release(*spent)
+    return stored
 
 
 def roots(forest: DataFrame, *details: str) -> DataFrame:
@@ -98,7 +101,8 @@ def components(edges: DataFrame) -> DataFrame:
         joined = lookup(lifted, lifted.groupBy("high").agg(F.min("low").alias("least")), ["high"])
         rehung = low != F.col("least")
         regrouped = joined.groupBy(F.when(rehung, low).otherwise(high).alias("high"), F.col("least").alias("low"))
-        current, changes = _step(regrouped.agg(F.max(rehung | F.col("moved")).alias("moved")), F.count_if("moved"))
+        stars = regrouped.agg(F.max(rehung | F.col("moved")).alias("moved"))
+        current, changes = _step(stars, F.count_if("moved"), current, lifted)
     return current.select(F.explode(F.array("high", "low")).alias("node"), low.alias("component")).distinct()
 
 
@@ -126,6 +130,7 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         .agg(F.sum("share").alias("share"))
     )
     held = links.sparkSession.range(1).select(F.array(extra).alias("giver"), F.lit(each).alias("held"))
+    stored = held
     for step in range(1, steps + 1):
         flows = lookup(weighted, held, ["giver"]).selectExpr(
             f"stack(2, target, held * share, NULL, -held * share * {each}D) AS (node, flow)"
@@ -136,7 +141,8 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
             .selectExpr("array(node) AS giver", f"received + IF(node IS NULL, {each}D, 0) AS held")
         )
         if step % _STEPS_PER_PLAN == 0 or step == steps:
-            held = materialize_as_table(held)
+            held = stored = _step(held, F.count("*"), stored)[0]
+    release(links, weighted)
     totals = held.selectExpr("giver[0] AS node", "held")
     score = F.coalesce("held", F.lit(0.0)) + totals.filter("node IS NULL").select("held").scalar()
     return nodes.join(totals, "node", "left").select("node", "in_links", "out_links", score.alias("score"))
@@ -167,7 +173,7 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
                 F.when(known.isNull() | (offer < known), step).alias("step"),
             )
         )
-        reached, improved = _step(merged, F.count("step"))
+        reached, improved = _step(merged, F.count("step"), reached)
     return reached.drop("step")
 
 

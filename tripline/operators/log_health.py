@@ -13,6 +13,7 @@ from tripline.frames import stacked
 from tripline.functions.aggregates import quantiles
 from tripline.functions.times import elapsed, shifted, utc_date, window_number
 from tripline.logs import Logs, topic_of
+from tripline.session import materialize_as_table
 from tripline.sources import json_codec
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -59,13 +60,13 @@ def silent_gaps(logs: Logs, longest_pause: timedelta = 12 * HOUR) -> DataFrame:
 
     No such gap fits inside a cell of that length, so only each cell's first and last arrival are sorted.
     """
-    cells = (
+    cells = materialize_as_table(
         logs.together("hostname", "arrived_at")
         .groupBy("log_name", "hostname", window_number("arrived_at", longest_pause).alias("cell"))
         .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("silent_from"))
     )
     # One row for each of the four logs.
-    log_ends = F.broadcast(logs.together("arrived_at").groupBy("log_name").agg(F.max("arrived_at").alias("log_end")))
+    log_ends = F.broadcast(cells.groupBy("log_name").agg(F.max("silent_from").alias("log_end")))
     in_order = Window.partitionBy("log_name", "hostname").orderBy("cell")
     pauses = cells.filter(F.col("hostname").isNotNull()).withColumn("resumed_at", F.lead("first").over(in_order))
     until = F.coalesce("resumed_at", "log_end")

@@ -3,45 +3,89 @@
 The rules compare text exactly, so one sloppy log shipper or one deliberate ``machinekey`` blinds them.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, Rules
 from tripline.frames import stacked
+from tripline.functions.rules import exploit_sql, has_webshell_name
+from tripline.functions.sql_text import matches_any
 from tripline.intel import Intel
-from tripline.logs import Logs
-from tripline.operators.hits import flag_c2, flag_exploits, flag_key_theft, flag_webshells
+from tripline.logs import Logs, with_hostname
+
+# For each compared field of one way to meet a rule: whether it passes as logged, and whether it does once tidied.
+_Way = dict[str, tuple[Column, Column]]
 
 
 def near_misses(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows that are hits only once trimmed and lower-cased, with the ``untidy_fields`` that this changed."""
-
-    def missed(signal: str, log: DataFrame, flag: Callable, indicator: str, compared: list[str]) -> DataFrame:
-        tidy = {name: F.lower(F.trim(name)) for name in compared}
-        untidy = F.array_compact(F.array(*(F.when(F.col(name) != tidy[name], name) for name in compared)))
-        passed = flag(log, rules=rules).filter("is_hit IS NOT TRUE").drop("is_hit", "is_tunnel")
-        tidied = passed.withColumns({"indicator": F.col(indicator), "untidy_fields": untidy, **tidy})
-        return (
-            flag(tidied, rules=_in_lower_case(rules))
-            .filter("is_hit")
-            .select(F.lit(signal).alias("signal"), "record_id", "timestamp", "hostname", "indicator", "untidy_fields")
-        )
-
-    webshells, c2 = partial(flag_webshells, intel=intel), partial(flag_c2, intel=intel)
+    """Rows that are hits only once trimmed and lower-cased.
+
+    ``untidy_fields`` names, in alphabetical order, what defeated the rule: the fields that fail as logged, in a
+    way of meeting the rule that the tidied row takes.
+    """
+    lowered = _in_lower_case(rules)
+
+    def compared(field: str, test: Callable[[str, Rules], Column]) -> _Way:
+        return {field: (test(field, rules), test(_tidied(field), lowered))}
+
+    def equals(field: str, value: str) -> _Way:
+        return compared(field, lambda text, _: F.expr(text) == value)
+
+    posted = compared("request_method", lambda method, own: F.expr(exploit_sql("url_path", method, own)))
+
+    files = intel.with_label(logs.file_events, "hash", "file_hash", "shell")
+    files = intel.with_label(files, "hash", _tidied("file_hash"), "tidied_shell")
+    created = equals("action", "create")
+    named = compared("file_name", lambda name, own: has_webshell_name(F.expr(name), own))
+    hashed = {"file_hash": (F.col("shell").isNotNull(), F.col("tidied_shell").isNotNull())}
+
+    names_key = compared("command_line", lambda command, own: F.expr(matches_any("contains", command, own.key_names)))
+    scripted = compared("process_name", lambda name, own: F.expr(name) == own.key_tool_process)
+    scripted |= compared("command_line", lambda command, own: F.expr(command).like(own.key_tool_like))
+
+    connections = intel.with_tunnel_flag(logs.network_connections, "remote_address", "tunnel")
+    connections = intel.with_tunnel_flag(connections, _tidied("remote_address"), "tidied_tunnel")
+    tunnelled = {"remote_address": (F.col("tunnel"), F.col("tidied_tunnel"))}
+    port, large = F.col("remote_port").isin(*rules.c2_ports), F.col("bytes_sent") > rules.large_upload_bytes
+    uploaded = equals("protocol", "tcp") | equals("direction", "outbound") | {"bytes_sent": (large, large)}
+
     return stacked(
         [
-            missed("exploit", logs.web_logs, flag_exploits, "source_ip", ["request_method"]),
-            missed("webshell", logs.file_events, webshells, "file_name", ["action", "file_name", "file_hash"]),
-            missed("key_theft", logs.process_events, flag_key_theft, "command_line", ["process_name", "command_line"]),
-            missed("c2", logs.network_connections, c2, "remote_address", ["remote_address", "protocol", "direction"]),
+            _missed("exploit", with_hostname(logs.web_logs), "source_ip", posted),
+            _missed("webshell", files, "file_name", created | named, created | hashed),
+            _missed("key_theft", logs.process_events, "command_line", names_key, scripted),
+            _missed("c2", connections, "remote_address", tunnelled, {"remote_port": (port, port)}, uploaded),
         ]
     )
 
 
+def _missed(signal: str, log: DataFrame, indicator: str, *ways: _Way) -> DataFrame:
+    def taken(way: _Way, tidied: bool) -> Column:
+        return reduce(operator.and_, (tests[tidied] for tests in way.values())).eqNullSafe(True)
+
+    as_logged, once_tidied = (reduce(operator.or_, (taken(way, tidied) for way in ways)) for tidied in (False, True))
+    blamed = (
+        F.when(taken(way, True) & ~exact.eqNullSafe(True), field) for way in ways for field, (exact, _) in way.items()
+    )
+    return log.filter(once_tidied & ~as_logged).select(
+        F.lit(signal).alias("signal"),
+        "record_id",
+        "timestamp",
+        "hostname",
+        F.col(indicator).alias("indicator"),
+        F.sort_array(F.array_distinct(F.array_compact(F.array(*blamed)))).alias("untidy_fields"),
+    )
+
+
+def _tidied(field: str) -> str:
+    return f"lower(trim({field}))"
+
+
 def _in_lower_case(rules: Rules) -> Rules:
     return replace(
         rules,

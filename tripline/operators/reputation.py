@@ -1,26 +1,33 @@
-"""Asking an outside service about source addresses, from the executors, within a time budget."""
+"""Asking an outside service about source addresses, from the executors, without hanging on its failures."""
 
 import json
+import math
+import threading
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from http.client import HTTPException
 from itertools import batched
+from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.config import DEFAULT_RULES, Rules
+from tripline.functions.rules import is_exploit
+from tripline.functions.times import utc_date
 from tripline.operators.joins import lookup
 from tripline.schemas import TEXT, fields
 
 ANSWER = fields(source_ip=TEXT, reputation=TEXT, lookup_status=TEXT)
 
 # Takes some addresses and returns a verdict for those that it knows. It is sent to the executors.
-ReputationService = Callable[[Sequence[str]], Mapping[str, str]]
+ReputationService = Callable[[Sequence[str]], Mapping[str, object]]
 
 
 @dataclass(frozen=True)
@@ -30,7 +37,12 @@ class HttpService:
     url: str
     timeout_seconds: float = 5
 
-    def __call__(self, addresses: Sequence[str]) -> Mapping[str, str]:
+    def __post_init__(self):
+        url = urlsplit(self.url)
+        if url.scheme not in ("http", "https") or not url.hostname:
+            raise ValueError(f"{self.url} is no HTTP address.")
+
+    def __call__(self, addresses: Sequence[str]) -> Mapping[str, object]:
         body = json.dumps({"addresses": list(addresses)}).encode()
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
@@ -38,36 +50,76 @@ class HttpService:
 
 
 @dataclass(frozen=True)
-class IndicatorDatabase:
-    """A Parquet indicator list that somebody else maintains, queried afresh on every call."""
+class ReputationDatabase:
+    """A Parquet table of ``source_ip`` and ``reputation`` that another job maintains, queried afresh on every call.
+
+    PyArrow must be able to open ``path``. That is tried at once, so that a wrong path never looks like an outage.
+    """
 
     path: str
 
-    def __call__(self, addresses: Sequence[str]) -> Mapping[str, str]:
-        found = pq.read_table(self.path, filters=[("kind", "=", "ip"), ("indicator", "in", list(addresses))])
-        return dict(zip(found["indicator"].to_pylist(), found["label"].to_pylist()))
+    def __post_init__(self):
+        self([""])
+
+    def __call__(self, addresses: Sequence[str]) -> Mapping[str, object]:
+        wanted = [("source_ip", "in", list(addresses))]
+        found = pq.read_table(self.path, columns=["source_ip", "reputation"], filters=wanted)
+        return dict(zip(*found.to_pydict().values()))
 
 
 @dataclass(frozen=True)
 class LookupPolicy:
-    """How hard a service may be used: at most ``tasks * calls_per_task`` calls are in flight."""
+    """How hard a service may be used: at most ``tasks * calls_per_task`` calls are awaited at a time.
+
+    A call fails if it takes over ``timeout_seconds``. After ``max_failures`` failures in a row a task takes the
+    service to be down, and lets it rest for ``rest_seconds``. A service that keeps answering is never given up on.
+    """
 
     tasks: int = 8
     calls_per_task: int = 4
     addresses_per_call: int = 500
     attempts: int = 3
     backoff_seconds: float = 0.1
-    budget_seconds: float = 30
+    timeout_seconds: float = 10
+    max_failures: int = 8
+    rest_seconds: float = 30
     remember_seconds: float = 3600
 
 
+def track_records(
+    web_logs: DataFrame, indicators: DataFrame, rules: Rules = DEFAULT_RULES, min_requests: int = 10, min_days: int = 3
+) -> DataFrame:
+    """A ``reputation`` for each ``source_ip`` whose past says something, as a ``ReputationDatabase`` holds them.
+
+    The first that applies counts: ``known_attacker`` (listed), ``attacker_network`` (in the same /24 as a listed
+    address), ``scanner`` (``min_requests`` or more, mostly refused), or ``regular_client`` (seen over a span of
+    ``min_days`` or more, mostly without meeting the exploit rule).
+    """
+    listed = indicators.filter(F.col("kind") == "ip").select(F.col("indicator").alias("source_ip")).distinct()
+    networks = listed.select(_network().alias("network"), F.lit(True).alias("is_near")).distinct()
+    day, requests = utc_date("timestamp"), F.count("*")
+    history = web_logs.dropna(subset="source_ip").groupBy("source_ip")
+    history = history.agg(
+        F.when((requests >= min_requests) & (2 * F.count_if(F.col("response_code") >= 400) > requests), "scanner")
+        .when(
+            (F.datediff(F.max(day), F.min(day)) + 1 >= min_days) & (2 * F.count_if(is_exploit(rules)) < requests),
+            "regular_client",
+        )
+        .alias("conduct")
+    )
+    sources = history.join(listed.withColumn("is_listed", F.lit(True)), "source_ip", "full")
+    verdict = F.when(F.col("is_listed"), "known_attacker").when(F.col("is_near"), "attacker_network")
+    placed = lookup(sources.withColumn("network", _network()), networks, ["network"], "left")
+    return placed.select("source_ip", verdict.otherwise(F.col("conduct")).alias("reputation")).dropna()
+
+
 def ask_about(rows: DataFrame, service: ReputationService, policy: LookupPolicy = LookupPolicy()) -> DataFrame:
-    """One answer for each distinct ``source_ip`` in ``rows``.
+    """One answer for each distinct ``source_ip`` in ``rows``. A verdict that is no text is kept as its JSON.
 
-    Its status is ``listed``, ``unlisted``, or ``unavailable`` if the service kept failing or time ran out.
+    The status is ``listed``, ``unlisted``, or ``unavailable`` if the service kept failing or answering nonsense.
     """
     addresses = rows.select("source_ip").dropna().distinct().repartition(policy.tasks, "source_ip")
-    return addresses.mapInPandas(partial(_ask_all, service, policy), ANSWER)
+    return addresses.sortWithinPartitions("source_ip").mapInArrow(partial(_ask_all, service, policy), ANSWER)
 
 
 def with_reputation(rows: DataFrame, answers: DataFrame) -> DataFrame:
@@ -76,36 +128,73 @@ def with_reputation(rows: DataFrame, answers: DataFrame) -> DataFrame:
     return lookup(rows, answers, ["source_ip"], "left").select(*rows.columns, "reputation", status)
 
 
+def _network() -> Column:
+    return F.nullif(F.regexp_extract("source_ip", r"^(\d+\.\d+\.\d+)\.\d+\z", 1), F.lit(""))
+
+
 def _ask_all(
-    service: ReputationService, policy: LookupPolicy, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    deadline = time.monotonic() + policy.budget_seconds
-    pool = ThreadPoolExecutor(policy.calls_per_task)
-    try:
-        for frame in batches:
-            chunks = batched(frame["source_ip"], policy.addresses_per_call)
-            calls = {pool.submit(_ask, service, policy, chunk, deadline): chunk for chunk in chunks}
-            finished, _ = wait(calls, max(0.0, deadline - time.monotonic()))
-            for call, chunk in calls.items():
-                answers = pd.DataFrame({"source_ip": chunk, "reputation": None, "lookup_status": "unavailable"})
-                if call in finished and call.result() is not None:
-                    answers["reputation"] = [call.result().get(address) for address in chunk]
-                    answers["lookup_status"] = answers["reputation"].isna().map({True: "unlisted", False: "listed"})
-                yield answers
-    finally:
-        pool.shutdown(wait=False, cancel_futures=True)
-
-
-def _ask(
-    service: ReputationService, policy: LookupPolicy, addresses: Sequence[str], deadline: float
-) -> Mapping[str, str] | None:
-    """The service's answer, or ``None`` if it stays unreachable or keeps answering nonsense."""
-    for attempt in range(policy.attempts):
-        time.sleep(policy.backoff_seconds * (2**attempt - 1))
-        if time.monotonic() >= deadline:
-            break
-        try:
-            return service(addresses)
-        except (OSError, ValueError):
-            continue
-    return None
+    service: ReputationService, policy: LookupPolicy, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    client = _Client(service, policy)
+    with ThreadPoolExecutor(policy.calls_per_task) as pool:
+        for batch in batches:
+            yield from pool.map(client.answers, batched(batch["source_ip"].to_pylist(), policy.addresses_per_call))
+
+
+class _Client:
+    """One task's use of a service."""
+
+    def __init__(self, service: ReputationService, policy: LookupPolicy):
+        self._service = service
+        self._policy = policy
+        self._failures = 0
+        self._resting_until = -math.inf
+
+    def answers(self, addresses: Sequence[str]) -> pa.RecordBatch:
+        verdicts = self._ask(addresses)
+        if verdicts is None:
+            verdicts, statuses = [None] * len(addresses), ["unavailable"] * len(addresses)
+        else:
+            statuses = ["unlisted" if verdict is None else "listed" for verdict in verdicts]
+        columns = [pa.array(texts, pa.string()) for texts in (addresses, verdicts, statuses)]
+        return pa.record_batch(columns, ANSWER.names)
+
+    def _ask(self, addresses: Sequence[str]) -> list[str | None] | None:
+        for attempt in range(self._policy.attempts):
+            if time.monotonic() < self._resting_until:
+                break
+            time.sleep(self._policy.backoff_seconds * (2**attempt - 1))
+            try:
+                verdicts = _verdicts(self._call(addresses), addresses)
+            except (OSError, ValueError, HTTPException):
+                self._failures += 1
+                if self._failures >= self._policy.max_failures:
+                    self._resting_until = time.monotonic() + self._policy.rest_seconds
+            else:
+                self._failures = 0
+                return verdicts
+        return None
+
+    def _call(self, addresses: Sequence[str]) -> object:
+        """A call in a thread of its own, which is abandoned if it hangs."""
+        outcome = Future()
+
+        def call() -> None:
+            try:
+                outcome.set_result(self._service(addresses))
+            except Exception as error:
+                outcome.set_exception(error)
+
+        threading.Thread(target=call, daemon=True).start()
+        return outcome.result(self._policy.timeout_seconds)
+
+
+def _verdicts(answer: object, addresses: Sequence[str]) -> list[str | None]:
+    if not isinstance(answer, Mapping):
+        raise ValueError("The service did not answer with an object of verdicts.")
+
+    def as_text(verdict: object) -> str:
+        text = verdict if isinstance(verdict, str) else json.dumps(verdict, default=str)
+        return text.encode(errors="replace").decode()
+
+    return [None if verdict is None else as_text(verdict) for verdict in map(answer.get, addresses)]

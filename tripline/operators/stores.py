@@ -14,6 +14,7 @@ from tripline.logs import Logs
 from tripline.operators import chains, intel_feed
 from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, DATE, INT, TEXT, TEXTS, TIME, combined, fields
+from tripline.session import materialize_as_table
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.tables import Table
 
@@ -50,19 +51,20 @@ class DetectionStore:
 class ChainStore:
     """Correlated chains that stay right as new and late log rows are loaded.
 
-    The table holds mergeable parts, so a load reads only its own rows and the stored days that they touch.
+    Each chain keeps its mergeable part, so a load reads only its own rows and the stored days that they touch.
     """
 
-    _SCHEMA = fields(
+    _CHAIN = fields(
         window_time=TIME,
         hostname=TEXT,
+        threat_actor=TEXT,
+        risk_score=INT,
         **dict.fromkeys(SIGNAL_COUNTS, BIGINT),
-        known_actor=TEXT,
-        first_sources=TEXTS,
+        source_ips=TEXT,
         first_load=INT,
         last_load=INT,
-        event_date=DATE,
     )
+    _SCHEMA = combined(_CHAIN, fields(known_actor=TEXT, first_sources=TEXTS, event_date=DATE))
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE):
         self._table = Table(spark, path, self._SCHEMA, partition_by="event_date")
@@ -78,50 +80,58 @@ class ChainStore:
                 "event_date": utc_date(last_instant("window_time")),
             }
         )
-        self._table.merge(
-            parts, lambda rows: chains.merge(rows, "event_date", "window_time", "hostname"), Batch(f"load{number}")
-        )
+
+        def chains_of(rows: DataFrame) -> DataFrame:
+            merged = chains.merge(rows, "event_date", "window_time", "hostname")
+            return chains.scored(merged, self._rules).select("*", chains.source_ips())
+
+        self._table.merge(parts, chains_of, Batch(f"load{number}"))
 
     def read(self) -> DataFrame:
         """The scored chains, with the first and the last load that added to each."""
-        return chains.scored(self._table.read(), self._rules).select(
-            "window_time",
-            "hostname",
-            "threat_actor",
-            "risk_score",
-            *SIGNAL_COUNTS,
-            chains.source_ips(),
-            "first_load",
-            "last_load",
-        )
+        return self._table.read().select(*self._CHAIN.names)
 
 
 class IntelStore:
-    """Indicator lists that a feed of updates changes over time. Unusable updates go to ``quarantine``."""
+    """Indicator lists that a feed of updates changes over time.
+
+    The folder ``indicators`` holds the lists in force. ``entries`` also remembers removals, so that an older update
+    cannot revive an indicator. Unusable updates go to ``quarantine``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, f"{path}/entries", intel_feed.ENTRY)
+        self._entries = Table(spark, f"{path}/entries", intel_feed.ENTRY)
+        in_force = combined(schemas.INDICATOR, fields(update_id=BIGINT, effective_at=TIME))
+        self._table = Table(spark, f"{path}/indicators", in_force)
         self._loaded: tuple[int, Intel] | None = None
         refused = combined(schemas.TABLES["intel_updates"], fields(reason=TEXT))
         self.quarantine = Folder(spark, f"{path}/quarantine", refused)
 
     def seed(self, indicators: DataFrame) -> None:
         """Give the store its starting list; only the first call counts."""
-        self._table.merge(intel_feed.listed_entries(indicators), intel_feed.latest_entries, Batch("seed"))
+        self._merge(intel_feed.listed_entries(indicators), Batch("seed"))
 
     def load(self, number: int, updates: DataFrame) -> None:
         """Merge ``updates`` into the lists, unless load ``number`` was merged before. Order does not matter."""
         batch = Batch(f"load{number}")
         self.quarantine.append(updates.withColumn("reason", intel_feed.update_problem()).dropna(subset="reason"), batch)
-        self._table.merge(intel_feed.update_entries(updates), intel_feed.latest_entries, batch)
+        self._merge(intel_feed.update_entries(updates), batch)
+
+    def _merge(self, entries: DataFrame, batch: Batch) -> None:
+        self._entries.merge(entries, intel_feed.latest_entries, batch)
+        if not self._table.has_applied(batch):
+            self._table.replace(intel_feed.in_force(self._entries.read()), batch=batch)
 
     def read(self) -> DataFrame:
         """The indicators in force, each with the update that set it, if any."""
-        return intel_feed.in_force(self._table.read())
+        return self._table.read()
 
     def lookups(self) -> tuple[int, Intel]:
         """The current version of the lists, 1 after seeding, and lookups in it. Each version is loaded once."""
-        version, entries = self._table.snapshot()
-        if not self._loaded or self._loaded[0] != version:
-            self._loaded = version, load_intel(intel_feed.in_force(entries))
+        loads = self._table.producers()
+        if loads is None and not self._loaded:
+            raise RuntimeError("The lists are being changed. If their last load was interrupted, run it again.")
+        if loads is not None and (not self._loaded or self._loaded[0] != len(loads)):
+            # A copy, because long lists are read again by every lookup and the next load replaces their files.
+            self._loaded = len(loads), load_intel(materialize_as_table(self.read()) if loads else self.read())
         return self._loaded

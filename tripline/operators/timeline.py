@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.frames import stacked
+from tripline.operators.joins import lookup
 from tripline.session import materialize_measured
 
 # An aggregate that can be applied to its own partial results: ``F.sum``, ``F.min`` or ``F.max``.
@@ -122,11 +123,12 @@ def as_of(
 
     ``forward`` takes the earliest fact at or after it instead. The struct holds the fact's ``timestamp`` and its
     other columns, the greatest of which win a tie. It is null without a match; null keys and times match
-    nothing. Probes and facts are sorted together, so no pairs are formed.
+    nothing. Probes are sorted together with the facts that have a probe's keys, so no pairs are formed.
     """
     position = F.unix_micros("timestamp") * (-1 if forward else 1)
     details = [column for column in facts.columns if column not in (*keys, "timestamp")]
-    offered = facts.dropna(subset=[*keys, "timestamp"]).select(
+    wanted = lookup(facts.dropna(subset=[*keys, "timestamp"]), probes.select(*keys).distinct(), keys, "left_semi")
+    offered = wanted.select(
         *keys, position.alias("_position"), F.struct(position.alias("_order"), "timestamp", *details).alias(name)
     )
     asked = probes.withColumns({"_position": F.coalesce(position, F.lit(_BEFORE_ALL_TIME)), "_is_probe": F.lit(True)})

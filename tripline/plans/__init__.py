@@ -22,6 +22,7 @@ _MODULES = (
     "graphs",
     "statistics",
     "streams",
+    "rules",
     "models",
 )
 

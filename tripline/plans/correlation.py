@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripline.config import MINUTE
 from tripline.logs import Logs
-from tripline.operators import actors, alerts, chains
+from tripline.operators import actors, alerts, chains, evidence
 from tripline.operators.stores import ChainStore
 from tripline.plans.workspace import CLOCK, CUT, Workspace, cut_in_two
 from tripline.sources.archive import Archive
@@ -44,6 +44,18 @@ def correlated_alerts(spark: SparkSession, folder: str, output: str | None = Non
     return table.read()
 
 
+def alert_evidence_export(
+    spark: SparkSession, folder: str, output: str | None = None, margin: timedelta = evidence.MARGIN
+) -> DataFrame:
+    """What alerted hosts logged around their alerts. ``output`` gets the records in full, in place of earlier ones."""
+    archive = Archive(spark, folder)
+    logs, intel = archive.logs(), archive.intel()
+    found = evidence.evidence(logs, alerts.critical_alerts(chains.extended_chains(logs, intel)), intel, margin=margin)
+    table = Table(spark, output or Workspace(spark, "evidence").path("export"), found.schema, partition_by="log_name")
+    table.replace(found)
+    return table.read().select(*evidence.SUMMARY)
+
+
 def correlated_actor_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly metrics per known actor, with a peak risk that reflects all attack stages."""
     return actors.actor_metrics(_extended_chains(spark, folder))

@@ -1,16 +1,20 @@
 """From raw topics to typed tables and back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
 from tripline.frames import stacked
 from tripline.logs import Logs
-from tripline.plans.workspace import Workspace
+from tripline.plans.workspace import CUT, Workspace, cut_in_two
 from tripline.schemas import BIGINT, TEXT, TIME, combined, fields
 from tripline.sources.archive import Archive
+from tripline.sources.compaction import TARGET_BYTES, compact
 from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import ingest, preview
+from tripline.streaming.job import Mode
 
 
 def passthrough_preview(spark: SparkSession, folder: str, topic: str = schemas.WEB_TOPIC) -> DataFrame:
@@ -62,6 +66,27 @@ def ingest_mixed_chains(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def compact_landed_logs(
+    spark: SparkSession, folder: str, target_bytes: int = TARGET_BYTES, cut: datetime = CUT
+) -> DataFrame:
+    """Each date of a landed web log that was compacted at ``cut`` and again at the end: its rows and its files."""
+    workspace = Workspace(spark, "compaction")
+    inbox = ArchivedTopic(spark, workspace.path("inbox"), schemas.WEB_TOPIC)
+    for delivery in cut_in_two(Archive(spark, folder).topic(schemas.WEB_TOPIC).read(), cut):
+        inbox.send(delivery)
+        with workspace.job(Mode.CATCH_UP) as job:
+            table = ingest.land_log(job, inbox, schemas.WEB_LOG, workspace.path("web_logs"))
+        report = compact(spark, table.path, target_bytes)
+    counts = fields(files_before=BIGINT, bytes_before=BIGINT, files_after=BIGINT)
+    files = spark.createDataFrame(report, combined(fields(partition=TEXT), counts))
+    dates = table.read().groupBy("event_date")
+    dates = dates.agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
+    same_date = F.substring_index("partition", "=", -1).try_cast("date").eqNullSafe(F.col("event_date"))
+    return dates.join(files, same_date).select(*dates.columns, *counts.names)
+
+
 def replay_logs_as_json(spark: SparkSession, folder: str) -> DataFrame:
     """The archived logs as read back from the four topics that they were sent to."""
     workspace = Workspace(spark, "replay")

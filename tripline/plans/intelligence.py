@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import intel_feed
-from tripline.operators.reputation import HttpService, IndicatorDatabase
+from tripline.operators.reputation import HttpService, ReputationDatabase, track_records
 from tripline.operators.stores import IntelStore
 from tripline.plans.workspace import CUT, Workspace, cut_in_two
 from tripline.sources.archive import Archive
@@ -56,9 +56,12 @@ def stream_intel_refresh(spark: SparkSession, folder: str, cut: datetime = CUT)
 
 
 def external_reputation_lookup(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Streamed detections with the verdict of the service at ``url``, or else of the archive's indicator list."""
+    """Streamed detections with the verdict of the service at ``url``, or else of a database of past conduct."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "reputation")
-    service = HttpService(url) if url else IndicatorDatabase(archive.path("threat_intel"))
+    if not url:
+        records = track_records(archive.table("web_logs"), archive.table("threat_intel"))
+        records.orderBy("source_ip").write.parquet(workspace.path("database"))
+    service = HttpService(url) if url else ReputationDatabase(workspace.path("database"))
     sink = workspace.folder("detections", enrichment.REPUTED_DETECTION)
     with workspace.job() as job:
         enrichment.detect_with_reputation(job, archive.stream("web_logs"), sink.append, archive.intel(), service)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.config import ALLOWED_DELAY, MINUTE
+from tripline.config import ALLOWED_DELAY, ALLOWED_LEAD, MINUTE
 from tripline.frames import stacked
-from tripline.plans.workspace import CLOCK, Workspace
+from tripline.plans.workspace import CLOCK, CUT, Workspace, cut_in_two
 from tripline.sources.archive import Archive
+from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import detection
+from tripline.streaming.job import Mode
 from tripline.streaming.preview import Preview
 
 
@@ -46,6 +48,25 @@ def correlated_detection_job(
     return _windowed_chains(spark, folder, list(schemas.LOG_TOPICS), delay, now)
 
 
+def stream_clock_lead_guard(
+    spark: SparkSession, folder: str, max_lead: timedelta = ALLOWED_LEAD, cut: datetime = CUT, now: datetime = CLOCK
+) -> DataFrame:
+    """The chains of a job that is stopped at ``cut`` and resumed, on topics whose senders' clocks may run ahead.
+
+    Messages dated over ``max_lead`` after their arrival are quarantined. Otherwise they would close every window
+    at the stop, and all that arrives afterwards would be dropped as late.
+    """
+    archive, workspace = Archive(spark, folder), Workspace(spark, "clock-lead-guard")
+    inbox, sink = workspace.folder("inbox", schemas.MESSAGE), workspace.topic(schemas.CHAIN_TOPIC)
+    sources = {name: ArchivedTopic(spark, inbox.path, name) for name in schemas.LOG_TOPICS}
+    intel, timing = archive.intel(), detection.Timing(MINUTE, max_lead=max_lead)
+    for mode, delivery in zip((Mode.CATCH_UP, Mode.DRAIN), cut_in_two(archive.table("unsynced_messages"), cut)):
+        inbox.append(delivery)
+        with workspace.job(mode) as job:
+            detection.windowed_chains(job, sources, sink, intel, now=now, timing=timing)
+    return sink.records(schemas.WINDOWED_CHAIN)
+
+
 def actor_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """What the metrics job publishes: one activity metric per known actor and hour."""
     workspace = Workspace(spark, "actor-metrics")

@@ -49,6 +49,6 @@ def host_peer_groups(spark: SparkSession, folder: str, groups: int = 5) -> DataF
     return peers.peer_groups(Archive(spark, folder).table("process_events"), groups)
 
 
-def host_behaviour_anomalies(spark: SparkSession, folder: str, per_day: int = 50) -> DataFrame:
-    """Each day's host-hours that depart most from normal behaviour, as learned from all four logs."""
-    return behaviour.top_anomalies(Archive(spark, folder).logs(), per_day)
+def host_behaviour_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host-hour, ranked within its day by how far it departs from what all four logs show to be normal."""
+    return behaviour.ranked_anomalies(Archive(spark, folder).logs())

@@ -12,6 +12,7 @@ from tripline.logs import Logs
 from tripline.operators.custom_rules import RuleBook
 from tripline.plans.workspace import CLOCK, CUT, Workspace, cut_in_two
 from tripline.schemas import INT, combined, fields
+from tripline.session import materialize_as_table
 from tripline.sources.archive import Archive
 from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import live_tables, throttle, windows
@@ -59,7 +60,7 @@ def stream_minute_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each signal's hits per host and minute, with the exact set of their indicators."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "minute-windows")
     sink = workspace.folder("windows", windows.SIGNAL_WINDOW)
-    logs = Logs.load(lambda name: archive.stream(name, at_once=True))
+    logs = Logs.load(archive.stream)
     with workspace.job() as job:
         windows.signal_windows(job, logs, sink.append, archive.intel())
     return sink.read()
@@ -97,7 +98,7 @@ def stream_attack_spread(spark: SparkSession, folder: str) -> DataFrame:
     workspace = Workspace(spark, "attack-spread")
     sink = workspace.folder("windows", windows.SPREAD_WINDOW)
     with workspace.job() as job:
-        windows.attack_spread(job, Archive(spark, folder).stream("web_logs", at_once=True), sink.append)
+        windows.attack_spread(job, Archive(spark, folder).stream("web_logs"), sink.append)
     return sink.read()
 
 
@@ -105,7 +106,7 @@ def stream_attacker_sessions(spark: SparkSession, folder: str, quiet: timedelta
     """A summary of each attacking address's sessions across hosts."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "attacker-sessions")
     sink = workspace.folder("sessions", windows.SESSION)
-    web_logs = archive.stream("web_logs", at_once=True)
+    web_logs = archive.stream("web_logs")
     with workspace.job() as job:
         windows.attacker_sessions(job, web_logs, sink.append, archive.intel(), quiet=quiet)
     return sink.read()
@@ -117,7 +118,7 @@ def stream_confirmed_exploits(
     """Exploit requests that a webshell drop on the same host follows within minutes."""
     archive, workspace = Archive(spark, folder), Workspace(spark, "confirmed-exploits")
     sink = workspace.folder("confirmed", windows.CONFIRMED_EXPLOIT)
-    web_logs, file_events = archive.stream("web_logs", at_once=True), archive.stream("file_events", at_once=True)
+    web_logs, file_events = archive.stream("web_logs"), archive.stream("file_events")
     with workspace.job() as job:
         windows.confirmed_exploits(job, web_logs, file_events, sink.append, archive.intel(), within=within)
     return sink.read()
@@ -132,7 +133,7 @@ def stream_open_hour_metrics(spark: SparkSession, folder: str, cut: datetime = C
         inbox.send(delivery)
         with workspace.job(Mode.CATCH_UP) as job:
             hours = live_tables.open_hour_metrics(job, inbox, workspace.path("hours"))
-        return hours.read()
+        return materialize_as_table(hours.read())
 
     at_stop, at_end = map(table_after, cut_in_two(Archive(spark, folder).topic(schemas.CHAIN_TOPIC).read(), cut))
     key = ["window_time", "threat_actor"]
@@ -148,13 +149,16 @@ def stream_host_status(spark: SparkSession, folder: str) -> DataFrame:
     source, workspace = Archive(spark, folder).topic(schemas.CHAIN_TOPIC), Workspace(spark, "host-status")
     with workspace.job() as job:
         statuses = live_tables.host_status(job, source, workspace.path("hosts"))
-    return statuses.read().drop("bucket")
+    return statuses.read()
 
 
 def stream_alert_throttle(spark: SparkSession, folder: str, quiet: timedelta = throttle.QUIET_TIME) -> DataFrame:
     """For every alert, whether it paged responders or which earlier page muted it."""
-    source = Archive(spark, folder).topic(schemas.CHAIN_TOPIC, at_once=True)
     workspace = Workspace(spark, "alert-throttle")
+    # A broker delivers in order of arrival. The files of an archive have no order, so they are given that one.
+    inbox = workspace.folder("inbox", schemas.TABLES["chain_messages"])
+    inbox.append(Archive(spark, folder).table("chain_messages"), order=["arrived_at", "message_id"])
+    source = ArchivedTopic(spark, inbox.path, schemas.CHAIN_TOPIC)
     audit = workspace.folder("audit", throttle.DECISION)
     with workspace.job() as job:
         throttle.alert_throttle(job, source, workspace.topic("pager"), audit.append, now=CLOCK, quiet=quiet)

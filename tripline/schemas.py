@@ -178,6 +178,7 @@ TABLES = {
     "file_events": archived(FILE_EVENT),
     "network_connections": archived(NETWORK_CONNECTION),
     "log_messages": MESSAGE,
+    "unsynced_messages": MESSAGE,
     "chain_messages": fields(message_id=BIGINT, payload=TEXT, arrived_at=TIME),
     "threat_intel": INDICATOR,
     "intel_updates": combined(

@@ -11,8 +11,6 @@ from tripline.sources.files import Files
 from tripline.sources.folders import Folder
 from tripline.sources.topics import ArchivedTopic
 
-_BATCH_BYTES_PER_CORE = 128 << 20
-
 
 class Archive:
     """The typed logs, raw topics, intelligence and analyst labels under ``folder``."""
@@ -37,14 +35,9 @@ class Archive:
     def _source(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name), schemas.TABLES[name])
 
-    def _pace(self, at_once: bool) -> dict[str, str]:
-        """Source options that keep micro-batches to a size that the cluster can cache and cheaply redo."""
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return {} if at_once else {"maxBytesPerTrigger": str(batch_bytes)}
-
-    def stream(self, name: str, at_once: bool = False) -> DataFrame:
-        """One table as a stream. Files have no order, so a job to which order matters takes them ``at_once``."""
-        return self._source(name).stream(**self._pace(at_once))
+    def stream(self, name: str) -> DataFrame:
+        """One table as a stream, in no particular order."""
+        return self._source(name).stream()
 
     def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table, or the given ``rows`` of it, laid out for costly work on each row; see ``Folder.spread``."""
@@ -58,10 +51,10 @@ class Archive:
         """The indicator lists, before any update."""
         return load_intel(self.table("threat_intel"))
 
-    def topic(self, name: str, at_once: bool = False) -> ArchivedTopic:
-        """The undecoded messages of one topic. ``at_once`` is as in ``stream``."""
+    def topic(self, name: str) -> ArchivedTopic:
+        """The undecoded messages of one topic."""
         table = "chain_messages" if name == schemas.CHAIN_TOPIC else "log_messages"
-        return ArchivedTopic(self.spark, self.path(table), name, **self._pace(at_once))
+        return ArchivedTopic(self.spark, self.path(table), name)
 
     def chains(self, shape: StructType = schemas.ANY_CHAIN) -> DataFrame:
         """The messages of the attack-chain topic that are well-formed in the fields of ``shape``."""

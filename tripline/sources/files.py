@@ -27,7 +27,15 @@ class Files:
         return self._system.isFile(self._path(name))
 
     def size(self, name: str = "") -> int:
-        return self._system.getFileStatus(self._path(name)).getLen()
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def sizes(self, name: str = "") -> dict[str, int]:
+        """The bytes of each of a folder's ``children``."""
+        return {child: self.size(f"{name}/{child}") for child in self.children(name)}
+
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        self._system.setTimes(self._path(name), milliseconds, -1)
 
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a folder, without those that Spark hides from readers."""

@@ -1,7 +1,9 @@
 """Append-only folders that take each batch of rows exactly once."""
 
 import logging
+import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,9 +16,17 @@ from tripline.sources.files import Files
 from tripline.sources.json_codec import WRITE_OPTIONS
 
 _LOG = logging.getLogger(__name__)
-# Below this a shuffle costs more than it gains, and above it a file has enough row groups of its own.
-_SPREAD_FILE_BYTES = range(3 << 20, 256 << 20)
-_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# The session setting that limits the bytes of a micro-batch, and its default for each core.
+BATCH_BYTES = "spark.tripline.batchBytes"
+_BATCH_BYTES_PER_CORE = 128 << 20
+# Below this a shuffle costs more than it gains.
+_MIN_SPREAD_BYTES = 3 << 20
+
+
+def file_options(file_format: str) -> dict[str, str]:
+    """The options with which the library reads and writes files."""
+    no_success_file = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    return no_success_file | (WRITE_OPTIONS if file_format == "json" else {})
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class Folder:
         self.partition_by = partition_by
         self.files = Files(spark, self.path)
         self._format = file_format
-        self._options = WRITE_OPTIONS if file_format == "json" else {}
+        self._options = file_options(file_format)
 
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """All rows, or those of the given subfolders."""
@@ -71,8 +81,14 @@ class Folder:
         paths = [f"{self.path}/{part}" for part in parts] if parts else [self.path]
         return reader.load(paths).select(*self.schema.names)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The rows as a stream that follows new files. ``path`` may also be a single file."""
+    def stream(self, paced: bool = True, **options: str) -> DataFrame:
+        """The rows as a stream that follows new files, oldest first. ``path`` may also be a single file.
+
+        Unless ``options`` set a pace, micro-batches are kept to what the cluster can cache and cheaply redo.
+        """
+        if paced and not any(name.lower().endswith("pertrigger") for name in options):
+            usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+            options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES, str(usual))
         path = self.path
         if self.files.is_file():
             # The file source takes a folder or a pattern, so a lone file is named by a one-choice pattern.
@@ -85,23 +101,25 @@ class Folder:
         return reader.options(recursiveFileLookup="true", **self._options, **options).load(path)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """``rows`` read from here, shared among all cores ahead of costly work if they come from one modest file.
-
-        Such a file is often a single row group, which only one task can read. Larger inputs are never shuffled.
-        """
-        if self.files.is_file() and self.files.size() in _SPREAD_FILE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        """``rows`` read from here, shared among all cores ahead of costly work if the scan leaves most of them idle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_worthwhile = self.files.exists() and self.files.size() >= _MIN_SPREAD_BYTES
+        if is_worthwhile and 2 * self.read().rdd.getNumPartitions() <= cores:
+            return rows.repartition(cores, rows.columns[0])
         return rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+    def append(self, rows: DataFrame, batch: Batch | None = None, order: Sequence[str] = ()) -> list[str]:
         """Add ``rows``, unless ``batch`` was added before, and return the subfolders that this call created.
 
-        A repeated batch is still computed, because a stateful stream commits its state only by doing so.
+        A repeated batch is still computed, because a stateful stream commits its state only by doing so. With
+        ``order``, a stream gets the rows of an unpartitioned folder in that order, however it is paced.
         """
         leaf = f"batch={batch or Batch.new()}"
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
-            count = self._write(rows, staging)
+            count = self._write(rows.repartitionByRange(*order) if order else rows, staging)
+            for moment, name in enumerate(self.files.children(staging) if order else (), time.time_ns() // 10**6):
+                self.files.set_modified(f"{staging}/{name}", moment)
             if self.partition_by:
                 sources = {f"{part}/{leaf}": f"{staging}/{part}" for part in self.files.children(staging)}
             else:
@@ -118,6 +136,6 @@ class Folder:
     def _write(self, rows: DataFrame, name: str) -> int:
         written = Observation()
         writer = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows")).write
-        writer.options(**self._options, **_NO_SUCCESS_FILE)
+        writer.options(**self._options)
         writer.save(f"{self.path}/{name}", self._format, partitionBy=self.partition_by)
         return written.get["rows"]

@@ -20,7 +20,8 @@ WRITE_OPTIONS = {
 }
 
 _WHITE_SPACE = r"' \t\r\n'"
-_ZONED_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The last window of the year 9999 ends in a year of five digits.
+_ZONED_TIME = r"^(\d{4}|\+\d{5})-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # Two field names that no sender can know.
 _END_MARK, _SYNTAX_ERROR = (f"{purpose}_{secrets.token_hex(8)}" for purpose in ("end", "error"))

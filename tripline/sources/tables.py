@@ -1,37 +1,35 @@
-"""Tables whose partitions can be replaced or merged into atomically, on plain files."""
+"""Output folders whose partitions are replaced or merged into. Any reader sees only their current rows."""
 
-import json
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripline.sources.folders import Batch, Folder
+from tripline.frames import empty
+from tripline.schemas import INT, combined, fields
+from tripline.sources.files import Files
+from tripline.sources.folders import Batch, file_options
+from tripline.sources.swap import Swap
 
-Partition = date | int | None
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSIONS = "_versions"
-
-# How many later versions a slow reader can sit through before its files may go.
-RETAINED_VERSIONS = 100
+Partition = date | int | str | None
 
+BUCKET_ROWS = 256
+_MAX_BUCKETS = 1 << 14
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    parts: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Only files with this prefix belong to a table. Whatever else lies in its folder is never touched.
+_OWN = "tripline-"
+_MARKS = "_marks"
+_BUCKET_COUNT = "buckets"
 
 
 class Table:
-    """A folder of data files, and a small version file that lists which of them are current.
+    """An ordinary, optionally partitioned folder of data files, with one writer at a time.
 
-    Overwriting files in place would lose the table if the job died half-way. Here a change writes new files
-    and then commits by renaming a new version file, which also records the batch that caused it. An interrupted
-    change is invisible, and a repeated one is skipped. A table has one writer at a time.
+    Spark's overwrite deletes before it renames, which would lose merged rows if the job died in between. Here the
+    files are exchanged by a ``Swap``, together with a mark of the batch that caused it, so a retry is recognised.
     """
 
     def __init__(
@@ -42,74 +40,124 @@ class Table:
         file_format: str = "parquet",
         partition_by: str | None = None,
     ):
-        self._folder = Folder(spark, path, schema, file_format, partition_by)
-        self._files = self._folder.files
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._schema = schema
+        self._format = file_format
         self._partition_by = partition_by
-        self._own_parts_last_used: dict[str, int] = {}
+        self._files = Files(spark, self._path)
+        self._swap = Swap(self._files)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of the given partitions."""
-        return self._folder.read(self._parts_of(self._current(), partitions))
-
-    def snapshot(self) -> tuple[int, DataFrame]:
-        """The number of changes so far, and the rows after exactly that many."""
-        current = self._current()
-        return current.number, self._folder.read(current.parts)
+        """The rows of the whole table, or of the given partitions. Use them before the next change."""
+        folders = list(filter(self._files.exists, [""] if partitions is None else self._folders(partitions)))
+        if not folders:
+            return empty(self._spark, self._schema)
+        options = {**file_options(self._format), "basePath": self._path, "pathGlobFilter": f"{_OWN}*"}
+        paths = [f"{self._path}/{name}" for name in folders]
+        return self._spark.read.load(paths, self._format, self._schema, **options).select(*self._schema.names)
+
+    def producers(self) -> list[str] | None:
+        """Who has applied a batch to the table; ``None`` in the middle of a change."""
+        return None if self._swap.is_under_way() else self._files.children(_MARKS)
 
     def has_applied(self, batch: Batch) -> bool:
-        """Whether ``batch`` is already part of the table."""
-        return self._current().progress.get(batch.producer, -1) >= batch.number
+        """Whether ``batch`` is already part of the table. Only the writer may ask."""
+        return self._mark(batch.producer, -1) >= batch.number
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
+        """The partitions in which ``rows`` belong; ``None`` if the table has none."""
+        return [row[0] for row in rows.select(self._partition_by).distinct().collect()] if self._partition_by else None
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, batch: Batch | None = None
-    ) -> None:
-        """Make ``rows`` the content of the whole table, or of the given partitions, in which they must lie."""
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
-        current = self._current()
-        written = self._folder.append(rows)
-        kept = set(current.parts) - set(self._parts_of(current, partitions))
-        progress = current.progress | ({batch.producer: batch.number} if batch else {})
-        version = _Version(current.number + 1, sorted(kept.union(written)), progress)
-        self._files.write_text(self._version_file(version.number), json.dumps(asdict(version)))
-        self._retire_own_files(version, written)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
-    ) -> list[Partition] | None:
-        """Upsert ``changes`` exactly once, rewriting only the partitions that they touch, and return those.
+        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, batch: Batch | None = None
+    ) -> int:
+        """Make ``rows`` the content of the whole table, or of the partitions in which they all lie, and count them."""
+        return self._exchange(rows, partitions, {batch.producer: batch.number} if batch else {})
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+        """Upsert ``changes`` exactly once, rewriting only the partitions that they touch.
 
         ``combine`` gets the stored and the new rows together and reduces them to one row per key.
         """
-        changes, touched = changes.select(*self._folder.schema.names), None
+        if self.has_applied(batch):
+            return
+        changes = changes.select(*(name for name in self._schema.names if name in changes.columns))
         try:
-            if self._partition_by:
-                touched = [row[0] for row in changes.persist().select(self._partition_by).distinct().collect()]
-            if not self.has_applied(batch):
-                self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
-            return touched
+            touched = self.partitions_of(changes.persist())
+            if touched != []:
+                self.replace(combine(self.read(touched).select(*changes.columns).union(changes)), touched, batch)
         finally:
             changes.unpersist()
 
-    @staticmethod
-    def _version_file(number: int) -> str:
-        return f"{_VERSIONS}/{number:012d}.json"
+    def _exchange(self, rows: DataFrame, partitions: Iterable[Partition] | None, marks: Mapping[str, int]) -> int:
+        self._swap.recover()
+        rows, written = rows.select(*self._schema.names), Observation()
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**file_options(self._format))
+        with self._swap.draft() as draft:
+            writer.save(f"{self._path}/{draft}", self._format, partitionBy=self._partition_by)
+            entering = {
+                folder + name: folder + _OWN + name
+                for folder in self._folders(None, draft)
+                for name in self._files.children(f"{draft}/{folder}")
+            }
+            stored = ((folder, name) for folder in self._folders(partitions) for name in self._files.children(folder))
+            leaving = [folder + name for folder, name in stored if name.startswith(_OWN)]
+            for name, number in marks.items():
+                self._files.make_folder(f"{draft}/_{name}")
+                entering[f"_{name}"] = f"{_MARKS}/{name}/{number}"
+                leaving += (f"{_MARKS}/{name}/{old}" for old in self._files.children(f"{_MARKS}/{name}"))
+            self._swap.commit(draft, entering, leaving)
+        return written.get["rows"]
+
+    def _folders(self, partitions: Iterable[Partition] | None, root: str = "") -> list[str]:
+        """The prefixes of the files of the given partitions, or of all those under ``root``."""
+        if not self._partition_by:
+            return [""]
+        if partitions is None:
+            return [f"{name}/" for name in self._files.children(root) if name.startswith(f"{self._partition_by}=")]
+        return [f"{self._partition_by}={_NULL_PARTITION if value is None else value}/" for value in partitions]
+
+    def _mark(self, name: str, default: int) -> int:
+        self._swap.recover()
+        return max(map(int, self._files.children(f"{_MARKS}/{name}")), default=default)
 
-    def _current(self) -> _Version:
-        names = self._files.children(_VERSIONS)
-        return _Version(**json.loads(self._files.read_text(f"{_VERSIONS}/{names[-1]}"))) if names else _Version()
 
-    def _parts_of(self, version: _Version, partitions: Iterable[Partition] | None) -> list[str]:
-        if partitions is None:
-            return version.parts
-        wanted = {f"{self._partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [part for part in version.parts if part.partition("/")[0] in wanted]
-
-    def _retire_own_files(self, version: _Version, written: list[str]) -> None:
-        """Remove long-superseded files, but only those that this very object wrote."""
-        own = self._own_parts_last_used
-        still_current = own.keys() & set(version.parts)
-        own.update(dict.fromkeys([*still_current, *written, self._version_file(version.number)], version.number))
-        for name in [name for name, used in own.items() if used < version.number - RETAINED_VERSIONS]:
-            self._files.remove(name)
-            del own[name]
+class KeyedTable(Table):
+    """A table partitioned into small buckets by the hash of its ``keys``, so that a change costs what it touches.
+
+    Once buckets hold more than twice ``bucket_rows``, all rows are dealt into more of them. That happens only when
+    the table has doubled, so it adds a constant cost per row.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], bucket_rows: int = BUCKET_ROWS
+    ):
+        super().__init__(spark, path, combined(schema, fields(bucket=INT)), partition_by="bucket")
+        self._keys = keys
+        self._bucket_rows = bucket_rows
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        return super().read(partitions).drop("bucket")
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The buckets of the keys in ``rows``; there are at most 16,384."""
+        return super().partitions_of(self._dealt(rows, self._mark(_BUCKET_COUNT, 1)))
+
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, batch: Batch | None = None
+    ) -> int:
+        buckets = self._mark(_BUCKET_COUNT, 1)
+        count = super().replace(self._dealt(rows, buckets), partitions, batch)
+        rewritten = buckets if partitions is None else len(partitions)
+        if count > 2 * self._bucket_rows * rewritten and buckets < _MAX_BUCKETS:
+            total = count if rewritten == buckets else self.read().count()
+            wanted = min(1 << (total // (2 * self._bucket_rows)).bit_length(), _MAX_BUCKETS)
+            if wanted > buckets:
+                self._exchange(self._dealt(self.read(), wanted), None, {_BUCKET_COUNT: wanted})
+        return count
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("int"))

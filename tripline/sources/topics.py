@@ -14,7 +14,11 @@ from tripline import schemas
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
 
+CAUSE = "_cause"
+
+_WALL_CLOCK_STAMPS = ("detection_time", "alert_generated_at")
 _MAX_KAFKA_PARTITIONS = 1 << 16
+_KAFKA_MESSAGES_PER_CORE = 250_000
 
 
 class Topic(ABC):
@@ -33,20 +37,20 @@ class Topic(ABC):
         """Append ready-made messages."""
 
     def publish(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Append each row as one flat JSON record."""
+        """Append each row as one flat JSON record.
+
+        A record of a ``batch`` gets an id, its key in Kafka, that a retry of the batch gives it again. The id
+        follows from the batch and the fields other than wall-clock stamps. A column ``CAUSE`` is not published, but
+        gives equal records different ids if they stem from different messages.
+        """
+        identity = json_codec.encoded(*(name for name in rows.columns if name not in _WALL_CLOCK_STAMPS))
         messages = rows.select(
-            F.lit(None).cast("bigint").alias("message_id"),
-            json_codec.encoded(*rows.columns).alias("payload"),
+            (F.xxhash64(F.lit(str(batch)), identity) if batch else F.lit(None).cast("bigint")).alias("message_id"),
+            json_codec.encoded(*rows.drop(CAUSE).columns).alias("payload"),
             F.current_timestamp().alias("arrived_at"),
         )
         self.send(messages, batch)
 
-    def events(self, schema: StructType) -> DataFrame:
-        """The well-formed messages as a typed log stream, with the message's id, or else its hash, as ``record_id``."""
-        record_id = F.coalesce("message_id", F.xxhash64("payload", "arrived_at"))
-        identified = self.stream().withColumn("record_id", record_id)
-        return json_codec.accepted(json_codec.decode(identified, schema)).select(*schemas.archived(schema).names)
-
     def records(self, schema: StructType) -> DataFrame:
         """The well-formed records that the topic holds now, in the fields of ``schema``."""
         return json_codec.accepted(json_codec.decode(self.read(), schema)).select(*schema.names)
@@ -55,7 +59,8 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A topic in a Kafka-compatible broker. ``options`` go to Spark's Kafka connector.
 
-    The connector writes at least once: a batch that fails half-way is sent again in full.
+    The connector writes at least once: a batch that fails half-way is sent again in full, under the same
+    keys. Unless ``options`` say otherwise, a micro-batch takes at most 250,000 messages per core.
     """
 
     connector = "kafka"
@@ -69,7 +74,8 @@ class KafkaTopic(Topic):
         self.write_options = {**client_options, "topic": name}
 
     def stream(self) -> DataFrame:
-        return self.to_messages(self._spark.readStream.load(format=self.connector, **self.read_options))
+        pace = {"maxOffsetsPerTrigger": str(_KAFKA_MESSAGES_PER_CORE * self._spark.sparkContext.defaultParallelism)}
+        return self.to_messages(self._spark.readStream.load(format=self.connector, **pace | self.read_options))
 
     def read(self) -> DataFrame:
         return self.to_messages(self._spark.read.load(format=self.connector, **self.read_options))

@@ -9,8 +9,6 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tripline.frames import stacked
 from tripline.functions.times import interval, micros, shifted
@@ -18,10 +16,12 @@ from tripline.schemas import TEXT, fields
 from tripline.sources.folders import Folder
 
 EVENT_TIME = "event_time"
-END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _HEAD_START = timedelta(days=720_000)
+# A delay that no row's time can overcome, and a tick beyond the end of every window.
+_HOLD = timedelta(days=36_500_000)
+_END_OF_TIME = micros(_HOLD)
 
 
 def window(width: timedelta, slide: timedelta | None = None, of: str = EVENT_TIME) -> Column:
@@ -35,6 +35,12 @@ def with_window_time(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window", shifted("window.end", -_HEAD_START)).withColumnRenamed("window", "window_time")
 
 
+def define_logged_time(spark: SparkSession) -> None:
+    """Give SQL the function ``logged_time``, which turns an event time, such as a window's end, into the real one."""
+    body = f"timestamp_micros(unix_micros(moment) - {micros(_HEAD_START)}L)"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION logged_time(moment TIMESTAMP_LTZ) RETURN {body}")
+
+
 class Clock:
     """A folder of ticks, each of which says that event time has reached some moment."""
 
@@ -42,42 +48,40 @@ class Clock:
         self._ticks = Folder(spark, path, fields(value=TEXT), "text")
         self._streams = itertools.count()
 
-    def tick(self, moment: datetime) -> None:
-        """Declare that event time has reached ``moment``."""
-        if not self.has_ticked(moment):
-            self._ticks.files.write_text(_position(moment), _position(moment))
+    def tick(self, moment: datetime | int) -> None:
+        """Declare that event time has reached ``moment``, which may be given in microseconds since 1970."""
+        position = str(moment if isinstance(moment, int) else micros(moment - _EPOCH))
+        if not self._ticks.files.exists(position):
+            self._ticks.files.write_text(position, position)
+
+    def end(self) -> None:
+        """Declare that nothing more will come."""
+        self.tick(_END_OF_TIME)
 
-    def has_ticked(self, moment: datetime) -> bool:
-        """Whether ``moment`` was declared, in this run or an earlier one."""
-        return self._ticks.files.exists(_position(moment))
+    def has_ended(self) -> bool:
+        """Whether the end was declared, in this run or an earlier one."""
+        return self._ticks.files.exists(str(_END_OF_TIME))
 
-    def watermarked(self, rows: DataFrame, delay: timedelta, on: str) -> DataFrame:
-        """``rows`` under a watermark ``on`` event time or their ``timestamp``, which they and the ticks move."""
+    def watermarked(self, rows: DataFrame, delay: timedelta, on: str, held: bool) -> DataFrame:
+        """``rows`` under a watermark ``on`` event time or their ``timestamp``.
+
+        Ticks move the watermark, and so do the rows unless it is ``held``. Each micro-batch reports its number of
+        ``rows`` and their ``latest`` time as an observed metric.
+        """
+        lead = _HOLD if held else timedelta()
         # Ticks fill the columns that cannot be null, or the schema of the state would change with the first tick.
         required = [field for field in rows.schema if not field.nullable]
-        ticks = self._ticks.stream().selectExpr(
-            "timestamp_micros(bigint(value)) AS timestamp",
+        ticks = self._ticks.stream(paced=False).selectExpr(
+            f"timestamp_micros(bigint(value) + {micros(lead)}L) AS timestamp",
             "true AS is_tick",
             *(f"CAST(0 AS {field.dataType.simpleString()}) AS {field.name}" for field in required),
         )
         timed = stacked([rows, ticks])
         if on == EVENT_TIME:
             timed = timed.withColumn(EVENT_TIME, shifted("timestamp", _HEAD_START))
+        is_row = F.col("is_tick").isNull()
+        metrics = F.count_if(is_row).alias("rows"), F.max(F.when(is_row, F.unix_micros("timestamp"))).alias("latest")
         # Spark moves filters ahead of a watermark, but not ahead of a metric. Without this one only hits would
         # advance the time, and a lone attack would stay unreported until the next.
-        metric = f"timed_{next(self._streams)}"
-        counted = timed.withWatermark(on, interval(delay)).observe(metric, F.count("*").alias("rows"))
-        return counted.filter("is_tick IS NULL").drop("is_tick")
-
-
-def _position(moment: datetime) -> str:
-    return str(micros(moment - _EPOCH))
-
-
-def rows_after_the_end(query: StreamingQuery) -> int:
-    """How many rows ``query`` recently read after its clock had reached the end of time."""
-
-    def year(batch: StreamingQueryProgress) -> int:
-        return int(batch.eventTime.get("watermark", "0").partition("-")[0])
-
-    return sum(batch.numInputRows for batch in query.recentProgress if year(batch) >= END_OF_TIME.year)
+        counted = timed.withWatermark(on, interval(delay + lead)).observe(f"timed_{next(self._streams)}", *metrics)
+        return counted.filter(is_row).drop("is_tick")

@@ -23,7 +23,7 @@ from tripline.operators import actors, alerts, chains
 from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
 from tripline.sources.folders import Batch
-from tripline.sources.topics import Topic
+from tripline.sources.topics import CAUSE, Topic
 from tripline.streaming import clock
 from tripline.streaming.intake import Relay, future_dated, start_intake
 from tripline.streaming.job import Job
@@ -77,8 +77,8 @@ def instant_detection(
     def detect(requests: DataFrame, batch: Batch) -> None:
         # Read once, so that the sink and the preview carry the same time.
         detected_at = now or datetime.now().astimezone()
-        detections = instant_detections(requests, intel, rules, detected_at)
-        sink.publish(detections, batch)
+        detections = instant_detections(requests, intel, rules, detected_at, keep=("message_id",))
+        sink.publish(detections.withColumnRenamed("message_id", CAUSE), batch)
         if preview:
             preview.show(detections, batch)
 
@@ -133,17 +133,24 @@ def critical_alerts(
     """Publish a prioritised, titled alert for every high-risk record of the attack-chain topic, of any shape."""
 
     def alert(records: DataFrame, batch: Batch) -> None:
-        sink.publish(alerts.critical_alerts(records, rules, now), batch)
+        raised = alerts.critical_alerts(records, rules, now, keep=("message_id",))
+        sink.publish(raised.withColumnRenamed("message_id", CAUSE), batch)
 
     start_intake(job, source.stream(), schemas.EXTENDED_CHAIN, alert, only=is_alert(rules))
 
 
 def instant_stack(
-    job: Job, source: Topic, outputs: Outputs, intel: Intel, rules: Rules = DEFAULT_RULES, now: datetime | None = None
+    job: Job,
+    source: Topic,
+    outputs: Outputs,
+    intel: Intel,
+    rules: Rules = DEFAULT_RULES,
+    now: datetime | None = None,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Instant detection, metrics and alerts as three jobs, linked only by the attack-chain topic."""
     instant_detection(job.child("detection"), source, outputs.chains, intel, rules, now)
-    _start_consumers(job, outputs, rules, now)
+    _start_consumers(job, outputs, rules, now, max_lead)
 
 
 def windowed_stack(
@@ -157,10 +164,13 @@ def windowed_stack(
 ) -> None:
     """Windowed chains, metrics and alerts as three jobs, linked only by the attack-chain topic."""
     windowed_chains(job.child("detection"), sources, outputs.chains, intel, rules, now, timing)
-    _start_consumers(job, outputs, rules, now)
+    # A chain is dated by the end of its window, which lies that much after its last hit.
+    _start_consumers(job, outputs, rules, now, None if timing.max_lead is None else timing.max_lead + timing.width)
 
 
-def _start_consumers(job: Job, outputs: Outputs, rules: Rules, now: datetime | None) -> None:
+def _start_consumers(
+    job: Job, outputs: Outputs, rules: Rules, now: datetime | None, max_lead: timedelta | None
+) -> None:
     job.settle()
     critical_alerts(job.child("alerts"), outputs.chains, outputs.alerts, rules, now)
-    actor_metrics(job.child("metrics"), outputs.chains, outputs.metrics)
+    actor_metrics(job.child("metrics"), outputs.chains, outputs.metrics, Timing(HOUR, max_lead=max_lead))

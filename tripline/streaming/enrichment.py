@@ -18,11 +18,13 @@ from tripline.operators.reputation import ANSWER, LookupPolicy, ReputationServic
 from tripline.operators.stores import IntelStore
 from tripline.schemas import BIGINT, DOUBLE, FLAG, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
-from tripline.sources.tables import Table
+from tripline.sources.tables import KeyedTable
 from tripline.sources.topics import Topic
 from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
 
+_ANSWERS_PER_BUCKET = 2048
+
 _REQUEST = fields(record_id=BIGINT, hostname=TEXT, source_ip=TEXT)
 _ASSESSMENT = fields(threat_actor=TEXT, risk_score=INT)
 
@@ -59,19 +61,22 @@ def detect_with_reputation(
 ) -> None:
     """Detect exploits and add what ``service`` knows about their sources.
 
-    Answers are remembered for a while, across restarts too. An outage delays a micro-batch by the policy's
-    budget at most: its detections go out as ``unavailable``, and their sources are asked about again next time.
+    Answers are remembered for a while, across restarts too. An outage delays a micro-batch only by the few calls
+    that reveal it: its detections go out as ``unavailable``, and their sources are asked about again next time.
     """
-    answers = Table(job.spark, f"{job.checkpoint}/answers", combined(ANSWER, fields(asked_at=TIME)))
+    remembered = combined(ANSWER, fields(asked_at=TIME))
+    answers = KeyedTable(job.spark, f"{job.checkpoint}/answers", remembered, ["source_ip"], _ANSWERS_PER_BUCKET)
 
     def enrich(detections: DataFrame, batch: Batch) -> None:
         now = datetime.now(UTC)
         is_recent = F.col("asked_at") > instant(now - timedelta(seconds=policy.remember_seconds))
-        known = answers.read().filter(is_recent & (F.col("lookup_status") != "unavailable"))
         try:
-            unknown = detections.persist().select("source_ip").distinct().join(known, "source_ip", "left_anti")
-            answers.replace(known.unionByName(ask_about(unknown, service, policy).withColumn("asked_at", instant(now))))
-            sink(with_reputation(detections, answers.read()), batch)
+            touched = answers.partitions_of(detections.persist())
+            known = answers.read(touched).filter(is_recent & (F.col("lookup_status") != "unavailable"))
+            unknown = detections.select("source_ip").distinct().join(known, "source_ip", "left_anti")
+            asked = ask_about(unknown, service, policy).withColumn("asked_at", instant(now))
+            answers.replace(known.unionByName(asked), touched)
+            sink(with_reputation(detections, answers.read(answers.partitions_of(detections))), batch)
         finally:
             detections.unpersist()
 

@@ -1,10 +1,8 @@
 """Moving records between topics and typed tables, and cleaning them on the way."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +16,7 @@ from tripline.session import concurrently
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.topics import Topic
-from tripline.streaming.intake import start_intake
+from tripline.streaming.intake import Handover, start_intake
 from tripline.streaming.job import Job, Sink
 
 
@@ -73,14 +71,14 @@ def deduplicate(job: Job, events: DataFrame, logged: StructType, sink: Sink) ->
     """Pass each event on when it is first seen. Copies are rows equal in all ``logged`` fields.
 
     A copy may come after any delay, so state never expires; it holds a SHA-256 digest per event, not the event.
-    Tasks drop their own copies before the shuffle, or a storm of one event would fall on a single task.
+    Spark's stateful deduplication combines nothing ahead of its shuffle, so a storm of one event would fall on a
+    single task. A first stage therefore thins each micro-batch with an ordinary aggregation, which does.
     """
     keyed = events.select("record_id", *logged.names, json_codec.digest(*logged.names).alias("digest"))
-    thinned = keyed.mapInArrow(_first_of_each_digest, keyed.schema)
-    job.start("deduplicate", thinned.dropDuplicates(["digest"]).drop("digest"), sink)
+    thinned = Handover(job, "thinned", keyed.schema)
 
+    def thin(rows: DataFrame, batch: Batch) -> None:
+        thinned.send(rows.groupBy("digest", *logged.names).agg(F.min("record_id").alias("record_id")), batch)
 
-def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        _, firsts = np.unique(rows["digest"].dictionary_encode().indices.to_numpy(), return_index=True)
-        yield rows.take(firsts)
+    job.start("thin", keyed, thin)
+    job.start("deduplicate", thinned.stream().dropDuplicates(["digest"]).drop("digest"), thinned.clearing(sink))

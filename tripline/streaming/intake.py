@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripline import schemas
 from tripline.frames import stacked
+from tripline.functions.scoring import chain_time
 from tripline.functions.times import shifted
 from tripline.schemas import FLAG, TIME, combined, fields
 from tripline.session import concurrently
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch, Folder
-from tripline.streaming.job import Job, Sink
+from tripline.sources.topics import Topic
+from tripline.streaming.job import Job, Mode, Sink
 
-# A summary is read by the next micro-batch, which is committed by the one after. A restart can revisit one more.
+# A live handover is read by the next micro-batch, which is committed by the one after. A restart can revisit one more.
 _BATCHES_UNTIL_SPENT = 3
 
 
@@ -66,8 +69,62 @@ def future_dated(time: Column, max_lead: timedelta | None) -> Column | None:
     return None if max_lead is None else F.when(time > shifted("arrived_at", max_lead), "future_time")
 
 
+class Screen:
+    """A topic split into typed events and rejected messages, for jobs that keep whole events in their state.
+
+    Messages are rejected if they do not fit the ``declared`` fields, or are dated over ``max_lead`` ahead.
+    """
+
+    def __init__(self, source: Topic, declared: StructType, max_lead: timedelta | None = None):
+        record_id = F.coalesce("message_id", F.xxhash64("payload", "arrived_at"))
+        self._declared = declared
+        self._decoded = json_codec.decode(source.stream().withColumn("record_id", record_id), declared)
+        objection = future_dated(F.col("timestamp") if "timestamp" in declared.names else chain_time(), max_lead)
+        if objection is not None:
+            self._decoded = self._decoded.withColumn("reason", F.coalesce("reason", objection))
+
+    def events(self) -> DataFrame:
+        """The accepted messages as a typed log stream, with the message's id, or else its hash, as ``record_id``."""
+        return json_codec.accepted(self._decoded).select(*schemas.archived(self._declared).names)
+
+    def quarantine(self, job: Job, name: str) -> None:
+        """Start a stage of ``job``, with a reader of its own, that keeps the rejected messages."""
+        rejected = json_codec.rejected(self._decoded.withColumn("message_id", F.col("record_id")))
+        job.start(f"rejected-{name}", rejected, job.quarantine.append)
+
+
+class Handover:
+    """A folder in the checkpoint through which one stage of a job feeds the next."""
+
+    def __init__(self, job: Job, name: str, schema: StructType):
+        self._is_live = job.mode is Mode.LIVE
+        self._folder = Folder(job.spark, f"{job.checkpoint}/{name}", schema)
+        self._batches_done = 0
+        self._sent: deque[tuple[int, str]] = deque()
+
+    def send(self, rows: DataFrame, batch: Batch) -> None:
+        """The sink of the first stage."""
+        for part in self._folder.append(rows, batch):
+            self._sent.append((self._batches_done, part))
+
+    def stream(self) -> DataFrame:
+        """The source of the second stage. A live one keeps step with the first; a bounded one finds a backlog."""
+        return self._folder.stream(paced=not self._is_live)
+
+    def clearing(self, sink: Sink) -> Sink:
+        """``sink`` for the second stage, which in a live job also clears away what that stage has used up."""
+
+        def deliver(rows: DataFrame, batch: Batch) -> None:
+            sink(rows, batch)
+            self._batches_done += 1
+            while self._is_live and self._sent and self._batches_done - self._sent[0][0] > _BATCHES_UNTIL_SPENT:
+                self._folder.files.remove(self._sent.popleft()[1])
+
+        return deliver
+
+
 class Relay:
-    """Carries summaries of each micro-batch from a job's intake to its windowed stage, through a folder.
+    """Carries summaries of each micro-batch from a job's intake to its windowed stage.
 
     A stateful query cannot also feed the quarantine, and a second reader would parse everything again. So
     ``summarise`` reduces the accepted messages to rows of a ``timestamp`` and the fields of ``summary``, and only
@@ -78,29 +135,18 @@ class Relay:
         self._job = job
         self._summarise = summarise
         self._time = time
-        schema = combined(summary, fields(timestamp=TIME, is_summary=FLAG))
-        self._folder = Folder(job.spark, f"{job.checkpoint}/summaries", schema)
-        self._batches_done = 0
-        self._sent: deque[tuple[int, str]] = deque()
+        self._handover = Handover(job, "summaries", combined(summary, fields(timestamp=TIME, is_summary=FLAG)))
 
     def send(self, accepted: DataFrame, batch: Batch) -> None:
         """The sink for the intake."""
         summaries = self._summarise(accepted).withColumn("is_summary", F.lit(True))
         progress = accepted.agg(F.max(self._time).alias("timestamp"))
-        for part in self._folder.append(stacked([summaries, progress]), batch):
-            self._sent.append((self._batches_done, part))
+        self._handover.send(stacked([summaries, progress]), batch)
 
     def summaries(self, delay: timedelta) -> DataFrame:
         """The summaries as a stream on event time."""
-        return self._job.on_event_time(self._folder.stream(), delay).filter("is_summary").drop("is_summary")
+        return self._job.on_event_time(self._handover.stream(), delay).filter("is_summary").drop("is_summary")
 
     def start(self, windows: DataFrame, sink: Sink) -> None:
-        """Start the stage that computes ``windows`` from the summaries, and clears away those it has used up."""
-
-        def deliver(closed: DataFrame, batch: Batch) -> None:
-            sink(closed, batch)
-            self._batches_done += 1
-            while self._sent and self._batches_done - self._sent[0][0] > _BATCHES_UNTIL_SPENT:
-                self._folder.files.remove(self._sent.popleft()[1])
-
-        self._job.start("windows", windows, deliver)
+        """Start the stage that computes ``windows`` from the summaries."""
+        self._job.start_timed("windows", windows, self._handover.clearing(sink))

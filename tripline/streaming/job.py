@@ -12,11 +12,14 @@ from tripline.functions.times import interval
 from tripline.session import default_settings, is_single_machine
 from tripline.sources.files import Files
 from tripline.sources.folders import Batch, Folder
-from tripline.streaming.clock import END_OF_TIME, EVENT_TIME, Clock, rows_after_the_end
+from tripline.streaming.clock import EVENT_TIME, Clock
+from tripline.streaming.progress import Progress
 
 # Takes one micro-batch: ``Topic.publish``, ``Folder.append``, ``Preview.show`` or any function like them.
 Sink = Callable[[DataFrame, Batch], object]
 
+POLL_EVERY = timedelta(milliseconds=200)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -34,7 +37,8 @@ class Mode(Enum):
     """How long a job runs.
 
     ``LIVE`` runs until stopped. ``CATCH_UP`` handles what has arrived and stops, keeping open windows for the
-    next run. ``DRAIN`` takes what has arrived as the last delivery and closes every window for good.
+    next run. ``DRAIN`` takes what has arrived as the last delivery and closes every window for good. Both read their
+    whole delivery before they close any window, so its order and its cuts into micro-batches do not matter.
     """
 
     LIVE = "live"
@@ -59,7 +63,7 @@ class Job:
         checkpoint: str,
         mode: Mode = Mode.LIVE,
         quarantine: str | None = None,
-        poll_every: timedelta = timedelta(milliseconds=200),
+        poll_every: timedelta = POLL_EVERY,
     ):
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
@@ -69,6 +73,9 @@ class Job:
         self._clock = Clock(spark, f"{self.checkpoint}/clock")
         self._stages: dict[str, StreamingQuery] = {}
         self._children: dict[str, Job] = {}
+        self._progress = Progress(Files(spark, f"{self.checkpoint}/late"))
+        self._timed_stage: str | None = None
+        self._run_again: Callable[[], None] | None = None
 
     def __enter__(self) -> "Job":
         return self
@@ -101,6 +108,8 @@ class Job:
             # The id is stored in the checkpoint: it survives restarts and differs between producers.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             sink(batch_rows, Batch(query_id, number))
+            if stage == self._timed_stage:
+                self._note_progress()
 
         trigger = {"processingTime": interval(self._poll_every)} if self.mode is Mode.LIVE else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
@@ -108,6 +117,13 @@ class Job:
         with default_settings(self.spark, self._settings()):
             self._stages[stage] = writer.start(checkpointLocation=f"{self.checkpoint}/{stage}")
 
+    def start_timed(self, stage: str, rows: DataFrame, sink: Sink) -> None:
+        """Like ``start``, for the one stage of a job that reads rows ``on_event_time``."""
+        self.start(stage, rows, sink)
+        self._timed_stage = stage
+        if self.mode is not Mode.LIVE:
+            self._run_again = lambda: self.start(stage, rows, sink)
+
     def _settings(self) -> dict[str, str]:
         settings = dict(_STATE_SETTINGS)
         if Files(self.spark, self.checkpoint).is_mounted():
@@ -122,11 +138,9 @@ class Job:
 
         Use the windows of the ``clock`` module, or Spark's own with ``on="timestamp"``.
         """
-        if self.mode is Mode.DRAIN:
-            self._clock.tick(END_OF_TIME)
-        elif self._clock.has_ticked(END_OF_TIME):
+        if self.mode is not Mode.DRAIN and self._clock.has_ended():
             raise AlreadyDrained(f"{self.checkpoint} was drained and would drop every row as late. Use a new one.")
-        return self._clock.watermarked(rows, delay, on)
+        return self._clock.watermarked(rows, delay, on, held=self.mode is not Mode.LIVE)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that event time has reached ``moment``, to close windows while every source is silent."""
@@ -146,27 +160,55 @@ class Job:
         for query in self.queries().values():
             query.processAllAvailable()
 
+    def late_rows(self) -> int:
+        """How many rows this job and its children have dropped, in all their runs, because a window had closed.
+
+        Rows of one key and window that came together count as one. The counts are kept in ``late/``.
+        """
+        self._note_progress()
+        return sum(job._progress.late_rows() for job in self._family())
+
     def wait(self, should_stop: Callable[[], bool] = lambda: False) -> None:
         """Block until every query has ended or ``should_stop``. The first failure stops the others and is raised."""
         running = list(self.queries().values())
         try:
             while running and not should_stop():
                 running = [query for query in running if not query.awaitTermination(1)]
+                self._note_progress()
         finally:
             self.stop()
-        self._check_nothing_came_after_the_end()
-
-    def _check_nothing_came_after_the_end(self) -> None:
-        if self._clock.has_ticked(END_OF_TIME) and any(map(rows_after_the_end, self._stages.values())):
-            raise AlreadyDrained(
-                f"Rows reached {self.checkpoint} after its windows had closed for good. Start a new checkpoint for "
-                "new input, and let a source with a rate limit catch up before draining it."
-            )
-        for child in self._children.values():
-            child._check_nothing_came_after_the_end()
+        for job in [] if running else self._family():
+            job._close_windows()
+
+    def _family(self) -> list["Job"]:
+        return [self, *(job for child in self._children.values() for job in child._family())]
+
+    def _note_progress(self) -> None:
+        for job in self._family():
+            if job._timed_stage:
+                job._progress.catch_up(job._stages[job._timed_stage])
+
+    def _close_windows(self) -> None:
+        """Now that the whole delivery is in the state, move the clock and publish the windows that this closes."""
+        run_again, self._run_again = self._run_again, None
+        if not run_again or self._clock.has_ended():
+            if run_again and self._progress.rows:
+                raise AlreadyDrained(f"Rows reached {self.checkpoint} after it was drained. They need a new one.")
+            return
+        if self.mode is Mode.DRAIN:
+            self._clock.end()
+        elif self._progress.latest is not None:
+            self._clock.tick(self._progress.latest)
+        else:
+            return
+        run_again()
+        self.wait()
 
     def stop(self) -> None:
         """Stop all queries. Progress and open windows stay in the checkpoint."""
-        for query in self.queries().values():
-            if query.isActive:
-                query.stop()
+        for job in self._family():
+            for query in job._stages.values():
+                if query.isActive:
+                    # The delivery was not read to its end, so no window may close.
+                    job._run_again = None
+                    query.stop()

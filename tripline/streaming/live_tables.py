@@ -1,39 +1,36 @@
-"""Tables that follow a stream. They use no watermark, so a record counts however late it comes."""
+"""Tables that follow a stream. They use no watermark, so a record counts however late it comes.
+
+A micro-batch rewrites only the small buckets that hold its keys.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schemas
-from tripline.config import DAY, DEFAULT_RULES, HOUR, Rules
+from tripline.config import DEFAULT_RULES, HOUR, Rules
 from tripline.functions.scoring import chain_time, has_known_actor, is_alert
-from tripline.functions.times import last_instant, window_number
 from tripline.operators import actors
 from tripline.operators.traffic import traffic_mix
 from tripline.schemas import BIGINT, INT, TEXT, TIME, combined, fields
 from tripline.sources.folders import Batch
-from tripline.sources.tables import Table
+from tripline.sources.tables import KeyedTable, Table
 from tripline.sources.topics import Topic
 from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job
 
-HOST_BUCKETS = 8
+_TARGETS_PER_BUCKET = 4096
 
 _TRAFFIC = fields(total_events=BIGINT, exploit_events=BIGINT, normal_events=BIGINT)
-_ACTOR_HOUR = fields(window_time=TIME, threat_actor=TEXT, attack_count=BIGINT, max_risk_score=INT, period=BIGINT)
+_HOUR_KEY = fields(window_time=TIME, threat_actor=TEXT)
+_TARGET = combined(_HOUR_KEY, fields(hostname=TEXT))
+_ACTOR_HOUR = combined(_HOUR_KEY, fields(attack_count=BIGINT, unique_targets=BIGINT, max_risk_score=INT))
 _LATEST = fields(last_time=TIME, last_message_id=BIGINT, last_actor=TEXT, last_risk_score=INT)
-_HOST_STATUS = combined(
-    fields(hostname=TEXT), _LATEST, fields(chains=BIGINT, alerts=BIGINT, max_risk_score=INT, bucket=INT)
-)
+_HOST_STATUS = combined(fields(hostname=TEXT), _LATEST, fields(chains=BIGINT, alerts=BIGINT, max_risk_score=INT))
 _FREE_TEXT = ("source_ips", "ioc_context", "url_path", "query_string", "referer", "affected_processes")
 
 
-def host_bucket(buckets: int) -> Column:
-    """The partition of a table keyed by host. The number of ``buckets`` is fixed for the table's life."""
-    return F.pmod(F.hash("hostname"), F.lit(buckets)).alias("bucket")
-
-
 def traffic_totals(job: Job, web_logs: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> Table:
     """Keep running totals of all, exploit and normal requests in a one-row table at ``path``."""
     table = Table(job.spark, path, _TRAFFIC)
@@ -41,31 +38,36 @@ def traffic_totals(job: Job, web_logs: DataFrame, path: str, rules: Rules = DEFA
     return table
 
 
-def open_hour_metrics(job: Job, source: Topic, path: str, width: timedelta = HOUR, period: timedelta = DAY) -> Table:
+def open_hour_metrics(job: Job, source: Topic, path: str, width: timedelta = HOUR) -> Table:
     """Keep each known actor's figures per window current at ``path``, without waiting for the window to close.
 
-    Exact target counts come from a second table with one row per target, which stays in the checkpoint. A
-    micro-batch rewrites each ``period`` that it touches, so a large fleet wants a period of one window.
+    Target counts are exact, because a second table in the checkpoint holds the targets that were counted.
     """
-    by_period = {"partition_by": "period"}
-    targets = Table(job.spark, f"{job.checkpoint}/targets", combined(fields(hostname=TEXT), _ACTOR_HOUR), **by_period)
-    hours = Table(job.spark, path, combined(fields(unique_targets=BIGINT), _ACTOR_HOUR), **by_period)
+    targets = KeyedTable(job.spark, f"{job.checkpoint}/targets", _TARGET, _TARGET.names, _TARGETS_PER_BUCKET)
+    hours = KeyedTable(job.spark, path, _ACTOR_HOUR, _HOUR_KEY.names)
 
-    def filed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", window_number(last_instant("window_time"), period))
+    def per_hour(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("attack_count", "unique_targets"))
+        return rows.groupBy(*_HOUR_KEY.names).agg(*sums, F.max("max_risk_score").alias("max_risk_score"))
 
     def upsert(records: DataFrame, batch: Batch) -> None:
-        changes = filed(actors.per_target(records, width))
-        touched = targets.merge(changes, lambda rows: filed(actors.merge_targets(rows)), batch)
-        hours.replace(filed(actors.per_actor(targets.read(touched))), touched)
+        # The targets are saved last, so a retry either finds the same ones to be new or has nothing left to do.
+        if targets.has_applied(batch):
+            return
+        attacked = actors.per_target(records, width)
+        counted = targets.read(targets.partitions_of(attacked)).withColumn("was_counted", F.lit(True))
+        is_new = F.col("hostname").isNotNull() & F.col("was_counted").isNull()
+        changes = attacked.join(counted, _TARGET.names, "left").withColumn("unique_targets", is_new.cast("bigint"))
+        hours.merge(per_hour(changes), per_hour, batch)
+        targets.merge(attacked, lambda rows: rows.distinct(), batch)
 
     start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, upsert, only=has_known_actor(), without=_FREE_TEXT)
     return hours
 
 
-def host_status(job: Job, source: Topic, path: str, rules: Rules = DEFAULT_RULES, buckets: int = HOST_BUCKETS) -> Table:
+def host_status(job: Job, source: Topic, path: str, rules: Rules = DEFAULT_RULES) -> Table:
     """Keep each host's latest chain, counts and worst score current at ``path``."""
-    table = Table(job.spark, path, _HOST_STATUS, partition_by="bucket")
+    table = KeyedTable(job.spark, path, _HOST_STATUS, ["hostname"])
 
     def per_host(statuses: DataFrame) -> DataFrame:
         merged = statuses.groupBy("hostname").agg(
@@ -74,7 +76,7 @@ def host_status(job: Job, source: Topic, path: str, rules: Rules = DEFAULT_RULES
             F.sum("alerts").alias("alerts"),
             F.max("max_risk_score").alias("max_risk_score"),
         )
-        return merged.select("hostname", "latest.*", "chains", "alerts", "max_risk_score", host_bucket(buckets))
+        return merged.select("hostname", "latest.*", "chains", "alerts", "max_risk_score")
 
     def upsert(records: DataFrame, batch: Batch) -> None:
         statuses = records.select(

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tripline.sources.folders import Batch, Folder
 from tripline.sources.topics import Topic
+from tripline.streaming.intake import Screen
 from tripline.streaming.job import Job
 
 
@@ -33,5 +34,5 @@ class Preview:
 def passthrough(job: Job, source: Topic, schema: StructType, echo: int = 0) -> Preview:
     """Show a topic decoded but otherwise unchanged, to prove a source and its schema. Nothing is published."""
     preview = Preview(job, schema, echo)
-    job.start("passthrough", source.events(schema), preview.show)
+    job.start("passthrough", Screen(source, schema).events(), preview.show)
     return preview

@@ -12,21 +12,20 @@ from tripline.functions.times import shifted, window_number
 from tripline.operators.alerts import critical_alerts
 from tripline.operators.joins import lookup
 from tripline.operators.spacing import spaced_out
-from tripline.schemas import BIGINT, FLAG, INT, TEXT, TIME, fields
+from tripline.schemas import BIGINT, FLAG, TEXT, TIME, fields
 from tripline.sources import json_codec
 from tripline.sources.folders import Batch
-from tripline.sources.tables import Table
-from tripline.sources.topics import Topic
+from tripline.sources.tables import KeyedTable
+from tripline.sources.topics import CAUSE, Topic
 from tripline.streaming.intake import start_intake
 from tripline.streaming.job import Job, Sink
-from tripline.streaming.live_tables import HOST_BUCKETS, host_bucket
 
 QUIET_TIME = 30 * MINUTE
 
 DECISION = fields(message_id=BIGINT, arrived_at=TIME, hostname=TEXT, priority=TEXT, paged=FLAG, page_message_id=BIGINT)
 
 # A subject is a host and a priority, as JSON, which also gives a missing host a key to join on.
-_LAST_PAGE = fields(subject=TEXT, paged_at=TIME, page_message_id=BIGINT, bucket=INT)
+_LAST_PAGE = fields(subject=TEXT, paged_at=TIME, page_message_id=BIGINT)
 
 
 def alert_throttle(
@@ -37,18 +36,13 @@ def alert_throttle(
     rules: Rules = DEFAULT_RULES,
     now: datetime | None = None,
     quiet: timedelta = QUIET_TIME,
-    buckets: int = HOST_BUCKETS,
 ) -> None:
     """Send ``pager`` at most one alert per host and priority in any ``quiet`` time, in order of arrival.
 
     ``audit`` gets every alert, with whether it ``paged`` and the ``page_message_id`` of the page that covers it.
+    A page whose quiet time is over is forgotten when its bucket of the state is next written.
     """
-    last_pages = Table(job.spark, f"{job.checkpoint}/last_pages", _LAST_PAGE, partition_by="bucket")
-
-    def latest(pages: DataFrame) -> DataFrame:
-        return pages.groupBy("subject", "bucket").agg(
-            F.max("paged_at").alias("paged_at"), F.max_by("page_message_id", "paged_at").alias("page_message_id")
-        )
+    last_pages = KeyedTable(job.spark, f"{job.checkpoint}/last_pages", _LAST_PAGE, ["subject"])
 
     def decide(records: DataFrame, batch: Batch) -> None:
         # The quiet times are saved last, so a retry either sees the old ones again or has nothing left to do.
@@ -56,12 +50,19 @@ def alert_throttle(
             return
         alerts = critical_alerts(records, rules, now, keep=("message_id", "arrived_at"))
         subjects = alerts.withColumn("subject", json_codec.encoded("hostname", "priority"))
-        decided = _with_pages(subjects, last_pages.read().drop("bucket"), quiet).persist()
+        touched = last_pages.partitions_of(subjects)
+        earlier = last_pages.read(touched)
+        decided = _with_pages(subjects, earlier, quiet).persist()
         try:
             pages = decided.filter("paged")
             audit(decided.select(*alerts.columns, "paged", "page_message_id"), batch)
-            pager.publish(pages.select(*alerts.columns).drop("message_id", "arrived_at"), batch)
-            last_pages.merge(pages.select("*", host_bucket(buckets)), latest, batch)
+            pager.publish(pages.select(*schemas.ALERT.names, F.col("message_id").alias(CAUSE)), batch)
+            if touched:
+                # Partitions of a topic arrive a little out of step, so pages are kept for a second quiet time.
+                horizon = decided.select(shifted(F.max("arrived_at"), -2 * quiet)).scalar()
+                recent = earlier.union(pages.select(*_LAST_PAGE.names)).filter(F.col("paged_at") > horizon)
+                last = recent.groupBy("subject").agg(F.max(F.struct("paged_at", "page_message_id")).alias("last"))
+                last_pages.replace(last.select("subject", "last.*"), touched, batch)
         finally:
             decided.unpersist()
 

@@ -16,7 +16,7 @@ from tripline.operators.timeline import as_of, running
 from tripline.schemas import BIGINT, TEXT, TEXTS, TIME, fields
 from tripline.session import materialize, materialize_measured
 from tripline.sources.folders import Batch
-from tripline.sources.tables import Table
+from tripline.sources.tables import KeyedTable
 from tripline.streaming import clock
 from tripline.streaming.job import Job, Sink
 
@@ -62,7 +62,7 @@ def signal_windows(
         F.count("indicator").alias("distinct_indicators"),
         sorted_set("indicator").alias("indicators"),
     )
-    job.start("windows", clock.with_window_time(windows), sink)
+    job.start_timed("windows", clock.with_window_time(windows), sink)
 
 
 def exploit_windows(
@@ -82,7 +82,7 @@ def exploit_windows(
     windows = counters.groupBy("window", "hostname").agg(
         F.sum("count").alias("exploit_attempts"), F.count("source_ip").alias("unique_exploit_ips")
     )
-    job.start("windows", clock.with_window_time(windows), sink)
+    job.start_timed("windows", clock.with_window_time(windows), sink)
 
 
 def attack_spread(
@@ -111,7 +111,7 @@ def attack_spread(
         F.hll_sketch_estimate(F.hll_union_agg("sources")).alias("unique_sources"),
         F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("unique_hosts"),
     )
-    job.start("windows", clock.with_window_time(windows), sink)
+    job.start_timed("windows", clock.with_window_time(windows), sink)
 
 
 def attacker_sessions(
@@ -137,13 +137,14 @@ def attacker_sessions(
             F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("ended_at"), F.count("*").alias("requests")
         )
     )
-    waiting = Table(job.spark, f"{job.checkpoint}/visits", _VISIT)
+    waiting = KeyedTable(job.spark, f"{job.checkpoint}/visits", _VISIT, ["source_ip"])
 
     def summarise(closed: DataFrame, batch: Batch) -> None:
         closed, count = materialize_measured(closed, F.count("*"))
         if not count or waiting.has_applied(batch):
             return
-        visits = waiting.read().unionByName(closed.filter("is_visit").select(*_VISIT.names))
+        touched = waiting.partitions_of(closed)
+        visits = waiting.read(touched).unionByName(closed.filter("is_visit").select(*_VISIT.names))
         sessions = closed.filter("NOT is_visit").select("source_ip", "timestamp", "ended_at", "requests")
         placed = materialize(as_of(visits, sessions, ["source_ip"], "session"))
         is_over = F.coalesce(F.col("timestamp") <= F.col("session.ended_at"), F.lit(False))
@@ -157,9 +158,9 @@ def attacker_sessions(
             "hosts",
         )
         sink(summaries, batch)
-        waiting.replace(placed.filter(~is_over), batch=batch)
+        waiting.replace(placed.filter(~is_over), touched, batch)
 
-    job.start("sessions", spans, summarise)
+    job.start_timed("sessions", spans, summarise)
 
 
 def confirmed_exploits(
@@ -188,7 +189,7 @@ def confirmed_exploits(
         .groupBy("window", "hostname", "is_drop", "record_id", "source_ip", F.unix_micros("timestamp").alias("time"))
         .count()
     )
-    job.start("confirm", held.drop("count"), lambda closed, batch: sink(_count_drops(closed, within), batch))
+    job.start_timed("confirm", held.drop("count"), lambda closed, batch: sink(_count_drops(closed, within), batch))
 
 
 def _count_drops(closed: DataFrame, within: timedelta) -> DataFrame:
