@@ -55,7 +55,8 @@ def test_counts_of_odd_rows(spark, references):
 def test_junk_is_rejected_by_the_histogram_that_shows_it(spark, references, lang):
     text = prose(99, 300)
     keywords = " ".join(word for word in text.split() if word not in COMMON_WORDS)
-    rows = [(1, text), (2, text.upper()), (3, text.replace(" ", " | ")), (4, keywords), (5, prose(98, 12))]
+    short = f"{prose(98, 12)} {10**15}"
+    rows = [(1, text), (2, text.upper()), (3, text.replace(" ", " | ")), (4, keywords), (5, short)]
     docs = documents(spark, rows, clashing=True, lang=lang)
     report = {row.doc_id: row for row in quality_report(docs, references).collect()}
     assert not any(row.base_failed for row in report.values())
@@ -68,7 +69,7 @@ def test_junk_is_rejected_by_the_histogram_that_shows_it(spark, references, lang
 
 def test_character_classes(spark):
     text = F.lit("Éa 日\t42, #🙂")
-    assert spark.range(1).select(character_classes(text, words(text))).first()[0] == [3, 2, 1, 2, 1, 2]
+    assert spark.range(1).select(character_classes(text, words(text))).first()[0] == [3, 2, 1, 1, 1, 2]
 
 
 @pytest.mark.parametrize(

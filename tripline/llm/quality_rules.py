@@ -38,7 +38,7 @@ class Limits:
     The base rule wants ``min_words``, and at most ``max_repeat_percent`` of them in repeated windows. A histogram is
     judged only from ``min_class_sample`` characters or ``min_word_sample`` words on. Even then a short text strays
     by chance, so each squared limit is widened by ``chance_allowance`` times the divergence that chance gives.
-    Characters of one class come in clumps, such as a phone number, so chance is reckoned by words for both.
+    Characters of one class come in clumps, so two of them count as one draw.
     """
 
     min_words: int = 10
@@ -46,7 +46,7 @@ class Limits:
     min_class_sample: int = 60
     max_class_distance: float = 0.15
     min_word_sample: int = 30
-    max_word_distance: float = 0.15
+    max_word_distance: float = 0.12
     chance_allowance: float = 3.0
 
 
@@ -171,7 +171,7 @@ def _verdict(references: Mapping[str, Reference], limits: Limits) -> Column:
         def judged(class_distance: Column, word_distance: Column) -> Column:
             repeats = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words
             base_failed = (n_words < limits.min_words) | repeats
-            odd_classes = _exceeds(class_distance, limits.max_class_distance, len(CHARACTER_CLASSES), n_words, limits)
+            odd_classes = _exceeds(class_distance, limits.max_class_distance, len(CHARACTER_CLASSES), size / 2, limits)
             odd_words = _exceeds(word_distance, limits.max_word_distance, word_bins, n_words, limits)
             names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
             return F.struct(

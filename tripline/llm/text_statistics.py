@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tripline.llm.columns import WORD, let, total, windows, words
 
-CHARACTER_CLASSES = ("space", "small", "capital", "digit", "punctuation", "other")
+CHARACTER_CLASSES = ("space", "small", "capital", "number", "punctuation", "other")
 REPEAT_WORDS = 5
 
-# Scripts without case count as small letters. Punctuation is what running prose uses.
+# Scripts without case count as small letters. Punctuation is what running prose uses. A run of digits counts once,
+# so that a phone number does not make a short text look like a table.
 _SMALL_OR_SPACE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\s]+"
 _CAPITAL = r"[\p{Lu}\p{Lt}]+"
 _DIGIT = r"\p{N}+"
@@ -23,7 +24,7 @@ def statistics(text: Column, **more) -> Column:
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines
     with a word that equal an earlier line), ``n_repeat_words`` (words in five-word windows that occur twice or
-    more), ``n_lines`` (lines with a word) and ``classes`` (code points in each of ``CHARACTER_CLASSES``).
+    more), ``n_lines`` (lines with a word) and ``classes`` (a count for each of ``CHARACTER_CLASSES``).
     """
 
     def counts(tokens: Column, marks: Column, lines: Column) -> Column:
@@ -45,7 +46,7 @@ def statistics(text: Column, **more) -> Column:
 
 
 def character_classes(text: Column, tokens: Column) -> Column:
-    """The number of code points in each of ``CHARACTER_CLASSES``, for a text whose words are ``tokens``."""
+    """A count for each of ``CHARACTER_CLASSES``, for a text whose words are ``tokens``."""
     return let(_marks(text), then=lambda marks: _classes(text, tokens, marks))
 
 
@@ -64,8 +65,10 @@ def _word_chars(tokens: Column) -> Column:
 
 
 def _classes(text: Column, tokens: Column, marks: Column) -> Column:
-    def counts(in_words: Column, marked: Column, *named: Column) -> Column:
-        return F.array(F.length(text) - in_words, in_words - marked, *named, marked - sum(named))
+    def counts(in_words: Column, marked: Column, capitals: Column, digits: Column, punctuation: Column) -> Column:
+        numbers = F.when(digits > 0, F.regexp_count(text, F.lit(_DIGIT))).otherwise(0)
+        others = marked - capitals - digits - punctuation
+        return F.array(F.length(text) - in_words, in_words - marked, capitals, numbers, punctuation, others)
 
     named = (_count(marks, pattern) for pattern in (_CAPITAL, _DIGIT, _PUNCTUATION))
     return let(_word_chars(tokens), F.length(marks), *named, then=counts)
