@@ -63,7 +63,7 @@ def test_incremental_entropy_equals_counting_every_window(spark):
 
 
 def test_entropy_finds_keys_of_each_class_and_spares_lookalikes(spark):
-    keys = [RANDOM_KEY, "9F3A7C1E5B8D2046AF71C3E9", "JB5WY3DPEHK7X2QMNZ4TRGV6", "z" * 200 + RANDOM_KEY + "z" * 200]
+    keys = [RANDOM_KEY, "9F3A7C1E5B8D2046AF71C3E9", "JB5WY3DPEHK7X2QMNZ4TRGV6", "z" * 245 + RANDOM_KEY + "z" * 900]
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",
         "getElementsByClassNameOrDefault",

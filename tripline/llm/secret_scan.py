@@ -29,10 +29,9 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A candidate written in ``alphabet`` is a secret if some ``window`` characters of it have ``min_bits`` each."""
+    """A candidate written in ``alphabet`` is a secret if some window of it has ``min_bits`` per character."""
 
     alphabet: str
-    window: int
     min_bits: float
 
 
@@ -43,12 +42,12 @@ PATTERNS = (
     Pattern("access", r"AKIA[A-Z0-9]{14,}"),
     Pattern("hex", r"[0-9a-f]{16,}"),
 )
-# Hexadecimal, base32 or base36 in either case, and base64. About nine in ten random windows reach these bits.
+# Hexadecimal, base32 or base36 in either case, and base64. About nine in ten random windows of 20 reach these bits.
 CHARACTER_CLASSES = (
-    CharacterClass("0-9a-fA-F", 20, 3.1),
-    CharacterClass("A-Z0-9", 20, 3.6),
-    CharacterClass("a-z0-9", 20, 3.6),
-    CharacterClass("A-Za-z0-9+/_-", 20, 3.85),
+    CharacterClass("0-9a-fA-F", 3.1),
+    CharacterClass("A-Z0-9", 3.6),
+    CharacterClass("a-z0-9", 3.6),
+    CharacterClass("A-Za-z0-9+/_-", 3.85),
 )
 # Words, numbers, paths and identifiers; shouted words; UUIDs; integrity hashes; placeholders and alphabets.
 ALLOW_LIST = (
@@ -62,11 +61,12 @@ ENTROPY = "entropy"
 _NO_SPANS = "CAST(array() AS array<struct<start: int, rank: int, end: int>>)"
 # Entropy terms are whole multiples of 1 / _UNIT, so that adding and taking them away never drifts.
 _UNIT = 1 << 20
+_WINDOWS_PER_SCAN = 256
 
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The last of the ``classes`` must hold the others; its alphabet makes the candidates.
+    """What counts as a secret. The last of the ``classes`` holds the others; its ASCII runs are the candidates.
 
     A candidate in which any regular expression of ``allow_list`` is found is no secret by entropy. The allow list
     never clears a match of the ``patterns``.
@@ -75,6 +75,7 @@ class Scanner:
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    window: int = 20
 
     def spans(self, text: Column) -> Column:
         """``kind``, ``start`` and exclusive ``end`` in code points of each whole match in a non-null text.
@@ -86,7 +87,7 @@ class Scanner:
         for rank, (_, regex, group, min_length) in enumerate(self.patterns):
             long_enough = F.transform(matches(text, regex, group), lambda value: F.length(value) >= min_length)
             found.append(_located(text, regex, long_enough, rank))
-        candidate = f"[{self.classes[-1].alphabet}]{{{min(each.window for each in self.classes)},}}"
+        candidate = f"[{self.classes[-1].alphabet}]{{{self.window},}}"
         found.append(_located(text, candidate, F.transform(matches(text, candidate), self._looks_random), len(found)))
         kinds = F.lit([*(pattern.kind for pattern in self.patterns), ENTROPY])
         return F.transform(
@@ -95,11 +96,18 @@ class Scanner:
         )
 
     def _looks_random(self, candidate: Column) -> Column:
+        """Scan ``candidate`` stretch by stretch, which bounds the memory and stops at the first random one."""
+
+        def reaches(data: Column, min_bits: Column) -> Column:
+            def is_random(start: Column) -> Column:
+                stretch = F.substring(data, start, _WINDOWS_PER_SCAN + self.window - 1).cast("string")
+                return peak_entropy(stretch, self.window) >= min_bits
+
+            return F.exists(F.sequence(F.lit(1), F.length(data), F.lit(_WINDOWS_PER_SCAN)), is_random)
+
         allowed = candidate.rlike("|".join(f"(?:{regex})" for regex in self.allow_list) or "(?!)")
-        verdict = F.when(allowed, False)
-        for alphabet, window, min_bits in self.classes:
-            verdict = verdict.when(candidate.rlike(f"^[{alphabet}]+$"), peak_entropy(candidate, window) >= min_bits)
-        return verdict
+        limits = (F.when(candidate.rlike(f"^[{alphabet}]+$"), bits) for alphabet, bits in self.classes)
+        return ~allowed & let(candidate.cast("binary"), F.coalesce(*limits), then=reaches)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
