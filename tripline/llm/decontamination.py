@@ -78,12 +78,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, threshold: float, width: int)
     items = distinct.select(row_key(distinct).alias("item"), hashes.alias("hashes"), shingles.alias("shingles"))
     items, n_shingles = store_measured(items.withColumn("size", F.size("shingles")), F.sum("size"))
     index, n_indexed = store_measured(_index(items, threshold))
-    candidates, (n_candidates, n_wanted) = store_measured(
-        _candidates(texts, hashes, broadcast_if_few(index, n_indexed), threshold), F.array(F.count("*"), F.sum("size"))
-    )
+    candidates, n_candidates = store_measured(_candidates(texts, hashes, broadcast_if_few(index, n_indexed), threshold))
 
     vocabulary = broadcast_if_few(items.select("item", F.explode("shingles").alias("shingle")), n_shingles or 0)
-    wanted = broadcast_if_few(lookup(candidates, vocabulary, ["item"]), n_wanted or 0)
+    wanted = lookup(candidates, vocabulary, ["item"]).hint("merge")
     suspects = texts.join(broadcast_if_few(candidates, n_candidates), "row", "left_semi")
     present = suspects.select("row", F.explode(shingles).alias("shingle")).join(vocabulary, "shingle", "left_semi")
     shared = present.distinct().join(wanted, ["row", "shingle"]).groupBy("row", "item", "size").count()
