@@ -66,7 +66,7 @@ def test_empty_tables(spark):
     assert tuples(contained_items(documents(spark, some), benchmark(spark, []))) == [(1, False, 0, 0.0, ())]
 
 
-def test_the_query(spark, fleet):
-    found = queries.benchmark_contamination(spark, fleet)
+def test_the_query(spark, sample):
+    found = queries.benchmark_contamination(spark, sample)
     assert runs_no_python(found)
-    assert results_of(found) == brute_force(stored_rows(fleet), stored_rows(fleet, "benchmark", ("item_id", "text")))
+    assert results_of(found) == brute_force(stored_rows(sample), stored_rows(sample, "benchmark", ("item_id", "text")))

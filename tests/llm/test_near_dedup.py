@@ -77,5 +77,5 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-def test_the_query(spark, fleet):
-    assert Counter(tuples(queries.near_duplicates(spark, fleet))) == brute_force(stored_rows(fleet), 85)
+def test_the_query(spark, sample):
+    assert Counter(tuples(queries.near_duplicates(spark, sample))) == brute_force(stored_rows(sample), 85)

@@ -93,9 +93,9 @@ def test_an_empty_table(spark):
     assert sequences(pack(tokenize(documents(spark, [])))).count() == 0
 
 
-def test_the_query(spark, fleet):
-    packed = queries.best_fit_packing(spark, fleet).toArrow()
+def test_the_query(spark, sample):
+    packed = queries.best_fit_packing(spark, sample).toArrow()
     assert packed.column_names == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    expected = [(*row[:-1], zlib.crc32(row[-1])) for row in expected_pieces(stored_rows(fleet), 2048)]
+    expected = [(*row[:-1], zlib.crc32(row[-1])) for row in expected_pieces(stored_rows(sample), 2048)]
     assert tuples(packed, *packed.column_names[:5]) == sorted(expected)
     assert_best_fit(packed, 2048)

@@ -93,13 +93,13 @@ def test_without_references_only_the_base_rule_applies(spark):
     assert tuples(report, "doc_id", "kept", "class_distance") == [(1, True, None), (2, False, None)]
 
 
-def test_the_query(spark, fleet):
-    report = queries.quality_divergence(spark, fleet)
+def test_the_query(spark, sample):
+    report = queries.quality_divergence(spark, sample)
     assert runs_no_python(report) and "Exchange" not in plan_of(report)
     report = report.toArrow()
-    assert tuples(report, *COUNTS) == sorted(brute_force(*row) for row in stored_rows(fleet))
+    assert tuples(report, *COUNTS) == sorted(brute_force(*row) for row in stored_rows(sample))
     verdicts = {doc_id: kept for doc_id, failed, kept in tuples(report, "doc_id", "base_failed", "kept") if not failed}
-    labels = stored_rows(fleet, "labels", ("doc_id", "quality"))
+    labels = stored_rows(sample, "labels", ("doc_id", "quality"))
     outcomes = Counter((quality, verdicts[doc_id]) for doc_id, quality in labels if doc_id in verdicts)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

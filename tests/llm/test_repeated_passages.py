@@ -141,17 +141,17 @@ def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0
 
 
-def test_the_word_query(spark, fleet):
+def test_the_word_query(spark, sample):
     expected = [
         (doc_id, size, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, size, removed, _, kept in brute_force(stored_rows(fleet), as_words, 50)
+        for doc_id, size, removed, _, kept in brute_force(stored_rows(sample), as_words, 50)
     ]
-    assert tuples(queries.repeated_words(spark, fleet)) == sorted(expected)
+    assert tuples(queries.repeated_words(spark, sample)) == sorted(expected)
 
 
-def test_the_byte_query(spark, fleet):
+def test_the_byte_query(spark, sample):
     expected = [
         (doc_id, size, removed, len(spans), hashlib.sha256(bytes(kept)).hexdigest())
-        for doc_id, size, removed, spans, kept in brute_force(stored_rows(fleet), as_bytes, 50)
+        for doc_id, size, removed, spans, kept in brute_force(stored_rows(sample), as_bytes, 50)
     ]
-    assert tuples(queries.repeated_bytes(spark, fleet)) == sorted(expected)
+    assert tuples(queries.repeated_bytes(spark, sample)) == sorted(expected)

@@ -103,13 +103,13 @@ def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).count() == 0
 
 
-def test_the_query(spark, fleet):
+def test_the_query(spark, sample):
     def summary(doc_id, text):
         spans = brute_force(text)
         counts = Counter(kind for kind, *_ in spans)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return doc_id, counts["assign"], counts["access"], counts["hex"], hashlib.sha256(listed.encode()).hexdigest()
 
-    found = queries.secret_spans(spark, fleet)
+    found = queries.secret_spans(spark, sample)
     assert runs_no_python(found) and "Exchange" not in plan_of(found)
-    assert tuples(found, *found.columns[:5]) == sorted(summary(*row) for row in stored_rows(fleet))
+    assert tuples(found, *found.columns[:5]) == sorted(summary(*row) for row in stored_rows(sample))
