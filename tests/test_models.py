@@ -148,7 +148,7 @@ def test_roles_that_differ_only_in_light_programs_are_separated(spark):
     assert max(distance for *_, distance in found) < 1e-6
 
 
-def test_exact_rounds_mend_a_poor_start(spark, fleet):
+def test_exact_steps_mend_a_poor_start(spark, fleet):
     starts = Archive(spark, fleet).table("process_events")
     found = (peers.peer_groups(starts, sketch_size=2, tolerance=tolerance).toPandas() for tolerance in (1, 0.05))
     at_start, at_end = ((each.distance**2).sum() for each in found)

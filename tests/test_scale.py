@@ -30,7 +30,8 @@ QUERIES = ready_made_queries()
         ("extract_iocs", 0),
         ("hunt_encoded_commands", 0),
         ("critical_alerts", 0),
-        ("chain_activity_span", 1),
+        ("chain_activity_span", 2),
+        ("host_risk_ranking", 2),
         ("correlated_chains", 2),
         ("actor_metrics", 2),
     ],

@@ -11,7 +11,7 @@ from tripline import schemas
 from tripline.config import HOUR, MINUTE
 from tripline.logs import Logs
 from tripline.operators import signal_windows
-from tripline.plans import ingestion, sql
+from tripline.plans import chain_functions, ingestion, rules, sql
 from tripline.plans.workspace import CUT, cut_in_two
 from tripline.sources.archive import Archive
 from tripline.sources.folders import Folder
@@ -19,6 +19,7 @@ from tripline.sources.tables import Table
 from tripline.sources.topics import ArchivedTopic, JsonLinesTopic
 from tripline.streaming import ingest, live_tables, throttle, windows
 from tripline.streaming.job import Job, Mode
+from tripline.streaming.rules import StreamingRule
 
 
 class Replay:
@@ -143,6 +144,14 @@ def test_deduplication(spark, replay, fleet):
         assert set(tuples(cleaned)) <= set(tuples(duck_table(folder, "SELECT * EXCLUDE (arrived_at) FROM web_logs")))
 
 
+def test_a_windowed_rule_keeps_its_open_windows(spark, replay):
+    sink = JsonLinesTopic(spark, replay.path("findings"))
+    sources, patience = {schemas.CHAIN_TOPIC: replay.chain_topic()}, timedelta(days=200_000)
+    rule = StreamingRule(rules.SITE_ALERTS_RULE, sources, chain_functions.__file__, delay=patience)
+    replay.run(lambda job: rule.deploy(job, sink), ["chain_messages"], "arrived_at")
+    replay.check(sink.records(rules.SITE_ALERTS), "chain_rule_job")
+
+
 def test_traffic_totals(replay):
     def start(job):
         return live_tables.traffic_totals(job, replay.inbox("web_logs").stream(), replay.path("totals"))

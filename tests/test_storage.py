@@ -146,6 +146,14 @@ def test_an_interrupted_compaction_loses_nothing_and_a_retried_batch_stays_out(s
     assert name >= 5
 
 
+def test_a_table_without_partitions_is_compacted_too(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path), COUNTS)
+    for number in range(3):
+        folder.append(counts(spark, (number, 1)).coalesce(1), Batch("feed", number))
+    assert [(each.files_before, each.files_after) for each in compact(spark, folder.path)] == [(3, 1)]
+    assert tuples(folder.read()) == [(0, 1), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("target_bytes", [128 << 20, 40_000])
 def test_a_compacted_log_holds_what_was_landed(spark, fleet, target_bytes):
     dates = compact_landed_logs(spark, fleet, target_bytes).toArrow()

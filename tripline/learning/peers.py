@@ -40,7 +40,7 @@ def peer_groups(
 ) -> DataFrame:
     """Each host's ``peer_group`` by k-means over all programs, and its Euclidean ``distance`` from the group's mean.
 
-    The rounds are joins on the table of hosts and programs, so no task holds a vector of all programs. They go on
+    Its steps are joins on the table of hosts and programs, so no task holds a vector of all programs. They go on
     until at most a ``tolerance`` of the hosts is nearer to another mean. To need few of them, they start from a
     clustering of sketches: signed hashes of all programs into ``sketch_size`` sums, which nearly keep distances.
     """

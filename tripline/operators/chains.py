@@ -23,7 +23,9 @@ from tripline.operators.hits import signal_hits
 # How many of its source addresses a chain names.
 NAMED_SOURCES = 2
 # Even a swarm of every IPv4 address leaves each shard with a few hundred thousand.
-_SOURCE_SHARDS = 1 << 14
+_SHARDS = 1 << 14
+_EVIDENCE = ("webshells", "c2_indicators")
+_LISTS = ("first_sources", "processes", *_EVIDENCE)
 
 # Every column that a part can have, with the SQL that merges it.
 _SORTED_UNION = "sort_array(array_distinct(flatten(collect_set({}))))"
@@ -80,16 +82,20 @@ def merge(parts: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def per_window(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """One part for each host and tumbling window, without source addresses. ``window_time`` is the window's end."""
-    return merge(parts.drop("first_sources"), window_end("latest_activity", width).alias("window_time"), "hostname")
+    """One part for each host and tumbling window, without any lists. ``window_time`` is the window's end."""
+    return merge(parts.drop(*_LISTS), window_end("latest_activity", width).alias("window_time"), "hostname")
 
 
-def per_window_with_sources(parts: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """Like ``per_window``, with the least source addresses.
+def per_window_with_lists(
+    parts: DataFrame, width: timedelta = MINUTE, lists: tuple[str, ...] = ("first_sources", *_EVIDENCE)
+) -> DataFrame:
+    """Like ``per_window``, with the named ``lists``: by default the least source addresses and the evidence.
 
-    They are picked per shard of addresses first, so that no task has to hold a whole swarm.
+    Hits with equal entries meet in one shard first. So no task has to hold a whole swarm, and a window's task gets
+    an entry once instead of once from every task that saw it.
     """
-    shard = F.pmod(F.hash("first_sources"), F.lit(_SOURCE_SHARDS)).alias("shard")
+    parts = parts.drop(*(name for name in _LISTS if name not in lists))
+    shard = F.pmod(F.hash(*lists), F.lit(_SHARDS)).alias("shard")
     shards = merge(parts, window_end("latest_activity", width).alias("window_time"), "hostname", shard)
     return merge(shards, "window_time", "hostname")
 
@@ -117,19 +123,26 @@ def correlated_chains(
     logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE, now: datetime | None = None
 ) -> DataFrame:
     """One scored chain for each host and window with a hit of any signal."""
-    return windowed_records(per_window_with_sources(hit_parts(logs, intel, rules), width), rules, now)
+    return windowed_records(per_window_with_lists(hit_parts(logs, intel, rules), width), rules, now)
 
 
 def extended_chains(
     logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE, now: datetime | None = None
 ) -> DataFrame:
-    """The same chains with their time span and programs in place of their addresses, which saves a shuffle."""
-    chains = scored(per_window(hit_parts(logs, intel, rules), width), rules).withColumns(
+    """The same chains with their time span and programs in place of their addresses."""
+    parts = per_window_with_lists(hit_parts(logs, intel, rules), width, ("processes", *_EVIDENCE))
+    chains = scored(parts, rules).withColumns(
         {"affected_processes": F.array_join("processes", ","), "ioc_context": F.expr(iocs.context_sql())}
     )
     return chains.select(*schemas.EXTENDED_CHAIN.names, clock(now).alias("detection_time"))
 
 
+def bare_chains(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES, width: timedelta = MINUTE) -> DataFrame:
+    """The same chains with counts, actor and score only, which saves a shuffle. Their other fields are null."""
+    chains = scored(per_window(hit_parts(logs, intel, rules), width), rules)
+    return chains.to(schemas.combined(schemas.EXTENDED_CHAIN, schemas.fields(detection_time=schemas.TIME)))
+
+
 def _assessed(parts: DataFrame, rules: Rules, *leading: Column | str) -> DataFrame:
     status = chain_status().alias("chain_status")
     return scored(parts, rules).select(*leading, "threat_actor", "risk_score", status, *SIGNAL_COUNTS)

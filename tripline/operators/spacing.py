@@ -13,7 +13,7 @@ from tripline.operators import graphs
 from tripline.operators.timeline import as_of
 from tripline.session import materialize_measured
 
-MAX_SCAN_ROWS = 2_000_000
+MAX_SCAN_ROWS = 200_000
 
 
 def spaced_out(events: DataFrame, gap: timedelta, max_scan_rows: int = MAX_SCAN_ROWS) -> DataFrame:

@@ -73,7 +73,8 @@ class ChainStore:
 
     def load(self, number: int, logs: Logs, intel: Intel) -> None:
         """Merge the hits in ``logs`` into the table, unless load ``number`` was merged before."""
-        parts = chains.per_window_with_sources(chains.hit_parts(logs, intel, self._rules), self._width).withColumns(
+        hits = chains.hit_parts(logs, intel, self._rules)
+        parts = chains.per_window_with_lists(hits, self._width, ("first_sources",)).withColumns(
             {
                 "first_load": F.lit(number),
                 "last_load": F.lit(number),

@@ -18,6 +18,11 @@ def _extended_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains.extended_chains(archive.logs(), archive.intel())
 
 
+def _bare_chains(spark: SparkSession, folder: str) -> DataFrame:
+    archive = Archive(spark, folder)
+    return chains.bare_chains(archive.logs(), archive.intel())
+
+
 def attack_chains(spark: SparkSession, folder: str, width: timedelta = MINUTE, now: datetime = CLOCK) -> DataFrame:
     """One attributed, scored chain per attacked host and minute, from the web log alone."""
     archive = Archive(spark, folder)
@@ -50,7 +55,7 @@ def alert_evidence_export(
     """What alerted hosts logged around their alerts. ``output`` gets the records in full, in place of earlier ones."""
     archive = Archive(spark, folder)
     logs, intel = archive.logs(), archive.intel()
-    found = evidence.evidence(logs, alerts.critical_alerts(chains.extended_chains(logs, intel)), intel, margin=margin)
+    found = evidence.evidence(logs, alerts.critical_alerts(chains.bare_chains(logs, intel)), intel, margin=margin)
     table = Table(spark, output or Workspace(spark, "evidence").path("export"), found.schema, partition_by="log_name")
     table.replace(found)
     return table.read().select(*evidence.SUMMARY)
@@ -58,7 +63,7 @@ def alert_evidence_export(
 
 def correlated_actor_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly metrics per known actor, with a peak risk that reflects all attack stages."""
-    return actors.actor_metrics(_extended_chains(spark, folder))
+    return actors.actor_metrics(_bare_chains(spark, folder))
 
 
 def sliding_chains(
@@ -77,7 +82,7 @@ def host_incidents(spark: SparkSession, folder: str, quiet: timedelta = 30 * MIN
 
 def host_risk_ranking(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """For each day, the hosts that responders should look at first."""
-    return alerts.riskiest_hosts(_extended_chains(spark, folder), top=top)
+    return alerts.riskiest_hosts(_bare_chains(spark, folder), top=top)
 
 
 def alert_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ SITE_ALERTS_RULE = """
     SELECT logged_time(hour_end) AS window_time, site, alerts, hosts, iocs, max_risk_score
     FROM per_site
 """
-_SITE_ALERTS = fields(window_time=TIME, site=TEXT, alerts=BIGINT, hosts=BIGINT, iocs=BIGINT, max_risk_score=INT)
+SITE_ALERTS = fields(window_time=TIME, site=TEXT, alerts=BIGINT, hosts=BIGINT, iocs=BIGINT, max_risk_score=INT)
 
 CARRIED_INDICATORS_RULE = """
     WITH events AS (
@@ -63,7 +63,7 @@ def chain_rule_job(spark: SparkSession, folder: str) -> DataFrame:
     sink = workspace.topic("findings")
     with workspace.job() as job:
         StreamingRule(SITE_ALERTS_RULE, sources, chain_functions.__file__).deploy(job, sink)
-    return sink.records(_SITE_ALERTS)
+    return sink.records(SITE_ALERTS)
 
 
 def stream_rule_preview(spark: SparkSession, folder: str, rule: str = CARRIED_INDICATORS_RULE) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: hits
-SELECT *
+SELECT * REPLACE (list_sort(untidy_fields) AS untidy_fields)
 FROM (
     SELECT 'exploit' AS signal, record_id, timestamp, destination_hostname AS hostname, source_ip AS indicator,
            ['request_method'] AS untidy_fields

@@ -18,11 +18,12 @@ from tripline.sources.topics import ArchivedTopic
 from tripline.streaming import live_tables, throttle, windows
 from tripline.streaming.job import Mode, Sink
 
+# Without explode, Spark would call the function once for the filter and again for the column.
 HIGH_ENTROPY_RULE = """
     SELECT *
     FROM (
         SELECT record_id, timestamp, hostname, process_name,
-               length(command_line) AS command_length, shannon_entropy(command_line) AS entropy
+               length(command_line) AS command_length, explode(array(shannon_entropy(command_line))) AS entropy
         FROM process_events
     )
     WHERE entropy > 5.1

@@ -1,5 +1,7 @@
 """Spark session set-up, and the shared folder in which jobs keep their intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -47,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tripline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,4 +1,4 @@
-"""Merging the small files that streaming ingestion leaves in a partitioned table."""
+"""Merging the small files that streaming ingestion leaves in a table."""
 
 import math
 from collections.abc import Iterable
@@ -42,7 +42,9 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
     swap = Swap(files)
     swap.recover()
     report = []
-    for partitions in batched((name for name in files.children() if "=" in name), _PARTITIONS_AT_ONCE):
+    # A table without partitions has its batches at the top.
+    folders = {"." if name.startswith("batch=") else name for name in files.children() if "=" in name}
+    for partitions in batched(sorted(folders), _PARTITIONS_AT_ONCE):
         before = {partition: _batches(files, partition) for partition in partitions}
         with swap.draft() as draft:
             rewrites, entering, leaving = [], [], []

@@ -106,7 +106,7 @@ def windowed_chains(
         records = events.withColumnRenamed("message_id", "record_id")
         subscribed = [name for name in Logs._fields if topic_of(name) in sources]
         logs = Logs.only(job.spark, **{name: records.filter(F.col("topic") == topic_of(name)) for name in subscribed})
-        windows = chains.per_window_with_sources(chains.hit_parts(logs, intel, rules), timing.width)
+        windows = chains.per_window_with_lists(chains.hit_parts(logs, intel, rules), timing.width)
         return windows.withColumnRenamed("latest_activity", "timestamp")
 
     relay = Relay(job, summarise, _CHAIN_PART, F.col("timestamp"))
