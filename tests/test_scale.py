@@ -31,7 +31,7 @@ QUERIES = ready_made_queries()
         ("hunt_encoded_commands", 0),
         ("critical_alerts", 0),
         ("chain_activity_span", 2),
-        ("host_risk_ranking", 2),
+        ("host_risk_ranking", 3),
         ("correlated_chains", 2),
         ("actor_metrics", 2),
     ],
