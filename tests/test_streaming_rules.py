@@ -42,23 +42,32 @@ def job(spark, tmp_path):
     return lambda: Job(spark, str(tmp_path / "job"), Mode.DRAIN)
 
 
-def chains_of(archive):
-    return {schemas.CHAIN_TOPIC: archive.topic(schemas.CHAIN_TOPIC)}
-
-
-@pytest.mark.parametrize("rule", [STATELESS, WINDOWED], ids=["stateless", "windowed"])
-def test_the_length_of_the_lists_changes_no_row(spark, archive, job, rule):
+@pytest.fixture
+def long_lists(spark, archive):
+    """The archive's indicators among 5,000 others, some of which start like its own, that no log holds."""
     unseen = spark.range(5000).selectExpr(
         "concat(element_at(array('tunnel.test', 'tunnel.', 'x'), int(id % 9 / 3) + 1), id)",
         "element_at(array('ip', 'hash', 'domain'), int(id % 3) + 1)",
         "'unseen'",
     )
-    short, long = archive.intel(), load_intel(archive.table("threat_intel").union(unseen))
-    assert isinstance(short, InlineIntel) and isinstance(long, JoinedIntel)
-    sources, shown = {name: archive.topic(name) for name in schemas.LOG_TOPICS}, []
-    for intel in (short, long):
+    return load_intel(archive.table("threat_intel").union(unseen))
+
+
+def logs_of(archive):
+    return {name: archive.topic(name) for name in schemas.LOG_TOPICS}
+
+
+def chains_of(archive):
+    return {schemas.CHAIN_TOPIC: archive.topic(schemas.CHAIN_TOPIC)}
+
+
+@pytest.mark.parametrize("rule", [STATELESS, WINDOWED], ids=["stateless", "windowed"])
+def test_the_length_of_the_lists_changes_no_row(archive, long_lists, job, rule):
+    short_lists, shown = archive.intel(), []
+    assert isinstance(short_lists, InlineIntel) and isinstance(long_lists, JoinedIntel)
+    for intel in (short_lists, long_lists):
         with job() as running:
-            shown.append(StreamingRule(rule, sources, intel=intel).preview(running))
+            shown.append(StreamingRule(rule, logs_of(archive), intel=intel).preview(running))
     assert shown[0].rows().filter("finding LIKE '%a.tunnel.test.example%'").count() > 0
     assert_same(shown[1].rows(), shown[0].rows())
 
@@ -80,13 +89,16 @@ def test_a_rule_on_the_chain_topic_finds_what_the_alert_job_does(spark, odd, arc
     assert_same(shown.rows(), alerts.select(*names))
 
 
-def test_the_preview_shows_what_its_rule_gives_at_rest(spark, odd, archive, tmp_path):
+def test_the_preview_shows_what_its_rule_gives_at_rest(spark, odd, archive, long_lists, job, tmp_path):
     decoded = {name: duck_table(odd, sql.statement(f"ingest_{name}")) for name in Logs._fields}
     tables = {name: rows.rename_columns({"message_id": "record_id"}).to_pylist() for name, rows in decoded.items()}
     book = RuleBook(spark, Archive(spark, write_archive(tmp_path, **tables)).logs()._asdict(), archive.intel())
     shown = rules.stream_rule_preview(spark, odd).toArrow()
     assert len(set(tuples(shown, "topic"))) == 3 and len(set(tuples(shown, "decoded_command"))) > 1
     assert_same(shown, book.run(rules.CARRIED_INDICATORS_RULE))
+    with job() as trial:
+        preview = StreamingRule(rules.CARRIED_INDICATORS_RULE, logs_of(archive), intel=long_lists).preview(trial)
+    assert_same(preview.rows(), shown)
 
 
 def test_sites_and_indicator_counts_by_hand(spark, tmp_path):
