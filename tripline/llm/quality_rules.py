@@ -15,9 +15,11 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.llm.columns import WORD, fields_of, let, share, total, whole_text, words
+from tripline.llm.columns import WORD, fields_of, let, matches, share, total, whole_text, words
 from tripline.llm.text_statistics import CHARACTER_CLASSES, character_classes, statistics
 
+# The words that every text of a language has are short, and counting only those leaves a small vocabulary.
+_SHORT_WORD = r"(?<!\S)\S{1,5}+(?!\S)"
 _SHARE_STEPS = 2000
 _REFERENCES = "map<string, struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>>"
 
@@ -55,15 +57,15 @@ def language_references(
 ) -> dict[str, Reference]:
     """Learn a reference for each value of ``lang`` from all of ``docs``. A null language counts as ``""``.
 
-    Shares are medians over documents, which junk cannot drag along as it would a mean. A frequent word that most
-    documents lack is not common. Languages with fewer than ``min_documents`` texts that have a word, or beyond the
-    ``max_languages`` largest, get no reference of their own. Ties go to the first in byte order.
+    Shares are medians over documents, which junk cannot drag along as it would a mean. A common word has up to five
+    characters and occurs in most documents. Languages with fewer than ``min_documents`` texts that have a word, or
+    beyond the ``max_languages`` largest, get no reference of their own. Ties go to the first in byte order.
     """
     texts = docs.select(_language().alias("lang"), "text").filter(F.col("text").rlike(WORD))
     sizes = texts.groupBy("lang").count().filter(F.col("count") >= min_documents)
     languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
     texts = texts.filter(F.col("lang").isin(languages))
-    frequent = _frequent_words(texts, 2 * common_words)
+    frequent = _frequent_words(texts, 3 * common_words // 2)
 
     references = {}
     for language, medians in _median_shares(texts, frequent).items():
@@ -106,8 +108,9 @@ def _language() -> Column:
 
 
 def _frequent_words(texts: DataFrame, count: int) -> dict[str, list[str]]:
-    """The ``count`` most frequent words of each language."""
-    uses = texts.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    """The ``count`` most frequent short words of each language."""
+    short = F.explode(matches(F.col("text"), _SHORT_WORD))
+    uses = texts.select("lang", short.alias("word")).groupBy("lang", "word").count()
     ranked = uses.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
     return _lists(ranked.filter(F.col("rank") <= count).select("lang", "rank", "word"))
 
