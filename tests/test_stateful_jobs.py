@@ -138,6 +138,7 @@ def test_deduplication(spark, replay, fleet):
 
     for query in replay.run(start, ["web_logs"], "arrived_at").queries().values():
         assert not re.search("Python|Pandas|InArrow", query._jsq.explainInternal(False))
+    assert not list((replay.scratch / "job" / "thinned").iterdir())
     for cleaned, folder in ((replay.output(), replay.folder), (ingestion.stream_dedupe_requests(spark, fleet), fleet)):
         distinct = duck_table(folder, "SELECT DISTINCT * EXCLUDE (record_id, arrived_at) FROM web_logs")
         assert_same(cleaned.drop("record_id"), distinct)

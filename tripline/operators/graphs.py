@@ -83,6 +83,8 @@ def subtree_totals(forest: DataFrame, amounts: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least connected node, for both ends of the edges ``source`` - ``target``.
 
+    The result is a stored step, which the caller may ``release``.
+
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Neither adds edges, and a node's neighbours are reduced to their minimum, never gathered.
     """
@@ -103,7 +105,8 @@ def components(edges: DataFrame) -> DataFrame:
         regrouped = joined.groupBy(F.when(rehung, low).otherwise(high).alias("high"), F.col("least").alias("low"))
         stars = regrouped.agg(F.max(rehung | F.col("moved")).alias("moved"))
         current, changes = _step(stars, F.count_if("moved"), current, lifted)
-    return current.select(F.explode(F.array("high", "low")).alias("node"), low.alias("component")).distinct()
+    labels = current.select(F.explode(F.array("high", "low")).alias("node"), low.alias("component")).distinct()
+    return _step(labels, F.count("*"), current)[0]
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -81,4 +81,4 @@ def deduplicate(job: Job, events: DataFrame, logged: StructType, sink: Sink) ->
         thinned.send(rows.groupBy("digest", *logged.names).agg(F.min("record_id").alias("record_id")), batch)
 
     job.start("thin", keyed, thin)
-    job.start("deduplicate", thinned.stream().dropDuplicates(["digest"]).drop("digest"), thinned.clearing(sink))
+    thinned.start("deduplicate", thinned.stream().dropDuplicates(["digest"]).drop("digest"), sink)

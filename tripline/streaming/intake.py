@@ -1,5 +1,6 @@
 """The first stage of every job on a JSON topic: decode once, quarantine the rejects, pass on the rest."""
 
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -97,6 +98,7 @@ class Handover:
     """A folder in the checkpoint through which one stage of a job feeds the next."""
 
     def __init__(self, job: Job, name: str, schema: StructType):
+        self._job = job
         self._is_live = job.mode is Mode.LIVE
         self._folder = Folder(job.spark, f"{job.checkpoint}/{name}", schema)
         self._batches_done = 0
@@ -111,16 +113,21 @@ class Handover:
         """The source of the second stage. A live one keeps step with the first; a bounded one finds a backlog."""
         return self._folder.stream(paced=not self._is_live)
 
-    def clearing(self, sink: Sink) -> Sink:
-        """``sink`` for the second stage, which in a live job also clears away what that stage has used up."""
+    def start(self, stage: str, rows: DataFrame, sink: Sink, timed: bool = False) -> None:
+        """Start the second stage, and clear away what this run handed over once that stage has used it up."""
 
-        def deliver(rows: DataFrame, batch: Batch) -> None:
-            sink(rows, batch)
+        def deliver(batch_rows: DataFrame, batch: Batch) -> None:
+            sink(batch_rows, batch)
             self._batches_done += 1
-            while self._is_live and self._sent and self._batches_done - self._sent[0][0] > _BATCHES_UNTIL_SPENT:
-                self._folder.files.remove(self._sent.popleft()[1])
+            if self._is_live:
+                self._clear(sent_before=self._batches_done - _BATCHES_UNTIL_SPENT)
+
+        (self._job.start_timed if timed else self._job.start)(stage, rows, deliver)
+        self._job.when_done(self._clear)
 
-        return deliver
+    def _clear(self, sent_before: float = math.inf) -> None:
+        while self._sent and self._sent[0][0] < sent_before:
+            self._folder.files.remove(self._sent.popleft()[1])
 
 
 class Relay:
@@ -149,4 +156,4 @@ class Relay:
 
     def start(self, windows: DataFrame, sink: Sink) -> None:
         """Start the stage that computes ``windows`` from the summaries."""
-        self._job.start_timed("windows", windows, self._handover.clearing(sink))
+        self._handover.start("windows", windows, sink, timed=True)

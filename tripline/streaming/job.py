@@ -76,6 +76,7 @@ class Job:
         self._progress = Progress(Files(spark, f"{self.checkpoint}/late"))
         self._timed_stage: str | None = None
         self._run_again: Callable[[], None] | None = None
+        self._when_done: list[Callable[[], None]] = []
 
     def __enter__(self) -> "Job":
         return self
@@ -103,7 +104,10 @@ class Job:
 
     def start(self, stage: str, rows: DataFrame, sink: Sink, output_mode: str = "append") -> None:
         """Start a query that hands each micro-batch of ``rows`` to ``sink``, after ``settle``."""
+        self.settle()
+        self._launch(stage, rows, sink, output_mode)
 
+    def _launch(self, stage: str, rows: DataFrame, sink: Sink, output_mode: str) -> None:
         def deliver(batch_rows: DataFrame, number: int) -> None:
             # The id is stored in the checkpoint: it survives restarts and differs between producers.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -113,7 +117,6 @@ class Job:
 
         trigger = {"processingTime": interval(self._poll_every)} if self.mode is Mode.LIVE else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
-        self.settle()
         with default_settings(self.spark, self._settings()):
             self._stages[stage] = writer.start(checkpointLocation=f"{self.checkpoint}/{stage}")
 
@@ -122,7 +125,12 @@ class Job:
         self.start(stage, rows, sink)
         self._timed_stage = stage
         if self.mode is not Mode.LIVE:
-            self._run_again = lambda: self.start(stage, rows, sink)
+            self._run_again = lambda: self._launch(stage, rows, sink, "append")
+
+    def when_done(self, action: Callable[[], None]) -> None:
+        """Run ``action`` once the stages started so far have handled all their input. A live job never has."""
+        if self.mode is not Mode.LIVE:
+            self._when_done.append(action)
 
     def _settings(self) -> dict[str, str]:
         settings = dict(_STATE_SETTINGS)
@@ -179,6 +187,8 @@ class Job:
             self.stop()
         for job in [] if running else self._family():
             job._close_windows()
+            while job._when_done:
+                job._when_done.pop()()
 
     def _family(self) -> list["Job"]:
         return [self, *(job for child in self._children.values() for job in child._family())]
@@ -209,6 +219,6 @@ class Job:
         for job in self._family():
             for query in job._stages.values():
                 if query.isActive:
-                    # The delivery was not read to its end, so no window may close.
-                    job._run_again = None
+                    # The delivery was not read to its end, so no window may close and nothing is done.
+                    job._run_again, job._when_done = None, []
                     query.stop()
