@@ -89,9 +89,16 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, forest: Forest = Forest()
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of repeated rows, one stays."""
-    dropped = _groups(docs, threshold, shingle_words, forest).filter(~F.col("kept")).select("row")
+    verdicts = _groups(docs, threshold, shingle_words, forest).groupBy("row", "kept").count()
+    exceptions, (count, repeated) = store_measured(
+        verdicts.filter("NOT kept OR count > 1"), F.array(F.count("*"), F.count_if("kept"))
+    )
+    exceptions = broadcast_if_few(exceptions, count)
     rows = docs.select(row_key(docs).alias("row"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["row"]).join(dropped.hint("shuffle_hash"), "row", "left_anti").select("document.*")
+    kept = rows.join(exceptions, "row", "left_anti")
+    if repeated:
+        kept = kept.union(rows.join(exceptions.filter("kept"), "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int, forest: Forest) -> DataFrame:
