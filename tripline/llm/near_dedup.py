@@ -122,11 +122,13 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, forest: Fores
     wanted, count = store_measured(nodes.join(circles, "node", "left_semi").select("node", "row"))
     sets = store(full_sets(texts.join(broadcast_if_few(wanted, count), "row"), shingle_words))
 
-    labels = store(components(confirmed(_candidates(leaves, circles, forest), sets, similarity)))
-    merges = components(links_between_components(_unsettled(circles, labels), sets, similarity))
+    links = store(confirmed(_candidates(leaves, circles, forest), sets, similarity))
+    labels = components(links)
+    further_links = links_between_components(_unsettled(circles, labels), sets, similarity)
+    merges = components(further_links)
     placed = _relabelled(rows.drop("paths").withColumn("group", F.col("node")), labels, "group")
     placed = store(_relabelled(placed, merges, "group"))
-    release(rows, nodes, leaves, circles, wanted, sets, labels)
+    release(rows, nodes, leaves, circles, wanted, sets, links, labels, further_links, merges)
 
     doc_id = F.col("row.id")
     component_id = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(doc_id)
