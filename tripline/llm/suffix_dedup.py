@@ -75,7 +75,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, sort_suffixes: int
     )
     stretches = store(
         with_runs(texts, recurring, ["doc_id"]).mapInArrow(
-            shape.stretches, "doc_id long, variant int, offset int, text binary"
+            shape.stretches, "least_anchor long, doc_id long, variant int, offset int, text binary"
         )
     )
     search = Search(
@@ -84,7 +84,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, sort_suffixes: int
         partial(shape.merge_equal, crowded=_crowded_anchors(stretches, shape, suffixes, sort_suffixes)),
         partial(shape.with_previous_factors, sort_suffixes=sort_suffixes),
     )
-    later, _ = find_runs(stretches, search, suffixes * shape.density)
+    # Copies and near copies of a stretch mostly share its least anchor. Side by side, they merge before the shuffle.
+    later, _ = find_runs(stretches.repartitionByRange("least_anchor", "doc_id"), search, suffixes * shape.density)
     release(recurring, stretches)
     return with_runs(texts, later, ["doc_id", "variant"], "left").mapInArrow(
         shape.cut, f"doc_id long, kept binary, n_bytes long, n_removed long, spans {SPANS}"
@@ -129,7 +130,7 @@ def _crowded_anchors(stretches: DataFrame, shape: "_Shape", suffixes: int, sort_
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches):
-            _, lengths, keys = shape.anchor_runs(slab)
+            _, lengths, keys = shape.anchor_runs(slab.data, slab.bounds)
             yield pa.record_batch({"slot": (keys % slots).astype(np.int32), "n": lengths})
 
     totals = stretches.select("text").mapInArrow(loads, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
@@ -164,21 +165,21 @@ class _Shape:
     def fragment(self) -> np.dtype:
         return np.dtype([*RECORD.descr, ("text", f"S{self.width}")])
 
-    def anchor_runs(self, slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and anchor hash of each run of windows with one anchor."""
-        hashes = arrays.sliding(arrays.mix(arrays.eight_bytes(slab.data).copy()), self.anchor, arrays.chained, 8)
+    def anchor_runs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and anchor hash of each run of windows with one anchor, in texts laid end to end."""
+        hashes = arrays.sliding(arrays.mix(arrays.eight_bytes(data).copy()), self.anchor, arrays.chained, 8)
         least = arrays.sliding(hashes, self.reach, np.minimum)
-        past_last = np.maximum(slab.bounds[1:] - self.window + 1, slab.bounds[:-1])
-        edges = np.zeros(len(slab.data) + 1, bool)
+        past_last = np.maximum(bounds[1:] - self.window + 1, bounds[:-1])
+        edges = np.zeros(len(data) + 1, bool)
         edges[1 : len(least)] = least[1:] != least[:-1]
-        edges[slab.bounds] = edges[past_last] = True
+        edges[bounds] = edges[past_last] = True
         cuts = np.flatnonzero(edges)
-        inside = cuts[:-1] < past_last[np.searchsorted(slab.bounds, cuts[:-1], "right") - 1]
+        inside = cuts[:-1] < past_last[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts = cuts[:-1][inside]
         return starts, np.diff(cuts)[inside], least[starts]
 
     def anchors(self, slab: Slab) -> np.ndarray:
-        starts, lengths, keys = self.anchor_runs(slab)
+        starts, lengths, keys = self.anchor_runs(slab.data, slab.bounds)
         records = records_for(slab, slab.bounds, starts, lengths, RECORD)
         records["key"] = keys
         return records
@@ -188,12 +189,20 @@ class _Shape:
         for slab in arrays.slabs(batches):
             row, starts, ends = runs_in(slab, np.diff(slab.bounds), self.window)
             sizes = ends - starts + self.window - 1
-            text = arrays.binary_column(slab.data[arrays.ranges(slab.bounds[row] + starts, sizes)], sizes)
-            owner = {name: slab.rows[name].take(row) for name in ("doc_id", "variant")}
-            yield pa.record_batch({**owner, "offset": starts.astype(np.int32), "text": text})
+            data, bounds = slab.data[arrays.ranges(slab.bounds[row] + starts, sizes)], arrays.bounds_of(sizes)
+            run_starts, _, keys = self.anchor_runs(data, bounds)
+            yield pa.record_batch(
+                {
+                    "least_anchor": np.minimum.reduceat(keys, np.searchsorted(run_starts, bounds[:-1])).view(np.int64),
+                    "doc_id": slab.rows["doc_id"].take(row),
+                    "variant": slab.rows["variant"].take(row),
+                    "offset": starts.astype(np.int32),
+                    "text": arrays.binary_column(data, sizes),
+                }
+            )
 
     def fragments(self, slab: Slab) -> np.ndarray:
-        starts, lengths, keys = self.anchor_runs(slab)
+        starts, lengths, keys = self.anchor_runs(slab.data, slab.bounds)
         # Periodic text keeps one anchor for any length, so its run takes several fragments.
         pieces = -(-lengths // self.reach)
         run, skipped = arrays.owners(pieces), arrays.ranges(0, pieces) * self.reach
