@@ -31,12 +31,14 @@ class Search:
     """What ``find_runs`` looks for.
 
     ``settle`` gets any subset of the records. It returns those known to be wanted, and those that must still
-    meet the others of their key. ``finish`` may pick further runs from what is left when all have met.
+    meet the others of their key. ``spread`` may recast the latter before they are sent, in any number of such pairs.
+    ``finish`` may pick further runs from what is left when all have met.
     """
 
     record: np.dtype
     records_of: Callable[[Slab], np.ndarray]
     settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    spread: Callable[[np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]] = lambda records: [(records[:0], records)]
     finish: Callable[[np.ndarray], Iterable[np.ndarray]] = lambda records: ()
 
 
@@ -68,7 +70,9 @@ def find_runs(texts: DataFrame, search: Search, expected_records: float) -> tupl
         for records in _in_bulk(map(search.records_of, arrays.slabs(batches))):
             wanted, undecided = search.settle(records)
             yield by_document(wanted)
-            yield _blocks(undecided, undecided["key"] % buckets, settled=False)
+            for wanted, sent in search.spread(undecided):
+                yield by_document(wanted)
+                yield _blocks(sent, sent["key"] % buckets, settled=False)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, limit = [np.empty(0, search.record)], 2 * BUCKET_BYTES

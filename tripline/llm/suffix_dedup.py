@@ -81,7 +81,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, sort_suffixes: int
     search = Search(
         shape.fragment,
         shape.fragments,
-        partial(shape.merge_equal, crowded=_crowded_anchors(stretches, shape, suffixes, sort_suffixes)),
+        shape.merge_equal,
+        partial(shape.spread, crowded=_crowded_anchors(stretches, shape, suffixes, sort_suffixes)),
         partial(shape.with_previous_factors, sort_suffixes=sort_suffixes),
     )
     # Copies and near copies of a stretch mostly share its least anchor. Side by side, they merge before the shuffle.
@@ -212,22 +213,28 @@ class _Shape:
         records["text"] = self._padded(slab.data, starts, lengths + self.window - 1)
         return records
 
-    def merge_equal(self, fragments: np.ndarray, crowded: _Crowded) -> tuple[np.ndarray, np.ndarray]:
-        """Set aside later copies of whole fragments, and spread the suffixes of crowded anchors.
+    def merge_equal(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later copies of whole fragments, and the other fragments."""
+        starts = np.arange(len(fragments)) * self.width
+        ends = starts + fragments["length"] + self.window - 1
+        digest = arrays.span_hashes(_bytes_of(fragments["text"]), starts, ends)
+        return later_copies(fragments, digest, "length", "text")
+
+    def spread(self, fragments: np.ndarray, crowded: _Crowded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Break up the fragments of crowded anchors, a bounded number at a time.
 
         A phrase that very many documents have, each in another context, would gather in one task. Its suffixes
         travel singly instead, by the hash of their whole window, which equal windows share too.
         """
-        copies, fragments = self._later_copies(fragments)
         splits = crowded.holds(fragments["key"])
-        if not splits.any():
-            return copies, fragments
-        singles, starts = self._suffixes(fragments.compress(splits))
-        data = _bytes_of(fragments["text"][splits])
-        singles["key"] = arrays.span_hashes(data, starts, starts + self.window)
-        singles["text"] = self._padded(data, starts, np.full(len(starts), self.window))
-        more_copies, singles = self._later_copies(singles)
-        return np.concatenate([copies, more_copies]), np.concatenate([fragments.compress(~splits), singles])
+        yield fragments[:0], fragments.compress(~splits)
+        fragments = fragments.compress(splits)
+        for first, last in arrays.slices(arrays.bounds_of(fragments["length"]), SORT_SUFFIXES):
+            singles, starts = self._suffixes(fragments[first:last])
+            data = _bytes_of(fragments["text"][first:last])
+            singles["key"] = arrays.span_hashes(data, starts, starts + self.window)
+            singles["text"] = self._padded(data, starts, np.full(len(starts), self.window))
+            yield self.merge_equal(singles)
 
     def with_previous_factors(self, fragments: np.ndarray, sort_suffixes: int) -> Iterator[np.ndarray]:
         """The suffixes of ``fragments`` whose longest previous factor fills a window."""
@@ -262,12 +269,6 @@ class _Shape:
                 }
             )
 
-    def _later_copies(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = np.arange(len(fragments)) * self.width
-        ends = starts + fragments["length"] + self.window - 1
-        digest = arrays.span_hashes(_bytes_of(fragments["text"]), starts, ends)
-        return later_copies(fragments, digest, "length", "text")
-
     def _suffixes(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A record per suffix, and where it starts in the fragments' texts laid end to end."""
         owner, shift = arrays.owners(fragments["length"]), arrays.ranges(0, fragments["length"])
