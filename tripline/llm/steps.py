@@ -10,12 +10,16 @@ from tripline.operators.joins import lookup
 from tripline.session import default_settings, materialize_as_table, materialize_measured
 
 BROADCAST_ROWS = 500_000
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The executor and its Python worker each hold a few copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize_as_table(rows)
 
 

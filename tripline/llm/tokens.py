@@ -17,7 +17,7 @@ from tripline.llm.columns import whole_text
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _IDS = pa.list_(pa.uint32())
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 1 << 20
 _CACHE_BYTES = 32 << 20
 _TEXTS_PER_CALL = 2000
 _SPACING_PROBE = "It's one,  two\tand\n\n3 4 naïve words. !"
@@ -57,11 +57,56 @@ def tokenize(
                     "ids": arrays.binary_column(ids, lengths * ids.itemsize),
                 }
             )
+        # An idle worker would otherwise sit on its peak memory while the executor goes on to other work.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
+class _KnownWords:
+    """Words and their ids in two buffers of fixed size, with a sorted index of the words' hashes.
+
+    Only the index is copied as it fills, so a worker's memory stays flat. It starts with the empty word.
+    """
+
+    def __init__(self):
+        self._text, self._ids = np.empty(_CACHE_BYTES // 2, np.uint8), np.empty(_CACHE_BYTES // 8, np.uint32)
+        self._text_bounds, self._id_bounds = np.zeros((2, _CACHE_BYTES // 32), np.int32)
+        self._hashes, self._numbers = np.zeros(1, np.uint32), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of ``words`` are known, and the ids of those. The hash only says which word to compare with."""
+        count = len(self._numbers)
+        numbers = self._numbers[np.minimum(np.searchsorted(self._hashes, self._hashes_of(words)), count - 1)]
+        known = pa.StringArray.from_buffers(count, pa.py_buffer(self._text_bounds), pa.py_buffer(self._text))
+        is_known = pc.equal(known.take(numbers), words).to_numpy(zero_copy_only=False)
+        return is_known, pa.ListArray.from_arrays(self._id_bounds[: count + 1], self._ids).take(numbers[is_known])
+
+    def add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Remember new ``words``, if there is room for them all."""
+        first, last = len(self._numbers), len(self._numbers) + len(words)
+        text, text_bounds = arrays.flat_bytes(words)
+        text_bounds, id_bounds = text_bounds + self._text_bounds[first], ids.offsets.to_numpy() + self._id_bounds[first]
+        if last >= len(self._id_bounds) or text_bounds[-1] > len(self._text) or id_bounds[-1] > len(self._ids):
+            return
+        self._text[text_bounds[0] : text_bounds[-1]] = text
+        self._ids[id_bounds[0] : id_bounds[-1]] = ids.flatten().to_numpy()
+        self._text_bounds[first : last + 1], self._id_bounds[first : last + 1] = text_bounds, id_bounds
+        hashes = self._hashes_of(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, first + order)
+
+    @staticmethod
+    def _hashes_of(words: pa.Array) -> np.ndarray:
+        text, bounds = arrays.flat_bytes(words)
+        hashes, filled = np.zeros(len(words), np.uint32), bounds[1:] > bounds[:-1]
+        hashes[filled] = arrays.span_hashes(text, bounds[:-1][filled], bounds[1:][filled]).astype(np.uint32)
+        return hashes
+
+
 class _Encoder:
     """Encodes many texts at once.
 
@@ -73,9 +118,8 @@ class _Encoder:
         if not cache:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            no_words = pa.array([], pa.string()), pa.array([], _IDS)
-            cache.update(tokenizer=Tokenizer.from_str(definition), known=no_words)
-        self._cache, self._tokenizer = cache, cache["tokenizer"]
+            cache.update(tokenizer=Tokenizer.from_str(definition), known=_KnownWords())
+        self._tokenizer, self._known = cache["tokenizer"], cache["known"]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, parts = (self._each(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
@@ -86,13 +130,14 @@ class _Encoder:
         if not self._by_word:
             encoded = self._each(texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
-        words, (known_words, known_ids) = pc.ascii_split_whitespace(texts), self._cache["known"]
-        # A dictionary lists values as they first appear, so the known words keep their numbers.
-        coded = pa.concat_arrays([known_words, words.flatten()]).dictionary_encode()
-        vocabulary_ids = pa.concat_arrays([known_ids, self._each(coded.dictionary[len(known_words) :])])
-        if coded.dictionary.nbytes + vocabulary_ids.nbytes <= _CACHE_BYTES:
-            self._cache["known"] = coded.dictionary, vocabulary_ids
-        encoded = vocabulary_ids.take(coded.indices[len(known_words) :])
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        is_known, known_ids = self._known.find(coded.dictionary)
+        new_words = coded.dictionary.filter(~is_known)
+        new_ids = self._each(new_words)
+        self._known.add(new_words, new_ids)
+        place = np.where(is_known, np.cumsum(is_known), len(known_ids) + np.cumsum(~is_known)) - 1
+        encoded = pa.concat_arrays([known_ids, new_ids]).take(place[coded.indices.to_numpy()])
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
