@@ -93,6 +93,15 @@ def test_without_references_only_the_base_rule_applies(spark):
     assert tuples(report, "doc_id", "kept", "class_distance") == [(1, True, None), (2, False, None)]
 
 
+def test_no_language_is_left_out(spark):
+    docs = documents(spark, [(n, f"Word w{n} word") for n in range(300)])
+    docs = docs.withColumn("lang", F.col("doc_id").cast("string"))
+    references = language_references(docs, min_documents=1)
+    assert all(f"w{n}" in references[str(n)].words for n in range(300))
+    with pytest.raises(ValueError, match="more than 299 languages"):
+        language_references(docs, min_documents=1, max_languages=299)
+
+
 def test_the_query(spark, sample):
     report = queries.quality_divergence(spark, sample)
     assert runs_no_python(report) and "Exchange" not in plan_of(report)

@@ -53,17 +53,22 @@ class Limits:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_languages: int = 256
+    docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_languages: int = 10_000
 ) -> dict[str, Reference]:
     """Learn a reference for each value of ``lang`` from all of ``docs``. A null language counts as ``""``.
 
     Shares are medians over documents, which junk cannot drag along as it would a mean. A common word has up to five
-    characters and occurs in most documents. Languages with fewer than ``min_documents`` texts that have a word, or
-    beyond the ``max_languages`` largest, get no reference of their own. Ties go to the first in byte order.
+    characters and occurs in most documents. Languages with fewer than ``min_documents`` texts that have a word get
+    no reference of their own. Ties go to the first in byte order.
+
+    Every task holds all references, so more than ``max_languages`` of them raise ``ValueError``; none is left out.
+    The default is above the number of the world's languages.
     """
     texts = docs.select(_language().alias("lang"), "text").filter(F.col("text").rlike(WORD))
     sizes = texts.groupBy("lang").count().filter(F.col("count") >= min_documents)
-    languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
+    languages = [row.lang for row in sizes.orderBy("lang").head(max_languages + 1)]
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang names more than {max_languages} languages.")
     texts = texts.filter(F.col("lang").isin(languages))
     frequent = _frequent_words(texts, 3 * common_words // 2)
 
