@@ -30,7 +30,6 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _SMOOTHING = 2.0
-_MAX_TRAINING_CELLS = 2_000_000
 # ASCII punctuation and white space all read as a space.
 _FOLDED = np.array([code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)], np.uint8)
 
@@ -68,16 +67,18 @@ def fit_toxicity_model(
     max_features: int = 8192,
     ridge: float = 1.0,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_cells: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that have ``labels`` (``doc_id``, and ``label`` 0 or 1).
 
     At most ``max_training_rows`` labelled documents are used, as ``training_sample`` picks them. Only the numbers
-    of their features leave the cluster. Without examples of both labels the model has no features, and with no
-    examples at all it scores 0.5.
+    of their features leave the cluster. Features are taken by their evidence, until there are ``max_features`` or
+    they occur ``max_training_cells`` times in the sample. Without examples of both labels the model has no
+    features, and with no examples at all it scores 0.5.
     """
     sample = training_sample(docs, labels, max_training_rows).select("doc_id", "label", _prepared())
     sample, sizes = store_measured(sample, F.array(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)))
-    slots, ratios = _telling_slots(sample, np.array(sizes)[:, None], lengths, max_features)
+    slots, ratios = _telling_slots(sample, np.array(sizes)[:, None], lengths, max_features, max_training_cells)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab, row, feature in _present_features(batches, slots, lengths):
@@ -140,7 +141,7 @@ def _distinct_pairs(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_slots(
-    sample: DataFrame, sizes: np.ndarray, lengths: range, max_features: int
+    sample: DataFrame, sizes: np.ndarray, lengths: range, max_features: int, max_cells: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted slots with most evidence about the label, and their log-count ratios."""
     if not sizes.all():
@@ -168,7 +169,7 @@ def _telling_slots(
     ranked = blocks.groupBy("block").applyInArrow(strongest, "slot long, evidence double, clean int, toxic int")
     best = ranked.orderBy(F.desc("evidence"), "slot").limit(max_features).toArrow()
     counts = np.array([best["clean"].to_numpy(), best["toxic"].to_numpy()])
-    affordable = np.cumsum(counts.sum(axis=0)) <= _MAX_TRAINING_CELLS
+    affordable = np.cumsum(counts.sum(axis=0)) <= max_cells
     slots = best["slot"].to_numpy()[affordable]
     clean, toxic = counts[:, affordable] / sizes + _SMOOTHING / sizes.sum()
     return np.sort(slots), np.log(toxic / clean)[np.argsort(slots)]
