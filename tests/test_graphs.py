@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, tuples
 from tripline.operators import graphs
@@ -97,6 +98,16 @@ def test_arrivals_respect_time_and_count_hops_apart(spark):
     ]
 
 
+def test_a_late_branch_does_not_hide_the_moves_of_an_early_one(spark):
+    moves = [("early", "a", 0), ("a", "b", 0), ("b", "c", 3), ("late", "x", 90), ("x", "y", 91), ("y", "missed", 4)]
+    origins = table(spark, "node reached_at", [("early", 0), ("late", 80)])
+    found = graphs.earliest_arrivals(
+        origins.withColumn("reached_at", F.timestamp_seconds("reached_at")),
+        table(spark, "source target timestamp", moves).withColumn("timestamp", F.timestamp_seconds("timestamp")),
+    )
+    assert tuples(found.filter("hops > 0"), "node", "hops") == [("a", 1), ("b", 2), ("c", 3), ("x", 1), ("y", 2)]
+
+
 def test_only_the_nearest_labels_count(spark):
     groups = [("red", "a"), ("a", "b", "side"), ("b", "c"), ("c", "blue"), ("x", "y")]
     members = table(spark, "group node", [(number, node) for number, group in enumerate(groups) for node in group])

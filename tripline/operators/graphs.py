@@ -157,12 +157,16 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
     Origins are ``node`` and ``reached_at``; moves are ``source``, ``target`` and ``timestamp``. Step k finds
     the earliest arrival within k moves, starting only from nodes that the previous step improved. ``hops`` is
     the fewest moves of any path, which need not be the earliest one.
+
+    No move before the first arrival at those nodes can be taken any more, so a step asks only for later ones.
+    Parquet files in time order can skip the rest.
     """
-    reached, improved = _step(origins.withColumns({"hops": F.lit(0), "step": F.lit(0)}), F.count("*"))
-    while improved:
+    first_arrival = F.min(F.when(F.col("step").isNotNull(), F.unix_micros("reached_at")))
+    reached, since = _step(origins.withColumns({"hops": F.lit(0), "step": F.lit(0)}), first_arrival)
+    while since is not None:
         frontier = reached.filter(F.col("step").isNotNull()).withColumnRenamed("node", "source")
         offers = (
-            lookup(moves, frontier, ["source"])
+            lookup(moves.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(since))), frontier, ["source"])
             .filter(F.col("timestamp") >= F.col("reached_at"))
             .select(F.col("target").alias("node"), F.col("timestamp").alias("offer"), (F.col("step") + 1).alias("step"))
         )
@@ -176,7 +180,7 @@ def earliest_arrivals(origins: DataFrame, moves: DataFrame) -> DataFrame:
                 F.when(known.isNull() | (offer < known), step).alias("step"),
             )
         )
-        reached, improved = _step(merged, F.count("step"), reached)
+        reached, since = _step(merged, first_arrival, reached)
     return reached.drop("step")
 
 

@@ -9,7 +9,7 @@ from tripline.intel import Intel
 from tripline.operators import graphs
 from tripline.operators.hits import webshell_hits
 from tripline.operators.joins import lookup
-from tripline.session import materialize
+from tripline.session import materialize_as_table, release
 
 
 def address_owners(connections: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def reachable_hosts(
         .groupBy(F.col("hostname").alias("node"))
         .agg(F.min("timestamp").alias("reached_at"))
     )
-    reached = graphs.earliest_arrivals(origins, materialize(moves(connections, rules)))
+    in_time_order = materialize_as_table(moves(connections, rules).sortWithinPartitions("timestamp"))
+    reached = graphs.earliest_arrivals(origins, in_time_order)
+    release(in_time_order)
     return reached.select(F.col("node").alias("hostname"), "reached_at", F.col("hops").alias("min_hops"))
 
 
