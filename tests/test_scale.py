@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of, request, tuples, write_archive
+from tests.support import assert_same, at, plan_of, request, tuples, write_archive
 from tripline.operators import graphs, timeline
 from tripline.operators.joins import lookup
 from tripline.operators.timeline import running
@@ -98,6 +98,24 @@ def test_an_as_of_join_sorts_only_the_facts_that_a_probe_asks_for(spark, monkeyp
     assert sizes == [11]
 
 
+def test_a_backtest_does_not_copy_reviewed_hours_for_every_setting(spark, tmp_path, capsys):
+    verdicts = [
+        {"hostname": f"web{host}", "hour_start": at(3600 * hour), "compromised": host % 2}
+        for host in range(100)
+        for hour in range(5)
+    ]
+    folder = write_archive(tmp_path, web_logs=[request()], host_verdicts=verdicts)
+    found = QUERIES["alert_threshold_backtest"](spark, folder)
+    assert sorted(found.collect()) == [
+        (width, threshold, *((1, 1, 1, 0, 249) if threshold == 25 else (0, 0, 0, 0, 250)))
+        for width in (1, 5, 15, 60)
+        for threshold in (25, 50, 75, 90)
+    ]
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert len(verdicts) <= max(map(float, shuffled)) < 2 * len(verdicts)
+
+
 def test_a_search_frees_the_steps_that_it_has_used_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tripline.session.shared_folder", lambda _: str(tmp_path))
     found = graphs.components(spark.range(9).selectExpr("id AS source", "id + 1 AS target"))

@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, HOUR, MINUTE, Rules
-from tripline.frames import stacked
+from tripline.frames import empty, stacked
 from tripline.functions.aggregates import verdict
 from tripline.functions.scoring import (
     SIGNAL_COUNTS,
@@ -23,6 +24,7 @@ from tripline.functions.times import clock, last_instant, utc_date, window_start
 from tripline.intel import Intel
 from tripline.logs import Logs
 from tripline.operators.chains import hit_parts, merge, per_window, scored
+from tripline.schemas import BIGINT, INT, fields
 
 
 def with_shape(chains: DataFrame) -> DataFrame:
@@ -127,13 +129,17 @@ def threshold_backtest(
     widths_minutes: Sequence[int] = (1, 5, 15, 60),
     thresholds: Sequence[int] = (25, 50, 75, 90),
 ) -> DataFrame:
-    """Alert volume and agreement with analysts for each window width and threshold, from one pass over the logs."""
-    setting = ["width_minutes", "threshold"]
-    every_threshold = F.explode(F.lit(list(thresholds)))
-
-    def for_every_setting(rows: DataFrame) -> DataFrame:
-        widened = rows.withColumn("width_minutes", F.explode(F.lit(list(widths_minutes))))
-        return widened.withColumn("threshold", every_threshold)
+    """Alert volume and agreement with analysts for each window width and threshold, from one pass over the logs.
+
+    An hour, and then a host, keeps its counts for all settings in one row. Spark sizes tasks by the bytes they read,
+    so a task that grouped a copy of each row per setting would have to hold many times its share.
+    """
+    settings = sorted(set(product(widths_minutes, thresholds)))
+    agreement = ("true_positives", "false_positives", "false_negatives")
+    spark = host_verdicts.sparkSession
+    if not settings:
+        counts = dict.fromkeys(("alerts", "hosts", *agreement), BIGINT)
+        return empty(spark, fields(width_minutes=INT, threshold=INT, **counts))
 
     parts = hit_parts(logs, intel, rules).filter(F.col("hostname").isNotNull())
     starts = [
@@ -143,21 +149,35 @@ def threshold_backtest(
     panes = per_window(parts, math.gcd(*widths_minutes) * MINUTE).select("*", F.inline(F.array(*starts)))
     alerts = (
         scored(merge(panes, "width_minutes", "start", "hostname"), rules)
-        .withColumn("threshold", every_threshold)
-        .filter(F.col("risk_score") >= F.col("threshold"))
-        .select(*setting, "hostname", window_start("start", HOUR).alias("hour_start"), F.lit(True).alias("alert"))
-    )
-    cases = for_every_setting(reviewed_hours(host_verdicts))
-    settings = for_every_setting(host_verdicts.sparkSession.range(1, numPartitions=1)).select(*setting)
-    hours = (
-        stacked([alerts, cases, settings])
-        .groupBy(*setting, "hostname", "hour_start")
-        .agg(F.count("alert").alias("alerts"), F.max("label").alias("label"))
+        .filter(F.col("risk_score") >= min(thresholds))
+        .select("hostname", window_start("start", HOUR).alias("hour_start"), "width_minutes", "risk_score")
     )
-    flagged, label = F.col("alerts") > 0, F.col("label")
-    return hours.groupBy(*setting).agg(
+    raised = [
+        F.count_if((F.col("width_minutes") == width) & (F.col("risk_score") >= threshold))
+        for width, threshold in settings
+    ]
+    hour = ["hostname", "hour_start"]
+    alerted = alerts.groupBy(*hour).agg(F.array(*raised).alias("alerts"))
+    # Counts nothing, but gives every setting its row when there are neither alerts nor reviews.
+    blank = spark.range(1, numPartitions=1).drop("id")
+    hours = stacked([alerted.join(reviewed_hours(host_verdicts), hour, "full"), blank])
+    outcomes = [_host_outcome(place, *setting) for place, setting in enumerate(settings)]
+    hosts = hours.groupBy("hostname").agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return hosts.groupBy("width_minutes", "threshold").agg(
         F.sum("alerts").alias("alerts"),
-        F.count_distinct(F.when(flagged, F.col("hostname"))).alias("hosts"),
+        F.count_if(F.col("alerts") > 0).alias("hosts"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in agreement),
+    )
+
+
+def _host_outcome(place: int, width: int, threshold: int) -> Column:
+    """What one setting comes to over a host's hours, from their ``label`` and their ``alerts`` at that ``place``."""
+    alerts = F.coalesce(F.col("alerts")[place], F.lit(0))
+    flagged, label = alerts > 0, F.col("label")
+    return F.struct(
+        F.lit(width).alias("width_minutes"),
+        F.lit(threshold).alias("threshold"),
+        F.sum(alerts).alias("alerts"),
         F.count_if(flagged & (label == 1)).alias("true_positives"),
         F.count_if(flagged & (label == 0)).alias("false_positives"),
         F.count_if(~flagged & (label == 1)).alias("false_negatives"),
