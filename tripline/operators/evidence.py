@@ -13,7 +13,7 @@ from tripline.functions.times import last_instant, shifted, window_number
 from tripline.intel import Intel
 from tripline.logs import Logs
 from tripline.operators.hits import flag_c2, flag_exploits, flag_key_theft, flag_webshells
-from tripline.operators.joins import lookup
+from tripline.operators.joins import likely_matches, lookup
 from tripline.session import materialize_as_table
 
 MARGIN = 15 * MINUTE
@@ -29,7 +29,8 @@ def evidence(
     and then earliest of them. The logged fields of all four logs follow, null where a log has no such field.
 
     The alerts near a record are those of a range of minutes. They are totalled per host and possible range
-    beforehand, so each record meets one row in an equi-join, however many alerts overlap.
+    beforehand, so each record meets one row in an equi-join, however many alerts overlap. Most records are far
+    from any alert, and are dropped ahead of that join's shuffle.
     """
     flagged = Logs(
         flag_exploits(logs.web_logs, rules).withColumn("destination_hostname", F.col("hostname")),
@@ -42,7 +43,10 @@ def evidence(
     ranged = records.withColumns({end: window_number(shifted("timestamp", by), MINUTE) for end, by in ends.items()})
     # Stored, so that its true size is known and the logs need no shuffle when alerts are few.
     nearby = materialize_as_table(_alerts_per_range(alerts, margin))
-    found = lookup(ranged, nearby, ["hostname", *ends]).fillna({"is_hit": False})
+    # In stretches as long as an alert's span, all the ranges of an alert start in two of them.
+    stretch = F.expr(f"first DIV {math.ceil(2 * abs(margin) / MINUTE) + 1}")
+    candidates = likely_matches(ranged, nearby, ["hostname", stretch])
+    found = lookup(candidates, nearby, ["hostname", *ends]).fillna({"is_hit": False})
     logged = (name for name in schemas.combined(*schemas.LOG_TOPICS.values()).names if name not in SUMMARY)
     return found.select(*SUMMARY, *logged).distinct()
 

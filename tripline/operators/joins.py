@@ -1,10 +1,13 @@
-"""A join for inputs in which one key may hold a large share of the rows."""
+"""Joins for large inputs, in which one key may hold a large share of the rows and most may find no partner."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most numbers that ``likely_matches`` ever broadcasts.
+_SLOTS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
@@ -15,3 +18,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     derived = F.expr(f"hash(CAST(`{keys[0]}` AS STRING)) AS _key_hash")
     return rows.select("*", derived).join(table.select("*", derived), [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``table``, and some others, found without shuffling ``rows``.
+
+    Keys, which must have the same types on both sides, are hashed into a fixed number of slots. Only the numbers of
+    the slots that ``table`` takes are broadcast. A huge table therefore lets more rows pass, but needs no more memory.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    taken = table.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
