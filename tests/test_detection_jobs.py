@@ -56,6 +56,16 @@ def send(tmp_path):
     return add_file
 
 
+def intake_stages(running):
+    """The number of tasks of each Spark stage that a job's intake has run."""
+    context = running.spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(running.queries()["intake"].runId))
+    stages = map(tracker.getStageInfo, {stage for info in started for stage in info.stageIds})
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 class DyingTopic(JsonLinesTopic):
     """Takes a batch and then fails, like a job that dies before it can record its progress."""
 
@@ -133,6 +143,32 @@ def test_a_sender_from_the_future_cannot_blind_a_job_that_limits_clock_lead(topi
     assert tuples(running.quarantine.read(), "reason") == [("future_time",)]
 
 
+def test_the_outputs_of_a_windowed_intake_do_not_each_fill_its_cache(topic, job, send):
+    for name in schemas.LOG_TOPICS:
+        send(name, request(), GARBAGE)
+    with job() as running:
+        detection.windowed_chains(running, {name: topic(name) for name in schemas.LOG_TOPICS}, topic("out"), INTEL)
+    # Parse, quarantine, find the hits, merge their shards and hand over.
+    assert len(intake_stages(running)) == 5
+
+
+def test_only_accepted_messages_with_a_time_move_the_clock(topic, job, send):
+    timing = detection.Timing(timedelta(minutes=1), max_lead=timedelta(minutes=5))
+
+    def published(*records):
+        send("web", *records)
+        with job() as running:
+            detection.windowed_chains(running, {schemas.WEB_TOPIC: topic("web")}, topic("out"), INTEL, timing=timing)
+        return tuples(topic("out").records(schemas.WINDOWED_CHAIN), "hostname", "exploit_count")
+
+    # Made up: a blank line, a mistyped field and a clock that runs ahead.
+    assert published(" ", page_view(999, response_code="fine"), page_view(timestamp=START.replace(year=2999))) == []
+    assert published(request(None), {}) == []
+    assert published(request(), request(), request(destination_hostname=None), page_view(69.999999)) == []
+    assert published(page_view(70, destination_hostname=None)) == [(None, 1), ("web1", 2)]
+    assert tuples(job().quarantine.read(), "reason") == [("bad_field",), ("blank",), ("future_time",)]
+
+
 def test_starting_a_stack_again_publishes_nothing_twice(topic, job, send):
     outputs = detection.Outputs(topic("chains"), topic("metrics"), topic("alerts"))
     send("web", request(0, source_ip=LISTED_SOURCE), request(3599, source_ip=LISTED_SOURCE))

Fill a windowed job's batch cache once, before its outputs start

Symptom: stream_clock_lead_guard ran its parsing stage six times per micro-batch, and read some partitions again.
Evidence: The quarantine, the four rules and the search for the latest time all started on an empty cache. On 0.01 GB that made 10 repeated stages and 79,782 rows read again.
Fix: The latest message time is now measured first, in one pass that also fills the cache. The quarantine and the summaries then read the finished cache side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 764 -> 714 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.56 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1182 -> 1005 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 9.34 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 741 -> 641 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -112,7 +112,9 @@ def windowed_chains(
     relay = Relay(job, summarise, _CHAIN_PART, F.col("timestamp"))
     parts = relay.summaries(timing.delay)
     objection = future_dated(F.col("timestamp"), timing.max_lead)
-    start_intake(job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS, objection=objection)
+    start_intake(
+        job, messages, declared, relay.send, without=_UNUSED_IN_CHAINS, objection=objection, measures=[relay.latest]
+    )
     closed = chains.merge(parts, clock.window(timing.width), "hostname")
     relay.start(chains.windowed_records(clock.with_window_time(closed), rules, now), sink.publish)
 
@@ -122,7 +124,15 @@ def actor_metrics(job: Job, source: Topic, sink: Topic, timing: Timing = Timing(
     relay = Relay(job, partial(actors.per_target, width=timing.width), _TARGET, chain_time())
     targets = actors.merge_targets(relay.summaries(timing.delay), clock.window(timing.width))
     objection = future_dated(chain_time(), timing.max_lead)
-    start_intake(job, source.stream(), schemas.WINDOWED_CHAIN, relay.send, without=["ioc_context"], objection=objection)
+    start_intake(
+        job,
+        source.stream(),
+        schemas.WINDOWED_CHAIN,
+        relay.send,
+        without=["ioc_context"],
+        objection=objection,
+        measures=[relay.latest],
+    )
     totals = clock.with_window_time(actors.per_actor(targets, "window"))
     relay.start(actors.metric_records(totals), sink.publish)
 

@@ -5,7 +5,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,16 +28,21 @@ def start_intake(
     job: Job,
     messages: DataFrame,
     declared: json_codec.Declared,
-    sink: Sink,
+    sink: Callable[..., object],
     only: Column | None = None,
     without: Sequence[str] = (),
     objection: Column | None = None,
+    measures: Sequence[Column] = (),
 ) -> None:
     """Decode ``messages``, quarantine the rejected ones and hand the others to ``sink``.
 
     Parsing JSON costs more than all detection, so each micro-batch is parsed once and cached for its outputs.
     ``only`` and ``without`` keep rows and fields that the sink has no use for out of that cache.
     ``objection`` is a further reason to reject a well-formed message, or null.
+
+    ``measures`` are named aggregates over the accepted messages, which ``sink`` gets as keyword arguments after its
+    rows and batch. They are taken first, in a pass that fills the cache. Readers that find it empty each set out to
+    fill it, and on a cluster parse parts of the batch again.
     """
     is_rejected = F.col("reason").isNotNull()
     decoded = json_codec.decode(messages, declared)
@@ -51,10 +56,12 @@ def start_intake(
         assigned_id = F.xxhash64(F.lit(str(batch)), F.monotonically_increasing_id())
         rows = rows.withColumn("message_id", F.coalesce("message_id", assigned_id)).persist()
         try:
+            accepted = json_codec.accepted(rows)
+            measured = _measure(accepted, measures) if measures else {}
             concurrently(
                 job.spark,
                 lambda: job.quarantine.append(json_codec.rejected(rows), batch),
-                lambda: sink(json_codec.accepted(rows), batch),
+                lambda: sink(accepted, batch, **measured),
             )
         finally:
             rows.unpersist()
@@ -62,6 +69,13 @@ def start_intake(
     job.start("intake", decoded.drop(*without), route)
 
 
+def _measure(rows: DataFrame, measures: Sequence[Column]) -> dict[str, object]:
+    """The values of ``measures`` by name. Observing them takes one stage, where an aggregation would take three."""
+    observation = Observation()
+    rows.observe(observation, *measures).select().write.save(format="noop", mode="append")
+    return observation.get
+
+
 def future_dated(time: Column, max_lead: timedelta | None) -> Column | None:
     """The objection to a message whose ``time`` is more than ``max_lead`` after its own arrival.
 
@@ -135,19 +149,20 @@ class Relay:
 
     A stateful query cannot also feed the quarantine, and a second reader would parse everything again. So
     ``summarise`` reduces the accepted messages to rows of a ``timestamp`` and the fields of ``summary``, and only
-    those enter the state. The latest ``time`` of any message goes along, so harmless traffic closes windows.
+    those enter the state. The latest ``time`` of any message goes along, so harmless traffic closes windows. The
+    intake finds it by the measure ``latest``.
     """
 
     def __init__(self, job: Job, summarise: Callable[[DataFrame], DataFrame], summary: StructType, time: Column):
+        self.latest = F.max(F.unix_micros(time)).alias("latest")
         self._job = job
         self._summarise = summarise
-        self._time = time
         self._handover = Handover(job, "summaries", combined(summary, fields(timestamp=TIME, is_summary=FLAG)))
 
-    def send(self, accepted: DataFrame, batch: Batch) -> None:
+    def send(self, accepted: DataFrame, batch: Batch, latest: int | None) -> None:
         """The sink for the intake."""
         summaries = self._summarise(accepted).withColumn("is_summary", F.lit(True))
-        progress = accepted.agg(F.max(self._time).alias("timestamp"))
+        progress = accepted.sparkSession.sql("SELECT timestamp_micros(bigint(?)) AS timestamp", [latest])
         self._handover.send(stacked([summaries, progress]), batch)
 
     def summaries(self, delay: timedelta) -> DataFrame:
