@@ -12,8 +12,10 @@ from tests.support import (
     START,
     assert_same,
     at,
+    connection,
     drop,
     duck_table,
+    launch,
     page_view,
     payload,
     request,
@@ -152,6 +154,16 @@ def test_the_outputs_of_a_windowed_intake_do_not_each_fill_its_cache(topic, job,
     assert len(intake_stages(running)) == 5
 
 
+def test_the_four_rules_share_one_scan_of_a_micro_batch(topic, job, send):
+    for name, record in zip(schemas.LOG_TOPICS, (request(), launch(), drop(), connection())):
+        send(name, record)
+    with job(Mode.DRAIN) as running:
+        detection.windowed_chains(running, {name: topic(name) for name in schemas.LOG_TOPICS}, topic("out"), INTEL)
+    assert tuples(topic("out").records(schemas.WINDOWED_CHAIN), "hostname", "risk_score") == [("web1", 70)]
+    # The batch has one partition per topic.
+    assert max(intake_stages(running)) == len(schemas.LOG_TOPICS)
+
+
 def test_only_accepted_messages_with_a_time_move_the_clock(topic, job, send):
     timing = detection.Timing(timedelta(minutes=1), max_lead=timedelta(minutes=5))
 

Apply the four detection rules in one scan of each micro-batch

Symptom: correlated_detection_job read every cached micro-batch once for each of its four rules.
Evidence: On 0.02 GB the rule stage ran 128 tasks over 32 partitions and read 232 MB from a cache of 58 MB.
Fix: When the logs share one frame, each record gets its own log's rule and fields in a single projection. Joined indicator lists, or more than 20 domains, keep one scan per log, which is cheaper for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 598 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 2.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1409 -> 1352 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 38.24 -> 12.81 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 695 -> 659 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 2.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ KINDS = ("ip", "hash", "domain")
 MAX_INLINE_INDICATORS = 1_000
 # Inline domains are tested one after the other, so far fewer of them pay off.
 MAX_INLINE_DOMAINS = 200
+# With many more, a filter that holds all four rules takes more CPU time than four separate ones.
+MAX_COMPACT_DOMAINS = 20
 
 
 class Intel(ABC):
@@ -51,6 +53,10 @@ class Intel(ABC):
     def with_mention_flag(self, rows: DataFrame, address: str, name: str) -> DataFrame:
         """Add ``name`` to rows at rest: whether a listed domain occurs anywhere in ``address``; never null."""
 
+    def is_compact(self) -> bool:
+        """Whether every lookup is a short expression, and none a join."""
+        return False
+
     def attribute(self, rows: DataFrame, address: str = "source_ip", name: str = "threat_actor") -> DataFrame:
         """Add ``name``: the actor behind the exact ``address``, else ``Unknown``."""
         return self.with_label(rows, "ip", address, name).fillna({name: UNKNOWN_ACTOR})
@@ -64,6 +70,9 @@ class InlineIntel(Intel):
         for indicator, kind, label in sorted(indicators):
             self._lists[kind].setdefault(indicator, label)
 
+    def is_compact(self) -> bool:
+        return len(self._lists["domain"]) <= MAX_COMPACT_DOMAINS
+
     def label_sql(self, kind: str, value: str) -> str:
         return looked_up(value, self._lists[kind])
 

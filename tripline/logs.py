@@ -1,9 +1,9 @@
 """The four logs of a fleet, as one value."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schemas
@@ -22,6 +22,11 @@ def topic_of(log_name: str) -> str:
     return log_name.replace("_", "-")
 
 
+def belongs_to(log_name: str) -> Column:
+    """Whether a record came by the topic that feeds the named log."""
+    return F.col("topic") == topic_of(log_name)
+
+
 class Logs(NamedTuple):
     """Tables or streams with a ``record_id`` and the logged fields of their topic."""
 
@@ -45,3 +50,17 @@ class Logs(NamedTuple):
         return stacked(
             with_hostname(log).select(F.lit(name).alias("log_name"), *columns) for name, log in self._asdict().items()
         )
+
+
+class MixedLogs(Logs):
+    """Logs that are all parts of one frame, ``records``, which an operator may scan once instead of once per log."""
+
+    records: DataFrame
+
+    @classmethod
+    def split(cls, records: DataFrame, names: Collection[str]) -> "MixedLogs":
+        """The named logs, from the ``records`` of their topics. The other logs are empty."""
+        logs = cls.only(records.sparkSession, **{name: records.filter(belongs_to(name)) for name in names})
+        named = records.filter(F.col("topic").isin(*map(topic_of, names)))
+        logs.records = named.to(schemas.combined(*schemas.LOG_TOPICS.values(), records.schema))
+        return logs

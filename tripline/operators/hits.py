@@ -1,13 +1,29 @@
 """The detection rules applied to whole logs. A hit is a log row that meets its log's rule."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_RULES, Rules
 from tripline.frames import stacked
 from tripline.functions.rules import is_c2, is_exploit, is_key_theft, is_webshell_drop
 from tripline.intel import Intel
-from tripline.logs import Logs, with_hostname
+from tripline.logs import Logs, MixedLogs, belongs_to, with_hostname
+
+_PROCESS = ("process_name", "process_id")
+_DETAILS = (*_PROCESS, "file_hash")
+
+
+class _Signal(NamedTuple):
+    """A rule, the log that it applies to, and the fields of that log that enter the timeline."""
+
+    name: str
+    log: str
+    flag: Callable[[DataFrame], DataFrame]
+    indicator: str
+    details: tuple[str, ...] = ()
 
 
 def flag_exploits(web_logs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,25 +79,51 @@ def flag_signals(logs: Logs, intel: Intel, rules: Rules = DEFAULT_RULES) -> Data
     remote address.
     """
 
-    def timeline(flagged: DataFrame, signal: str, indicator: str, *details: str) -> DataFrame:
-        return flagged.select(
-            F.lit(signal).alias("signal"),
+    def timeline(signal: _Signal) -> DataFrame:
+        return signal.flag(getattr(logs, signal.log)).select(
+            F.lit(signal.name).alias("signal"),
             "record_id",
             "timestamp",
             "hostname",
-            F.col(indicator).alias("indicator"),
+            F.col(signal.indicator).alias("indicator"),
             "is_hit",
-            *details,
+            *signal.details,
         )
 
-    process = ("process_name", "process_id")
-    return stacked(
-        [
-            timeline(flag_exploits(logs.web_logs, rules), "exploit", "source_ip"),
-            timeline(flag_webshells(logs.file_events, intel, rules), "webshell", "file_name", *process, "file_hash"),
-            timeline(flag_key_theft(logs.process_events, rules), "key_theft", "command_line", *process),
-            timeline(flag_c2(logs.network_connections, intel, rules), "c2", "remote_address", *process),
-        ]
+    signals = [
+        _Signal("exploit", "web_logs", lambda log: flag_exploits(log, rules), "source_ip"),
+        _Signal("webshell", "file_events", lambda log: flag_webshells(log, intel, rules), "file_name", _DETAILS),
+        _Signal("key_theft", "process_events", lambda log: flag_key_theft(log, rules), "command_line", _PROCESS),
+        _Signal("c2", "network_connections", lambda log: flag_c2(log, intel, rules), "remote_address", _PROCESS),
+    ]
+    # In one scan, the rows of every log would go through the joins or long filters that longer lists need.
+    if isinstance(logs, MixedLogs) and intel.is_compact():
+        return _timeline_in_one_scan(logs.records, signals)
+    return stacked(map(timeline, signals))
+
+
+def _timeline_in_one_scan(records: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
+    """The timeline of mixed ``records``, in which each has the verdict and the fields of its own log only."""
+
+    def own(value: Callable[[_Signal], Column]) -> Column:
+        return F.coalesce(*(F.when(belongs_to(signal.log), value(signal)) for signal in signals))
+
+    def detail(name: str) -> Column:
+        return own(lambda signal: F.col(name) if name in signal.details else F.lit(None)).alias(name)
+
+    # Flagging exploits turns this column into ``hostname``, for the rows of all logs.
+    host = F.when(belongs_to("web_logs"), F.col("destination_hostname")).otherwise(F.col("hostname"))
+    flagged = records.withColumn("destination_hostname", host)
+    for signal in signals:
+        flagged = signal.flag(flagged).withColumnRenamed("is_hit", f"is_{signal.name}")
+    return flagged.select(
+        own(lambda signal: F.lit(signal.name)).alias("signal"),
+        "record_id",
+        "timestamp",
+        "hostname",
+        own(lambda signal: F.col(signal.indicator)).alias("indicator"),
+        own(lambda signal: F.col(f"is_{signal.name}")).alias("is_hit"),
+        *map(detail, _DETAILS),
     )
 
 

@@ -18,7 +18,7 @@ from tripline.frames import stacked
 from tripline.functions.rules import is_exploit
 from tripline.functions.scoring import SIGNAL_COUNTS, chain_time, is_alert
 from tripline.intel import Intel
-from tripline.logs import Logs, topic_of
+from tripline.logs import Logs, MixedLogs, topic_of
 from tripline.operators import actors, alerts, chains
 from tripline.operators.detections import instant_detections
 from tripline.schemas import BIGINT, FLAG, INT, TEXT, TEXTS, fields
@@ -105,7 +105,7 @@ def windowed_chains(
     def summarise(events: DataFrame) -> DataFrame:
         records = events.withColumnRenamed("message_id", "record_id")
         subscribed = [name for name in Logs._fields if topic_of(name) in sources]
-        logs = Logs.only(job.spark, **{name: records.filter(F.col("topic") == topic_of(name)) for name in subscribed})
+        logs = MixedLogs.split(records, subscribed)
         windows = chains.per_window_with_lists(chains.hit_parts(logs, intel, rules), timing.width)
         return windows.withColumnRenamed("latest_activity", "timestamp")
 
